@@ -48,7 +48,10 @@ def refresh_training_table(new_lines: DataFrame, folder: str, batch_no: int) ->
     spark = new_lines.sparkSession
     days = KeyedTable(spark, f"{folder}/team_days", TEAM_DAY)
     stored = KeyedTable(spark, f"{folder}/matchups", MATCHUP)
-    if not stored.has_batch(batch_no):
+    finished, begun = stored.last_batch(), days.last_batch()
+    if finished < batch_no:
+        if begun not in (finished, batch_no):
+            raise ValueError(f"batch {begun} stopped midway and must be repeated first")
         days.upsert(_added_to_stored_days(teams.daily_sums(new_lines), days, batch_no), batch_no)
         stored.upsert(_affected_matchups(days, batch_no), batch_no)
     return stored

@@ -1,6 +1,6 @@
 """What the stored tables must hold after their updates, in DuckDB SQL."""
 
-from formcast.plans.cleaning_sql import PARSED_LINES, each
+from formcast.plans.cleaning_sql import PARSED_LINES, each, valid_date
 from formcast.plans.matchups_sql import TRAINING_TABLE, training_table
 from formcast.plans.updates import NEW_LINES_FROM
 from formcast.schemas import MATCHUP, MATCHUP_INPUTS
@@ -14,6 +14,11 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+KEYLESS_LINES = f"""
+SELECT DISTINCT * FROM box_scores
+WHERE player IS NULL OR team IS NULL OR {valid_date("game_date")} IS NULL
+"""
+
 _OLD_LINES = f"{PARSED_LINES} WHERE received_at < DATE '{NEW_LINES_FROM}'"
 
 REFRESHED_MATCHUPS = f"""

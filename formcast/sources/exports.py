@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from formcast.functions import csv_text
 from formcast.functions.once import once
-from formcast.schemas import BOX_SCORES, CSV_HEADERS, INDEX_HEADER, struct_of
+from formcast.schemas import BOX_EXPORTS, BOX_SCORES, CSV_HEADERS, INDEX_HEADER, struct_of
+from formcast.sources.tables import read_parquet, read_whole_files
 
 REQUIRED_HEADERS = tuple(header for header in CSV_HEADERS if header != "Home/Away")
 SHEET = struct_of(
@@ -21,22 +22,19 @@ _TYPE_OF = {"row_index": T.LongType()} | {field.name: field.dataType for field i
 _NEVER_INPUTS = ("PTS", INDEX_HEADER)
 
 
-def read_export_files(spark: SparkSession, root: str) -> DataFrame:
-    """CSV files that were dropped into ``root/<dataset>/``, as rows of the exports table."""
-    return (
-        spark.read.format("binaryFile")
-        .load(f"{root}/*", pathGlobFilter="*.csv")
-        .select(
-            F.xxhash64("path", "modificationTime").alias("export_id"),
-            F.url_decode(F.replace(_parent("path"), F.lit("+"), F.lit("%2B"))).alias("dataset"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
-            F.col("content").cast("string").alias("csv_text"),
-        )
-    )
-
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Read the exports table, or CSV files if the pattern ends in ``.csv``.
 
-def _parent(path: str) -> Column:
-    return F.split_part(path, F.lit("/"), F.lit(-2))
+    A file belongs to the dataset that its folder is named after.
+    """
+    if not path.endswith(".csv"):
+        return read_parquet(spark, path, BOX_EXPORTS)
+    return read_whole_files(spark, path).select(
+        F.col("file_id").alias("export_id"),
+        F.split_part("path", F.lit("/"), F.lit(-2)).alias("dataset"),
+        F.col("modified_at").alias("exported_at"),
+        F.col("text").alias("csv_text"),
+    )
 
 
 def _split_files(exports: DataFrame) -> DataFrame:

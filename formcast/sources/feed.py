@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions.once import once
 from formcast.schemas import FEED_RESPONSES
-from formcast.sources.tables import read_parquet
+from formcast.sources.tables import read_parquet, read_whole_files
 
 # A team is either a code or an object with a code, which only a variant can hold.
 _RECORD = (
@@ -23,15 +23,11 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Read the responses table, or saved bodies if the path or pattern ends in ``.json``."""
     if not path.endswith(".json"):
         return read_parquet(spark, path, FEED_RESPONSES)
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path", "modificationTime").alias("response_id"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-            F.lit(200).alias("http_status"),
-            F.col("content").cast("string").alias("body"),
-        )
+    return read_whole_files(spark, path).select(
+        F.col("file_id").alias("response_id"),
+        F.col("modified_at").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("text").alias("body"),
     )
 
 

@@ -39,9 +39,9 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._latest_commit() is not None
 
-    def has_batch(self, batch_no: int) -> bool:
-        """Whether the numbered batch, or a later one, is already in the table."""
-        return (self._latest_commit() or {}).get("batch_no", -1) >= batch_no
+    def last_batch(self) -> int:
+        """The highest batch number that was applied, or -1."""
+        return (self._latest_commit() or {}).get("batch_no", -1)
 
     def read(self) -> DataFrame:
         """The current rows. Only the keys that later parts changed are resolved by a shuffle."""

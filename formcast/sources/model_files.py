@@ -21,7 +21,7 @@ def save(spark: SparkSession, folder: str, record: pa.Table) -> None:
 def current_file(spark: SparkSession, folder: str) -> str | None:
     """The file of the highest version that was written to the end, if there is one."""
     for version in reversed(storage.numbered(spark, folder, _PREFIX)):
-        for name in storage.list_names(spark, f"{folder}/{_PREFIX}{version}"):
+        for name in storage.suffixes(spark, f"{folder}/{_PREFIX}{version}"):
             if name.endswith(".parquet"):
                 return f"{folder}/{_PREFIX}{version}/{name}"
     return None

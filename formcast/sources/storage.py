@@ -41,18 +41,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries of a folder; none if it does not exist."""
+def suffixes(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """What follows the prefix in the names of a folder's entries; nothing if there is no folder."""
     files, location = _locate(spark, folder)
-    if not files.exists(location):
+    if not files.isDirectory(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    names = [status.getPath().getName() for status in files.listStatus(location)]
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
 def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """In rising order, the numbers of the entries that are named prefix and number."""
-    names = [name for name in list_names(spark, folder) if name.startswith(prefix)]
-    return sorted(int(name.removeprefix(prefix)) for name in names)
+    return sorted(map(int, suffixes(spark, folder, prefix)))
 
 
 def next_numbered(spark: SparkSession, folder: str, prefix: str) -> str:

@@ -2,12 +2,13 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast import schemas
 from formcast.functions.csv_text import has_value
+from formcast.sources.snapshots import DailySnapshots
 
 # The league given to lines whose file names none.
 SOLE_LEAGUE = "league"
@@ -39,10 +40,24 @@ def box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "box_scores")
 
 
+def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """One row per matching text file. A file that is written again gets a new ``file_id``."""
+    files = spark.read.format("binaryFile").load(pattern)
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        "path",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("content").cast("string").alias("text"),
+    )
+
+
 def read_box_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read box scores from Parquet, or from CSV if the path or pattern ends in ``.csv``."""
+    """Read box scores from CSV files, from the latest of a folder of snapshots, or from Parquet."""
     if path.endswith((".csv", ".csv.gz")):
         return read_box_csv(spark, path)
+    snapshots = DailySnapshots(spark, path)
+    if snapshots.latest_day():
+        return snapshots.read()
     return read_parquet(spark, path, schemas.BOX_SCORES)
 
 
@@ -78,7 +93,7 @@ def _infer_types(cells: DataFrame, names: list[str]) -> dict[str, T.DataType]:
     return {name: T.DoubleType() if ok else T.StringType() for name, ok in zip(names, numeric)}
 
 
-def _convert(name: str, kind: T.DataType):
+def _convert(name: str, kind: T.DataType) -> Column:
     cell = F.col(name)
     if isinstance(kind, T.IntegralType):
         # Tools that hold gappy counts as floats write 12 as "12.0".

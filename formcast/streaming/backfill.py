@@ -1,43 +1,57 @@
 """Feeding stored history to a streaming job, which can then go on with live deliveries."""
 
 import uuid
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.bins import bin_number
+from formcast.session import concurrently
 from formcast.sources import storage
 from formcast.sources.tables import read_table
 from formcast.streaming.job import StreamJob
 
-DELIVERIES = 3
-_ARRIVAL = {"box_scores": "received_at", "forecast_log": "issued_at", "feed_responses": "response_id"}
+PERIODS = 3
+_ARRIVAL = {
+    "box_scores": "received_at",
+    "forecast_log": "issued_at",
+    "feed_responses": "response_id",
+}
 
 
-def backfill(job: StreamJob, data_dir: str, inbox: str, deliveries: int = DELIVERIES) -> DataFrame:
+def backfill(job: StreamJob, data_dir: str, inbox: str, periods: int = PERIODS) -> DataFrame:
     """Land the job's input tables in order of arrival, and return what it has stored at the end.
 
-    History is cut into equal periods, and after each has landed the job runs until it has
-    caught up, resuming from its checkpoint.
+    History is cut into equal periods. After each has landed the job runs until it has caught
+    up, resuming from its checkpoint. A repeated backfill skips the periods already landed.
     """
     spark, staging = job.spark, f"{inbox}/_staged-{uuid.uuid4().hex}"
-    for table, columns in job.inputs.items():
+
+    def stage(table: str) -> None:
         rows = read_table(spark, data_dir, table)
-        period = _period(rows, _ARRIVAL[table], deliveries).alias("period")
-        rows.select(*columns, period).write.partitionBy("period").parquet(f"{staging}/{table}")
-    for period in range(1, deliveries + 1):
-        for table, columns in job.inputs.items():
-            staged, landed = f"{staging}/{table}/period={period}", f"{inbox}/{table}/history-{period}"
-            if storage.exists(spark, staged):
-                storage.publish(spark, staged, landed)
-            else:
-                read_table(spark, data_dir, table).select(*columns).where("false").write.parquet(landed)
+        _write_periods(rows, _ARRIVAL[table], job.inputs[table], periods, f"{staging}/{table}")
+
+    concurrently(spark, [partial(stage, table) for table in job.inputs])
+    for period in range(1, periods + 1):
+        for table in job.inputs:
+            landed = f"{inbox}/{table}/history-{period}"
+            if not storage.exists(spark, landed):
+                storage.publish(spark, f"{staging}/{table}/period={period}", landed)
         job.run(inbox)
     return job.result()
 
 
-def _period(rows: DataFrame, arrival: str, periods: int) -> Column:
+def _write_periods(
+    rows: DataFrame, arrival: str, columns: Sequence[str], periods: int, folder: str
+) -> None:
+    """Write the columns to one subfolder per period; a period without rows gets an empty file."""
     is_time = rows.schema[arrival].dataType.typeName() == "timestamp_ntz"
     moment = (F.col(arrival).cast("timestamp") if is_time else F.col(arrival)).cast("double")
     first, last = rows.agg(F.min(moment), F.max(moment)).first()
-    return bin_number(moment, F.lit(first or 0.0), F.lit(last or 0.0), periods)
+    period = bin_number(moment, F.lit(first or 0.0), F.lit(last or 0.0), periods)
+    rows.select(*columns, period.alias("period")).write.partitionBy("period").parquet(folder)
+    written = storage.numbered(rows.sparkSession, folder, "period=")
+    for number in set(range(1, periods + 1)).difference(written):
+        rows.select(*columns).where("false").write.parquet(f"{folder}/period={number}")
