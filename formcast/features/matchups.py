@@ -13,7 +13,8 @@ from formcast.features import players, teams
 from formcast.features.lines import dated_lines
 from formcast.functions.missing import total
 from formcast.functions.names import pair_key
-from formcast.operators.pairing import SIDES, attach_sides, pair_within
+from formcast.operators.pairing import SIDES, pair_within
+from formcast.operators.reuse import shared
 from formcast.schemas import (
     FIXTURE,
     FORM,
@@ -88,9 +89,16 @@ def fixtures(lines: DataFrame) -> DataFrame:
 
 def pregame_table(lines: DataFrame) -> DataFrame:
     """Fixtures with model inputs that use only earlier days, where both teams have any."""
-    known = teams.form_before_each_day(teams.daily_sums(lines))
-    games = attach_sides(fixtures(lines), known, LEAGUE_DAY, "team", "inner")
-    return games.select(*FIXTURE, *MATCHUP_INPUTS, "total_points")
+    sums = ("n_lines", "n_at_home", "pts")
+    sides = shared(teams.daily_sums(lines, "game_id").select(*TEAM_DAY, "game_id", *sums))
+    days = sides.groupBy(*TEAM_DAY).agg(*[total(name).alias(name) for name in sums])
+    known = (
+        sides.where(F.col("game_id").isNotNull())
+        .join(teams.form_before_each_day(days), list(TEAM_DAY))
+        .select(*GAME, "team", "pts", *SIDE_INPUTS)
+    )
+    games = pair_within(known, GAME, "team")
+    return games.select(*FIXTURE, *MATCHUP_INPUTS, both_sides("pts").alias("total_points"))
 
 
 def meetings(games: DataFrame) -> DataFrame:

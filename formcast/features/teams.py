@@ -21,7 +21,7 @@ def team_history() -> WindowSpec:
     return Window.partitionBy(*TEAM).orderBy("game_date")
 
 
-def daily_sums(lines: DataFrame) -> DataFrame:
+def daily_sums(lines: DataFrame, *finer_keys: str) -> DataFrame:
     """Per team and day, sums and counts of whichever stats the lines have.
 
     Every figure adds up across batches of lines. Works on a stream too.
@@ -36,7 +36,7 @@ def daily_sums(lines: DataFrame) -> DataFrame:
             figures[f"{name}_count"] = F.count(number_or_null(name))
         else:
             figures[name] = total(name)
-    grouped = dated_lines(lines, *TEAM).groupBy(*TEAM_DAY)
+    grouped = dated_lines(lines, *TEAM).groupBy(*TEAM_DAY, *finer_keys)
     return grouped.agg(*[figure.alias(name) for name, figure in figures.items()])
 
 

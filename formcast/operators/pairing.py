@@ -9,8 +9,8 @@ SIDES = ("a", "b")
 TILE_SIZE = 128
 
 
-def _suffixed(names: Sequence[str], side: str) -> list[Column]:
-    return [F.col(name).alias(f"{name}_{side}") for name in names]
+def _as_side(rows: DataFrame, side: str, on: Sequence[str]) -> DataFrame:
+    return rows.toDF(*[name if name in on else f"{name}_{side}" for name in rows.columns])
 
 
 def pair_within(
@@ -23,7 +23,6 @@ def pair_within(
     more than ``tile_size`` squared rows and a crowded group spreads over the cluster. A group
     that fits in one tile is not copied at all.
     """
-    carried = [name for name in sides.columns if name not in on]
     group = Window.partitionBy(*on).orderBy(entity)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tiled = sides.withColumns(
@@ -32,29 +31,26 @@ def pair_within(
             "_last_tile": F.floor((F.count("*").over(whole_group) - 1) / tile_size),
         }
     )
-    first = tiled.select(
-        *on,
-        *_suffixed([*carried, "_tile"], "a"),
-        F.explode(F.sequence("_tile", "_last_tile")).alias("_tile_b"),
-    )
-    second = tiled.select(
-        *on,
-        *_suffixed([*carried, "_tile"], "b"),
-        F.explode(F.sequence(F.lit(0), "_tile")).alias("_tile_a"),
-    )
+    later_tiles = F.explode(F.sequence("_tile_a", "_last_tile_a"))
+    earlier_tiles = F.explode(F.sequence(F.lit(0), "_tile_b"))
+    first = _as_side(tiled, "a", on).withColumn("_tile_b", later_tiles)
+    second = _as_side(tiled, "b", on).withColumn("_tile_a", earlier_tiles)
     return (
         first.join(second, [*on, "_tile_a", "_tile_b"])
         .where(F.col(f"{entity}_a") < F.col(f"{entity}_b"))
-        .drop("_tile_a", "_tile_b")
+        .drop("_tile_a", "_tile_b", "_last_tile_a", "_last_tile_b")
     )
 
 
+def pairs_as_side_a(on: Sequence[str], entity: str) -> Column:
+    """In how many pairs a row would be side a, for counting pairs without forming them."""
+    return F.row_number().over(Window.partitionBy(*on).orderBy(F.desc(entity))) - 1
+
+
 def attach_sides(
     pairs: DataFrame, facts: DataFrame, on: Sequence[str], entity: str, how: str = "left"
 ) -> DataFrame:
     """Join facts that are keyed by ``on`` and the entity to both sides of each pair."""
-    carried = [name for name in facts.columns if name not in on]
     for side in SIDES:
-        side_facts = facts.select(*on, *_suffixed(carried, side))
-        pairs = pairs.join(side_facts, [*on, f"{entity}_{side}"], how)
+        pairs = pairs.join(_as_side(facts, side, on), [*on, f"{entity}_{side}"], how)
     return pairs

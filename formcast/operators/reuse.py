@@ -4,10 +4,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formcast.sources.storage import shared_root
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """The same rows, for several branches of one plan to read from a single shuffle.
+
+    Spark reuses a shuffle only where the plans below it are identical, and pushing down each
+    branch's own filters and columns makes them differ. Neither is pushed past this generator.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared checkpoint folder, for results that outlive a call."""
     shared_root(rows.sparkSession)

@@ -47,19 +47,20 @@ def _with_faded_sums(
     overflow on a long series, so steps are counted from the start of a block and the previous
     block's total is carried in. Blocks before that no longer register in a double.
     """
-    blocks, sums = {}, {}
+    helpers, sums = {}, {}
     for name, (term, span) in terms.items():
         if span == 1:
             sums[name] = term
             continue
         rate, length = decay(span), _block_length(span)
-        block, offset = f"_block_{length}", F.col(_STEP) % length
-        blocks[block] = F.floor(F.col(_STEP) / length)
-        grown = term * F.pow(rate, -offset)
-        own = F.sum(grown).over(_so_far([*keys, block], [_STEP]))
-        carried = F.sum(grown).over(Window.partitionBy(*keys).orderBy(block).rangeBetween(-1, -1))
-        sums[name] = (own + F.coalesce(carried, F.lit(0.0)) * rate**length) * F.pow(rate, offset)
-    return rows.withColumns(blocks).withColumns(sums).drop(*blocks)
+        block, fade = f"_block_{length}", f"_fade_{span}"
+        helpers[block] = F.floor(F.col(_STEP) / length)
+        helpers[fade] = F.pow(rate, F.col(_STEP) % length)
+        grown = F.sum(term / F.col(fade))
+        own = grown.over(_so_far([*keys, block], [_STEP]))
+        carried = grown.over(Window.partitionBy(*keys).orderBy(block).rangeBetween(-1, -1))
+        sums[name] = (own + F.coalesce(carried, F.lit(0.0)) * rate**length) * F.col(fade)
+    return rows.withColumns(helpers).withColumns(sums).drop(*helpers)
 
 
 def _with_means_of_full_series(rows, keys, order, value, spans, mean_of) -> DataFrame:
@@ -72,15 +73,15 @@ def _with_means_of_full_series(rows, keys, order, value, spans, mean_of) -> Data
             "_high": F.max(number).over(so_far),
         }
     )
-    summed = _with_faded_sums(stepped, keys, {f"_sum_{span}": (number, span) for span in spans})
+    terms = {ema_name(value, span): (number, span) for span in spans}
     # A mean lies within the values so far. Holding it there keeps a constant series exactly
     # constant, which scalers and correlations rely on.
-    means = [
-        F.least(F.greatest(mean_of(F.col(f"_sum_{span}"), decay(span)), "_low"), "_high")
-        for span in spans
-    ]
-    names = [ema_name(value, span) for span in spans]
-    return summed.select(*rows.columns, *[mean.alias(name) for mean, name in zip(means, names)])
+    means = {
+        name: F.least(F.greatest(mean_of(F.col(name), decay(span)), "_low"), "_high")
+        for name, (_, span) in terms.items()
+    }
+    summed = _with_faded_sums(stepped, keys, terms)
+    return summed.withColumns(means).drop(_STEP, "_first", "_low", "_high")
 
 
 def with_weighted_means(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.features.cleaning import clean_lines
-from formcast.functions.missing import total
+from formcast.operators.ranking import latest_per_key
 from formcast.operators.reuse import cached
 from formcast.plans import season
 from formcast.session import concurrently, shuffle_width
@@ -26,6 +26,22 @@ def sheet_snapshots(spark: SparkSession, folder: str) -> DatasetSnapshots:
     return DatasetSnapshots(spark, f"{folder}/sheets", exports.SHEET)
 
 
+def _accepted(judged: DataFrame) -> DataFrame:
+    run_date = F.col("exported_at").cast("date").alias("run_date")
+    return judged.where("accepted").select("dataset", run_date, *_DELIVERY_ORDER)
+
+
+def _snapshot_rows(files: DataFrame, chosen: DataFrame, year: int) -> DataFrame:
+    """The cleaned rows of the chosen exports.
+
+    One shuffle by file serves the join, the removal of copies and a later write by folder.
+    """
+    width = shuffle_width(files.sparkSession)
+    texts = files.select("export_id", "csv_text").repartition(width, "export_id")
+    rows = exports.typed_rows(texts.join(chosen, "export_id"), ["export_id", *SNAPSHOT])
+    return clean_lines(rows, year).drop("export_id")
+
+
 def run_export_cleaning(files: DataFrame, folder: str, year: int) -> DatasetSnapshots:
     """Clean the last accepted export of each dataset and day into that day's snapshot.
 
@@ -34,16 +50,11 @@ def run_export_cleaning(files: DataFrame, folder: str, year: int) -> DatasetSnap
     under ``folder/quarantine``.
     """
     spark, quarantine = files.sparkSession, f"{folder}/quarantine"
-    snapshots = sheet_snapshots(spark, folder)
-    judged = exports.with_verdict(files).withColumn("run_date", F.col("exported_at").cast("date"))
+    snapshots, judged = sheet_snapshots(spark, folder), exports.with_verdict(files)
 
     def write_snapshots() -> None:
-        accepted = judged.where("accepted").select(*SNAPSHOT, *_DELIVERY_ORDER)
-        with cached(snapshots.current.newer_rows(accepted, _DELIVERY_ORDER)) as due:
-            # One shuffle by file serves the join, the removal of copies and the write.
-            texts = files.select("export_id", "csv_text").repartition(shuffle_width(spark), "export_id")
-            rows = exports.typed_rows(texts.join(due, "export_id"), ["export_id", *SNAPSHOT])
-            snapshots.write(due, clean_lines(rows, year))
+        with cached(snapshots.current.newer_rows(_accepted(judged), _DELIVERY_ORDER)) as due:
+            snapshots.write(due, _snapshot_rows(files, due, year))
 
     def set_aside() -> None:
         rejected = KeyedTable(spark, f"{quarantine}/rejected_files", ["export_id"])
@@ -54,38 +65,38 @@ def run_export_cleaning(files: DataFrame, folder: str, year: int) -> DatasetSnap
     return snapshots
 
 
-def changes_between_snapshots(snapshots: DatasetSnapshots) -> DataFrame:
-    """Per snapshot, the rows added to and removed from the dataset's previous one, copies counting.
+def changes_between_snapshots(rows: DataFrame) -> DataFrame:
+    """Per snapshot, how many rows it adds to and removes from the dataset's previous one.
 
-    Both figures follow from the number of rows that two snapshots share, which takes one pass:
-    each distinct row is followed through the days on which it occurs.
+    Copies count. Both figures follow from the number of rows that two snapshots have in common,
+    found by following each distinct row through the days on which it occurs.
     """
-    by_day = Window.partitionBy("dataset").orderBy("run_date")
-    listed = snapshots.listing().withColumns(
-        {
-            "previous_run_date": F.lag("run_date").over(by_day),
-            "previous_n_rows": F.lag("n_rows", default=0).over(by_day),
-        }
+    held = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    life = Window.partitionBy(*rows.drop("run_date").columns).orderBy("run_date")
+    last_seen = F.lag("run_date").over(life).alias("last_seen")
+    still_held = F.least("copies", F.lag("copies", default=0).over(life)).alias("still_held")
+    origins = (
+        held.select(*SNAPSHOT, "copies", last_seen, still_held)
+        .groupBy(*SNAPSHOT, "last_seen")
+        .agg(F.sum("copies").alias("copies"), F.sum("still_held").alias("still_held"))
     )
-    rows = snapshots.read(listed, kept=["previous_run_date"])
-    life = Window.partitionBy("dataset", *snapshots.schema.names).orderBy("run_date")
-    carried = F.when(
-        F.lag("run_date").over(life) == F.col("previous_run_date"),
-        F.least("count", F.lag("count").over(life)),
-    )
-    shared = (
-        rows.groupBy(*rows.columns)
-        .count()
-        .withColumn("carried", carried)
-        .groupBy(*SNAPSHOT)
-        .agg(total("carried").alias("n_shared"))
-    )
-    return listed.join(shared, list(SNAPSHOT)).select(
-        *SNAPSHOT,
-        "previous_run_date",
-        "n_rows",
-        (F.col("n_rows") - F.col("n_shared")).alias("n_added"),
-        (F.col("previous_n_rows") - F.col("n_shared")).alias("n_removed"),
+    by_day = Window.partitionBy("dataset").orderBy("run_date")
+    previous = F.lag("run_date").over(by_day)
+    common = F.when(F.col("last_seen") == previous, F.col("still_held")).otherwise(0)
+    return (
+        origins.groupBy(*SNAPSHOT)
+        .agg(
+            F.sum("copies").alias("n_rows"),
+            F.max("last_seen").alias("last_seen"),
+            F.max_by("still_held", "last_seen").alias("still_held"),
+        )
+        .select(
+            *SNAPSHOT,
+            previous.alias("previous_run_date"),
+            "n_rows",
+            (F.col("n_rows") - common).alias("n_added"),
+            (F.lag("n_rows", default=0).over(by_day) - common).alias("n_removed"),
+        )
     )
 
 
@@ -104,6 +115,11 @@ def read_box_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.typed_rows(files)
 
 
+def broken_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the delivered files that cannot be read, and why, to send back to the club."""
+    return exports.broken_lines(_files(spark, data_dir))
+
+
 def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every delivered file, and whether a model would use it."""
     return exports.column_types(_files(spark, data_dir))
@@ -126,4 +142,6 @@ def read_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each snapshot adds to and removes from the one before it."""
-    return changes_between_snapshots(_cleaned(spark, data_dir))
+    files = _files(spark, data_dir)
+    chosen = latest_per_key(_accepted(exports.with_verdict(files)), SNAPSHOT, _DELIVERY_ORDER)
+    return changes_between_snapshots(_snapshot_rows(files, chosen, season.YEAR))

@@ -18,7 +18,7 @@ texts AS (
     FROM box_exports
 ),
 split AS MATERIALIZED (
-    SELECT export_id, line_no,
+    SELECT export_id, line_no, line,
            CASE WHEN regexp_full_match(line || ',', '(?:{_CELL})+') THEN list_transform(
                regexp_extract_all(line || ',', '{_CELL}', 1),
                lambda c: CASE WHEN starts_with(c, '"') THEN replace(c[2:-2], '""', '"') ELSE c END
@@ -34,7 +34,7 @@ files AS MATERIALIZED (
     FROM box_exports LEFT JOIN (SELECT * FROM split WHERE line_no = 1) USING (export_id)
 ),
 lines AS MATERIALIZED (
-    SELECT export_id, headers, cells, coalesce(len(cells) = len(headers), false) AS unbroken
+    SELECT split.*, headers, coalesce(len(cells) = len(headers), false) AS unbroken
     FROM split JOIN files USING (export_id) WHERE line_no > 1
 )
 """
@@ -64,6 +64,13 @@ SELECT export_id, {_number("Unnamed: 0")} AS row_index, {valid_date(_cell("Date"
 FROM lines WHERE unbroken
 """
 
+BROKEN_LINES = f"""
+WITH {_FILES_AND_LINES}
+SELECT export_id, (line_no - 1)::INT AS line_no, line,
+       if(cells IS NULL, 'open_quote', 'cell_count') AS reason
+FROM lines WHERE NOT unbroken
+"""
+
 COLUMN_TYPES = f"""
 WITH {_FILES_AND_LINES},
 named AS (

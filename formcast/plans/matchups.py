@@ -33,10 +33,10 @@ def checked_recent_form(
     """The recent-form table as of a day, by default today, with malformed dates accounted for.
 
     Lines with such dates are counted in a warning and left out. In strict mode the first one
-    that Spark meets fails the job instead.
+    that Spark meets fails the call instead.
     """
     if strict:
-        lines = lines.withColumn("game_date", parse_date_strict(F.col("game_date").cast("string")))
+        lines.agg(F.count(parse_date_strict(F.col("game_date").cast("string")))).collect()
     else:
         count, example = malformed_lines(lines).agg(F.count("*"), F.max("game_date")).first()
         if count:

@@ -53,6 +53,19 @@ def score_player_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.transform(lines).select("line_id", *shown, predicted)
 
 
+def saved_network_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved deep network's errors on each league's lines, to tell where it needs retraining."""
+    scored = score_player_lines(spark, data_dir)
+    errors = regression_metrics(scored, "pts", "predicted_pts", ["league"])
+    return errors.withColumn("r2", defined_r2())
+
+
+def saved_network_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved deep network's predictions track players' real points, from low to high."""
+    scored = score_player_lines(spark, data_dir).where(F.isnotnull("pts"))
+    return calibration(scored, "pts", "predicted_pts")
+
+
 def score_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recent-form matchup's total points as predicted by the saved compact network."""
     network = catalog.saved_network(spark, data_dir, "matchup_compact")

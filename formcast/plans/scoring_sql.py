@@ -52,6 +52,21 @@ SELECT line_id, league, team, player, pts, prediction AS predicted_pts
 FROM ({_scored(_DISTINCT_LINES, PLAYER_INPUTS, "player_deep", 3)})
 """
 
+SCORED_LINE_ERRORS = f"""
+SELECT league, count(*) AS n_rows, count(pts) AS n_scored, avg(abs(predicted_pts - pts)) AS mae,
+       avg(pow(predicted_pts - pts, 2)) AS mse, sqrt(mse) AS rmse, avg(predicted_pts - pts) AS bias,
+       if(min(pts) < max(pts), 1 - mse / var_pop(pts), (mse = 0)::DOUBLE) AS r2
+FROM ({SCORED_LINES}) GROUP BY league
+"""
+
+SCORED_LINE_CALIBRATION = f"""
+SELECT bin_no, count(*) AS n_rows, min(pts) AS min_actual, max(pts) AS max_actual,
+       avg(pts) AS mean_actual, avg(predicted_pts) AS mean_predicted,
+       avg(pts - predicted_pts) AS mean_residual
+FROM (SELECT *, {bin_number("pts", "true")} AS bin_no FROM ({SCORED_LINES}) WHERE pts IS NOT NULL)
+GROUP BY bin_no
+"""
+
 SCORED_MATCHUPS = f"""
 SELECT league, game_date, team_a, team_b, prediction AS predicted_total
 FROM ({_scored(RECENT_FORM_TABLE, MATCHUP_INPUTS, "matchup_compact", 2)})

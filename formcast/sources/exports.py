@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast.functions import csv_text
+from formcast.functions.dates import parse_date
 from formcast.functions.once import once
 from formcast.schemas import BOX_EXPORTS, BOX_SCORES, CSV_HEADERS, INDEX_HEADER, struct_of
 from formcast.sources.tables import read_parquet, read_whole_files
@@ -41,8 +42,8 @@ def _split_files(exports: DataFrame) -> DataFrame:
     """Add each file's ``header`` cells and its data ``lines``."""
     all_lines = F.col("_lines")
     names = F.transform(
-        csv_text.raw_cells(F.get(all_lines, 0)),
-        lambda cell: F.coalesce(F.nullif(csv_text.unquote(cell), F.lit("")), F.lit(INDEX_HEADER)),
+        csv_text.split_cells(F.get(all_lines, 0)),
+        lambda cell: F.coalesce(F.nullif(cell, F.lit("")), F.lit(INDEX_HEADER)),
     )
     return exports.withColumn("_lines", once(csv_text.text_lines(F.col("csv_text")))).select(
         *exports.columns,
@@ -65,13 +66,13 @@ def _split_lines(files: DataFrame, kept: Sequence[Column | str]) -> DataFrame:
         files.select(*kept, *places, F.size("header").alias("_width"), "lines")
         .select("*", F.posexplode_outer("lines").alias("_line_index", "line"))
         .drop("lines")
-        .withColumn("cells", once(csv_text.raw_cells(F.col("line"))))
+        .withColumn("cells", once(csv_text.split_cells(F.col("line"))))
         .withColumn("unbroken", _fits(F.col("cells"), F.col("_width")))
     )
 
 
 def _cell(name: str) -> Column:
-    return csv_text.unquote(F.get("cells", F.col(f"_at_{name}")))
+    return F.get("cells", F.col(f"_at_{name}"))
 
 
 def typed_rows(exports: DataFrame, kept: Sequence[str] = ("export_id",)) -> DataFrame:
@@ -100,7 +101,7 @@ def _missing_headers() -> Column:
 
 def with_verdict(exports: DataFrame) -> DataFrame:
     """Add ``missing_columns`` and ``accepted``: no required header is missing, a line is whole."""
-    readable = F.exists("lines", lambda line: _fits(csv_text.raw_cells(line), F.size("header")))
+    readable = F.exists("lines", lambda line: _fits(csv_text.split_cells(line), F.size("header")))
     return _split_files(exports).select(
         *exports.columns,
         _missing_headers().alias("missing_columns"),
@@ -112,10 +113,9 @@ def validation_report(exports: DataFrame) -> DataFrame:
     """One row per file: its counts of lines, broken lines and bad dates, and the verdict."""
     kept = ["export_id", "dataset", _missing_headers().alias("missing_columns")]
     unbroken = F.col("unbroken")
-    undated = csv_text.typed_cell(F.col("game_date"), T.DateType()).isNull()
+    undated = parse_date(_cell("game_date")).isNull()
     return (
         _split_lines(_split_files(exports), kept)
-        .withColumn("game_date", _cell("game_date"))
         .groupBy("export_id", "dataset", "missing_columns")
         .agg(
             F.count("line").alias("n_lines"),
@@ -142,7 +142,6 @@ def column_types(exports: DataFrame) -> DataFrame:
         _split_lines(files, ["export_id"])
         .where("unbroken")
         .select("export_id", F.posexplode("cells").alias("place", "value"))
-        .withColumn("value", csv_text.unquote(value))
         .where(csv_text.has_value(value))
         .withColumn(
             "generality",

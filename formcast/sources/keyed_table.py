@@ -60,15 +60,6 @@ class KeyedTable:
         """The current rows that match a wanted row in the key columns ``on``."""
         return self._newest(self._read_parts(self._existing_commit()), wanted.select(*on).distinct())
 
-    def overlay(self, changes: DataFrame, on: Sequence[str], marker: str) -> DataFrame:
-        """What ``lookup(changes, on)`` would give after upserting the changes, which are marked."""
-        commit, marked = self._latest_commit(), changes.withColumn(marker, F.lit(True))
-        if commit is None:
-            return marked
-        unmarked = F.lit(False).alias(marker)
-        parts = [part.select(*changes.columns, unmarked) for part in self._read_parts(commit)]
-        return self._newest([*parts, marked], changes.select(*on).distinct())
-
     def replace(self, rows: DataFrame, batch_no: int = -1) -> None:
         """Make the rows the whole content of the table."""
         self._commit(self._latest_commit(), [self._write_part(rows)], rows.schema, batch_no)

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = Lock()
 
 
 class StreamJob(ABC):
@@ -55,7 +57,7 @@ class StreamJob(ABC):
             for table, columns in self.inputs.items()
         ]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        with _SETTINGS_LOCK, _unless_set(self.spark, _STATE_SETTINGS):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=f"{self.folder}/_checkpoints/{name}")
                 for name, sink in self.sinks(*streams).items()

@@ -1,12 +1,11 @@
 """Streaming counterparts of cleaning, fixtures and form."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.features import matchups, players, teams
 from formcast.features.cleaning import fill_zeros, since_year
 from formcast.features.lines import dated_lines
-from formcast.operators.reuse import cached
 from formcast.schemas import BOX_SCORES, FIXTURE, FORM, GAME, TEAM, TEAM_DAY
 from formcast.streaming.job import StreamJob, on_changes
 
@@ -56,12 +55,12 @@ class TeamForm(StreamJob):
         return {"form": on_changes(sums, self._update)}
 
     def _update(self, changed_days: DataFrame) -> None:
-        stored = self.table("form", TEAM_DAY)
-        so_far = teams.team_history().rowsBetween(Window.unboundedPreceding, 0)
-        with cached(changed_days):
-            days = stored.overlay(changed_days, TEAM, marker="revised")
-            form = teams.with_form(days.withColumn("revised", F.max("revised").over(so_far)))
-            stored.upsert(form.where("revised").drop("revised"))
+        days = self.table("days", TEAM_DAY)
+        days.upsert(changed_days)
+        changed = days.last_written().groupBy(*TEAM).agg(F.min("game_date").alias("since"))
+        form = teams.with_form(days.lookup(changed, TEAM)).join(changed, list(TEAM))
+        revised = form.where(F.col("game_date") >= F.col("since")).drop("since", "n_wins")
+        self.table("form", TEAM_DAY).upsert(revised)
 
     def result(self) -> DataFrame:
         form = self.table("form", TEAM_DAY).read()

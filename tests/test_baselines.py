@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,6 +12,7 @@ from formcast.plans import baselines
 from formcast.plans.matchups import holdout_split
 from formcast.plans.matchups_sql import PREGAME_TABLE, TRAINING_TABLE
 from formcast.schemas import MATCHUP, MATCHUP_INPUTS
+from formcast.session import concurrently
 from tests.compare import assert_rows, rows_of, sql_frame, to_pandas
 
 INPUTS, KEY = list(MATCHUP_INPUTS), list(MATCHUP)
@@ -41,6 +44,19 @@ def matchups(spark, medium_tables):
     return rows.merge(split, on=[*KEY, "total_points"], validate="one_to_one")
 
 
+@pytest.fixture(scope="module")
+def tree_results(spark, medium_tables):
+    """The results of the queries that grow trees, which take long enough to run side by side."""
+    queries = [
+        baselines.forest_total_points,
+        baselines.boosted_total_points,
+        baselines.baseline_leaderboard,
+        baselines.pregame_leaderboard,
+    ]
+    frames = concurrently(spark, [partial(query, spark, medium_tables) for query in queries])
+    return dict(zip(queries, map(to_pandas, frames)))
+
+
 @pytest.fixture(scope="module")
 def bumpy(spark):
     random = np.random.default_rng(5)
@@ -147,8 +163,8 @@ def test_a_boosted_tree_adds_a_tenth_of_the_mean_residual_of_its_rows(bumpy):
 
 
 @pytest.mark.parametrize("query", [baselines.forest_total_points, baselines.boosted_total_points])
-def test_trees_rival_the_linear_model(spark, medium_tables, matchups, query):
-    rows = matchups.merge(to_pandas(query(spark, medium_tables)), on=[*KEY, "total_points", "is_test"])
+def test_trees_rival_the_linear_model(tree_results, matchups, query):
+    rows = matchups.merge(tree_results[query], on=[*KEY, "total_points", "is_test"])
     assert len(rows) == len(matchups)
     train, test = rows[~rows.is_test], rows[rows.is_test]
     r2 = errors(test.prediction - test.total_points, test.total_points)[2]
@@ -157,8 +173,8 @@ def test_trees_rival_the_linear_model(spark, medium_tables, matchups, query):
         assert rows.prediction.between(train.total_points.min(), train.total_points.max()).all()
 
 
-def test_leaderboard(spark, medium_tables, matchups):
-    board = to_pandas(baselines.baseline_leaderboard(spark, medium_tables)).set_index("model_name")
+def test_leaderboard(tree_results, matchups):
+    board = tree_results[baselines.baseline_leaderboard].set_index("model_name")
     train, test = matchups[~matchups.is_test], matchups[matchups.is_test]
     assert sorted(board.index) == ["boosted", "forest", "linear"]
     assert (board[["n_rows", "n_test"]] == [len(matchups), len(test)]).all(axis=None)
@@ -168,8 +184,8 @@ def test_leaderboard(spark, medium_tables, matchups):
     assert (board.mae <= board.rmse).all() and (board.r2 >= board.r2["linear"] - 0.05).all()
 
 
-def test_pregame_leaderboard(spark, medium_tables):
-    board = to_pandas(baselines.pregame_leaderboard(spark, medium_tables)).set_index("model_name")
+def test_pregame_leaderboard(tree_results, medium_tables):
+    board = tree_results[baselines.pregame_leaderboard].set_index("model_name")
     games = sql_frame(PREGAME_TABLE, medium_tables)
     later = games.game_date >= baselines.TEST_GAMES_FROM
     train, test = games[~later], games[later]

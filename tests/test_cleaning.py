@@ -88,11 +88,11 @@ def test_malformed_dates_are_reported_or_fatal(spark, caplog):
     expected = [("north", date(2024, 1, 1), "BOS", "LAL", 9.0, 9.0, 4.0, 4.0, 0, 0, 0.0, 0.0)]
     assert_rows(checked_recent_form(sound, strict=True), expected)
 
-    flawed = frame(spark, "box_scores", [*lines, line(5, "2024-02-30", "c", "MIL")])
+    flawed = frame(spark, "box_scores", [*lines, line(5, "2024-02-30", None, "MIL")])
     assert_rows(checked_recent_form(flawed), expected)
     assert "1 lines with malformed dates" in caplog.text
     with pytest.raises(SparkRuntimeException, match="2024-02-30"):
-        checked_recent_form(flawed, strict=True).collect()
+        checked_recent_form(flawed, strict=True)
 
 
 def test_saved_feed_bodies_are_cleaned_and_audited(spark, tmp_path, folder):

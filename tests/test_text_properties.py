@@ -49,17 +49,13 @@ def python_date(text: str) -> date | None:
 @few_large_examples
 @given(many(st.text('a ,,""\\é', min_size=1, max_size=12)))
 def test_cells_split_as_in_the_csv_module(spark, lines):
-    found = apply_to(spark, lines, lambda t: F.transform(csv_text.raw_cells(t), csv_text.unquote))
-    assert found == [python_cells(line) for line in lines]
+    assert apply_to(spark, lines, csv_text.split_cells) == [python_cells(line) for line in lines]
 
 
 def test_a_huge_quoted_cell_is_split_whole(spark):
     cell = 'remark, "quoted" ' * 20_000
     line = '1,"' + cell.replace('"', '""') + '",2'
-    found = apply_to(
-        spark, [line, line[:-3]], lambda t: F.transform(csv_text.raw_cells(t), csv_text.unquote)
-    )
-    assert found == [["1", cell, "2"], None]
+    assert apply_to(spark, [line, line[:-3]], csv_text.split_cells) == [["1", cell, "2"], None]
 
 
 @few_large_examples
