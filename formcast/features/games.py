@@ -9,6 +9,7 @@ from formcast.functions.dates import parse_date
 from formcast.functions.flags import flag
 from formcast.operators.pairing import SIDES, attach_sides
 from formcast.operators.ranking import latest_per_key
+from formcast.operators.reuse import shared
 from formcast.schemas import MATCHUP, MATCHUP_INPUTS
 from formcast.sources.feed import RECENCY
 
@@ -40,7 +41,7 @@ def current_games(records: DataFrame) -> DataFrame:
 def upcoming_inputs(games: DataFrame, lines: DataFrame) -> DataFrame:
     """The unplayed games with the eight model inputs; a side without history has nulls."""
     home, visitor = F.col("home_team"), F.col("visitor_team")
-    upcoming = (
+    upcoming = shared(
         games.where((F.col("status") == "Pre") & (home != visitor))
         .dropna(subset=list(LEAGUE_DAY))
         .withColumns({"team_a": F.least(home, visitor), "team_b": F.greatest(home, visitor)})
@@ -48,7 +49,8 @@ def upcoming_inputs(games: DataFrame, lines: DataFrame) -> DataFrame:
     )
     days = upcoming.select(*LEAGUE_DAY, F.explode(F.array(home, visitor)).alias("team"))
     form = teams.form_before(days, teams.daily_points(lines))
-    return attach_sides(upcoming, form, LEAGUE_DAY, "team").select("game_id", *MATCHUP, *MATCHUP_INPUTS)
+    with_form = attach_sides(upcoming, form, LEAGUE_DAY, "team")
+    return with_form.select("game_id", *MATCHUP, *MATCHUP_INPUTS)
 
 
 def reconcile_scores(games: DataFrame, lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from formcast.functions.missing import total
 from formcast.functions.names import pair_key
 from formcast.operators.pairing import SIDES, pair_within
 from formcast.operators.reuse import shared
+from formcast.operators.skew import join_facts
 from formcast.schemas import (
     FIXTURE,
     FORM,
@@ -69,7 +70,8 @@ def recent_form_table(
 def game_sides(lines: DataFrame) -> DataFrame:
     """The points of each team in each numbered game. Works on a stream too."""
     require_columns(lines, [*GAME, "team", "pts"], "fixtures")
-    return dated_lines(lines, "game_id", *TEAM).groupBy(*GAME, "team").agg(total("pts").alias("pts"))
+    numbered = dated_lines(lines, "game_id", *TEAM)
+    return numbered.groupBy(*GAME, "team").agg(total("pts").alias("pts"))
 
 
 def pair_game_sides(sides: DataFrame) -> DataFrame:
@@ -92,12 +94,8 @@ def pregame_table(lines: DataFrame) -> DataFrame:
     sums = ("n_lines", "n_at_home", "pts")
     sides = shared(teams.daily_sums(lines, "game_id").select(*TEAM_DAY, "game_id", *sums))
     days = sides.groupBy(*TEAM_DAY).agg(*[total(name).alias(name) for name in sums])
-    known = (
-        sides.where(F.col("game_id").isNotNull())
-        .join(teams.form_before_each_day(days), list(TEAM_DAY))
-        .select(*GAME, "team", "pts", *SIDE_INPUTS)
-    )
-    games = pair_within(known, GAME, "team")
+    known = join_facts(sides.dropna(subset="game_id"), teams.form_before_each_day(days), TEAM_DAY)
+    games = pair_within(known.select(*GAME, "team", "pts", *SIDE_INPUTS), GAME, "team")
     return games.select(*FIXTURE, *MATCHUP_INPUTS, both_sides("pts").alias("total_points"))
 
 

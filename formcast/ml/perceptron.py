@@ -50,7 +50,7 @@ def _activations(layers: Layers, inputs: np.ndarray, masks: Sequence[np.ndarray]
 
 
 def predict(layers: Layers, inputs: np.ndarray) -> np.ndarray:
-    """Chunks of one fixed height stay in cache and round a row alike wherever it stands."""
+    """Chunks of one fixed height stay in cache and give equal rows bit-equal results."""
     padded = np.pad(inputs, ((0, CHUNK_ROWS - len(inputs) % CHUNK_ROWS), (0, 0)))
     chunks = np.split(padded, len(padded) // CHUNK_ROWS)
     return np.concatenate([_activations(layers, chunk, ())[-1] for chunk in chunks])[: len(inputs)]

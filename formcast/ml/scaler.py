@@ -47,8 +47,10 @@ class Scaler(Transformer):
     def columns(self, rows: DataFrame) -> list[Column]:
         """The standardised features of the rows, in the scaler's order."""
         require_columns(rows, self.features, "the scaler")
-        figures = zip(self.features, self.means, self.scales)
-        return [((number_or_zero(name) - mean) / scale).alias(name) for name, mean, scale in figures]
+        return [
+            ((number_or_zero(name) - mean) / scale).alias(name)
+            for name, mean, scale in zip(self.features, self.means, self.scales)
+        ]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumns(dict(zip(self.features, self.columns(dataset))))

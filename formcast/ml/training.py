@@ -10,10 +10,11 @@ is simply run again.
 import io
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
+from numpy.random import Generator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +85,9 @@ class Progress:
     def improved(self) -> list[bool]:
         return improvements(self.val_losses)
 
+    def best_network(self, scaler: Scaler) -> Network:
+        return Network(scaler, self.sizes, self.best_parameters)
+
     def record(self, adam: Adam, train_loss: float, val_loss: float) -> None:
         self.adam = adam
         self.train_losses.append(train_loss)
@@ -116,7 +120,9 @@ def _squared_error(sizes: Sequence[int], parameters: np.ndarray, rows: np.ndarra
     return float(errors @ errors)
 
 
-def _descend(sizes, adam: Adam, rows: np.ndarray, settings: Settings, random) -> float:
+def _descend(
+    sizes: Sequence[int], adam: Adam, rows: np.ndarray, settings: Settings, random: Generator
+) -> float:
     """Run one shuffled pass of mini-batches in place and return their summed squared error."""
     gradient = np.empty_like(adam.parameters)
     layers, slopes = layers_of(sizes, adam.parameters), layers_of(sizes, gradient)
@@ -134,7 +140,9 @@ def _descend(sizes, adam: Adam, rows: np.ndarray, settings: Settings, random) ->
     return error
 
 
-def held_out_losses(blocks: Blocks, sizes: Sequence[int], *models: np.ndarray) -> list[float | None]:
+def held_out_losses(
+    blocks: Blocks, sizes: Sequence[int], *models: np.ndarray
+) -> list[float | None]:
     """Each parameter vector's mean squared error on the test rows, if there are any."""
     if not blocks.n_test:
         return [None] * len(models)
@@ -147,7 +155,7 @@ def run_epoch(
 ) -> tuple[Adam, float, float | None]:
     """Train one epoch. Returns its outcome, its training loss, and the test loss of ``start``.
 
-    Judging the previous epoch on the way saves a job per epoch.
+    Testing the previous epoch on the way saves a job per epoch.
     """
 
     def measure(block: Block) -> np.ndarray:
@@ -164,7 +172,12 @@ def run_epoch(
     return adam, float(means[1]), float(totals[0] / blocks.n_test) if blocks.n_test else None
 
 
-def advance(blocks: Blocks, progress: Progress, settings: Settings, after_epoch=None) -> None:
+def advance(
+    blocks: Blocks,
+    progress: Progress,
+    settings: Settings,
+    after_epoch: Callable[[Progress], None] | None = None,
+) -> None:
     """Train up to the epoch limit or until patience runs out, calling back after each epoch.
 
     Without test rows the training loss stands in for the test loss.
@@ -214,8 +227,7 @@ class Checkpoints:
 
     def save(self, progress: Progress) -> None:
         if progress.improved[-1]:
-            best = Network(self.scaler, progress.sizes, progress.best_parameters)
-            best.save(self.spark, f"{self.folder}/best")
+            progress.best_network(self.scaler).save(self.spark, f"{self.folder}/best")
         storage.write_bytes(self.spark, self._file(progress.epoch), progress.to_bytes())
 
     def _file(self, epoch: int) -> str:
@@ -231,7 +243,7 @@ def train_network(
     checkpoint_dir: str,
     restore_best: bool = True,
 ) -> tuple[Network, Progress]:
-    """Train on rows with unique ``keys`` and an ``is_test`` column; test rows only judge.
+    """Train on rows with unique ``keys`` and an ``is_test`` column; test rows never train.
 
     A run that finds checkpoints in its folder goes on from them and ends exactly as an
     uninterrupted one would. Returns the best epoch's network, or else the last epoch's.
@@ -240,8 +252,8 @@ def train_network(
     with packed_blocks(rows, scaler, label, keys, block_rows=settings.block_rows) as blocks:
         progress = checkpoints.resume(blocks, settings, label)
         advance(blocks, progress, settings, checkpoints.save)
-    parameters = progress.best_parameters if restore_best else progress.adam.parameters
-    return Network(scaler, progress.sizes, parameters), progress
+    best = progress.best_network(scaler)
+    return (best if restore_best else best.with_parameters(progress.adam.parameters)), progress
 
 
 def fine_tune(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formcast.operators.skew import join_facts
+
 SIDES = ("a", "b")
 TILE_SIZE = 128
 
@@ -52,5 +54,5 @@ def attach_sides(
 ) -> DataFrame:
     """Join facts that are keyed by ``on`` and the entity to both sides of each pair."""
     for side in SIDES:
-        pairs = pairs.join(_as_side(facts, side, on), [*on, f"{entity}_{side}"], how)
+        pairs = join_facts(pairs, _as_side(facts, side, on), [*on, f"{entity}_{side}"], how)
     return pairs

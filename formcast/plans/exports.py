@@ -105,7 +105,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DatasetSnapshots:
-    return run_export_cleaning(_files(spark, data_dir), scratch_folder(spark, "exports"), season.YEAR)
+    folder = scratch_folder(spark, "exports")
+    return run_export_cleaning(_files(spark, data_dir), folder, season.YEAR)
 
 
 def read_box_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ from formcast.sources.tables import box_scores, read_table, table_path
 log = logging.getLogger(__name__)
 
 
-def run_feed_cleaning(spark: SparkSession, source: str, root: str, run_date: date) -> dict[str, int]:
+def run_feed_cleaning(
+    spark: SparkSession, source: str, root: str, run_date: date
+) -> dict[str, int]:
     """Clean the responses at ``source`` into the day's snapshot of games and return the audit.
 
     Failed and corrupt responses are counted and skipped. Without records nothing is written.

@@ -59,8 +59,12 @@ FROM ({TRAINING_TABLE}) GROUP BY home_a
 
 def _correlations(rows: str, names, keys: str, pairing: str) -> str:
     return f"""
-    WITH names AS (SELECT unnest({list(names)}) AS name, unnest(range(1, {len(names) + 1})) AS place),
-    cells AS MATERIALIZED (SELECT {keys} [{each(number("{0}"), names)}]::DOUBLE[] AS v FROM ({rows})),
+    WITH names AS (
+        SELECT unnest({list(names)}) AS name, unnest(range(1, {len(names) + 1})) AS place
+    ),
+    cells AS MATERIALIZED (
+        SELECT {keys} [{each(number("{0}"), names)}]::DOUBLE[] AS v FROM ({rows})
+    ),
     pairs AS (
         SELECT {keys} a.name AS column_a, b.name AS column_b,
                v[a.place] + 0 * v[b.place] AS x, v[b.place] + 0 * v[a.place] AS y

@@ -1,4 +1,4 @@
-"""Scoring with saved models, and judging the forecasts that were issued."""
+"""Scoring with saved models, and measuring the forecasts that were issued."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,8 @@ def team_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested team, the saved network's predictions summed over all its lines."""
     network = catalog.saved_network(spark, data_dir, "player_compact")
     requests = read_table(spark, data_dir, "forecast_requests")
-    return forecasts.answer_requests(requests, box_scores(spark, data_dir), network).drop("actual_pts")
+    answers = forecasts.answer_requests(requests, box_scores(spark, data_dir), network)
+    return answers.drop("actual_pts")
 
 
 def upcoming_game_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def upcoming_game_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.transform(upcoming).select(*upcoming.columns, predicted)
 
 
-def _judged_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     issued = read_table(spark, data_dir, "forecast_log")
     return forecasts.with_outcomes(issued, box_scores(spark, data_dir))
 
@@ -97,12 +98,12 @@ def _judged_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the logged forecasts, per model and league."""
     keys = ["model_name", "league"]
-    errors = regression_metrics(_judged_forecasts(spark, data_dir), "pts", "predicted_pts", keys)
+    errors = regression_metrics(_forecast_outcomes(spark, data_dir), "pts", "predicted_pts", keys)
     n_forecasts = F.col("n_rows").alias("n_forecasts")
     return errors.select(*keys, n_forecasts, "n_scored", "mae", "mse", "rmse", defined_r2())
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's logged forecasts track real points, from low scores to high."""
-    scored = _judged_forecasts(spark, data_dir).where(F.isnotnull("pts") & F.isnotnull("predicted_pts"))
+    scored = _forecast_outcomes(spark, data_dir).dropna(subset=["pts", "predicted_pts"])
     return calibration(scored, "pts", "predicted_pts", ["model_name"])

@@ -111,7 +111,7 @@ SELECT * EXCLUDE (prediction),
 FROM ({_scored(_UPCOMING_INPUTS, MATCHUP_INPUTS, "matchup_compact", 2)})
 """
 
-_JUDGED_FORECASTS = f"""
+_FORECAST_OUTCOMES = f"""
 SELECT model_name, league, game_date, predicted_pts, {number("predicted_pts")} - pts AS miss,
        CASE WHEN miss IS NOT NULL THEN pts END AS actual
 FROM (SELECT DISTINCT * FROM forecast_log)
@@ -122,14 +122,14 @@ FORECAST_ERRORS = f"""
 SELECT model_name, league, count(*) AS n_forecasts, count(miss) AS n_scored,
        avg(abs(miss)) AS mae, avg(miss * miss) AS mse, sqrt(mse) AS rmse,
        if(min(actual) < max(actual), 1 - mse / var_pop(actual), (mse = 0)::DOUBLE) AS r2
-FROM ({_JUDGED_FORECASTS}) GROUP BY model_name, league
+FROM ({_FORECAST_OUTCOMES}) GROUP BY model_name, league
 """
 
 WEEKLY_FORECAST_ERRORS = f"""
 SELECT model_name, date_trunc('week', game_date)::DATE AS week_start, count(*) AS n_forecasts,
        count(miss) AS n_scored, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse,
        avg(miss) AS bias
-FROM ({_JUDGED_FORECASTS}) GROUP BY ALL
+FROM ({_FORECAST_OUTCOMES}) GROUP BY ALL
 """
 
 CALIBRATION = f"""
@@ -137,7 +137,7 @@ SELECT model_name, bin_no, count(*) AS n_rows, min(actual) AS min_actual, max(ac
        avg(actual) AS mean_actual, avg(predicted_pts) AS mean_predicted, avg(-miss) AS mean_residual
 FROM (
     SELECT *, {bin_number("actual", "model_name")} AS bin_no
-    FROM ({_JUDGED_FORECASTS}) WHERE miss IS NOT NULL
+    FROM ({_FORECAST_OUTCOMES}) WHERE miss IS NOT NULL
 )
 GROUP BY ALL
 """

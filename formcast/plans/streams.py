@@ -61,4 +61,5 @@ def stream_scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_retrain_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches on which the saved compact network went on training, and which were published."""
-    return _backfilled(spark, data_dir, Retraining, saved_network(spark, data_dir, "player_compact"))
+    network = saved_network(spark, data_dir, "player_compact")
+    return _backfilled(spark, data_dir, Retraining, network)

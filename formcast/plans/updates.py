@@ -71,7 +71,7 @@ def _added_to_stored_days(sums: DataFrame, days: KeyedTable, batch_no: int) -> D
 def _affected_matchups(days: KeyedTable, batch_no: int) -> DataFrame:
     changed = F.col("last_batch") == batch_no
     so_far = teams.team_history().rowsBetween(Window.unboundedPreceding, 0)
-    history = days.lookup(days.last_written(), ["league"]).withColumns(
+    history = days.touched_groups(["league"]).withColumns(
         {"affected": F.max(changed).over(so_far), "new": F.col("first_batch") == batch_no}
     )
     kind = F.when(F.col("new_a") | F.col("new_b"), "inserted").otherwise("revised")
@@ -100,4 +100,5 @@ def refresh_matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_training_table(lines.where(_received_before(NEW_LINES_FROM)), folder, 0)
     stored = refresh_training_table(lines.where(~_received_before(NEW_LINES_FROM)), folder, 1)
     kind = F.when(F.col("batch_no") == 1, F.col("change_kind")).otherwise("kept")
-    return stored.read().select(*MATCHUP, *MATCHUP_INPUTS, "total_points", kind.alias("change_kind"))
+    refreshed = stored.read().withColumn("change_kind", kind)
+    return refreshed.select(*MATCHUP, *MATCHUP_INPUTS, "total_points", "change_kind")

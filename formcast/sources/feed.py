@@ -12,9 +12,11 @@ _RECORD = (
     "struct<id: bigint, league: string, date: string, season: int, status: string,"
     " home_team: variant, visitor_team: variant, score: string>"
 )
+_FRAMED_BODY = f"array<struct<data: array<{_RECORD}>, _end: boolean>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-FIELDS = ("game_id", "league", "date_text", "season", "status", "home_team", "visitor_team", "score")
+TEAMS = ("home_team", "visitor_team")
+FIELDS = ("game_id", "league", "date_text", "season", "status", *TEAMS, "score")
 RECENCY = ("fetched_at", "response_id", "record_no")
 UNUSABLE = ("failed", "corrupt")
 
@@ -39,7 +41,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     answered = F.col("http_status").eqNullSafe(200)
     framed = F.when(answered, F.concat(F.lit("["), "body", F.lit(', {"_end": true}]')))
-    parsed = F.from_json(framed, f"array<struct<data: array<{_RECORD}>, _end: boolean>>", _STRICT_JSON)
+    parsed = F.from_json(framed, _FRAMED_BODY, _STRICT_JSON)
     head, tail = F.get("_parsed", 0), F.get("_parsed", 1)
     whole = (F.array_size("_parsed") == 2) & head.isNotNull() & tail["_end"]
     outcome = (
@@ -70,8 +72,7 @@ def unwrap(parsed: DataFrame, *kept: Column | str) -> DataFrame:
         record["date"].alias("date_text"),
         record["season"].alias("season"),
         record["status"].alias("status"),
-        _team_code(record["home_team"]).alias("home_team"),
-        _team_code(record["visitor_team"]).alias("visitor_team"),
+        *[_team_code(record[name]).alias(name) for name in TEAMS],
         record["score"].alias("score"),
         *kept,
     )

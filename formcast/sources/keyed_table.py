@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast.operators.ranking import latest_per_key
+from formcast.operators.reuse import shared
+from formcast.operators.skew import join_facts
 from formcast.sources import storage
 
 _COMMIT = "commit-"
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """The state of a table. The defaults describe one that was never written."""
+
+    number: int = 0
+    batch_no: int = -1
+    keys: Sequence[str] = ()
+    parts: Sequence[str] = ()
+    schema: dict | None = None
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one current row per key. Keys are never null.
@@ -34,108 +47,109 @@ class KeyedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """An existing table, with the keys that it was written with."""
-        return cls(spark, path, cls(spark, path, ())._existing_commit()["keys"])
+        return cls(spark, path, cls(spark, path, ())._latest().keys)
 
     def exists(self) -> bool:
-        return self._latest_commit() is not None
+        return bool(self._latest().parts)
 
     def last_batch(self) -> int:
         """The highest batch number that was applied, or -1."""
-        return (self._latest_commit() or {}).get("batch_no", -1)
+        return self._latest().batch_no
 
     def read(self) -> DataFrame:
-        """The current rows. Only the keys that later parts changed are resolved by a shuffle."""
-        oldest, *later = self._read_parts(self._existing_commit())
+        """The current rows. The oldest part, by far the largest, only has changed keys removed."""
+        oldest, *later = self._parts(self._latest())
         if not later:
             return oldest
-        changed_keys = reduce(DataFrame.union, later).select(*self.keys)
-        kept = oldest.join(changed_keys, list(self.keys), "left_anti").select(*oldest.columns)
-        return kept.union(self._newest(later))
+        kept = oldest.join(reduce(DataFrame.union, later), list(self.keys), "left_anti")
+        return self._newest(later).unionByName(kept)
 
     def last_written(self) -> DataFrame:
         """The rows of the latest upsert."""
-        return self._read_parts(self._existing_commit())[-1]
+        return self._parts(self._latest())[-1]
 
     def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that match a wanted row in the key columns ``on``."""
-        return self._newest(self._read_parts(self._existing_commit()), wanted.select(*on).distinct())
+        return self._newest(self._parts(self._latest()), wanted.select(*on))
 
-    def replace(self, rows: DataFrame, batch_no: int = -1) -> None:
+    def touched_groups(self, on: Sequence[str]) -> DataFrame:
+        """The current rows that share the key columns ``on`` with a row of the latest upsert."""
+        parts = self._parts(self._latest())
+        return self._newest(parts, parts[-1].select(*on)) if len(parts) > 1 else parts[0]
+
+    def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self._commit(self._latest_commit(), [self._write_part(rows)], rows.schema, batch_no)
+        self._commit(self._latest(), [], rows, batch_no=-1)
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Insert or replace rows with distinct keys. A numbered batch is applied at most once."""
-        commit = self._latest_commit()
-        if commit is None:
-            self.replace(rows, -1 if batch_no is None else batch_no)
-        elif batch_no is None or batch_no > commit["batch_no"]:
-            schema = T.StructType.fromJson(commit["schema"])
-            parts = [*self._folded_parts(commit), self._write_part(rows.to(schema))]
-            self._commit(commit, parts, schema, commit["batch_no"] if batch_no is None else batch_no)
+        last = self._latest()
+        if batch_no is None:
+            batch_no = last.batch_no
+        elif batch_no <= last.batch_no:
+            return
+        if last.schema:
+            rows = rows.to(T.StructType.fromJson(last.schema))
+        self._commit(last, self._folded(last), rows, batch_no)
 
     def newer_rows(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         """Per key the greatest of the rows by ``precedence``, if it beats the stored row."""
-        best = latest_per_key(rows, self.keys, precedence)
-        commit = self._latest_commit()
-        if commit is None:
+        best, last = latest_per_key(rows, self.keys, precedence), self._latest()
+        if not last.parts:
             return best
         # Merging never lowers a key's precedence, so superseded rows need no weeding out here.
-        stored = reduce(DataFrame.union, self._read_parts(commit))
-        theirs, ours = (F.struct(*[side[name] for name in precedence]) for side in (stored, best))
-        same_key = [stored[key] == best[key] for key in self.keys]
-        return best.join(stored, [*same_key, theirs >= ours], "left_anti")
+        # The semi join lets a small batch be matched without shuffling the table.
+        best = shared(best)
+        stored = reduce(DataFrame.union, self._parts(last)).join(best, list(self.keys), "left_semi")
+        held = stored.toDF(*[f"_held_{name}" for name in stored.columns])
+        same_key = [F.col(key) == F.col(f"_held_{key}") for key in self.keys]
+        beaten = F.struct(*precedence) <= F.struct(*[f"_held_{name}" for name in precedence])
+        return best.join(held, [*same_key, beaten], "left_anti")
 
     def merge(self, rows: DataFrame, precedence: Sequence[str]) -> None:
         """Keep each key's greatest row, whatever the order or repetition of the batches."""
         self.upsert(self.newer_rows(rows, precedence))
 
     def _newest(self, parts: Sequence[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
-        aged = reduce(DataFrame.union, [p.withColumn("_part", F.lit(n)) for n, p in enumerate(parts)])
+        numbered = [part.withColumn("_part", F.lit(age)) for age, part in enumerate(parts)]
+        rows = reduce(DataFrame.union, numbered)
         if wanted is not None:
-            aged = aged.join(wanted, wanted.columns, "left_semi")
+            rows = join_facts(rows, wanted.distinct(), wanted.columns, "left_semi")
         if len(parts) > 1:
-            aged = latest_per_key(aged, self.keys, ["_part"])
-        return aged.select(*parts[0].columns)
-
-    def _folded_parts(self, commit: dict) -> list[str]:
-        """The live parts. The oldest is rewritten only when the others rival it in size."""
-        oldest, *later = commit["parts"]
-        if len(commit["parts"]) < self.max_parts:
-            return commit["parts"]
-        sizes = [storage.size_in_bytes(self.spark, f"{self.path}/{p}") for p in (oldest, *later)]
-        if 2 * sum(sizes[1:]) >= sizes[0]:
+            rows = latest_per_key(rows, self.keys, ["_part"])
+        return rows.select(*parts[0].columns)
+
+    def _folded(self, last: _Commit) -> Sequence[str]:
+        """The parts to keep. The oldest is rewritten only when the others rival it in size."""
+        if len(last.parts) < self.max_parts:
+            return last.parts
+        oldest, *later = (storage.size_in_bytes(self.spark, f"{self.path}/{p}") for p in last.parts)
+        if 2 * sum(later) >= oldest:
             return [self._write_part(self.read())]
-        return [oldest, self._write_part(self._newest(self._read_parts(commit)[1:]))]
+        return [last.parts[0], self._write_part(self._newest(self._parts(last)[1:]))]
 
-    def _read_parts(self, commit: dict) -> list[DataFrame]:
-        reader = self.spark.read.schema(T.StructType.fromJson(commit["schema"]))
-        return [reader.parquet(f"{self.path}/{part}") for part in commit["parts"]]
+    def _parts(self, commit: _Commit) -> list[DataFrame]:
+        if not commit.parts:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        reader = self.spark.read.schema(T.StructType.fromJson(commit.schema))
+        return [reader.parquet(f"{self.path}/{part}") for part in commit.parts]
 
     def _write_part(self, rows: DataFrame) -> str:
         part = f"part-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{part}")
         return part
 
-    def _commit(self, last: dict | None, parts: list[str], schema: T.StructType, batch_no: int):
-        commit = {
-            "number": last["number"] + 1 if last else 1,
-            "batch_no": batch_no,
-            "keys": list(self.keys),
-            "parts": parts,
-            "schema": schema.toNullable().jsonValue(),
-        }
-        path = f"{self.path}/_commits/{_COMMIT}{commit['number']}"
-        storage.write_bytes(self.spark, path, json.dumps(commit).encode())
-
-    def _latest_commit(self) -> dict | None:
+    def _commit(self, last: _Commit, kept: Sequence[str], rows: DataFrame, batch_no: int) -> None:
+        parts, schema = [*kept, self._write_part(rows)], rows.schema.toNullable().jsonValue()
+        commit = _Commit(last.number + 1, batch_no, self.keys, parts, schema)
+        content = json.dumps(asdict(commit)).encode()
+        storage.write_bytes(self.spark, self._commit_file(commit.number), content)
+
+    def _latest(self) -> _Commit:
         numbers = storage.numbered(self.spark, f"{self.path}/_commits", _COMMIT)
         if not numbers:
-            return None
-        return json.loads(storage.read_bytes(self.spark, f"{self.path}/_commits/{_COMMIT}{numbers[-1]}"))
+            return _Commit()
+        return _Commit(**json.loads(storage.read_bytes(self.spark, self._commit_file(numbers[-1]))))
 
-    def _existing_commit(self) -> dict:
-        commit = self._latest_commit()
-        if commit is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        return commit
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{_COMMIT}{number}"

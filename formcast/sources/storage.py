@@ -43,11 +43,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def suffixes(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """What follows the prefix in the names of a folder's entries; nothing if there is no folder."""
-    files, location = _locate(spark, folder)
-    if not files.isDirectory(location):
-        return []
-    names = [status.getPath().getName() for status in files.listStatus(location)]
-    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    files, pattern = _locate(spark, f"{folder}/{prefix}*")
+    return [entry.getPath().getName().removeprefix(prefix) for entry in files.globStatus(pattern)]
 
 
 def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:

@@ -29,10 +29,9 @@ class GameStatus(StreamJob):
             .select("*", "newest.status", "newest.score")
             .drop("newest")
         )
-        unusable = feed.unusable_responses(parsed).writeStream.format("parquet")
         return {
             "games": on_changes(games, self.table("games", ["game_id"]).upsert),
-            "quarantine": unusable.option("path", f"{self.folder}/quarantine"),
+            "quarantine": self.append_to("quarantine", feed.unusable_responses(parsed)),
         }
 
     def result(self) -> DataFrame:

@@ -9,6 +9,8 @@ from formcast.functions.dates import month_start, week_start
 from formcast.functions.missing import is_missing, total
 from formcast.ml.network import Network
 from formcast.ml.scaler import Scaler
+from formcast.operators.reuse import shared
+from formcast.operators.skew import join_facts
 from formcast.schemas import TEAM_DAY
 from formcast.streaming.job import StreamJob, on_changes
 
@@ -102,12 +104,12 @@ class WeeklyErrors(StreamJob):
         facts = self.table("facts", (*self._LEAGUE_WEEK, "fact"))
         facts.upsert(changed_facts)
         sums = self.table("league_sums", (*self._LEAGUE_WEEK, "model_name"))
-        sums.upsert(self._error_sums(facts.lookup(facts.last_written(), self._LEAGUE_WEEK)))
+        sums.upsert(self._error_sums(facts.touched_groups(self._LEAGUE_WEEK)))
 
         def mean(name: str) -> Column:
             return F.try_divide(F.sum(name), F.sum("n_scored"))
 
-        weeks = sums.lookup(sums.last_written(), self.keys).groupBy(*self.keys)
+        weeks = sums.touched_groups(self.keys).groupBy(*self.keys)
         self.table("errors", self.keys).upsert(
             weeks.agg(
                 F.sum("n_forecasts").alias("n_forecasts"),
@@ -120,10 +122,10 @@ class WeeklyErrors(StreamJob):
 
     def _error_sums(self, facts: DataFrame) -> DataFrame:
         is_forecast, error = F.isnotnull("forecast_id"), F.col("predicted_pts") - F.col("pts")
+        facts = shared(facts)
+        points = facts.where(~is_forecast).select(*TEAM_DAY, "pts")
         return (
-            facts.where(is_forecast)
-            .drop("pts")
-            .join(facts.where(~is_forecast).select(*TEAM_DAY, "pts"), list(TEAM_DAY), "left")
+            join_facts(facts.where(is_forecast).drop("pts"), points, TEAM_DAY, "left")
             .groupBy(*self._LEAGUE_WEEK, "model_name")
             .agg(
                 F.count("*").alias("n_forecasts"),

@@ -18,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SETTINGS_LOCK = Lock()
 
@@ -46,6 +47,9 @@ class StreamJob(ABC):
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
 
+    def append_to(self, name: str, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+
     def start(
         self, inbox: str, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
     ) -> list[StreamingQuery]:
@@ -57,9 +61,10 @@ class StreamJob(ABC):
             for table, columns in self.inputs.items()
         ]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        checkpoints = f"{self.folder}/_checkpoints"
         with _SETTINGS_LOCK, _unless_set(self.spark, _STATE_SETTINGS):
             return [
-                sink.trigger(**trigger).start(checkpointLocation=f"{self.folder}/_checkpoints/{name}")
+                sink.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, sink in self.sinks(*streams).items()
             ]
 

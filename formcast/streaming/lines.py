@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formcast.features import matchups, players, teams
 from formcast.features.cleaning import fill_zeros, since_year
 from formcast.features.lines import dated_lines
+from formcast.operators.skew import first_of_each_id
 from formcast.schemas import BOX_SCORES, FIXTURE, FORM, GAME, TEAM, TEAM_DAY
 from formcast.streaming.job import StreamJob, on_changes
 
@@ -20,8 +21,8 @@ class CleanLines(StreamJob):
         self.year = year
 
     def sinks(self, lines: DataFrame):
-        cleaned = fill_zeros(since_year(lines, self.year).dropDuplicates(["line_id"]))
-        return {"lines": cleaned.writeStream.format("parquet").option("path", f"{self.folder}/lines")}
+        cleaned = fill_zeros(first_of_each_id(since_year(lines, self.year), "line_id"))
+        return {"lines": self.append_to("lines", cleaned)}
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/lines")
@@ -38,7 +39,7 @@ class FixtureTotals(StreamJob):
     def _update(self, changed_sides: DataFrame) -> None:
         sides = self.table("sides", (*GAME, "team"))
         sides.upsert(changed_sides)
-        changed_games = matchups.pair_game_sides(sides.lookup(sides.last_written(), GAME))
+        changed_games = matchups.pair_game_sides(sides.touched_groups(GAME))
         self.table("fixtures", FIXTURE).upsert(changed_games)
 
     def result(self) -> DataFrame:
@@ -58,7 +59,7 @@ class TeamForm(StreamJob):
         days = self.table("days", TEAM_DAY)
         days.upsert(changed_days)
         changed = days.last_written().groupBy(*TEAM).agg(F.min("game_date").alias("since"))
-        form = teams.with_form(days.lookup(changed, TEAM)).join(changed, list(TEAM))
+        form = teams.with_form(days.touched_groups(TEAM)).join(changed, list(TEAM))
         revised = form.where(F.col("game_date") >= F.col("since")).drop("since", "n_wins")
         self.table("form", TEAM_DAY).upsert(revised)
 
@@ -87,4 +88,5 @@ class LatestPlayerLines(StreamJob):
         stored.upsert(players.keep_latest(candidates.distinct()))
 
     def result(self) -> DataFrame:
-        return self.table("latest", self.keys).read().select(*self.keys, "line_id", *TEAM_DAY, "pts")
+        latest = self.table("latest", self.keys).read()
+        return latest.select(*self.keys, "line_id", *TEAM_DAY, "pts")

@@ -8,7 +8,8 @@ from formcast.ml.perceptron import Adam
 from formcast.ml.training import COMPACT, Progress, Settings, held_out_losses, run_epoch
 from formcast.operators.reuse import cached
 from formcast.operators.sampling import with_holdout
-from formcast.sources import storage
+from formcast.operators.skew import first_of_each_id
+from formcast.sources import model_files, storage
 from formcast.sources.reports import report
 from formcast.streaming.job import StreamJob
 
@@ -35,7 +36,7 @@ class Retraining(StreamJob):
         self.inputs = {"box_scores": ("line_id", "pts", *network.scaler.features)}
 
     def sinks(self, lines: DataFrame):
-        unseen = with_holdout(lines.dropDuplicates(["line_id"]), ["line_id"])
+        unseen = with_holdout(first_of_each_id(lines, "line_id"), ["line_id"])
         return {"training": unseen.writeStream.foreachBatch(self._learn)}
 
     def _learn(self, lines: DataFrame, batch_no: int) -> None:
@@ -65,12 +66,13 @@ class Retraining(StreamJob):
             return Progress.from_bytes(storage.read_bytes(self.spark, self._state_file(batch_no)))
         parameters = self.network.parameters
         progress = Progress(self.network.sizes, Adam.starting_at(parameters), parameters)
-        if not storage.exists(self.spark, f"{self.folder}/model"):
+        if model_files.current_file(self.spark, f"{self.folder}/model") is None:
             self._publish(progress)
         return progress
 
     def _publish(self, progress: Progress) -> None:
-        self.network.with_parameters(progress.best_parameters).save(self.spark, f"{self.folder}/model")
+        best = self.network.with_parameters(progress.best_parameters)
+        best.save(self.spark, f"{self.folder}/model")
 
     def _state_file(self, batch_no: int) -> str:
         return f"{self.folder}/state/batch-{batch_no}"

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from formcast.schemas import TABLES
 
 NAN = float("nan")
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 HEADER = "Date,Player,Team,Result,PTS,AST,TRB,TOV,FG%,3P%,FT%,+/-"
 BAD_DATES = [
     None,
@@ -39,7 +40,7 @@ PLAYERS = [
     "ana",
     " Ana ",
     "Zoë",
-    "Zoë",
+    "Zoe\N{COMBINING DIAERESIS}",
     'Al "Ace" Ray',
     "Ray, Jr.",
     "",
@@ -144,7 +145,7 @@ def _odd_exports(dice) -> list[dict]:
     numbers = ["5", "+5", "-0", "007", "5.", ".5", ".", "1e3", " 5", "NA", "DNP", "", "9" * 20]
     choices = {
         "Date": ["2024-03-01"] * 4 + ["2023-12-31", '"2025-01-01"', "2024-02-30", "N/A"],
-        "Player": ["Ana", " Ana ", '"Ray, Jr."', '"Al ""Ace"""', '""', '""""', "null", "a\\", "Zoë"],
+        "Player": ["Zoë", " Ana ", '"Ray, Jr."', '"Al ""Ace"""', '""', '""""', "null", "a\\", "A"],
     }
     layouts = [
         HEADER,
@@ -153,7 +154,8 @@ def _odd_exports(dice) -> list[dict]:
         HEADER.replace("Team", '"Team"') + ',"Notes, more"',
         HEADER.replace("PTS", "Points").replace("Date", "date"),
     ]
-    texts = ["", "\n\r\n", "﻿", HEADER, f"{HEADER}\ncut", f"{HEADER}\n2023-01-01" + ",1" * 11]
+    texts = ["", "\n\r\n", BYTE_ORDER_MARK, HEADER, f"{HEADER}\ncut"]
+    texts.append(f"{HEADER}\n2023-01-01" + ",1" * 11)
     for _ in range(40):
         header = dice.choice(layouts)
         names = header.replace('"Notes, more"', "Notes").split(",")
@@ -163,7 +165,7 @@ def _odd_exports(dice) -> list[dict]:
         ]
         rows += [rows[0], "", " ", rows[0] + ",extra", rows[0] + '\n"open,' + "1," * 10 + "1"]
         rows = [header, *dice.sample(rows, len(rows)), _or(dice, "", header)]
-        texts.append(_or(dice, "", "﻿", "\n") + dice.choice(["\n", "\r\n"]).join(rows))
+        texts.append(_or(dice, "", BYTE_ORDER_MARK, "\n") + dice.choice(["\n", "\r\n"]).join(rows))
     datasets = ["007", "7", "Club", "club", "", "a/b=c%d *", "jaluñia", "x" * 300]
     return [
         export(
@@ -179,7 +181,8 @@ def _odd_exports(dice) -> list[dict]:
 def _odd_responses(dice) -> list[dict]:
     def team():
         code = dice.choice(TEAMS)
-        return dice.choice([code, code, {"code": code, "name": "Ü"}, _or(dice, code, {}, '{"code":"A"}')])
+        strange = _or(dice, code, {}, '{"code":"A"}')
+        return dice.choice([code, code, {"code": code, "name": "Ü"}, strange])
 
     def record():
         fields = {
@@ -199,7 +202,8 @@ def _odd_responses(dice) -> list[dict]:
     bodies = [dice.choices(records, k=dice.randrange(1, 15)) for _ in range(50)]
     whole = json.dumps({"data": records[:3], "meta": {"next": [1, {}]}}, indent=1)
     bodies += [whole, whole[:-1], whole + " junk", whole + whole, f"[{whole}]", f" {whole}\n"]
-    bodies += [None, "", "null", "7", "{}", '{"data": null}', [], [{}, {}], "<html>", "{'data': []}"]
+    bodies += [None, "", "null", "7", "{}", '{"data": null}', [], [{}, {}]]
+    bodies += ["<html>", "{'data': []}"]
     return [
         response(number, body, _moment(dice, dice.choice(DAYS[:4])), _or(dice, 200, None, 500))
         for number, body in enumerate(dice.sample(bodies * 2, 2 * len(bodies)))
@@ -236,8 +240,8 @@ def _odd_losses(dice) -> list[dict]:
     entries = [(0, epoch, NAN) for epoch in range(1, 20)] + [(1, 5, None)]
     entries += [(2, epoch, 1.0) for epoch in range(1, 17)] + [(2, 17, 0.5)]
     for run in range(3, 15):
-        epochs = dice.choices(range(1, 60), k=dice.randrange(5, 80))
-        entries += [(run, epoch, _or(dice, float(dice.randrange(30)), None, NAN)) for epoch in epochs]
+        for epoch in dice.choices(range(1, 60), k=dice.randrange(5, 80)):
+            entries.append((run, epoch, _or(dice, float(dice.randrange(30)), None, NAN)))
     return [
         {"entry_id": number, "run_id": run, "epoch": epoch, "val_loss": loss}
         for number, (run, epoch, loss) in enumerate(entries)

@@ -19,7 +19,7 @@ INPUTS, KEY = list(MATCHUP_INPUTS), list(MATCHUP)
 
 
 def least_squares(inputs, labels) -> np.ndarray:
-    """Intercept and the smallest slopes of a best fit, by singular values of the rows themselves."""
+    """Intercept and the smallest slopes of a best fit, from the rows' singular values."""
     inputs, labels = np.asarray(inputs, float), np.asarray(labels, float)
     centred = (inputs - inputs[0]) - (inputs - inputs[0]).mean(0)
     slopes = np.linalg.lstsq(centred, labels - labels.mean(), rcond=1e-10)[0]

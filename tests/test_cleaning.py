@@ -98,11 +98,13 @@ def test_malformed_dates_are_reported_or_fatal(spark, caplog):
 def test_saved_feed_bodies_are_cleaned_and_audited(spark, tmp_path, folder):
     game = {"id": 1, "home_team": "BOS", "visitor_team": "LAL", "score": "3-2", "season": 2024}
     game["date"] = "2024-11-01"
-    records = [game, game | {"home_team": {"code": "BOS"}}, game | {"status": "Q4"}, {"date": "tbd"}]
+    records = [game, game | {"home_team": {"code": "BOS"}}, game | {"status": "Q4"}]
+    records.append({"date": "tbd"})
     file_with(tmp_path / "landed", "1.json", json.dumps({"data": records}, indent=2))
     file_with(tmp_path / "landed", "2.json", '{"data": [{"id": 9}, {"id"')
     audit = run_feed_cleaning(spark, f"{tmp_path}/landed/*.json", folder, MAY_DAY)
-    assert (audit["responses_corrupt"], audit["records_read"], audit["duplicates_left"]) == (1, 4, 1)
+    assert audit["responses_corrupt"] == 1
+    assert (audit["records_read"], audit["duplicates_left"]) == (4, 1)
     played = (1, "BOS", "LAL", "3-2", date(2024, 11, 1), 2024, MAY_DAY)
     assert_rows(
         DailySnapshots(spark, f"{folder}/games").read(),
@@ -141,7 +143,8 @@ def test_a_later_export_replaces_only_its_own_snapshot(spark, folder):
         return sorted(Path(folder, "sheets").rglob("*.csv"))
 
     morning, noon, evening = (datetime(2025, 1, 2, hour) for hour in (8, 12, 20))
-    first = [export(1, sheet(1)), export(2, sheet(2), "club", morning), export(3, sheet(3), "other")]
+    first = [export(1, sheet(1)), export(2, sheet(2), "club", morning)]
+    first.append(export(3, sheet(3), "other"))
     assert deliver(*first)[0] == [("club", 1), ("club", 2), ("other", 3)]
     written = csv_files()
     assert deliver(*first)[0] == [("club", 1), ("club", 2), ("other", 3)]
