@@ -8,14 +8,19 @@ from pyspark.sql import types as T
 
 from formcast.functions.dates import is_malformed_date, parse_date
 from formcast.functions.flags import equals_flag, prefix_flag
+from formcast.functions.once import once
 from formcast.operators.ranking import nulls_last, number_rows
 from formcast.schemas import PLAYER_GAME, TEAM_STATS, require_columns
 
 
+def _has_text_dates(lines: DataFrame) -> bool:
+    return isinstance(lines.schema["game_date"].dataType, T.StringType)
+
+
 def game_date(lines: DataFrame) -> Column:
     """The game date as a date, whether the lines are raw or already cleaned."""
     require_columns(lines, ["game_date"], "every job on dated lines")
-    if isinstance(lines.schema["game_date"].dataType, T.StringType):
+    if _has_text_dates(lines):
         return parse_date(F.col("game_date"))
     return F.col("game_date").cast("date")
 
@@ -26,7 +31,8 @@ def with_game_date(lines: DataFrame) -> DataFrame:
 
 def dated_lines(lines: DataFrame, *keys: str) -> DataFrame:
     """The lines that have a valid game date, now parsed, and a value in each of ``keys``."""
-    lines = with_game_date(lines)
+    day = game_date(lines)
+    lines = lines.withColumn("game_date", once(day) if _has_text_dates(lines) else day)
     for name in (*keys, "game_date"):
         lines = lines.where(F.col(name).isNotNull())
     return lines
@@ -52,7 +58,7 @@ def is_at_home(lines: DataFrame) -> Column:
 def date_report(lines: DataFrame, keys: Sequence[str] = ("league",)) -> DataFrame:
     """Per key, whether strict date parsing would pass, and the first line that would fail it."""
     line_id = F.col("line_id") if "line_id" in lines.columns else F.lit(0)
-    judged = lines.select(
+    parsed = lines.select(
         *keys,
         F.col("game_date").cast("string").alias("text"),
         game_date(lines).alias("day"),
@@ -60,7 +66,7 @@ def date_report(lines: DataFrame, keys: Sequence[str] = ("league",)) -> DataFram
     )
     malformed = F.col("text").isNotNull() & F.col("day").isNull()
     # Rolling up by text first keeps the per-line aggregate on fixed-width values.
-    by_text = judged.groupBy(*keys, F.when(malformed, F.col("text")).alias("bad_text")).agg(
+    by_text = parsed.groupBy(*keys, F.when(malformed, F.col("text")).alias("bad_text")).agg(
         F.count("*").alias("n_lines"),
         F.count_if(F.col("text").isNull()).alias("n_missing"),
         F.count_if(malformed).alias("n_malformed"),

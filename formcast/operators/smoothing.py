@@ -5,7 +5,7 @@ rows, not by days. The mean of column x for span S is added as ``x_ema_S``.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,6 +38,10 @@ def _block_length(span: int) -> int:
     return 8 ** math.ceil(math.log(math.log(_DOUBLE_PRECISION, decay(span)), 8))
 
 
+def _block(span: int) -> str:
+    return f"_block_{_block_length(span)}"
+
+
 def _with_faded_sums(
     rows: DataFrame, keys: Sequence[str], terms: Mapping[str, tuple[Column, int]]
 ) -> DataFrame:
@@ -47,24 +51,32 @@ def _with_faded_sums(
     overflow on a long series, so steps are counted from the start of a block and the previous
     block's total is carried in. Blocks before that no longer register in a double.
     """
-    helpers, sums = {}, {}
+    scales, within_block, sums = {}, {}, {}
     for name, (term, span) in terms.items():
         if span == 1:
             sums[name] = term
             continue
-        rate, length = decay(span), _block_length(span)
-        block, fade = f"_block_{length}", f"_fade_{span}"
-        helpers[block] = F.floor(F.col(_STEP) / length)
-        helpers[fade] = F.pow(rate, F.col(_STEP) % length)
+        rate, length, block, fade = decay(span), _block_length(span), _block(span), f"_fade_{span}"
+        scales[block] = F.floor(F.col(_STEP) / length)
+        scales[fade] = F.pow(rate, F.col(_STEP) % length)
         grown = F.sum(term / F.col(fade))
-        own = grown.over(_so_far([*keys, block], [_STEP]))
-        carried = grown.over(Window.partitionBy(*keys).orderBy(block).rangeBetween(-1, -1))
-        sums[name] = (own + F.coalesce(carried, F.lit(0.0)) * rate**length) * F.col(fade)
-    return rows.withColumns(helpers).withColumns(sums).drop(*helpers)
+        within_block[f"_own_{name}"] = grown.over(_so_far([*keys, block], [_STEP]))
+        block_before = Window.partitionBy(*keys).orderBy(block).rangeBetween(-1, -1)
+        carried = F.coalesce(grown.over(block_before), F.lit(0.0)) * rate**length
+        sums[name] = (F.col(f"_own_{name}") + carried) * F.col(fade)
+    # In this order, the sort for the first window also serves the second.
+    return rows.withColumns(scales).withColumns(within_block).withColumns(sums)
 
 
-def _with_means_of_full_series(rows, keys, order, value, spans, mean_of) -> DataFrame:
-    so_far, number = _so_far(keys, order), F.col(value).cast("double")
+def _with_means_of_full_series(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: str,
+    spans: Sequence[int],
+    mean_of: Callable[[Column, float], Column],
+) -> DataFrame:
+    so_far, number = _so_far(keys, order), F.col(value)
     stepped = rows.withColumns(
         {
             _STEP: F.row_number().over(so_far),
@@ -80,8 +92,8 @@ def _with_means_of_full_series(rows, keys, order, value, spans, mean_of) -> Data
         name: F.least(F.greatest(mean_of(F.col(name), decay(span)), "_low"), "_high")
         for name, (_, span) in terms.items()
     }
-    summed = _with_faded_sums(stepped, keys, terms)
-    return summed.withColumns(means).drop(_STEP, "_first", "_low", "_high")
+    smoothed = _with_faded_sums(stepped, keys, terms).withColumns(means)
+    return smoothed.drop(*set(smoothed.columns).difference(rows.columns, means))
 
 
 def with_weighted_means(
@@ -165,6 +177,7 @@ def with_history_means(
     summed = _with_faded_sums(stepped, piece, terms)
     handovers = _handovers(summed.where(slicing.touches_cut()), key, day, known, span_of)
     handed = F.col("_handed")
+    in_sorted_order = [_block(span) for span in spans if span > 1][-1:] + [_STEP]
 
     def whole(name: str) -> Column:
         faded = handed[name] * F.pow(decay(span_of[name]), F.col(_STEP) + F.col("_age"))
@@ -172,10 +185,10 @@ def with_history_means(
 
     def mean(span: int) -> Column:
         here = F.when(known, whole(f"_sum_{span}") / whole(f"_weight_{span}"))
-        latest = F.last(here, ignorenulls=True).over(_so_far(piece, [_STEP]))
+        latest = F.last(here, ignorenulls=True).over(_so_far(piece, in_sorted_order))
         return F.coalesce(latest, handed[f"_sum_{span}"] / handed[f"_weight_{span}"])
 
-    previous_day = F.lag(day).over(Window.partitionBy(*piece).orderBy(_STEP))
+    previous_day = F.lag(day).over(Window.partitionBy(*piece).orderBy(*in_sorted_order))
     # There are at most two handovers for each of a capped number of slices.
     return summed.join(F.broadcast(handovers), piece, "left").select(
         *rows.columns,

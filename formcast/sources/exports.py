@@ -136,29 +136,21 @@ def validation_report(exports: DataFrame) -> DataFrame:
 
 def column_types(exports: DataFrame) -> DataFrame:
     """For each file and header cell, the type of its values and whether it would feed a model."""
-    files = _split_files(exports)
-    value = F.col("value")
-    counts = (
-        _split_lines(files, ["export_id"])
-        .where("unbroken")
-        .select("export_id", F.posexplode("cells").alias("place", "value"))
-        .where(csv_text.has_value(value))
-        .withColumn(
-            "generality",
-            F.when(csv_text.is_integer(value), 0).when(csv_text.is_decimal(value), 1).otherwise(2),
-        )
-        .groupBy("export_id", "place")
-        .agg(F.count("*").alias("n_values"), F.max("generality").alias("generality"))
+    cell = F.col("cell")
+    generality = (
+        F.when(csv_text.is_integer(cell), 0)
+        .when(csv_text.is_decimal(cell), 1)
+        .when(csv_text.has_value(cell), 2)
     )
-    kind = F.lit(["bigint", "double", "string"])[F.coalesce("generality", F.lit(1))]
+    kind = F.lit(["bigint", "double", "string"])[F.coalesce(F.max("generality"), F.lit(1))]
     return (
-        files.select("export_id", F.posexplode("header").alias("place", "column_name"))
-        .join(counts, ["export_id", "place"], "left")
-        .select(
-            "export_id",
-            (F.col("place") + 1).alias("column_no"),
-            "column_name",
-            F.coalesce("n_values", F.lit(0)).alias("n_values"),
+        _split_lines(_split_files(exports), ["export_id", "header"])
+        .select("*", F.posexplode("header").alias("place", "column_name"))
+        .withColumn("cell", F.when(F.col("unbroken"), F.get("cells", F.col("place"))))
+        .withColumn("generality", generality)
+        .groupBy("export_id", (F.col("place") + 1).alias("column_no"), "column_name")
+        .agg(
+            F.count("generality").alias("n_values"),
             kind.alias("inferred_type"),
             ((kind != "string") & ~F.col("column_name").isin(*_NEVER_INPUTS)).alias("is_input"),
         )

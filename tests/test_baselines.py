@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from formcast.ml.baselines import BoostedTrees, RandomForest, fit_on_training_rows
@@ -162,6 +163,15 @@ def test_a_boosted_tree_adds_a_tenth_of_the_mean_residual_of_its_rows(bumpy):
     np.testing.assert_allclose(step, 0.1 * leaf_residual, atol=1e-8)
 
 
+@pytest.mark.parametrize("kind", [RandomForest, BoostedTrees])
+def test_trees_split_at_thresholds_and_can_be_saved(bumpy, folder, kind):
+    model = kind(["x", "y"], "label", trees=2, depth=3).fit(bumpy)
+    assert " in {" not in model.stages[-1].toDebugString
+    model.save(folder)
+    found, expected = (m.transform(bumpy) for m in (PipelineModel.load(folder), model))
+    assert rows_of(found.select("prediction")) == rows_of(expected.select("prediction"))
+
+
 @pytest.mark.parametrize("query", [baselines.forest_total_points, baselines.boosted_total_points])
 def test_trees_rival_the_linear_model(tree_results, matchups, query):
     rows = matchups.merge(tree_results[query], on=[*KEY, "total_points", "is_test"])

@@ -160,3 +160,11 @@ def test_a_later_export_replaces_only_its_own_snapshot(spark, folder):
     rows, snapshots = deliver(export(6, sheet(6, day="2023-03-01"), "club", evening))
     assert rows == [("club", 1), ("other", 3)]
     assert_rows(snapshots.read_latest().select("dataset", "pts"), rows)
+
+
+def test_reading_the_latest_snapshots_does_not_open_older_ones(spark, folder):
+    files = [export(1, sheet(1)), export(2, sheet(2), exported_at=datetime(2025, 2, 1))]
+    snapshots = run_export_cleaning(frame(spark, "box_exports", files), folder, 2024)
+    (older,) = Path(folder).glob("sheets/*/run_date=2025-01-01/*/*.csv")
+    older.write_text("unreadable\non,purpose")
+    assert_rows(snapshots.read_latest().select("pts"), [(2,)])
