@@ -32,7 +32,8 @@ from formcast.sources.tables import read_box_scores, read_table
 from formcast.streaming.backfill import backfill
 from formcast.streaming.feed import GameStatus
 from formcast.streaming.forecasts import ScalerDrift, TeamForecasts, WeeklyErrors
-from formcast.streaming.lines import CleanLines, FixtureTotals, LatestPlayerLines, TeamForm
+from formcast.streaming.form import LatestPlayerLines, TeamForm
+from formcast.streaming.lines import CleanLines, FixtureTotals
 from formcast.streaming.retraining import Retraining
 
 SHOWN_ROWS = 40

@@ -24,7 +24,7 @@ def merge_lines(lines: DataFrame, folder: str) -> KeyedTable:
     Lines without a full key go to ``folder/quarantine``.
     """
     spark = lines.sparkSession
-    stored = KeyedTable(spark, f"{folder}/lines", PLAYER_GAME)
+    stored = KeyedTable(spark, f"{folder}/lines", PLAYER_GAME, day="game_date")
     quarantine = KeyedTable(spark, f"{folder}/quarantine", ["line_id"])
     values = [name for name in lines.columns if name not in PLAYER_GAME]
     keyed = dated_lines(lines, "player", "team").select(*PLAYER_GAME, *values)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast.operators.ranking import latest_per_key
-from formcast.operators.reuse import shared
 from formcast.operators.skew import join_facts
 from formcast.sources import storage
 
@@ -25,6 +24,7 @@ class _Commit:
     number: int = 0
     batch_no: int = -1
     keys: Sequence[str] = ()
+    day: str | None = None
     parts: Sequence[str] = ()
     schema: dict | None = None
 
@@ -37,17 +37,22 @@ class KeyedTable:
     the live parts. Readers follow the latest commit and let newer parts win, so a job that
     stops midway changes nothing. Parts are folded together once there are ``max_parts``. One
     job writes at a time, and parts that dropped out of the list are left on storage.
+
+    If ``day`` names a date among the keys, files are sorted by it and searches skip the days
+    that they do not ask about.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    day: str | None = None
     max_parts: int = 12
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """An existing table, with the keys that it was written with."""
-        return cls(spark, path, cls(spark, path, ())._latest().keys)
+        last = cls(spark, path, ())._latest()
+        return cls(spark, path, last.keys, last.day)
 
     def exists(self) -> bool:
         return bool(self._latest().parts)
@@ -99,8 +104,8 @@ class KeyedTable:
             return best
         # Merging never lowers a key's precedence, so superseded rows need no weeding out here.
         # The semi join lets a small batch be matched without shuffling the table.
-        best = shared(best)
-        stored = reduce(DataFrame.union, self._parts(last)).join(best, list(self.keys), "left_semi")
+        stored = self._on_days_of(rows, reduce(DataFrame.union, self._parts(last)))
+        stored = stored.join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
         held = stored.toDF(*[f"_held_{name}" for name in stored.columns])
         same_key = [F.col(key) == F.col(f"_held_{key}") for key in self.keys]
         beaten = F.struct(*precedence) <= F.struct(*[f"_held_{name}" for name in precedence])
@@ -114,11 +119,20 @@ class KeyedTable:
         numbered = [part.withColumn("_part", F.lit(age)) for age, part in enumerate(parts)]
         rows = reduce(DataFrame.union, numbered)
         if wanted is not None:
+            rows = self._on_days_of(wanted, rows)
             rows = join_facts(rows, wanted.distinct(), wanted.columns, "left_semi")
         if len(parts) > 1:
             rows = latest_per_key(rows, self.keys, ["_part"])
         return rows.select(*parts[0].columns)
 
+    def _on_days_of(self, wanted: DataFrame, stored: DataFrame) -> DataFrame:
+        """Narrow the stored rows by a list of days, which the calendar keeps short."""
+        if self.day not in wanted.columns:
+            return stored
+        (days,) = wanted.agg(F.collect_set(self.day)).first()
+        literals = ", ".join(f"DATE '{day}'" for day in days)
+        return stored.where(f"{self.day} IN ({literals or 'NULL'})")
+
     def _folded(self, last: _Commit) -> Sequence[str]:
         """The parts to keep. The oldest is rewritten only when the others rival it in size."""
         if len(last.parts) < self.max_parts:
@@ -136,12 +150,13 @@ class KeyedTable:
 
     def _write_part(self, rows: DataFrame) -> str:
         part = f"part-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{part}")
+        clustered = rows.sortWithinPartitions(self.day) if self.day else rows
+        clustered.write.parquet(f"{self.path}/{part}")
         return part
 
     def _commit(self, last: _Commit, kept: Sequence[str], rows: DataFrame, batch_no: int) -> None:
         parts, schema = [*kept, self._write_part(rows)], rows.schema.toNullable().jsonValue()
-        commit = _Commit(last.number + 1, batch_no, self.keys, parts, schema)
+        commit = _Commit(last.number + 1, batch_no, self.keys, self.day, parts, schema)
         content = json.dumps(asdict(commit)).encode()
         storage.write_bytes(self.spark, self._commit_file(commit.number), content)
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored results current as rows arrive.
 
 Lines can be late without bound and must still count, so no job uses a watermark. State is kept
-in RocksDB, off the heap, and holds one small row per key, never a key's lines.
+in RocksDB, off the heap, and holds a key's totals, never its lines.
 """

@@ -101,7 +101,7 @@ class WeeklyErrors(StreamJob):
         return {"errors": on_changes(facts, self._update)}
 
     def _update(self, changed_facts: DataFrame) -> None:
-        facts = self.table("facts", (*self._LEAGUE_WEEK, "fact"))
+        facts = self.table("facts", (*self._LEAGUE_WEEK, "fact"), day="week_start")
         facts.upsert(changed_facts)
         sums = self.table("league_sums", (*self._LEAGUE_WEEK, "model_name"))
         sums.upsert(self._error_sums(facts.touched_groups(self._LEAGUE_WEEK)))

@@ -44,8 +44,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+    def table(self, name: str, keys: Sequence[str], day: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, day)
 
     def append_to(self, name: str, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.format("parquet").option("path", f"{self.folder}/{name}")

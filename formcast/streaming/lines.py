@@ -1,13 +1,11 @@
-"""Streaming counterparts of cleaning, fixtures and form."""
+"""Cleaning lines and totalling games as lines arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from formcast.features import matchups, players, teams
+from formcast.features import matchups
 from formcast.features.cleaning import fill_zeros, since_year
-from formcast.features.lines import dated_lines
 from formcast.operators.skew import first_of_each_id
-from formcast.schemas import BOX_SCORES, FIXTURE, FORM, GAME, TEAM, TEAM_DAY
+from formcast.schemas import BOX_SCORES, FIXTURE, GAME
 from formcast.streaming.job import StreamJob, on_changes
 
 
@@ -37,56 +35,10 @@ class FixtureTotals(StreamJob):
         return {"fixtures": on_changes(matchups.game_sides(lines), self._update)}
 
     def _update(self, changed_sides: DataFrame) -> None:
-        sides = self.table("sides", (*GAME, "team"))
+        sides = self.table("sides", (*GAME, "team"), day="game_date")
         sides.upsert(changed_sides)
         changed_games = matchups.pair_game_sides(sides.touched_groups(GAME))
         self.table("fixtures", FIXTURE).upsert(changed_games)
 
     def result(self) -> DataFrame:
         return self.table("fixtures", FIXTURE).read()
-
-
-class TeamForm(StreamJob):
-    """Keeps each team's daily points, form and rest. A late line revises its day and all after."""
-
-    inputs = {"box_scores": (*TEAM_DAY, "result", "pts")}
-
-    def sinks(self, lines: DataFrame):
-        sums = teams.daily_sums(lines).select(*TEAM_DAY, "n_lines", "n_wins", "pts")
-        return {"form": on_changes(sums, self._update)}
-
-    def _update(self, changed_days: DataFrame) -> None:
-        days = self.table("days", TEAM_DAY)
-        days.upsert(changed_days)
-        changed = days.last_written().groupBy(*TEAM).agg(F.min("game_date").alias("since"))
-        form = teams.with_form(days.touched_groups(TEAM)).join(changed, list(TEAM))
-        revised = form.where(F.col("game_date") >= F.col("since")).drop("since", "n_wins")
-        self.table("form", TEAM_DAY).upsert(revised)
-
-    def result(self) -> DataFrame:
-        form = self.table("form", TEAM_DAY).read()
-        return form.select(*TEAM_DAY, "n_lines", "pts", *FORM, "days_rest", "home")
-
-
-class LatestPlayerLines(StreamJob):
-    """Keeps each player's ten most recent distinct lines, in whatever order lines arrive.
-
-    The stored lines are the only state needed, since a line that has once dropped out of the
-    ten can never return. A player's list never shrinks, so upserting it replaces it whole.
-    """
-
-    inputs = {"box_scores": ("player", "line_id", *TEAM_DAY, "pts")}
-    keys = ("player", "recency")
-
-    def sinks(self, lines: DataFrame):
-        return {"latest": on_changes(dated_lines(lines, "player"), self._update)}
-
-    def _update(self, arrived: DataFrame) -> None:
-        stored, candidates = self.table("latest", self.keys), arrived
-        if stored.exists():
-            candidates = stored.lookup(arrived, ["player"]).drop("recency").unionByName(arrived)
-        stored.upsert(players.keep_latest(candidates.distinct()))
-
-    def result(self) -> DataFrame:
-        latest = self.table("latest", self.keys).read()
-        return latest.select(*self.keys, "line_id", *TEAM_DAY, "pts")

@@ -72,6 +72,17 @@ def test_a_merge_keeps_the_greatest_row_whole(spark, folder):
     assert table.last_written().isEmpty()
 
 
+def test_a_lookup_pushes_its_days_into_the_scan(spark, folder, capsys):
+    rows = report(spark, [(APRIL, "a"), (MAY, "a"), (MAY, "b")], "played date, team string")
+    table = KeyedTable(spark, folder, ["played", "team"], day="played")
+    table.upsert(rows)
+    found = KeyedTable.open(spark, folder).lookup(rows.where("team = 'b'"), ["played"])
+    assert_rows(found, [(MAY, "a"), (MAY, "b")])
+    found.explain("formatted")
+    assert f"EqualTo(played,{MAY})" in capsys.readouterr().out
+    assert table.lookup(rows.where("false"), ["played"]).isEmpty()
+
+
 def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(spark, folder):
     table = KeyedTable(spark, folder, ["key"])
     table.upsert(keyed(spark, (1, 1, "before")), batch_no=0)

@@ -15,7 +15,8 @@ from formcast.sources.keyed_table import KeyedTable
 from formcast.sources.tables import table_path
 from formcast.streaming.feed import GameStatus
 from formcast.streaming.forecasts import ScalerDrift, TeamForecasts, WeeklyErrors
-from formcast.streaming.lines import CleanLines, FixtureTotals, LatestPlayerLines, TeamForm
+from formcast.streaming.form import LatestPlayerLines, TeamForm
+from formcast.streaming.lines import CleanLines, FixtureTotals
 from formcast.streaming.retraining import Retraining
 from tests.compare import assert_matches_sql, rows_of, sql_frame, to_pandas
 
