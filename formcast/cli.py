@@ -17,13 +17,14 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.features.forecasts import forecast_teams
-from formcast.ml.network import Network
+from formcast.features.matchups import with_label
+from formcast.ml.network import ModelError, Network
 from formcast.ml.training import COMPACT, DEEP, MAX_EPOCHS
 from formcast.operators.distributions import calibration
 from formcast.plans import baselines, cleaning, daily, exports, feed, matchups, networks, updates
 from formcast.plans.scoring import run_bundling
 from formcast.plans.season import YEAR
-from formcast.schemas import MATCHUP, MATCHUP_INPUTS
+from formcast.schemas import MATCHUP, MATCHUP_INPUTS, MissingColumnsError
 from formcast.session import build_session
 from formcast.sources.exports import read_exports
 from formcast.sources.feed import read_responses
@@ -100,8 +101,12 @@ def train_players(spark, source, folder, *, max_epochs: int = MAX_EPOCHS):
 def train_matchups(
     spark, source, folder, *, label: str, as_of: date | None = None, max_epochs: int = MAX_EPOCHS
 ):
-    """Train the compact network on recent form into FOLDER/model; show its test predictions."""
-    rows = matchups.checked_recent_form(read_box_scores(spark, source), as_of)
+    """Train the compact network on recent form into FOLDER/model; show its test predictions.
+
+    The label is a numeric column of the training table, such as total_points.
+    """
+    lines = read_box_scores(spark, source)
+    rows = with_label(matchups.checked_recent_form(lines, as_of), lines, label)
     settings = replace(COMPACT, max_epochs=max_epochs)
     scored = networks.run_matchup_training(rows, label, folder, settings)
     return calibration(scored.where("is_test"), "label", "prediction").orderBy("bin_no")
@@ -255,7 +260,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("formcast").setLevel(logging.INFO)
-    outcome = arguments.pop("run")(spark or build_session(), **arguments)
+    try:
+        outcome = arguments.pop("run")(spark or build_session(), **arguments)
+    except (FileNotFoundError, MissingColumnsError, ModelError) as problem:
+        raise SystemExit(f"formcast: {problem}") from problem
     if isinstance(outcome, DataFrame):
         outcome.show(SHOWN_ROWS)
     else:

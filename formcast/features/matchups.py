@@ -67,6 +67,15 @@ def recent_form_table(
     return pair_within(sides, LEAGUE_DAY, "team").select(*MATCHUP, *MATCHUP_INPUTS)
 
 
+def with_label(recent: DataFrame, lines: DataFrame, label: str) -> DataFrame:
+    """Recent-form matchups with a label, taken from the training table unless they have it."""
+    if label in recent.columns:
+        return recent
+    outcomes = training_table(lines)
+    require_columns(outcomes, [label], "the label")
+    return recent.join(outcomes.select(*MATCHUP, label), list(MATCHUP))
+
+
 def game_sides(lines: DataFrame) -> DataFrame:
     """The points of each team in each numbered game. Works on a stream too."""
     require_columns(lines, [*GAME, "team", "pts"], "fixtures")

@@ -7,8 +7,8 @@ average. An epoch is one ordinary Spark job that moves only model-sized data, an
 is simply run again.
 """
 
+import hashlib
 import io
-import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.ml.blocks import BLOCK_ROWS, Block, Blocks, packed_blocks
-from formcast.ml.network import ModelError, Network
+from formcast.ml.network import Network
 from formcast.ml.perceptron import (
     CHUNK_ROWS,
     Adam,
@@ -210,18 +210,18 @@ class Checkpoints:
     folder: str
     scaler: Scaler
 
-    def resume(self, blocks: Blocks, settings: Settings, label: str) -> Progress:
-        """The last saved progress, or a fresh start. Only the stopping rule may have changed."""
-        fixed = asdict(replace(settings, max_epochs=0, patience=0))
-        run = json.dumps([fixed, self.scaler.features, label, blocks.n_train, blocks.n_test])
-        run_file = f"{self.folder}/run.json"
-        if not storage.exists(self.spark, run_file):
-            storage.write_bytes(self.spark, run_file, run.encode())
-        elif storage.read_bytes(self.spark, run_file).decode() != run:
-            raise ModelError(f"{self.folder} belongs to a run with other settings or rows")
+    @classmethod
+    def of_run(cls, root: str, blocks: Blocks, scaler: Scaler, settings: Settings) -> "Checkpoints":
+        """Runs share a folder only if they differ in nothing but their stopping rule."""
+        fixed = replace(settings, max_epochs=0, patience=0)
+        run = repr((fixed, scaler.features, blocks.n_train, blocks.checksum))
+        digest = hashlib.sha256(run.encode()).hexdigest()[:16]
+        return cls(blocks.packed.sparkSession, f"{root}/run-{digest}", scaler)
+
+    def latest(self) -> Progress | None:
         epochs = storage.numbered(self.spark, f"{self.folder}/epochs", _EPOCH)
         if not epochs:
-            return Progress.fresh(blocks, settings)
+            return None
         log.info("resuming after epoch %d", epochs[-1])
         return Progress.from_bytes(storage.read_bytes(self.spark, self._file(epochs[-1])))
 
@@ -245,12 +245,12 @@ def train_network(
 ) -> tuple[Network, Progress]:
     """Train on rows with unique ``keys`` and an ``is_test`` column; test rows never train.
 
-    A run that finds checkpoints in its folder goes on from them and ends exactly as an
+    A run that finds checkpoints of the same rows and settings goes on from them and ends as an
     uninterrupted one would. Returns the best epoch's network, or else the last epoch's.
     """
-    checkpoints = Checkpoints(rows.sparkSession, checkpoint_dir, scaler)
     with packed_blocks(rows, scaler, label, keys, block_rows=settings.block_rows) as blocks:
-        progress = checkpoints.resume(blocks, settings, label)
+        checkpoints = Checkpoints.of_run(checkpoint_dir, blocks, scaler, settings)
+        progress = checkpoints.latest() or Progress.fresh(blocks, settings)
         advance(blocks, progress, settings, checkpoints.save)
     best = progress.best_network(scaler)
     return (best if restore_best else best.with_parameters(progress.adam.parameters)), progress

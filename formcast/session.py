@@ -9,15 +9,26 @@ from pyspark.sql import SparkSession
 
 R = TypeVar("R")
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Jobs and stream restarts repeat similar plans, whose generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "formcast") -> SparkSession:
-    """A session that takes its master, memory and shuffle width from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    """A session that takes its master, memory and shuffle width from ``spark-submit``.
+
+    The settings only save time; every job also works in a session without them.
+    """
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from formcast.session import is_local
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
@@ -18,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="formcast-")
     if context.getCheckpointDir() is None:
@@ -41,6 +43,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
 def suffixes(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """What follows the prefix in the names of a folder's entries; nothing if there is no folder."""
     files, pattern = _locate(spark, f"{folder}/{prefix}*")

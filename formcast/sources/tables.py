@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from formcast import schemas
 from formcast.functions.csv_text import has_value
+from formcast.sources.keyed_table import KeyedTable
 from formcast.sources.snapshots import DailySnapshots
 
 # The league given to lines whose file names none.
@@ -52,12 +53,12 @@ def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def read_box_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read box scores from CSV files, from the latest of a folder of snapshots, or from Parquet."""
+    """Read box scores from CSV files, the latest snapshot in a folder, a keyed table or Parquet."""
     if path.endswith((".csv", ".csv.gz")):
         return read_box_csv(spark, path)
-    snapshots = DailySnapshots(spark, path)
-    if snapshots.latest_day():
-        return snapshots.read()
+    for stored in (DailySnapshots(spark, path), KeyedTable.open(spark, path)):
+        if stored.exists():
+            return stored.read()
     return read_parquet(spark, path, schemas.BOX_SCORES)
 
 

@@ -27,7 +27,7 @@ def backfill(job: StreamJob, data_dir: str, inbox: str, periods: int = PERIODS)
     History is cut into equal periods. After each has landed the job runs until it has caught
     up, resuming from its checkpoint. A repeated backfill skips the periods already landed.
     """
-    spark, staging = job.spark, f"{inbox}/_staged-{uuid.uuid4().hex}"
+    spark, staging = job.spark, f"{job.history}/_staged-{uuid.uuid4().hex}"
 
     def stage(table: str) -> None:
         rows = read_table(spark, data_dir, table)
@@ -36,7 +36,7 @@ def backfill(job: StreamJob, data_dir: str, inbox: str, periods: int = PERIODS)
     concurrently(spark, [partial(stage, table) for table in job.inputs])
     for period in range(1, periods + 1):
         for table in job.inputs:
-            landed = f"{inbox}/{table}/history-{period}"
+            landed = f"{job.history}/{table}/period-{period}"
             if not storage.exists(spark, landed):
                 storage.publish(spark, f"{staging}/{table}/period={period}", landed)
         job.run(inbox)

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formcast.schemas import TABLES, subset
+from formcast.session import is_local, task_slots
 from formcast.sources.keyed_table import KeyedTable
+from formcast.sources.storage import make_folder
 
 MAX_BATCH_BYTES = 64 * 2**30
 
+# By default Spark would ignore a file that lands with a date over a week behind the newest.
+_SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +39,8 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        # Other jobs may follow the same inbox, so backfilled rows land in a place of their own.
+        self.history = f"{folder}/history"
 
     @abstractmethod
     def sinks(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
@@ -54,15 +60,19 @@ class StreamJob(ABC):
         self, inbox: str, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
     ) -> list[StreamingQuery]:
         """Start the queries: polling at an interval like "1 minute", or else until caught up."""
-        streams = [
-            self.spark.readStream.schema(subset(TABLES[table], columns))
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-            .parquet(f"{inbox}/{table}")
-            for table, columns in self.inputs.items()
-        ]
+
+        def follow(table: str, root: str) -> DataFrame:
+            make_folder(self.spark, f"{root}/{table}")
+            return (
+                self.spark.readStream.schema(subset(TABLES[table], self.inputs[table]))
+                .options(**_SOURCE_OPTIONS, maxBytesPerTrigger=max_batch_bytes)
+                .parquet(f"{root}/{table}")
+            )
+
+        streams = [follow(table, self.history).union(follow(table, inbox)) for table in self.inputs]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoints = f"{self.folder}/_checkpoints"
-        with _SETTINGS_LOCK, _unless_set(self.spark, _STATE_SETTINGS):
+        with _SETTINGS_LOCK, _unless_set(self.spark, _state_settings(self.spark)):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, sink in self.sinks(*streams).items()
@@ -86,6 +96,12 @@ def on_changes(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStr
     return stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition opens a store of its own, and one machine has no use for 200."""
+    local_width = {"spark.sql.shuffle.partitions": str(task_slots(spark))}
+    return _STATE_SETTINGS | (local_width if is_local(spark) else {})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Lend the session the settings that it lacks. A query copies them when it starts."""

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from formcast.session import SETTINGS
 from tests import made_up
 
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -17,9 +18,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "8g")
         # Tests run thousands of tiny jobs, for which the optimising compiler never pays off.
         .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.ui.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

@@ -1,5 +1,7 @@
 """Streaming jobs under shuffled arrival and a stop between writing a batch and committing it."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,7 @@ from formcast.streaming.lines import CleanLines, FixtureTotals
 from formcast.streaming.retraining import Retraining
 from tests.compare import assert_matches_sql, rows_of, sql_frame, to_pandas
 
+LONG_AGO = datetime(2020, 1, 1).timestamp()
 EXPECTED = {
     FixtureTotals: matchups_sql.FIXTURES,
     TeamForm: form_sql.COUNTED_TEAM_FORM,
@@ -40,12 +43,15 @@ def build(kind, spark, data_dir, folder):
 
 
 def land_half(job, data_dir, half: int) -> str:
-    """Deliver one of two random halves of each input table, and return the inbox."""
+    """Deliver one of two random halves of each input table, the second in a file dated long ago."""
     for name in job.inputs:
         table = pq.read_table(table_path(data_dir, name))
         rows = np.random.default_rng(0).permutation(len(table))[half::2]
-        Path(job.folder, "inbox", name).mkdir(parents=True, exist_ok=True)
-        pq.write_table(table.take(rows), Path(job.folder, "inbox", name, f"{half}.parquet"))
+        delivery = Path(job.folder, "inbox", name, f"{half}.parquet")
+        delivery.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table.take(rows), delivery)
+        if half:
+            os.utime(delivery, (LONG_AGO, LONG_AGO))
     return f"{job.folder}/inbox"
 
 
