@@ -166,7 +166,8 @@ def test_a_boosted_tree_adds_a_tenth_of_the_mean_residual_of_its_rows(bumpy):
 @pytest.mark.parametrize("kind", [RandomForest, BoostedTrees])
 def test_trees_split_at_thresholds_and_can_be_saved(bumpy, folder, kind):
     model = kind(["x", "y"], "label", trees=2, depth=3).fit(bumpy)
-    assert " in {" not in model.stages[-1].toDebugString
+    splits = "".join(getattr(stage, "toDebugString", "") for stage in model.stages)
+    assert " <= " in splits and " in {" not in splits
     model.save(folder)
     found, expected = (m.transform(bumpy) for m in (PipelineModel.load(folder), model))
     assert rows_of(found.select("prediction")) == rows_of(expected.select("prediction"))
