@@ -42,7 +42,7 @@ _EPOCH = "epoch-"
 
 @dataclass(frozen=True)
 class Settings:
-    """``dropout`` applies after every hidden layer but the last."""
+    """Hidden layer widths and training settings. Dropout follows all but the last hidden layer."""
 
     hidden: tuple[int, ...]
     dropout: float = 0.0
@@ -55,6 +55,7 @@ class Settings:
     block_rows: int = BLOCK_ROWS
 
 
+# The two architectures: deep for player lines, compact for matchups.
 DEEP = Settings(hidden=(128, 256, 128), dropout=0.3)
 COMPACT = Settings(hidden=(128, 64))
 

@@ -17,7 +17,8 @@ def first_n(
 
     Spark applies the limit before the shuffle too, so a hot key sends ``n`` rows per task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Keys are listed from coarse to fine, and sorting is faster with the finest first.
+    place = F.row_number().over(Window.partitionBy(*reversed(keys)).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= n)
 
 

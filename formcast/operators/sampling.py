@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The default seed of every random choice, and the share of rows held out for testing.
 SEED = 42
 TEST_SHARE = 0.2
 _RESOLUTION = 1 << 32

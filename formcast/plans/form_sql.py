@@ -9,10 +9,11 @@ from formcast.schemas import SHARES, TEAM_STATS
 def weighted_mean(values: str, span: int | str) -> str:
     """The mean of a list whose last element weighs most. Nulls only age the others."""
     weight = f"pow(({span} - 1) / ({span} + 1), len({values}) - i)"
-    return (
+    mean = (
         f"list_sum(list_transform({values}, lambda v, i: v * {weight}))"
         f" / list_sum(list_transform({values}, lambda v, i: (v * 0 + 1) * {weight}))"
     )
+    return f"if(list_min({values}) = list_max({values}), list_min({values}), {mean})"
 
 
 def recursive_mean(values: str, span: int) -> str:

@@ -96,6 +96,7 @@ CSV_HEADERS = {
     "+/-": "plus_minus",
 }
 
+# Keys, from the coarsest column to the finest.
 TEAM = ("league", "team")
 TEAM_DAY = ("league", "team", "game_date")
 PLAYER_GAME = (*TEAM_DAY, "player")
@@ -103,12 +104,14 @@ GAME = ("league", "game_id", "game_date")
 MATCHUP = ("league", "game_date", "team_a", "team_b")
 FIXTURE = (*GAME, "team_a", "team_b")
 
+# Numeric columns of a line. A team's shares are averaged and its other stats summed.
 IDENTIFIERS = ("line_id", "game_id")
 SHARES = ("fg_pct", "tp_pct", "ft_pct")
 TEAM_STATS = ("pts", "ast", "trb", "tov", *SHARES, "plus_minus")
 PLAYER_STATS = (*TEAM_STATS, "mp", "fga", "tpa", "fta")
 PLAYER_INPUTS = tuple(name for name in PLAYER_STATS if name != "pts")
 
+# The spans of scoring form, in games, and the inputs of matchup models in their fixed order.
 SPANS = (5, 10)
 FORM = tuple(f"pts_ema_{span}" for span in SPANS)
 MATCHUP_INPUTS = (

@@ -103,9 +103,12 @@ class KeyedTable:
         if not last.parts:
             return best
         # Merging never lowers a key's precedence, so superseded rows need no weeding out here.
-        # The semi join lets a small batch be matched without shuffling the table.
-        stored = self._on_days_of(rows, reduce(DataFrame.union, self._parts(last)))
-        stored = stored.join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        stored = reduce(DataFrame.union, self._parts(last))
+        # Either way, a small batch is matched without shuffling the whole table.
+        if self.day:
+            stored = self._on_days_of(rows, stored)
+        else:
+            stored = stored.join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
         held = stored.toDF(*[f"_held_{name}" for name in stored.columns])
         same_key = [F.col(key) == F.col(f"_held_{key}") for key in self.keys]
         beaten = F.struct(*precedence) <= F.struct(*[f"_held_{name}" for name in precedence])

@@ -147,6 +147,12 @@ def test_test_labels_never_influence_a_fit(bumpy, estimator):
     assert found.distinct().count() == 24
 
 
+def test_a_forest_on_two_rows_predicts_between_their_labels(spark):
+    rows = spark.createDataFrame(pa.table({"x": [1, 2], "label": [200, 210]}))
+    predicted = to_pandas(RandomForest(["x"], "label").fit(rows).transform(rows)[["prediction"]])
+    assert predicted.prediction.between(200, 210, inclusive="neither").all()
+
+
 def test_a_boosted_tree_adds_a_tenth_of_the_mean_residual_of_its_rows(bumpy):
     before, after = (
         to_pandas(
@@ -209,9 +215,12 @@ def test_pregame_leaderboard(tree_results, medium_tables):
     assert (board.rmse.drop("mean") <= 1.2 * board.rmse["linear"]).all()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [baselines.linear_total_points, baselines.baseline_leaderboard, baselines.pregame_leaderboard],
-)
+@pytest.mark.parametrize("query", [baselines.linear_total_points, baselines.pregame_leaderboard])
 def test_no_lines_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).isEmpty()
+
+
+def test_the_leaderboard_lists_every_model_even_without_test_rows(spark, empty_tables):
+    by_name = enumerate(["boosted", "forest", "linear"], start=1)
+    expected = [(name, 0, 0, None, None, None, place) for place, name in by_name]
+    assert_rows(baselines.baseline_leaderboard(spark, empty_tables), expected)

@@ -8,9 +8,10 @@ from formcast.operators.moments import correlations
 from formcast.plans import profiles
 from formcast.plans.cleaning_sql import PARSED_LINES
 from formcast.plans.matchups_sql import TRAINING_TABLE
-from formcast.plans.profiles_sql import EXACT_DENSITIES
+from formcast.plans.profiles_sql import EXACT_DENSITIES, GRID_COUNTS, HISTOGRAMS
 from formcast.schemas import MATCHUP, PLAYER_STATS
-from tests.compare import assert_rows, sql_frame, to_pandas
+from tests.compare import assert_matches_sql, assert_rows, sql_frame, to_pandas
+from tests.made_up import line, write_tables
 
 
 def frame_of(spark, **columns):
@@ -36,6 +37,13 @@ def test_histogram_equals_numpy(spark, values):
     np.testing.assert_allclose([*found.lower_edge, found.upper_edge.iloc[-1]], edges)
 
 
+def test_constant_form_is_charted_as_constant(spark, small_tables, tmp_path):
+    lines = [line(n, f"2024-01-{n // 2 + 10}", "Ana", "AB"[n % 2], pts=7) for n in range(30)]
+    tables = write_tables(tmp_path, small_tables, {"box_scores": lines})
+    assert_matches_sql(profiles.feature_histograms(spark, tables), HISTOGRAMS, tables)
+    assert_matches_sql(profiles.features_vs_total_points(spark, tables), GRID_COUNTS, tables)
+
+
 def test_densities_stay_close_to_the_exact_curves(spark, any_tables):
     key = ["feature", "point_no"]
     found = to_pandas(profiles.feature_densities(spark, any_tables)).set_index(key).sort_index()
