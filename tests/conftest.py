@@ -1,4 +1,13 @@
+"""Shared fixtures, and the ``background`` mark.
+
+One small Spark job leaves most cores idle, so marked tests start on threads with the session and
+are reported in their turn. They may use only parameters, session fixtures and ``any_tables``.
+Tests that patch or watch global state run after them.
+"""
+
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +17,8 @@ from formcast.session import SETTINGS
 from tests import made_up
 
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+THREADS = 6
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +74,36 @@ def any_tables(request):
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "out")
+
+
+def pytest_collection_modifyitems(items):
+    def turn(item):
+        needs_quiet = not {"monkeypatch", "caplog"}.isdisjoint(item.fixturenames)
+        return needs_quiet, item.get_closest_marker("background") is not None
+
+    items.sort(key=turn)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_tests(request, spark):
+    def argument(item, name):
+        params = item.callspec.params if hasattr(item, "callspec") else {}
+        if name == "any_tables":
+            return request.getfixturevalue(params[name])
+        return params[name] if name in params else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(THREADS)
+    for item in request.session.items:
+        if item.get_closest_marker("background"):
+            names = inspect.signature(item.function).parameters
+            item.stash[OUTCOME] = pool.submit(item.function, *[argument(item, n) for n in names])
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

@@ -44,6 +44,7 @@ def test_constant_form_is_charted_as_constant(spark, small_tables, tmp_path):
     assert_matches_sql(profiles.features_vs_total_points(spark, tables), GRID_COUNTS, tables)
 
 
+@pytest.mark.background
 def test_densities_stay_close_to_the_exact_curves(spark, any_tables):
     key = ["feature", "point_no"]
     found = to_pandas(profiles.feature_densities(spark, any_tables)).set_index(key).sort_index()
@@ -88,6 +89,7 @@ def test_correlations_survive_offsets_gaps_and_partly_constant_columns(spark):
             assert r == pytest.approx(np.corrcoef(shared)[0, 1], abs=1e-9)
 
 
+@pytest.mark.background
 def test_sketched_quantiles_keep_their_rank_error(spark, any_tables):
     lines = sql_frame("FROM box_scores", any_tables)
     found = to_pandas(profiles.approx_stat_quartiles(spark, any_tables)).set_index("stat")
@@ -105,6 +107,7 @@ def test_sketched_quantiles_keep_their_rank_error(spark, any_tables):
             assert (values <= row[name]).sum() >= (level - 0.001) * len(values) - 1
 
 
+@pytest.mark.background
 def test_sketched_counts_stay_close_to_exact_ones(spark, any_tables):
     exact = sql_frame(
         f"""
@@ -122,6 +125,7 @@ def test_sketched_counts_stay_close_to_exact_ones(spark, any_tables):
     assert ((found - exact).abs() <= 0.03 * exact).all(axis=None)
 
 
+@pytest.mark.background
 def test_scatter_sample_is_a_faithful_part_of_the_matchups(spark, medium_tables):
     sample = to_pandas(profiles.scatter_sample(spark, medium_tables))
     matchups = sql_frame(TRAINING_TABLE, medium_tables)
