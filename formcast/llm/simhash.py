@@ -24,7 +24,7 @@ from formcast.operators.skew import join_facts
 
 def _shingle_runs(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
     words, complete = [], False
-    for run in spaced_words(text):
+    for run in spaced_words(text.lower()):
         words = words[max(len(words) - size + 1, 0) :] + run
         complete = complete or len(words) >= size
         yield map(b" ".join, zip(*(words[shift:] for shift in range(size))))
