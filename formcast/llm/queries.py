@@ -1,14 +1,22 @@
 """Ready-made corpus reports. Each takes ``(spark, data_dir)`` and covers its whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm.decontamination import contamination
+from formcast.llm.examples import is_held_out
+from formcast.llm.language import LanguageModel
+from formcast.llm.licenses import LicenseScanner
 from formcast.llm.packing import cut_pieces, pack
 from formcast.llm.phrase_index import PhraseIndex
+from formcast.llm.quality import MIN_SCORE, QualityModel
 from formcast.llm.simhash import SimHash
 from formcast.llm.token_counts import count_tokens
+from formcast.llm.top_k import quantize, top_k
 from formcast.llm.vocabularies import Vocabulary
+from formcast.llm.warc import WarcArchive
+from formcast.operators.reuse import checkpointed
+from formcast.operators.skew import join_facts
 from formcast.session import task_slots
 from formcast.sources.storage import scratch_folder
 from formcast.sources.tables import table_path
@@ -17,6 +25,12 @@ CONTEXT_TOKENS = 4096
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+NEIGHBOURS = 10
+QUERY_EVERY = 100
+
+# The digits of base 32 as Spark writes them and as RFC 4648 does.
+_RADIX_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +49,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_documents(spark, data_dir), vocabulary, CONTEXT_TOKENS)
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document, and where they stand."""
+    return LicenseScanner().scan(read_documents(spark, data_dir))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document quotes the benchmark, with a digest of the quoted items' ids."""
     docs = read_documents(spark, data_dir)
@@ -57,6 +76,78 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def _held_out() -> Column:
+    return F.coalesce(is_held_out("doc_id"), F.lit(False)).alias("held_out")
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The classifier, fitted without the held-out labels."""
+    return QualityModel.fit(docs, labels.where(~is_held_out("doc_id")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, from a network that learns the labels."""
+    model = quality_model(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+    docs = read_documents(spark, data_dir)
+    scored = docs.select("doc_id", _held_out(), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def _base32_sha1(payload: str) -> Column:
+    def encode(digest: Column) -> Column:
+        groups = [F.conv(F.substring(digest, start, 10), 16, 32) for start in range(1, 40, 10)]
+        digits = F.concat(*[F.lpad(group, 8, "0") for group in groups])
+        return F.translate(digits, _RADIX_DIGITS, _BASE32_DIGITS)
+
+    return F.transform(F.array(F.sha1(payload)), encode)[0]
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record and full payload, measured on a newly written WARC archive.
+
+    A revisit is followed to its response, so every figure comes from bytes that were read back.
+    """
+    archive = WarcArchive.write(read_table(spark, data_dir, "pages"), scratch_folder(spark, "warc"))
+    records = checkpointed(
+        archive.records().select(
+            F.coalesce("refers_to", "record_id").alias("response_id"),
+            "page_id",
+            "record_type",
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            _base32_sha1("payload").alias("payload_digest"),
+        )
+    )
+    revisit = F.col("record_type") == "revisit"
+    responses = records.where(~revisit).drop("record_type").withColumnRenamed("page_id", "holder")
+    pages = records.select("response_id", "page_id", "record_type")
+    return join_facts(pages, responses.distinct(), ["response_id"], "left").select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(revisit, F.col("holder")).alias("refers_to"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each id that is divisible by 100, the ten other rows with the largest inner product."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def language_model(docs: DataFrame) -> LanguageModel:
+    """The identifier, fitted without the held-out documents."""
+    return LanguageModel.fit(docs.where(~is_held_out("doc_id")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, its calibrated probability, and whether to reject it."""
+    model = language_model(read_table(spark, data_dir, "documents"))
+    found = read_documents(spark, data_dir).select("doc_id", model.predict("text").alias("found"))
+    lang = F.col("found.lang").alias("lang_pred")
+    return found.select("doc_id", _held_out(), lang, "found.score", "found.rejected")
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents goes, with a checksum in place of its token ids."""
     vocabulary = Vocabulary.read(PACKING_TOKENIZER)
