@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.operators.reuse import checkpointed
+from formcast.session import shuffle_width
+
 SUMMARY_SALTS = 32
 BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD = 64
@@ -26,6 +29,27 @@ def join_facts(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def rebalanced(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle the rows by the keys, if any, into partitions that adaptive execution evens out.
+
+    Stateful streams run without it. Their batches, which are bounded, get a plain shuffle.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
+def join_side(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """The rows, computed once, and marked for broadcast if they measure at most ``limit`` bytes.
+
+    Larger ones are joined through a shuffle, whose hot keys adaptive execution splits.
+    """
+    stored = checkpointed(rows)
+    cells = F.concat_ws("", *[stored[name].cast("string") for name in stored.columns])
+    (size,) = stored.agg(F.sum(F.octet_length(cells) + _ROW_OVERHEAD)).first()
+    return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Drop rows that match none of the text ``keys``, if those fit in ``limit`` bytes.
 

@@ -13,7 +13,7 @@ from formcast.operators.reuse import cached
 from formcast.plans import season
 from formcast.session import concurrently
 from formcast.sources import feed
-from formcast.sources.keyed_table import KeyedTable
+from formcast.sources.keyed_table import KeyedTable, Layout
 from formcast.sources.snapshots import DailySnapshots
 from formcast.sources.storage import scratch_folder
 from formcast.sources.tables import box_scores, read_table, table_path
@@ -39,7 +39,7 @@ def run_feed_cleaning(
 def merge_responses(responses: DataFrame, folder: str) -> KeyedTable:
     """Upsert each game's newest record into ``folder/games``; set records without an id aside."""
     spark = responses.sparkSession
-    stored = KeyedTable(spark, f"{folder}/games", ["game_id"])
+    stored = KeyedTable(spark, f"{folder}/games", ["game_id"], Layout(["game_id"]))
     quarantine = KeyedTable(spark, f"{folder}/quarantine", ["response_id", "record_no"])
     with cached(feed.records(feed.parse_responses(responses))) as records:
         steps = [

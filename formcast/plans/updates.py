@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from formcast.features import matchups, teams
 from formcast.features.lines import dated_lines, game_date
 from formcast.operators.reuse import checkpointed
-from formcast.schemas import MATCHUP, MATCHUP_INPUTS, PLAYER_GAME, TEAM_DAY
+from formcast.schemas import MATCHUP, MATCHUP_INPUTS, PLAYER_GAME, TEAM, TEAM_DAY
 from formcast.session import concurrently
-from formcast.sources.keyed_table import KeyedTable
+from formcast.sources.keyed_table import KeyedTable, Layout
 from formcast.sources.storage import scratch_folder
 from formcast.sources.tables import box_scores
 
@@ -24,7 +24,7 @@ def merge_lines(lines: DataFrame, folder: str) -> KeyedTable:
     Lines without a full key go to ``folder/quarantine``.
     """
     spark = lines.sparkSession
-    stored = KeyedTable(spark, f"{folder}/lines", PLAYER_GAME, day="game_date")
+    stored = KeyedTable(spark, f"{folder}/lines", PLAYER_GAME, Layout(TEAM, "game_date"))
     quarantine = KeyedTable(spark, f"{folder}/quarantine", ["line_id"])
     values = [name for name in lines.columns if name not in PLAYER_GAME]
     keyed = dated_lines(lines, "player", "team").select(*PLAYER_GAME, *values)
@@ -46,8 +46,8 @@ def refresh_training_table(new_lines: DataFrame, folder: str, batch_no: int) ->
     after a success or a failure, does not count it twice.
     """
     spark = new_lines.sparkSession
-    days = KeyedTable(spark, f"{folder}/team_days", TEAM_DAY)
-    stored = KeyedTable(spark, f"{folder}/matchups", MATCHUP)
+    days = KeyedTable(spark, f"{folder}/team_days", TEAM_DAY, Layout(["league"]))
+    stored = KeyedTable(spark, f"{folder}/matchups", MATCHUP, Layout(["league"]))
     finished, begun = stored.last_batch(), days.last_batch()
     if finished < batch_no:
         if begun not in (finished, batch_no):

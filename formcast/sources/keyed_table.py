@@ -2,31 +2,67 @@
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast.operators.ranking import latest_per_key
-from formcast.operators.skew import join_facts
+from formcast.operators.skew import join_facts, rebalanced
+from formcast.session import shuffle_width
 from formcast.sources import storage
 
-_COMMIT = "commit-"
+# For some partitions, the parts that hold rows of each, oldest first.
+_Stacks = Mapping[str, Sequence[str]]
+
+_COMMIT, _PARTITION = "commit-", "_partition"
+_MONTHS = 12
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Partitions a table by a hash of the key columns ``by`` and by the month of the key ``day``.
+
+    A search that names all these columns opens only the partitions that it asks about. The number
+    of ``buckets`` is fixed when a table is first written. By default it gives a table, or a year
+    of a dated one, as many partitions as a shuffle has.
+    """
+
+    by: Sequence[str] = ()
+    day: str | None = None
+    buckets: int | None = None
+
+    @property
+    def columns(self) -> set[str]:
+        return {*self.by, self.day} - {None}
+
+    def sized(self, spark: SparkSession) -> "Layout":
+        fitting = max(shuffle_width(spark) // (_MONTHS if self.day else 1), 1)
+        return replace(self, buckets=self.buckets or fitting)
+
+    def partition(self) -> Column:
+        month = F.year(self.day).cast("long") * _MONTHS + F.month(self.day) if self.day else 0
+        hashed = F.xxhash64(F.lit(0), *[F.col(name).cast("string") for name in self.by])
+        return (month * self.buckets + F.pmod(hashed, F.lit(self.buckets))).cast("string")
 
 
 @dataclass(frozen=True)
 class _Commit:
     """The state of a table. The defaults describe one that was never written."""
 
+    keys: Sequence[str]
+    layout: Layout
     number: int = 0
     batch_no: int = -1
-    keys: Sequence[str] = ()
-    day: str | None = None
-    parts: Sequence[str] = ()
     schema: dict | None = None
+    stacks: _Stacks = field(default_factory=dict)
+    last_part: str | None = None
+
+    def touched(self) -> _Stacks:
+        return {name: stack for name, stack in self.stacks.items() if stack[-1] == self.last_part}
 
 
 @dataclass(frozen=True)
@@ -34,57 +70,57 @@ class KeyedTable:
     """A stored table with one current row per key. Keys are never null.
 
     An upsert writes only its own rows, as a new part, and then a small commit file that lists
-    the live parts. Readers follow the latest commit and let newer parts win, so a job that
-    stops midway changes nothing. Parts are folded together once there are ``max_parts``. One
-    job writes at a time, and parts that dropped out of the list are left on storage.
-
-    If ``day`` names a date among the keys, files are sorted by it and searches skip the days
-    that they do not ask about.
+    the live parts of each partition. Readers follow the latest commit and let newer parts win, so
+    a job that stops midway changes nothing. A partition's parts are folded together once it has
+    ``max_parts``. One job writes at a time, and parts that dropped out are left on storage.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    day: str | None = None
+    layout: Layout = Layout()
     max_parts: int = 12
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
-        """An existing table, with the keys that it was written with."""
+        """An existing table, with the keys and the layout that it was written with."""
         last = cls(spark, path, ())._latest()
-        return cls(spark, path, last.keys, last.day)
+        return cls(spark, path, last.keys, last.layout)
 
     def exists(self) -> bool:
-        return bool(self._latest().parts)
+        return self._latest().schema is not None
 
     def last_batch(self) -> int:
         """The highest batch number that was applied, or -1."""
         return self._latest().batch_no
 
     def read(self) -> DataFrame:
-        """The current rows. The oldest part, by far the largest, only has changed keys removed."""
-        oldest, *later = self._parts(self._latest())
-        if not later:
-            return oldest
-        kept = oldest.join(reduce(DataFrame.union, later), list(self.keys), "left_anti")
-        return self._newest(later).unionByName(kept)
+        """The current rows. Partitions with a single part are read without a shuffle."""
+        last = self._latest()
+        settled = {name: stack for name, stack in last.stacks.items() if len(stack) == 1}
+        revised = {name: stack for name, stack in last.stacks.items() if len(stack) > 1}
+        (rows,) = self._layers(last, settled)
+        return rows.unionByName(self._resolved(self._layers(last, revised))) if revised else rows
 
     def last_written(self) -> DataFrame:
         """The rows of the latest upsert."""
-        return self._parts(self._latest())[-1]
+        last = self._latest()
+        return self._layers(last, dict.fromkeys(last.touched(), [last.last_part]))[0]
 
     def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that match a wanted row in the key columns ``on``."""
-        return self._newest(self._parts(self._latest()), wanted.select(*on))
+        wanted = wanted.select(*on)
+        return self._newest(self._layers_for(self._latest(), wanted), wanted)
 
     def touched_groups(self, on: Sequence[str]) -> DataFrame:
         """The current rows that share the key columns ``on`` with a row of the latest upsert."""
-        parts = self._parts(self._latest())
-        return self._newest(parts, parts[-1].select(*on)) if len(parts) > 1 else parts[0]
+        written = self.last_written()
+        return written if self._latest().number == 1 else self.lookup(written, on)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the table."""
-        self._commit(self._latest(), [], rows, batch_no=-1)
+        """Make the rows the whole content of the table, in this table's own layout."""
+        blank = _Commit(self.keys, self.layout.sized(self.spark), self._latest().number)
+        self._commit(blank, rows)
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Insert or replace rows with distinct keys. A numbered batch is applied at most once."""
@@ -95,20 +131,15 @@ class KeyedTable:
             return
         if last.schema:
             rows = rows.to(T.StructType.fromJson(last.schema))
-        self._commit(last, self._folded(last), rows, batch_no)
+        self._commit(replace(last, batch_no=batch_no, stacks=self._folded(last)), rows)
 
     def newer_rows(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         """Per key the greatest of the rows by ``precedence``, if it beats the stored row."""
         best, last = latest_per_key(rows, self.keys, precedence), self._latest()
-        if not last.parts:
+        if not last.stacks:
             return best
         # Merging never lowers a key's precedence, so superseded rows need no weeding out here.
-        stored = reduce(DataFrame.union, self._parts(last))
-        # Either way, a small batch is matched without shuffling the whole table.
-        if self.day:
-            stored = self._on_days_of(rows, stored)
-        else:
-            stored = stored.join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        stored = reduce(DataFrame.union, self._layers_for(last, rows))
         held = stored.toDF(*[f"_held_{name}" for name in stored.columns])
         same_key = [F.col(key) == F.col(f"_held_{key}") for key in self.keys]
         beaten = F.struct(*precedence) <= F.struct(*[f"_held_{name}" for name in precedence])
@@ -118,56 +149,82 @@ class KeyedTable:
         """Keep each key's greatest row, whatever the order or repetition of the batches."""
         self.upsert(self.newer_rows(rows, precedence))
 
-    def _newest(self, parts: Sequence[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
-        numbered = [part.withColumn("_part", F.lit(age)) for age, part in enumerate(parts)]
+    def _layers(self, commit: _Commit, stacks: _Stacks) -> list[DataFrame]:
+        """The rows of the partitions' oldest parts, of their second oldest, and so on."""
+        if commit.schema is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        folders = [[] for _ in range(max(map(len, stacks.values()), default=1))]
+        for name, stack in stacks.items():
+            for layer, part in zip(folders, stack):
+                layer.append(f"{self.path}/{part}/{_PARTITION}={name}")
+        reader = self.spark.read.schema(T.StructType.fromJson(commit.schema))
+        return [reader.parquet(*layer) for layer in folders]
+
+    def _layers_for(self, commit: _Commit, wanted: DataFrame) -> list[DataFrame]:
+        """The layers, narrowed to the partitions and the days of the wanted rows.
+
+        The buckets and the calendar bound both lists.
+        """
+        layout, day = commit.layout, commit.layout.day
+        if not layout.columns or not layout.columns <= set(wanted.columns):
+            return self._layers(commit, commit.stacks)
+        dates = F.collect_set(day) if day else F.array()
+        names, days = wanted.agg(F.collect_set(layout.partition()), dates).first()
+        layers = self._layers(commit, {n: commit.stacks[n] for n in names if n in commit.stacks})
+        literals = ", ".join(f"DATE '{one}'" for one in days)
+        return [layer.where(f"{day} IN ({literals})") for layer in layers] if days else layers
+
+    def _newest(self, layers: Sequence[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+        numbered = [layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers)]
         rows = reduce(DataFrame.union, numbered)
         if wanted is not None:
-            rows = self._on_days_of(wanted, rows)
             rows = join_facts(rows, wanted.distinct(), wanted.columns, "left_semi")
-        if len(parts) > 1:
-            rows = latest_per_key(rows, self.keys, ["_part"])
-        return rows.select(*parts[0].columns)
-
-    def _on_days_of(self, wanted: DataFrame, stored: DataFrame) -> DataFrame:
-        """Narrow the stored rows by a list of days, which the calendar keeps short."""
-        if self.day not in wanted.columns:
-            return stored
-        (days,) = wanted.agg(F.collect_set(self.day)).first()
-        literals = ", ".join(f"DATE '{day}'" for day in days)
-        return stored.where(f"{self.day} IN ({literals or 'NULL'})")
-
-    def _folded(self, last: _Commit) -> Sequence[str]:
-        """The parts to keep. The oldest is rewritten only when the others rival it in size."""
-        if len(last.parts) < self.max_parts:
-            return last.parts
-        oldest, *later = (storage.size_in_bytes(self.spark, f"{self.path}/{p}") for p in last.parts)
-        if 2 * sum(later) >= oldest:
-            return [self._write_part(self.read())]
-        return [last.parts[0], self._write_part(self._newest(self._parts(last)[1:]))]
-
-    def _parts(self, commit: _Commit) -> list[DataFrame]:
-        if not commit.parts:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        reader = self.spark.read.schema(T.StructType.fromJson(commit.schema))
-        return [reader.parquet(f"{self.path}/{part}") for part in commit.parts]
+        if len(layers) > 1:
+            rows = latest_per_key(rows, self.keys, ["_layer"])
+        return rows.select(*layers[0].columns)
 
-    def _write_part(self, rows: DataFrame) -> str:
-        part = f"part-{uuid.uuid4().hex}"
-        clustered = rows.sortWithinPartitions(self.day) if self.day else rows
-        clustered.write.parquet(f"{self.path}/{part}")
+    def _resolved(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """Like ``_newest``, but the oldest layer, by far the largest, only has keys removed."""
+        oldest, *later = layers
+        kept = oldest.join(reduce(DataFrame.union, later), list(self.keys), "left_anti")
+        return self._newest(later).unionByName(kept)
+
+    def _folded(self, last: _Commit) -> _Stacks:
+        """Fold the full partitions. Their oldest parts are rewritten only if the rest rival them."""
+        full = {name: stack for name, stack in last.stacks.items() if len(stack) >= self.max_parts}
+        if not full:
+            return last.stacks
+        oldest, *later = layers = self._layers(last, full)
+        whole = 2 * reduce(DataFrame.union, later).count() >= oldest.count()
+        part = self._write_part(self._resolved(layers) if whole else self._newest(later), last.layout)
+        folded = {name: [part] if whole else [stack[0], part] for name, stack in full.items()}
+        return {**last.stacks, **folded}
+
+    def _write_part(self, rows: DataFrame, layout: Layout) -> str:
+        part = f"part-{uuid.uuid4().hex[:16]}"
+        if layout.columns:
+            dealt = rebalanced(rows.withColumn(_PARTITION, layout.partition()), _PARTITION)
+            ordered = dealt.sortWithinPartitions(*filter(None, [_PARTITION, layout.day]))
+            ordered.write.partitionBy(_PARTITION).parquet(f"{self.path}/{part}")
+        else:
+            rows.write.parquet(f"{self.path}/{part}/{_PARTITION}=0")
         return part
 
-    def _commit(self, last: _Commit, kept: Sequence[str], rows: DataFrame, batch_no: int) -> None:
-        parts, schema = [*kept, self._write_part(rows)], rows.schema.toNullable().jsonValue()
-        commit = _Commit(last.number + 1, batch_no, self.keys, self.day, parts, schema)
+    def _commit(self, last: _Commit, rows: DataFrame) -> None:
+        part = self._write_part(rows, last.layout)
+        written = storage.suffixes(self.spark, f"{self.path}/{part}", f"{_PARTITION}=")
+        stacks = {**last.stacks, **{name: [*last.stacks.get(name, ()), part] for name in written}}
+        schema = rows.schema.toNullable().jsonValue()
+        commit = replace(last, number=last.number + 1, schema=schema, stacks=stacks, last_part=part)
         content = json.dumps(asdict(commit)).encode()
         storage.write_bytes(self.spark, self._commit_file(commit.number), content)
 
     def _latest(self) -> _Commit:
         numbers = storage.numbered(self.spark, f"{self.path}/_commits", _COMMIT)
         if not numbers:
-            return _Commit()
-        return _Commit(**json.loads(storage.read_bytes(self.spark, self._commit_file(numbers[-1]))))
+            return _Commit(self.keys, self.layout.sized(self.spark))
+        fields = json.loads(storage.read_bytes(self.spark, self._commit_file(numbers[-1])))
+        return _Commit(**fields | {"layout": Layout(**fields["layout"])})
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{_COMMIT}{number}"

@@ -4,9 +4,12 @@ Nothing here deletes or overwrites. Output that replaces earlier output is writt
 under a higher number, so a stopped job never damages what readers are using.
 """
 
+import re
 import tempfile
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from formcast.session import is_local
@@ -38,6 +41,19 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same in every process."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def locate_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a ``qualified`` path and the path in it; tasks have no session."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -64,11 +80,6 @@ def next_numbered(spark: SparkSession, folder: str, prefix: str) -> str:
     return f"{folder}/{prefix}{max(numbered(spark, folder, prefix), default=0) + 1}"
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
 def publish(spark: SparkSession, staged: str, path: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
     files, target = _locate(spark, path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from formcast.schemas import FEED_RESPONSES
 from formcast.sources import feed
+from formcast.sources.keyed_table import Layout
 from formcast.streaming.job import StreamJob, on_changes
 
 
@@ -29,8 +30,9 @@ class GameStatus(StreamJob):
             .select("*", "newest.status", "newest.score")
             .drop("newest")
         )
+        stored = self.table("games", ["game_id"], Layout(["game_id"]))
         return {
-            "games": on_changes(games, self.table("games", ["game_id"]).upsert),
+            "games": on_changes(games, stored.upsert),
             "quarantine": self.append_to("quarantine", feed.unusable_responses(parsed)),
         }
 

@@ -11,7 +11,8 @@ from formcast.ml.network import Network
 from formcast.ml.scaler import Scaler
 from formcast.operators.reuse import shared
 from formcast.operators.skew import join_facts
-from formcast.schemas import TEAM_DAY
+from formcast.schemas import TEAM, TEAM_DAY
+from formcast.sources.keyed_table import Layout
 from formcast.streaming.job import StreamJob, on_changes
 
 
@@ -33,7 +34,7 @@ class TeamForecasts(StreamJob):
                 F.sum("prediction").alias("predicted_points"),
             )
         )
-        return {"totals": on_changes(totals, self.table("totals", TEAM_DAY).upsert)}
+        return {"totals": on_changes(totals, self.table("totals", TEAM_DAY, Layout(TEAM)).upsert)}
 
     def result(self) -> DataFrame:
         return self.table("totals", TEAM_DAY).read()
@@ -101,9 +102,10 @@ class WeeklyErrors(StreamJob):
         return {"errors": on_changes(facts, self._update)}
 
     def _update(self, changed_facts: DataFrame) -> None:
-        facts = self.table("facts", (*self._LEAGUE_WEEK, "fact"), day="week_start")
+        facts = self.table("facts", (*self._LEAGUE_WEEK, "fact"), Layout(["league"], "week_start"))
         facts.upsert(changed_facts)
-        sums = self.table("league_sums", (*self._LEAGUE_WEEK, "model_name"))
+        by_model = Layout(["model_name"], "week_start")
+        sums = self.table("league_sums", (*self._LEAGUE_WEEK, "model_name"), by_model)
         sums.upsert(self._error_sums(facts.touched_groups(self._LEAGUE_WEEK)))
 
         def mean(name: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formcast.features import players, teams
 from formcast.features.lines import dated_lines
 from formcast.schemas import FORM, TEAM, TEAM_DAY
+from formcast.sources.keyed_table import Layout
 from formcast.streaming.job import StreamJob, on_changes
 
 
@@ -19,12 +20,12 @@ class TeamForm(StreamJob):
         return {"form": on_changes(sums, self._update)}
 
     def _update(self, changed_days: DataFrame) -> None:
-        days = self.table("days", TEAM_DAY)
+        days = self.table("days", TEAM_DAY, Layout(TEAM))
         days.upsert(changed_days)
         changed = days.last_written().groupBy(*TEAM).agg(F.min("game_date").alias("since"))
         form = teams.with_form(days.touched_groups(TEAM)).join(changed, list(TEAM))
         revised = form.where(F.col("game_date") >= F.col("since")).drop("since", "n_wins")
-        self.table("form", TEAM_DAY).upsert(revised)
+        self.table("form", TEAM_DAY, Layout(TEAM)).upsert(revised)
 
     def result(self) -> DataFrame:
         form = self.table("form", TEAM_DAY).read()
@@ -45,7 +46,7 @@ class LatestPlayerLines(StreamJob):
         return {"latest": on_changes(dated_lines(lines, "player"), self._update)}
 
     def _update(self, arrived: DataFrame) -> None:
-        stored, candidates = self.table("latest", self.keys), arrived
+        stored, candidates = self.table("latest", self.keys, Layout(["player"])), arrived
         if stored.exists():
             candidates = stored.lookup(arrived, ["player"]).drop("recency").unionByName(arrived)
         stored.upsert(players.keep_latest(candidates.distinct()))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formcast.schemas import TABLES, subset
 from formcast.session import is_local, task_slots
-from formcast.sources.keyed_table import KeyedTable
+from formcast.sources.keyed_table import KeyedTable, Layout
 from formcast.sources.storage import make_folder
 
 MAX_BATCH_BYTES = 64 * 2**30
@@ -50,8 +50,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def table(self, name: str, keys: Sequence[str], day: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, day)
+    def table(self, name: str, keys: Sequence[str], layout: Layout = Layout()) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, layout)
 
     def append_to(self, name: str, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.format("parquet").option("path", f"{self.folder}/{name}")

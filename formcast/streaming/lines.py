@@ -6,6 +6,7 @@ from formcast.features import matchups
 from formcast.features.cleaning import fill_zeros, since_year
 from formcast.operators.skew import first_of_each_id
 from formcast.schemas import BOX_SCORES, FIXTURE, GAME
+from formcast.sources.keyed_table import Layout
 from formcast.streaming.job import StreamJob, on_changes
 
 
@@ -35,10 +36,10 @@ class FixtureTotals(StreamJob):
         return {"fixtures": on_changes(matchups.game_sides(lines), self._update)}
 
     def _update(self, changed_sides: DataFrame) -> None:
-        sides = self.table("sides", (*GAME, "team"), day="game_date")
+        sides = self.table("sides", (*GAME, "team"), Layout(["game_id"], "game_date"))
         sides.upsert(changed_sides)
         changed_games = matchups.pair_game_sides(sides.touched_groups(GAME))
-        self.table("fixtures", FIXTURE).upsert(changed_games)
+        self.table("fixtures", FIXTURE, Layout(["game_id"])).upsert(changed_games)
 
     def result(self) -> DataFrame:
         return self.table("fixtures", FIXTURE).read()

@@ -66,6 +66,12 @@ def empty_tables(tmp_path_factory, small_tables):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), small_tables, {})
 
 
+@pytest.fixture(scope="session")
+def tables_with(tmp_path_factory, small_tables):
+    """Writes a data folder that holds the given rows of each table."""
+    return lambda **rows: made_up.write_tables(tmp_path_factory.mktemp("few"), small_tables, rows)
+
+
 @pytest.fixture(params=["medium_tables", "odd_tables", "empty_tables"])
 def any_tables(request):
     return request.getfixturevalue(request.param)
@@ -85,13 +91,15 @@ def pytest_collection_modifyitems(items):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def background_tests(request, spark):
+def background_tests(request, spark, tmp_path_factory):
     def argument(item, name):
         params = item.callspec.params if hasattr(item, "callspec") else {}
         if name == "any_tables":
             return request.getfixturevalue(params[name])
         return params[name] if name in params else request.getfixturevalue(name)
 
+    # The base folder is made on first use, which two threads must not race for.
+    tmp_path_factory.getbasetemp()
     pool = ThreadPoolExecutor(THREADS)
     for item in request.session.items:
         if item.get_closest_marker("background"):

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.sources import storage
-from formcast.sources.keyed_table import KeyedTable
+from formcast.sources.keyed_table import KeyedTable, Layout
 from formcast.sources.reports import report
 from formcast.sources.snapshots import DailySnapshots
 from tests.compare import assert_rows
@@ -18,6 +19,10 @@ def keyed(spark, *rows):
     return report(spark, rows, "key bigint, version bigint, value string")
 
 
+def opened(rows) -> set[Path]:
+    return {Path(name).parent for name in rows.inputFiles()}
+
+
 def failing(rows):
     """The rows, but any job that writes them stops on the way."""
     stop = F.when(F.col("key") == 2, F.raise_error("stopped")).otherwise(F.col("value"))
@@ -49,9 +54,10 @@ def test_a_half_written_snapshot_is_never_read(spark, folder):
     assert_rows(snapshots.read(), [(1, 1, "whole", APRIL)])
 
 
+@pytest.mark.parametrize("layout", [Layout(buckets=1), Layout(["key"], buckets=3)])
 @pytest.mark.parametrize("first_load", [3, 20_000])
-def test_upserts_agree_with_a_dictionary_across_foldings(spark, folder, first_load):
-    table = KeyedTable(spark, folder, ["key"], max_parts=3)
+def test_upserts_agree_with_a_dictionary_across_foldings(spark, folder, first_load, layout):
+    table = KeyedTable(spark, folder, ["key"], layout, max_parts=3)
     expected = {}
     for version, keys in enumerate([range(first_load), [1, -1], [], [1, 2], [-2], [-1, 2]]):
         rows = [(key, version, None if version % 2 else str(key)) for key in keys]
@@ -59,7 +65,22 @@ def test_upserts_agree_with_a_dictionary_across_foldings(spark, folder, first_lo
         expected |= {row[0]: row for row in rows}
     assert_rows(KeyedTable.open(spark, folder).read(), list(expected.values()))
     assert_rows(table.lookup(keyed(spark, (1, 0, "")), ["key"]), [expected[1]])
-    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
+    assert max(Counter(partition.name for partition in opened(table.read())).values()) <= 3
+
+
+def test_a_batch_of_one_key_opens_and_shuffles_only_its_own_partition(spark, folder):
+    table = KeyedTable(spark, folder, ["key"], Layout(["key"], buckets=6))
+    table.upsert(keyed(spark, *[(key, 1, "old") for key in range(100)]))
+    batch = keyed(spark, (7, 2, "new"))
+    (own,) = opened(table.newer_rows(batch, ["version"]))
+    table.merge(batch, ["version"])
+    for found in (table.lookup(batch, ["key"]), table.touched_groups(["key"])):
+        assert [partition.name for partition in opened(found)] == [own.name] * 2
+        assert_rows(found, [(7, 2, "new")])
+    rows = table.read()
+    untouched = rows._jdf.queryExecution().sparkPlan().children().head()
+    assert untouched.children().isEmpty() and untouched.relation().location().rootPaths().size() == 5
+    assert_rows(rows, [(7, 2, "new"), *[(key, 1, "old") for key in range(100) if key != 7]])
 
 
 def test_a_merge_keeps_the_greatest_row_whole(spark, folder):
@@ -74,7 +95,7 @@ def test_a_merge_keeps_the_greatest_row_whole(spark, folder):
 
 def test_a_lookup_pushes_its_days_into_the_scan(spark, folder, capsys):
     rows = report(spark, [(APRIL, "a"), (MAY, "a"), (MAY, "b")], "played date, team string")
-    table = KeyedTable(spark, folder, ["played", "team"], day="played")
+    table = KeyedTable(spark, folder, ["played", "team"], Layout(day="played"))
     table.upsert(rows)
     found = KeyedTable.open(spark, folder).lookup(rows.where("team = 'b'"), ["played"])
     assert_rows(found, [(MAY, "a"), (MAY, "b")])
