@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.phrase_index import DOCUMENT_KEY, PhraseIndex
-from formcast.llm.verdicts import join_side, listed_in
+from formcast.llm.verdicts import listed_in
+from formcast.operators.skew import join_side
 from formcast.sources.storage import scratch_folder
 
 WINDOW_WORDS = 13

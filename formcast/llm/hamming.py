@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import balanced_slices, run_starts
 from formcast.llm.components import spanning_stars
-from formcast.llm.verdicts import join_side
+from formcast.operators.skew import join_side
 
 SHARD_VARIANTS = 2**21
 

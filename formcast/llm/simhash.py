@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from formcast.llm.components import connected_components
 from formcast.llm.hamming import SHARD_VARIANTS, near_links
 from formcast.llm.texts import map_texts, spaced_words
-from formcast.llm.verdicts import join_side, listed_in, text_hash
+from formcast.llm.verdicts import listed_in, text_hash
 from formcast.operators.reuse import checkpointed
-from formcast.operators.skew import join_facts
+from formcast.operators.skew import join_facts, join_side
 
 
 def _shingle_runs(text: bytes, size: int) -> Iterator[Iterator[bytes]]:

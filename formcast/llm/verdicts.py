@@ -1,24 +1,8 @@
-"""Applying decisions about a few rows to a corpus without shuffling its texts."""
+"""How a verdict names its document, so that applying it takes no shuffle of the texts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.operators.reuse import checkpointed
-from formcast.operators.skew import BROADCAST_BYTES
-
-_ROW_OVERHEAD = 32
-
-
-def join_side(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """The rows, computed once, and marked for broadcast if they measure at most ``limit`` bytes.
-
-    Larger ones are joined through a shuffle, whose hot keys adaptive execution splits.
-    """
-    stored = checkpointed(rows)
-    cells = F.concat_ws("", *[stored[name].cast("string") for name in stored.columns])
-    (size,) = stored.agg(F.sum(F.octet_length(cells) + _ROW_OVERHEAD)).first()
-    return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")
-
 
 def text_hash(text: Column | str) -> Column:
     """Tells apart documents that share an id or have none."""

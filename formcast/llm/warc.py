@@ -8,7 +8,6 @@ Every attempt of a task writes files of its own, and Spark commits the index row
 only. The index therefore says which bundles count; those of lost attempts are never read.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -16,7 +15,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from formcast.llm.seekable import SeekableReader, SeekableWriter
 from formcast.llm.texts import BATCH_BYTES, slices_by_bytes, utf8
-from formcast.llm.verdicts import join_side
 from formcast.llm.warc_records import Record, parse_record, parse_records, record_id, render_record
+from formcast.operators.skew import join_side
 from formcast.session import shuffle_width
+from formcast.sources.storage import locate_in_task, qualified
 
 FRAME_BYTES = 2**20
 BUNDLE_FRAMES = 512
@@ -46,13 +45,6 @@ _RECORDS = pa.schema(
 )
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a location in Hadoop's spelling."""
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
-
-
 def _batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(zip(*rows)), schema)
 
@@ -128,9 +120,10 @@ class WarcArchive:
         archive. Records are dated ``captured_at``, by default now.
         """
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+        location = qualified(pages.sparkSession, f"{path}/bundles")
 
         def write_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = _locate(f"{path}/bundles")
+            files, folder = locate_in_task(location)
             task, frames = TaskContext.get(), enumerate(_frames(batches, date, frame_bytes))
             for number, members in groupby(frames, lambda frame: frame[0] // bundle_frames):
                 bundle = f"{task.partitionId():06d}-{task.taskAttemptId()}-{number}.warc.zst"
@@ -157,10 +150,10 @@ class WarcArchive:
 
     def records(self) -> DataFrame:
         """Every record, with the fields of ``Record``, found through the bundles' seek tables."""
-        location = f"{self.path}/bundles"
+        location = qualified(self.spark, f"{self.path}/bundles")
 
         def read_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = _locate(location)
+            files, folder = locate_in_task(location)
             for bundle in (name for batch in batches for name in batch["bundle"].to_pylist()):
                 with files.open_input_file(f"{folder}/{bundle}") as file:
                     reader = SeekableReader(file)
@@ -173,10 +166,10 @@ class WarcArchive:
 
     def fetch(self, wanted: DataFrame, key: str = "record_id") -> DataFrame:
         """The records whose ``record_id`` or ``page_id`` is listed, reading only their frames."""
-        location = f"{self.path}/bundles"
+        location = qualified(self.spark, f"{self.path}/bundles")
 
         def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = _locate(location)
+            files, folder = locate_in_task(location)
             places = (place for batch in batches for place in batch.to_pylist())
             for bundle, in_bundle in groupby(places, itemgetter("bundle")):
                 with files.open_input_file(f"{folder}/{bundle}") as file:

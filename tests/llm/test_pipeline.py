@@ -2,7 +2,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from formcast.llm.verdicts import join_side
+from formcast.operators.skew import join_side
 from tests.llm.made_up import SYLLABLES, bag, frame, junk, odd_documents, prose, write_tables
 
 SPOKEN = "doc_id long, text string, lang string"
