@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions import csv_text
 from formcast.functions.dates import parse_date
-from formcast.sources.snapshots import DailySnapshots
+from formcast.sources.snapshots import DailySnapshots, DatasetSnapshots
 from tests.compare import rows_of
 
 few_large_examples = settings(
@@ -79,3 +79,8 @@ def test_any_values_survive_a_snapshot(spark, tmp_path_factory, rows):
     snapshots = DailySnapshots(spark, tempfile.mkdtemp(dir=tmp_path_factory.getbasetemp()))
     snapshots.write(written, date(2025, 5, 1))
     assert sorted(rows_of(snapshots.read().drop("run_date"))) == sorted(rows)
+
+    sheets = DatasetSnapshots(spark, f"{snapshots.root}/many sheets", written.schema)
+    labelled = written.withColumns({"dataset": F.lit("club"), "run_date": F.lit(date(2025, 5, 1))})
+    sheets.write(labelled.select("dataset", "run_date").distinct(), labelled)
+    assert sorted(rows_of(sheets.read().drop("dataset", "run_date"))) == sorted(rows)
