@@ -7,53 +7,20 @@ its rank among pieces of its length. So the corpus is packed as one instance, no
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
-from struct import pack as pack_numbers
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.bin_packing import Placement, place_lengths
-from formcast.llm.texts import BATCH_BYTES, slices_by_bytes, spaced_words, utf8
-from formcast.llm.vocabularies import Encoder, Vocabulary
+from formcast.llm.texts import slices_by_bytes, utf8
+from formcast.llm.token_ids import BATCH_BYTES, ID, batch_encoder
+from formcast.llm.vocabularies import Vocabulary
 from formcast.operators.reuse import checkpointed
 
-ID_BYTES = 4
 RANK_BUCKETS = 4096
 
-_REMEMBERED_WORDS = 500_000
-_SPACING_PROBE = " Two  words,\tthen\r\nit's\x0b42\x0cété . "
-
-
-def _encode(encoder: Encoder, text: bytes) -> bytes:
-    (ids,) = encoder.encode([text.decode(errors="replace")])
-    return pack_numbers(f"<{len(ids)}I", *ids)
-
-
-class _WordIds(dict):
-    """Encodes each distinct word once, for tokenizers that drop the white space between words."""
-
-    def __init__(self, encoder: Encoder):
-        self._encoder = encoder
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) == _REMEMBERED_WORDS:
-            self.clear()
-        ids = self[word] = _encode(self._encoder, word)
-        return ids
-
-    def __call__(self, text: bytes) -> bytes:
-        return b"".join([b"".join(map(self.__getitem__, run)) for run in spaced_words(text)])
-
-
-def text_encoder(vocabulary: Vocabulary):
-    """A function from a UTF-8 text to its ids as little-endian unsigned 32-bit numbers."""
-    encoder = vocabulary.encoder()
-    whole, by_word = partial(_encode, encoder), _WordIds(encoder)
-    probe = _SPACING_PROBE.encode()
-    return by_word if by_word(probe) == whole(probe) else whole
-
 
 def cut_pieces(
     docs: DataFrame,
@@ -70,14 +37,14 @@ def cut_pieces(
     holds little-endian unsigned 32-bit numbers. Repeated rows and rows without an id are cut like
     any other, further columns are ignored, and an empty table gives an empty result.
     """
-    ending = pack_numbers("<I", end_id)
-    step = capacity * ID_BYTES
+    ending = np.array(end_id, ID).tobytes()
+    step = capacity * ID.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(vocabulary)
+        encode = batch_encoder(vocabulary)
         for batch in batches:
             for part in slices_by_bytes(batch["text"], BATCH_BYTES):
-                encoded = [encode(text) + ending for text in batch["text"][part].to_pylist()]
+                encoded = [ids + ending for ids in encode(batch["text"][part].to_pylist())]
                 rows, numbers, pieces = zip(
                     *(
                         (row, start // step, ids[start : start + step])
@@ -94,7 +61,7 @@ def cut_pieces(
         "doc_id",
         F.col("piece").cast("int").alias("piece"),
         (F.col("piece") * capacity).alias("start"),
-        (F.octet_length("ids") / ID_BYTES).cast("long").alias("length"),
+        (F.octet_length("ids") / ID.itemsize).cast("long").alias("length"),
         "ids",
     )
 
@@ -173,4 +140,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     sequences = packed.groupBy("sequence_id").agg(ordered)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.select("sequence_id", ids, "pieces.offset").toDF(
+        "sequence_id", "ids", "offsets"
+    )

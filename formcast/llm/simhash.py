@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.components import connected_components
 from formcast.llm.hamming import SHARD_VARIANTS, near_links
-from formcast.llm.texts import map_texts, spaced_words
+from formcast.llm.texts import map_texts, spaced_runs
 from formcast.llm.verdicts import listed_in, text_hash
 from formcast.operators.reuse import checkpointed
 from formcast.operators.skew import join_facts, join_side
@@ -24,8 +24,8 @@ from formcast.operators.skew import join_facts, join_side
 
 def _shingle_runs(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
     words, complete = [], False
-    for run in spaced_words(text.lower()):
-        words = words[max(len(words) - size + 1, 0) :] + run
+    for run in spaced_runs(text.lower()):
+        words = words[max(len(words) - size + 1, 0) :] + run.split()
         complete = complete or len(words) >= size
         yield map(b" ".join, zip(*(words[shift:] for shift in range(size))))
     if words and not complete:

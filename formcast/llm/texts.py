@@ -1,4 +1,4 @@
-"""Texts as UTF-8 bytes, and the two ways in which the operators cut them into words."""
+"""Texts as UTF-8 bytes, in batches and cut into words."""
 
 import re
 import string
@@ -53,13 +53,13 @@ def map_texts(
     return apply(utf8(text))
 
 
-def spaced_words(text: bytes, run_bytes: int = BATCH_BYTES) -> Iterator[list[bytes]]:
-    """The words between ASCII white space, in runs, so that a long text is never listed whole."""
+def spaced_runs(text: bytes, run_bytes: int = BATCH_BYTES) -> Iterator[bytes]:
+    """The text cut at ASCII white space, so that the words of a long one are never all listed."""
     start = 0
     while start < len(text):
         gap = _WHITE_SPACE.search(text, start + run_bytes)
         end = gap.start() if gap else len(text)
-        yield text[start:end].split()
+        yield text[start:end]
         start = end
 
 
@@ -69,7 +69,7 @@ def fold(text: bytes) -> bytes:
 
 
 class Words(NamedTuple):
-    """The words of a batch of folded texts, one text after the other."""
+    """The words of a batch of texts, one text after the other."""
 
     terms: pa.Array
     """The distinct words."""
@@ -82,7 +82,11 @@ class Words(NamedTuple):
 
 
 def folded_words(texts: Sequence[bytes]) -> Words:
-    joined = fold(b" ".join([b"", *texts, b""]))
+    return split_at_spaces(list(map(fold, texts)))
+
+
+def split_at_spaces(texts: Sequence[bytes]) -> Words:
+    joined = b" ".join([b"", *texts, b""])
     inside = np.frombuffer(joined, np.uint8) != ord(" ")
     spans = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
     buffers = offsets_of(spans[:, 1] - spans[:, 0]), joined.translate(None, b" ")

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import sentencepiece
 import tokenizers
 
@@ -34,6 +35,10 @@ class PieceEncoder:
     def lengths(self, texts: Sequence[str]) -> list[int]:
         return list(map(len, self.encode(texts)))
 
+    def word_ends(self) -> np.ndarray:
+        """For each id, whether it marks the end of a word. These pieces mark starts instead."""
+        return np.zeros(self._model.get_piece_size(), bool)
+
     def next_boundary(self, text: str, start: int) -> int:
         """The first place from ``start`` that no token can span, or else the end of the text.
 
@@ -73,6 +78,14 @@ class JsonEncoder:
     def lengths(self, texts: Sequence[str]) -> list[int]:
         return list(map(len, self._encodings(texts)))
 
+    def word_ends(self) -> np.ndarray:
+        """For each id, whether it marks the end of a word."""
+        ids = self._model.get_vocab()
+        suffix = getattr(self._model.model, "end_of_word_suffix", None)
+        ends = np.zeros(max(ids.values()) + 1, bool)
+        ends[[number for token, number in ids.items() if suffix and token.endswith(suffix)]] = True
+        return ends
+
     def next_boundary(self, text: str, start: int) -> int:
         """The first place from ``start`` that no token can span, or else the end of the text.
 
