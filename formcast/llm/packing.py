@@ -2,17 +2,17 @@
 
 Only documents longer than a sequence are cut (Ding et al., 2024). Spark counts the pieces of each
 length, ``bin_packing`` finds places for those counts, and each piece takes the place that matches
-its rank among pieces of its length. So the corpus is packed as one instance, not shard by shard.
+its rank by length. So the corpus is packed as one instance, not shard by shard.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formcast.llm.arrays import offsets_of
 from formcast.llm.bin_packing import Placement, place_lengths
 from formcast.llm.texts import slices_by_bytes, utf8
 from formcast.llm.token_ids import BATCH_BYTES, ID, batch_encoder
@@ -70,35 +70,37 @@ def _whole_part(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _ranked(rows: DataFrame, total: int) -> DataFrame:
-    """Add ``rank``, which numbers the stored rows of each length from 0.
+def _with_lookup(
+    rows: DataFrame, names: Sequence[str], entries: Iterable[Sequence[int]]
+) -> DataFrame:
+    """Join entries whose number the capacity and ``RANK_BUCKETS`` bound, on the shared names."""
+    columns = np.array(list(entries), np.int64).reshape(-1, len(names)).T
+    lookup = rows.sparkSession.createDataFrame(pa.table(list(columns), list(names)))
+    return rows.join(F.broadcast(lookup), [name for name in names if name in rows.columns])
+
 
-    Rows are numbered within hash buckets, because one length can hold most of the corpus. Copies
-    of a row would share a bucket, so rows that fill more than a bucket's share are dealt out by
-    their stored position. Fewer than ``RANK_BUCKETS`` different rows can be that frequent.
+def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add ``rank``, which numbers the stored rows from 0 by rising length.
+
+    One length can hold most of the corpus, so its rows are numbered in as many hash buckets as
+    keep each to one share in ``RANK_BUCKETS``. Copies of a row would meet in a bucket, so the few
+    rows that outnumber a share are dealt out by their stored position instead.
     """
-    content = F.xxhash64("row")
-    copies = rows.groupBy(content.alias("content")).count()
-    frequent = copies.where(F.col("count") > max(total / RANK_BUCKETS, 1)).collect()
-    dealt = content.isin([row.content for row in frequent])
+    share, content = sum(histogram.values()) // RANK_BUCKETS + 1, F.xxhash64("row")
+    frequent = rows.groupBy(content).count().where(F.col("count") > share).collect()
+    dealt = content.isin([hashed for hashed, _ in frequent])
     salt = F.when(dealt, F.xxhash64("position")).otherwise(content)
-    bucketed = rows.withColumn("bucket", F.pmod(salt, F.lit(RANK_BUCKETS))).drop("position")
-    through = F.sum("count").over(Window.partitionBy("length").orderBy("bucket"))
-    sizes = bucketed.groupBy("length", "bucket").count()
-    before = sizes.select("length", "bucket", (through - F.col("count")).alias("before"))
+    widths = ((length, -(-count // share)) for length, count in histogram.items())
+    bucketed = _with_lookup(rows, ["length", "buckets"], widths).select(
+        "row", "length", F.pmod(salt, "buckets").alias("bucket")
+    )
+    sizes = sorted(bucketed.groupBy("length", "bucket").count().collect())
+    firsts = offsets_of([count for _, _, count in sizes])
+    starts = ((length, bucket, first) for (length, bucket, _), first in zip(sizes, firsts))
     number = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("row"))
-    joined = bucketed.join(before, ["length", "bucket"])
-    return joined.select("row", "length", (F.col("before") + number - 1).alias("rank"))
-
-
-def _ranked_places(placements: list[Placement]) -> pa.Table:
-    """The placements with ``first_rank``, the number of earlier places for the same length."""
-    taken, rows = Counter(), []
-    for placement in placements:
-        rows.append({**placement._asdict(), "first_rank": taken[placement.length]})
-        taken[placement.length] += placement.bins * placement.per_bin
-    schema = pa.schema(dict.fromkeys([*Placement._fields, "first_rank"], pa.int64()))
-    return pa.Table.from_pylist(rows, schema)
+    return _with_lookup(bucketed, ["length", "bucket", "before"], starts).select(
+        "row", "length", (F.col("before") + number - 1).alias("rank")
+    )
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -121,11 +123,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(rows.groupBy(valid).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    places = pieces.sparkSession.createDataFrame(_ranked_places(place_lengths(histogram, capacity)))
+    placements = sorted(place_lengths(histogram, capacity))
+    firsts = offsets_of([placement.bins * placement.per_bin for placement in placements])
+    places = ((*placement, first) for placement, first in zip(placements, firsts))
     slot, per_bin = F.col("rank") - F.col("first_rank"), F.col("per_bin")
     return (
-        _ranked(rows, sum(histogram.values()))
-        .join(F.broadcast(places), "length")
+        _with_lookup(_ranked(rows, histogram), [*Placement._fields, "first_rank"], places)
         .where((slot >= 0) & (slot < F.col("bins") * per_bin))
         .select(
             "row.*",
