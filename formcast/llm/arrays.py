@@ -21,7 +21,7 @@ def balanced_slices(sizes: Sequence[int] | np.ndarray, target: int) -> list[slic
     return [slice(start, stop) for start, stop in pairwise(np.unique(cuts).tolist())]
 
 
-def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def expand_ranges(starts: np.ndarray | int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every number in the given ranges, the index of its range and the number itself."""
     owners = np.repeat(np.arange(len(sizes)), sizes)
     return owners, np.arange(len(owners)) + (starts - offsets_of(sizes)[:-1])[owners]

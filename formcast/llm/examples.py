@@ -1,5 +1,6 @@
 """Which labelled texts a classifier learns from: a fixed fold, and a bounded sample of it."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from formcast.llm.texts import utf8
 
+log = logging.getLogger(__name__)
+
 FOLDS = 4
 HELD_OUT_FOLD = 2
 _LOTS = 2**53
@@ -19,10 +22,14 @@ def is_held_out(doc_id: str) -> Column:
 
 @dataclass(frozen=True)
 class SampleBound:
-    """A model is fitted in one process, on at most this many whole texts and this many bytes."""
+    """A model is fitted in one process, on at most ``rows`` whole texts of ``text_bytes`` in all.
+
+    Texts of more than ``longest`` bytes would crowd out the others and are never drawn.
+    """
 
     rows: int = 8000
     text_bytes: int = 24 * 2**20
+    longest: int = 2**19
 
 
 def sample_examples(
@@ -32,15 +39,17 @@ def sample_examples(
 
     If ``balanced``, every label gets an equal share of the bound, so that rare ones are learned
     too. A row's chance depends on its content alone, and so the sample does not depend on order
-    or partitioning. Rows without a label, and texts that exceed a share alone, are not drawn.
+    or partitioning. Rows without a label are not drawn.
     """
     size, lot = F.octet_length("text"), F.pmod(F.xxhash64("label", "text"), F.lit(_LOTS)) / _LOTS
     stratum = (F.col("label") if balanced else F.lit(0)).alias("stratum")
-    rows = examples.where(F.isnotnull("label")).select(stratum, "label", utf8("text").alias("text"))
+    rows = examples.select(stratum, "label", utf8("text").alias("text"))
+    rows = rows.where(F.isnotnull("label") & (size <= bound.longest))
     totals = rows.groupBy("stratum").agg(F.count("*"), F.sum(size)).take(bound.rows + 1)
     if len(totals) > bound.rows:
         raise ValueError(f"a sample of {bound.rows} rows cannot hold every label")
     if not totals:
+        log.warning("there is no labelled text to learn from")
         return [], []
     most_rows, most_bytes = bound.rows // len(totals), bound.text_bytes // len(totals)
     chances = F.map_from_arrays(

@@ -7,22 +7,24 @@ means what it says. Prediction reads whole texts in one pass without a shuffle.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm.arrays import expand_ranges, offsets_of, sum_ranges
+from formcast.llm.arrays import balanced_slices, expand_ranges, offsets_of, sum_ranges
 from formcast.llm.examples import SampleBound, sample_examples
-from formcast.llm.texts import folded_words, map_texts
+from formcast.llm.texts import BATCH_BYTES, folded_words, map_texts
+from formcast.sources import model_files
 
 UNDETERMINED = "und"
 # By default, reject a prediction that is likelier to be wrong than right.
 MIN_CONFIDENCE = 0.5
 LONGEST_SUBWORD = 5
+LONGEST_WORD = 48
 BUCKET_BITS = 18
 
 _PREDICTION = pa.struct({"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -55,13 +57,13 @@ class Subwords:
     """The hashed subwords of some texts, listed once for each distinct word.
 
     Words are lower-cased and digits part them. A subword is a run of 2 to ``LONGEST_SUBWORD``
-    bytes of a word with a space on either side.
+    bytes of a word with a space on either side. Scripts without spaces are cut into words of
+    ``LONGEST_WORD`` bytes.
     """
 
-    def __init__(self, texts: Sequence[bytes]):
-        lowered = [text.decode(errors="replace").lower() for text in texts]
-        self.lettered = np.array([any(map(str.isalpha, text)) for text in lowered])
-        words = folded_words([text.encode().translate(_WITHOUT_DIGITS) for text in lowered])
+    def __init__(self, texts: Sequence[str]):
+        plain = [text.lower().encode().translate(_WITHOUT_DIGITS) for text in texts]
+        words = folded_words(plain, LONGEST_WORD)
         self.codes, self.text_offsets = words.codes, words.offsets
         spaced = np.frombuffer(b" ".join([b"", *words.terms.to_pylist(), b""]), np.uint8)
         inside = spaced != ord(" ")
@@ -149,11 +151,8 @@ class Calibration:
         return min((cls(*choice) for choice in choices), key=log_loss)
 
 
-def _evidence(
-    subwords: Subwords, table: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The logits of runs of words, and the share of their subwords that occurred in training."""
-    sums = subwords.sums(table, starts, sizes)
+def _evidence(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From sums of table rows: the logits, and the share of subwords that occurred in training."""
     means = sums / np.maximum(sums[:, -1:], 1)
     return means[:, :-2], means[:, -2]
 
@@ -200,28 +199,52 @@ class LanguageModel:
         by_language, turns = np.argsort(targets, kind="stable"), expand_ranges(1, counts)[1]
         fitted, spared = (by_language[(turns % _CALIBRATION_EVERY == 0) == s] for s in (0, 1))
         spared = spared if len(spared) else fitted
-        subwords = Subwords(texts)
+        subwords = Subwords([text.decode(errors="replace") for text in texts])
         embeddings, output = _descend(subwords, targets, fitted, training)
         trained = embeddings.any(axis=1)
         table = np.column_stack([embeddings @ output, trained, np.ones_like(trained)])
         random = np.random.default_rng(training.seed)
         probes = random.choice(spared, _CALIBRATION_SPANS)
         starts, sizes = subwords.random_runs(probes, 4 * training.span_words, random)
-        logits, familiarity = _evidence(subwords, table, starts, sizes)
+        logits, familiarity = _evidence(subwords.sums(table, starts, sizes))
         calibration = Calibration.fit(logits, sizes, targets[probes])
         return cls(tuple(languages.tolist()), table, calibration, float(np.median(familiarity)) / 2)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model as the folder's next version."""
+        record = asdict(self) | {"table": self.table.ravel()}
+        model_files.save(spark, folder, pa.Table.from_pylist([record]))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        languages, table, calibration, min_familiarity = model_files.load(spark, folder).values()
+        table = np.array(table, np.float32).reshape(2**BUCKET_BITS, -1)
+        return cls(tuple(languages), table, Calibration(**calibration), min_familiarity)
+
+    def _totals(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's summed table rows and number of words. Long texts are added up in parts."""
+        sums, n_words = np.zeros((len(texts), self.table.shape[1])), np.zeros(len(texts))
+        owners, numbers = expand_ranges(0, np.array([len(t) // BATCH_BYTES + 1 for t in texts]))
+        parts = [texts[i][n * BATCH_BYTES : (n + 1) * BATCH_BYTES] for i, n in zip(owners, numbers)]
+        for batch in balanced_slices(list(map(len, parts)), 2 * BATCH_BYTES):
+            subwords = Subwords(parts[batch])
+            starts, sizes = subwords.text_offsets[:-1], np.diff(subwords.text_offsets)
+            np.add.at(sums, owners[batch], subwords.sums(self.table, starts, sizes))
+            np.add.at(n_words, owners[batch], sizes)
+        return sums, n_words
+
     def identify(self, texts: Sequence[bytes], min_confidence: float = MIN_CONFIDENCE) -> pa.Array:
-        subwords = Subwords(texts)
-        sizes = np.diff(subwords.text_offsets)
-        logits, familiarity = _evidence(subwords, self.table, subwords.text_offsets[:-1], sizes)
-        chances = self.calibration.probabilities(logits, sizes)
+        decoded = [text.decode(errors="replace") for text in texts]
+        lettered = np.array([any(map(str.isalpha, text)) for text in decoded])
+        sums, n_words = self._totals(decoded)
+        logits, familiarity = _evidence(sums)
+        chances = self.calibration.probabilities(logits, n_words)
         names = np.array(self.languages, object)[chances.argmax(axis=1)]
-        names[~subwords.lettered] = UNDETERMINED
+        names[~lettered] = UNDETERMINED
         doubtful = (chances.max(axis=1) < min_confidence) | (familiarity < self.min_familiarity)
         scores = np.where(names == UNDETERMINED, 0.0, chances.max(axis=1))
         return pa.StructArray.from_arrays(
-            [names, scores, doubtful | ~subwords.lettered], fields=list(_PREDICTION)
+            [names, scores, doubtful | ~lettered], fields=list(_PREDICTION)
         )
 
     def predict(self, text: Column | str, min_confidence: float = MIN_CONFIDENCE) -> Column:

@@ -175,7 +175,8 @@ class PhraseIndex:
 
         def search_segment(lists: pa.Table) -> pa.Table:
             ids, windows = sought.value
-            segment = Segment(lists["number"].to_numpy(), lists["positions"].to_pylist(), term_count)
+            numbers, coded = lists["number"].to_numpy(), lists["positions"].to_pylist()
+            segment = Segment(numbers, coded, term_count)
             owners, starts, ends = _find(segment, windows, slop, merge=window is not None).T
             documents = segment.document_at(starts)
             return pa.table(

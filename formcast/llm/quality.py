@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm.arrays import expand_ranges, offsets_of
@@ -21,6 +21,7 @@ from formcast.llm.examples import SampleBound, sample_examples
 from formcast.llm.texts import map_texts
 from formcast.ml.perceptron import Adam
 from formcast.operators.reuse import checkpointed
+from formcast.sources import model_files
 
 MIN_SCORE = 0.7
 CHUNK_BYTES = 128
@@ -180,6 +181,16 @@ class QualityModel:
             adam.flush()
         return cls(adam.parameters.copy())
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model as the folder's next version."""
+        parameters = pa.array([self.parameters], pa.list_(pa.float32()))
+        model_files.save(spark, folder, pa.table({"parameters": parameters}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        parameters = model_files.load(spark, folder)["parameters"]
+        return cls(None if parameters is None else np.array(parameters, np.float32))
+
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         if self.parameters is None:
             return np.ones(len(texts))

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from formcast.llm.arrays import balanced_slices, offsets_of
+from formcast.llm.arrays import balanced_slices, expand_ranges, offsets_of
 
 BATCH_BYTES = 2**20
 
@@ -81,14 +81,19 @@ class Words(NamedTuple):
     """Each word's first byte and end, counted in the texts joined by single spaces."""
 
 
-def folded_words(texts: Sequence[bytes]) -> Words:
-    return split_at_spaces(list(map(fold, texts)))
+def folded_words(texts: Sequence[bytes], longest: int | None = None) -> Words:
+    return split_at_spaces(list(map(fold, texts)), longest)
 
 
-def split_at_spaces(texts: Sequence[bytes]) -> Words:
+def split_at_spaces(texts: Sequence[bytes], longest: int | None = None) -> Words:
+    """With ``longest``, a word of more bytes counts as several."""
     joined = b" ".join([b"", *texts, b""])
     inside = np.frombuffer(joined, np.uint8) != ord(" ")
     spans = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
+    if longest:
+        words, parts = expand_ranges(0, -((spans[:, 0] - spans[:, 1]) // longest))
+        starts = spans[words, 0] + parts * longest
+        spans = np.column_stack([starts, np.minimum(starts + longest, spans[words, 1])])
     buffers = offsets_of(spans[:, 1] - spans[:, 0]), joined.translate(None, b" ")
     words = pa.Array.from_buffers(
         pa.large_binary(), len(spans), [None, *map(pa.py_buffer, buffers)]

@@ -37,7 +37,7 @@ def quantize(
     ignored.
     """
     scaled = F.transform(embeddings[vector_col], lambda x: x.cast("double") * scale)
-    rows = embeddings.select(embeddings[id_col].cast("long").alias("vec_id"), scaled.alias("vector"))
+    rows = embeddings.select(embeddings[id_col].cast("long"), scaled).toDF("vec_id", "vector")
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     usable = rows.where(F.isnotnull("vec_id") & (squared_length < _MAX_SQUARED_LENGTH))
     return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))

@@ -86,9 +86,9 @@ class WindowBands:
                 minima[:, :-1] = np.minimum(minima[:, :-1], minima[:, 1:])
                 minima[:, alone] = ending
             keys = self._keys(minima)[:, :step]
-            bands, windows = np.divmod(
-                np.flatnonzero(self._slots.take(keys >> self._shift)), keys.shape[1]
-            )
-            low, high = (self._known.searchsorted(keys[bands, windows], s) for s in ("left", "right"))
+            likely = np.flatnonzero(self._slots.take(keys >> self._shift))
+            bands, windows = np.divmod(likely, keys.shape[1])
+            sought = keys[bands, windows]
+            low, high = self._known.searchsorted(sought), self._known.searchsorted(sought, "right")
             hits, entries = expand_ranges(low, high - low)
             yield from set(zip(texts[part][windows[hits]].tolist(), self._owners[entries].tolist()))

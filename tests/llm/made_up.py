@@ -31,7 +31,8 @@ CLASHING = (
 
 def prose(seed, words: int, lang: str = "aa") -> str:
     draw = random.Random(f"{seed} {lang}")
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    spelled = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def junk(seed, words: int, lang: str = "aa") -> str:

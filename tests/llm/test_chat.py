@@ -14,13 +14,15 @@ TURNS = "conv_id long, turn long, role string, text string"
 DEFAULT = ChatTemplate()
 # Here a text that ends in one bar runs into the closing mark without holding a control string.
 OVERLAPPING = ChatTemplate({"user": ("[[", "||"), "assistant": ("((", "|)")}, ("<", "=", ">"), ())
-FRAGMENTS = [*sorted(DEFAULT.controls | OVERLAPPING.controls), "&#60;", "&#38;", *"&#;|[(<\\\n 😀"]
+FRAGMENTS = [*sorted(DEFAULT.controls | OVERLAPPING.controls), "&#60;", "&#38;"]
+FRAGMENTS += "&#;|[(<\\\n 😀"
 CONTENT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=8).map("".join)
+ROLES = st.sampled_from(["user", "assistant"]) | CONTENT
 
 
 @pytest.mark.parametrize("template", [DEFAULT, OVERLAPPING])
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.builds(Turn, st.sampled_from(["user", "assistant"]) | CONTENT, CONTENT), max_size=4))
+@given(st.lists(st.builds(Turn, ROLES, CONTENT), max_size=4))
 def test_any_turns_survive_the_round_trip(template, turns):
     text, _, spans = template.render(turns)
     assert template.parse(text).turns == turns

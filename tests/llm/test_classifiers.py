@@ -9,6 +9,7 @@ from formcast.llm import language, quality, queries
 from formcast.llm.examples import SampleBound, sample_examples
 from formcast.llm.language import LanguageModel, Subwords
 from formcast.llm.quality import Chunks, QualityModel, Weights
+from formcast.sources.storage import scratch_folder
 from tests.llm.made_up import SYLLABLES, frame, junk, odd_documents, prose, write_tables
 
 LABELS = "doc_id long, quality int"
@@ -19,6 +20,12 @@ def held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
+def reloaded(spark, model):
+    folder = scratch_folder(spark, "model")
+    model.save(spark, folder)
+    return type(model).load(spark, folder)
+
+
 def misleading_tables(tmp_path_factory, medium_tables):
     """The supplied tables in reverse order, with wrong answers for all held-out documents."""
     docs = pq.read_table(f"{medium_tables}/documents.parquet").to_pandas()[::-1].copy()
@@ -77,9 +84,10 @@ def test_quality_is_learned_from_odd_labels_and_judged_on_whole_texts(spark):
     labels += [(0, 0), (1, None), (2, 7), (None, 0), (555, 1), (1000, 0)]
     docs = frame(spark, [*rows, *odd_documents()])
     model = QualityModel.fit(docs, frame(spark, labels, LABELS), quality.Training(steps=80))
-    kept = model.keep_good(docs)
+    kept = reloaded(spark, model).keep_good(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.where("doc_id < 90").collect()} == {i for i in range(90) if i % 3}
+    good = {i for i in range(90) if i % 3}
+    assert {row.doc_id for row in kept.where("doc_id < 90").collect()} == good
     scores = docs.select("doc_id", model.score("text")).collect()
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[1000] == pytest.approx(dict(scores)[1001])
@@ -108,11 +116,12 @@ def test_held_out_quality_is_predicted_without_its_labels(spark, medium_tables,
 
 
 def test_subwords_stay_within_their_words():
-    subwords = Subwords(["Ab, x1ab".encode(), b""])
+    subwords = Subwords(["Ab, x1ab", ""])
     assert subwords.codes.tolist() == [0, 1, 0] and subwords.text_offsets.tolist() == [0, 3, 3]
     # " ab " has three pairs, two triples and itself; " x " has two pairs and itself.
     assert subwords.term_offsets.tolist() == [0, 6, 9] and len(set(subwords.buckets)) == 9
-    assert (subwords.buckets[6:] == Subwords([b"x"]).buckets).all()
+    assert (subwords.buckets[6:] == Subwords(["x"]).buckets).all()
+    assert Subwords(["漢" * 33, "z" * 48]).text_offsets.tolist() == [0, 3, 4]
 
 
 def test_confidence_is_calibrated_where_labels_are_partly_wrong():
@@ -129,14 +138,17 @@ def test_confidence_is_calibrated_where_labels_are_partly_wrong():
 @pytest.mark.background
 def test_letterless_and_foreign_texts_are_rejected_and_clean_ones_kept(spark):
     rows = [(i, prose(i, 40, lang), lang) for i, lang in enumerate(list(SYLLABLES) * 30)]
-    unlabelled = [*odd_documents(), (3000, "совсем другой язык " * 30), (3001, prose(0, 99_000, "cc"))]
-    docs = frame(spark, [*rows, *((*row, None) for row in unlabelled), (4000, None, "zz")], SPOKEN)
-    model = LanguageModel.fit(docs, language.Training(steps=150))
+    unlabelled = [*odd_documents(), (3000, "совсем другой язык " * 30)]
+    unlabelled.append((3001, prose(0, 99_000, "cc")))
+    labelled = [*rows, (4000, None, "zz"), (4001, "ka" * 200_000, "aa"), (4002, "ed" * 2**21, "aa")]
+    docs = frame(spark, [*labelled, *((*row, None) for row in unlabelled)], SPOKEN)
+    model = reloaded(spark, LanguageModel.fit(docs, language.Training(steps=150)))
     found = dict(docs.select("doc_id", model.predict("text")).collect())
     assert model.languages == tuple(SYLLABLES)
     assert all((found[i].lang, found[i].rejected) == (lang, False) for i, _, lang in rows)
     assert all(tuple(found[i]) == ("und", 0.0, True) for i in (1000, 1001, 1002, 1004))
-    assert found[3000].rejected and found[3000].lang in SYLLABLES and found[3001].lang == "cc"
+    assert found[3000].rejected and found[3000].lang in SYLLABLES
+    assert (found[3001].lang, found[4002].lang) == ("cc", "aa")
     kept = model.keep_identified(docs)
     assert kept.columns == docs.columns and kept.where("doc_id = 2000").count() == 3
 
@@ -156,7 +168,8 @@ def test_held_out_languages_are_predicted_without_their_labels(
 ):
     tables = misleading_tables(tmp_path_factory, medium_tables)
     found = queries.document_languages(spark, tables).toPandas()
-    tested = found[found.held_out].merge(pq.read_table(f"{medium_tables}/documents.parquet").to_pandas())
+    truth = pq.read_table(f"{medium_tables}/documents.parquet").to_pandas()
+    tested = found[found.held_out].merge(truth)
     assert (found.held_out == found.doc_id.map(held_out)).all() and len(found) == 1000
     assert "xx" not in set(found.lang_pred) and found.score.between(0, 1).all()
     assert (tested.lang_pred == tested.lang).mean() >= 0.99 and tested.rejected.mean() <= 0.01

@@ -117,6 +117,8 @@ def test_only_contaminated_rows_are_removed(spark):
 
 
 @pytest.mark.background
-@pytest.mark.parametrize("rows, items", [([], [(1, "x")]), ([(1, "x")], []), ([(1, None)], [(1, "x")])])
+@pytest.mark.parametrize(
+    "rows, items", [([], [(1, "x")]), ([(1, "x")], []), ([(1, None)], [(1, "x")])]
+)
 def test_without_documents_items_or_words_nothing_is_removed(spark, rows, items):
     assert decontaminate(frame(spark, rows), frame(spark, items, ITEMS)).count() == len(rows)

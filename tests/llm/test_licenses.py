@@ -47,7 +47,7 @@ def test_whole_and_damaged_notices_are_found_at_any_place_as_brute_force_finds_t
     found = LicenseScanner().scan_batch([text.encode() for text in texts])
     shares = [{match["template"]: match["containment"] for match in matches} for matches in found]
     assert shares == list(map(brute_force, texts))
-    assert any(not share for share in shares) and any(0.8 <= v < 1 for s in shares for v in s.values())
+    assert {} in shares and any(0.8 <= value < 1 for share in shares for value in share.values())
 
 
 def test_every_index_has_enough_bands_for_its_worst_case():

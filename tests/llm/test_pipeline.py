@@ -7,7 +7,7 @@ from tests.llm.made_up import SYLLABLES, bag, frame, junk, odd_documents, prose,
 
 SPOKEN = "doc_id long, text string, lang string"
 LANGUAGES = list(SYLLABLES)
-CLEAN = [(i, prose(i, 2000 if i < 3 else 90, LANGUAGES[i % 3]), LANGUAGES[i % 3]) for i in range(90)]
+CLEAN = [(i, prose(i, 2000 if i < 3 else 90, lang), lang) for i, lang in enumerate(LANGUAGES * 30)]
 JUNK = [(i, junk(i, 90, LANGUAGES[i % 3]), LANGUAGES[i % 3]) for i in range(100, 130)]
 ITEM = prose("item", 25)
 PLANTED = [

@@ -74,10 +74,13 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 
 
 @pytest.mark.background
-@pytest.mark.parametrize("radius, shard_variants", [(4, 2**21), (4, 20), (3, 9000), (1, 70), (0, 9)])
+@pytest.mark.parametrize(
+    "radius, shard_variants", [(4, 2**21), (4, 20), (3, 9000), (1, 70), (0, 9)]
+)
 def test_ball_hashing_connects_what_all_pairs_connect(spark, radius, shard_variants):
     draw, values = random.Random(radius), set()
-    for centre, members in [(0, 200), (2**64 - 1, 20), *((draw.getrandbits(64), 2) for _ in range(300))]:
+    couples = [(draw.getrandbits(64), 2) for _ in range(300)]
+    for centre, members in [(0, 200), (2**64 - 1, 20), *couples]:
         for _ in range(members):
             flipped = draw.sample(range(64), draw.randint(0, 4))
             values.add(signed(centre ^ sum(1 << bit for bit in flipped)))

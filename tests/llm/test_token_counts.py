@@ -14,7 +14,8 @@ from formcast.llm.vocabularies import Vocabulary
 from tests.llm.made_up import bag, frame, odd_documents, prose
 
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [" ", "  ", "\n", "\t", "▁", "the", "a", "é", "é", "漢", "😀", "1", "'s", ".", "</s>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "▁", "the", "a", "é", "é", "漢", "😀"]
+FRAGMENTS += ["1", "'s", ".", "</s>", "<|endoftext|>"]
 
 
 @cache
@@ -33,7 +34,7 @@ def library(name):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=3), max_size=30))
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30))
 def test_cutting_at_every_safe_boundary_keeps_the_count(name, fragments):
     text = "".join(fragments)
     (count,) = count_batch(encoder(name), [text.encode()], chunk_chars=1, batch_bytes=7)

@@ -40,7 +40,8 @@ def test_shards_and_blocks_give_the_exact_result_on_odd_rows(spark, sizes):
     vectors = np.random.default_rng(1).normal(size=(60, 4)).astype(np.float32).tolist()
     usable = [*enumerate(vectors), (60, []), (63, [0.0] * 4), (66, [-0.0001]), (69, vectors[3])]
     usable += [(72, [9.0, 9.0])] * 3 + [(75, [0.0, 0.0, 9.0])] * 40 + [(78, [2.0**21, 0.0])]
-    unusable = [(81, None), (84, [1.0, None]), (87, [nan]), (90, [-inf]), (93, [3e38]), (None, [1.0])]
+    unusable = [(81, None), (84, [1.0, None]), (87, [nan]), (90, [-inf])]
+    unusable += [(93, [3e38]), (None, [1.0])]
     rows = quantize(frame(spark, usable + unusable, EMBEDDINGS))
     whole = [(i, [floor(1024 * x) for x in vector]) for i, vector in usable]
     assert bag(top_k(rows.where("vec_id % 3 = 0"), rows, 10, **sizes).collect()) == bag(

@@ -68,7 +68,7 @@ def test_odd_pages_survive_the_round_trip_and_are_found_through_the_index(spark,
     restored = [(r.page_id, r.url, by_id[r.refers_to or r.record_id].payload) for r in records]
     expected = [(page_id, url, (html or "").encode()) for page_id, url, html in rows]
     assert bag(restored) == bag([*expected, (504, f"{URL}a%0D%0APage-ID:%201", b"injected")])
-    revisits = {r.page_id: by_id[r.refers_to].page_id for r in records if r.record_type == "revisit"}
+    revisits = {r.page_id: by_id[r.refers_to].page_id for r in records if r.refers_to}
     assert revisits == {500: 501, **dict.fromkeys(range(100, 399), 399)}
 
     index = archive.index()
