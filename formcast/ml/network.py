@@ -1,5 +1,6 @@
 """A trained network together with its scaler, so that the two can never drift apart."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -20,13 +21,22 @@ class ModelError(ValueError):
 
 
 class Network(Transformer):
-    """Scores rows in Arrow batches, in double precision and without dropout."""
+    """Scores rows in Arrow batches, in double precision and without dropout.
 
-    def __init__(self, scaler: Scaler, sizes: Sequence[int], parameters: np.ndarray):
+    ``settings`` records how the network was trained, if that is known.
+    """
+
+    def __init__(
+        self,
+        scaler: Scaler,
+        sizes: Sequence[int],
+        parameters: np.ndarray,
+        settings: Mapping | None = None,
+    ):
         super().__init__()
         if sizes[0] != len(scaler.features) or sizes[-1] != 1:
             raise ModelError(f"sizes {sizes} do not lead from {len(scaler.features)} inputs to 1")
-        self.scaler, self.sizes = scaler, tuple(sizes)
+        self.scaler, self.sizes, self.settings = scaler, tuple(sizes), settings
         self.parameters = np.array(parameters, np.float32)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -40,7 +50,7 @@ class Network(Transformer):
         return dataset.withColumn("prediction", network(*self.scaler.columns(dataset)))
 
     def with_parameters(self, parameters: np.ndarray) -> "Network":
-        return Network(self.scaler, self.sizes, parameters)
+        return Network(self.scaler, self.sizes, parameters, self.settings)
 
     @classmethod
     def from_record(cls, record: Mapping) -> "Network":
@@ -55,10 +65,11 @@ class Network(Transformer):
                 )
             sizes.append(len(biases))
             blocks += [weights.T.ravel(), biases]
-        return cls(Scaler.from_record(record), sizes, np.concatenate(blocks))
+        settings = json.loads(record.get("settings") or "null")
+        return cls(Scaler.from_record(record), sizes, np.concatenate(blocks), settings)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save feature names, scaler, layer sizes and weights as the folder's next version."""
+        """Save features, scaler, layer sizes, weights and settings as the folder's next version."""
         layers = [
             {"weights": list(np.ascontiguousarray(weights.T)), "biases": biases}
             for weights, biases in layers_of(self.sizes, self.parameters)
@@ -68,6 +79,7 @@ class Network(Transformer):
             self.scaler.to_record()
             .append_column("layer_sizes", pa.array([self.sizes], pa.list_(pa.int32())))
             .append_column("layers", pa.array([layers], layers_type))
+            .append_column("settings", pa.array([json.dumps(self.settings)]))
         )
         model_files.save(spark, folder, record)
 

@@ -1,24 +1,27 @@
 """Data-parallel training of regression networks.
 
-In each epoch every block runs shuffled mini-batches from the same starting point, and the
-results are averaged by row count (Zinkevich et al., 2010; McMahan et al., 2017). Blocks have a
-bounded size, so however large the data, their copies of the network stay close enough to
-average. An epoch is one ordinary Spark job that moves only model-sized data, and a lost task
-is simply run again.
+A fixed number of replicas start from the same network, each takes a fixed number of mini-batch
+steps on rows of its own, and the results are averaged by row count (local SGD; McMahan et al.,
+2017; Stich, 2019). An epoch repeats this until every row has been used once, so more rows mean
+more steps. Each averaging is one ordinary Spark job that moves only model-sized data, and a lost
+task is simply run again.
 """
 
 import hashlib
 import io
 import logging
+import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 from numpy.random import Generator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.ml.blocks import BLOCK_ROWS, Block, Blocks, packed_blocks
+from formcast.ml.blocks import Block, Blocks, packed_blocks
 from formcast.ml.network import Network
 from formcast.ml.perceptron import (
     CHUNK_ROWS,
@@ -36,13 +39,20 @@ from formcast.sources import storage
 log = logging.getLogger(__name__)
 
 MAX_EPOCHS = 300
+REPLICAS = 8
+SYNC_STEPS = 250
 _STEPS_PER_FLUSH = 32
 _EPOCH = "epoch-"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Hidden layer widths and training settings. Dropout follows all but the last hidden layer."""
+    """Hidden layer widths and training settings. Dropout follows all but the last hidden layer.
+
+    ``replicas`` copies of the network train side by side, one task each, and are averaged after
+    ``sync_steps`` steps, or fewer so as to divide the epoch evenly. Both settings shape the
+    model, so neither follows from the data or the cluster. Raise ``replicas`` for large inputs.
+    """
 
     hidden: tuple[int, ...]
     dropout: float = 0.0
@@ -52,7 +62,15 @@ class Settings:
     max_epochs: int = MAX_EPOCHS
     patience: int = PATIENCE
     seed: int = SEED
-    block_rows: int = BLOCK_ROWS
+    replicas: int = REPLICAS
+    sync_steps: int = SYNC_STEPS
+
+    def blocks(
+        self, rows: DataFrame, scaler: Scaler, label: str, keys: Sequence[str], dtype=np.float32
+    ) -> AbstractContextManager[Blocks]:
+        """The rows in blocks, each of which one replica trains on between two averagings."""
+        block_rows = self.sync_steps * self.batch_size
+        return packed_blocks(rows, scaler, label, keys, self.replicas, block_rows, dtype)
 
 
 # The two architectures: deep for player lines, compact for matchups.
@@ -86,8 +104,13 @@ class Progress:
     def improved(self) -> list[bool]:
         return improvements(self.val_losses)
 
-    def best_network(self, scaler: Scaler) -> Network:
-        return Network(scaler, self.sizes, self.best_parameters)
+    def best_network(self, scaler: Scaler, settings: Settings) -> Network:
+        return Network(scaler, self.sizes, self.best_parameters, asdict(settings))
+
+    def is_finished(self, settings: Settings, more_epochs: int = 0) -> bool:
+        """Whether the run has ended, or would have after some more epochs without a gain."""
+        losses = [*self.val_losses, *[math.inf] * more_epochs]
+        return out_of_patience(losses, settings.patience) or len(losses) >= settings.max_epochs
 
     def record(self, adam: Adam, train_loss: float, val_loss: float) -> None:
         self.adam = adam
@@ -141,66 +164,107 @@ def _descend(
     return error
 
 
+class Learner(NamedTuple):
+    """A network in training."""
+
+    sizes: Sequence[int]
+    settings: Settings
+    adam: Adam
+
+
+class Epoch(NamedTuple):
+    """A learner after an epoch, its training loss, and the test loss that it had before."""
+
+    learner: Learner
+    train_loss: float
+    earlier_test_loss: float | None
+
+
 def held_out_losses(
-    blocks: Blocks, sizes: Sequence[int], *models: np.ndarray
+    blocks: Blocks, models: Sequence[tuple[Sequence[int], np.ndarray]]
 ) -> list[float | None]:
-    """Each parameter vector's mean squared error on the test rows, if there are any."""
+    """The mean squared error on the test rows, if any, of each pair of sizes and parameters."""
     if not blocks.n_test:
         return [None] * len(models)
-    errors = blocks.total(lambda block: [_squared_error(sizes, m, block.test) for m in models])
-    return (errors / blocks.n_test).tolist()
 
+    def test(block: Block) -> list[float]:
+        return [_squared_error(*model, block.test) for model in models]
 
-def run_epoch(
-    blocks: Blocks, sizes: Sequence[int], start: Adam, settings: Settings, epoch: int
-) -> tuple[Adam, float, float | None]:
-    """Train one epoch. Returns its outcome, its training loss, and the test loss of ``start``.
-
-    Testing the previous epoch on the way saves a job per epoch.
-    """
+    by_model = zip(*blocks.each(test, range(blocks.count)))
+    return [math.fsum(errors) / blocks.n_test for errors in by_model]
 
-    def measure(block: Block) -> np.ndarray:
-        adam = Adam(start.state.copy(), start.steps)
-        random = np.random.default_rng([settings.seed, epoch, block.number])
-        test_error = _squared_error(sizes, start.parameters, block.test)
-        train_error = _descend(sizes, adam, block.train, settings, random)
-        weight = np.float64(len(block.train))
-        return np.append([test_error, train_error, weight * adam.steps], weight * adam.state)
 
-    totals = blocks.total(measure)
-    means = totals / blocks.n_train
-    adam = Adam(means[3:].reshape(start.state.shape).astype(np.float32), round(means[2]))
-    return adam, float(means[1]), float(totals[0] / blocks.n_test) if blocks.n_test else None
+def _train_group(
+    blocks: Blocks,
+    group: range,
+    learners: Sequence[Learner],
+    tested: Sequence[np.ndarray],
+    epoch: int,
+) -> tuple[list[Learner], list[list[tuple[float, float]]]]:
+    """Each learner as the average of its replicas on a group of blocks, and each block's summed
+    squared errors: on its training rows, and of the ``tested`` parameters on its test rows."""
+
+    def train(block: Block) -> list[tuple]:
+        outcomes = []
+        for (sizes, settings, start), parameters in zip(learners, tested):
+            adam = Adam(start.state.copy(), start.steps)
+            random = np.random.default_rng([settings.seed, epoch, block.number])
+            train_error = _descend(sizes, adam, block.train, settings, random)
+            errors = train_error, _squared_error(sizes, parameters, block.test)
+            outcomes.append((len(block.train), adam.state, adam.steps, errors))
+        return outcomes
+
+    def average(learner: Learner, replicas: Sequence[tuple]) -> Learner:
+        if not (n_rows := sum(rows for rows, *_ in replicas)):
+            return learner
+        state = sum(rows / n_rows * state for rows, state, _, _ in replicas)
+        steps = sum(rows / n_rows * steps for rows, _, steps, _ in replicas)
+        return learner._replace(adam=Adam(state, round(steps)))
+
+    by_learner = list(zip(*blocks.each(train, group))) or [()] * len(learners)
+    errors = [[replica[-1] for replica in replicas] for replicas in by_learner]
+    return list(map(average, learners, by_learner)), errors
+
+
+def run_epoch(blocks: Blocks, learners: Sequence[Learner], epoch: int) -> list[Epoch]:
+    """Train all learners on every training row once, in jobs that they share."""
+    groups, tested = blocks.groups(), [learner.adam.parameters for learner in learners]
+    errors = [[] for _ in learners]
+    for turn in np.random.default_rng(epoch).permutation(len(groups)):
+        learners, more = _train_group(blocks, groups[turn], learners, tested, epoch)
+        for known, added in zip(errors, more):
+            known += added
+    sums = (map(math.fsum, zip(*own)) for own in errors)
+    return [
+        Epoch(learner, train / blocks.n_train, test / blocks.n_test if blocks.n_test else None)
+        for learner, (train, test) in zip(learners, sums)
+    ]
 
 
 def advance(
     blocks: Blocks,
-    progress: Progress,
-    settings: Settings,
+    runs: Sequence[tuple[Progress, Settings]],
     after_epoch: Callable[[Progress], None] | None = None,
 ) -> None:
-    """Train up to the epoch limit or until patience runs out, calling back after each epoch.
+    """Train runs that stand at the same epoch, each to its epoch limit or the end of its patience.
 
-    Without test rows the training loss stands in for the test loss.
+    A run ends as it would have alone. An epoch that cannot be anyone's last is tested during the
+    next one, which saves a job. Without test rows the training loss stands in for the test loss.
     """
-
-    def finished() -> bool:
-        exhausted = out_of_patience(progress.val_losses, settings.patience)
-        return exhausted or progress.epoch >= settings.max_epochs or not blocks.n_train
-
-    if finished():
-        return
-    sizes = progress.sizes
-    *pending, _ = run_epoch(blocks, sizes, progress.adam, settings, progress.epoch + 1)
-    while not finished():
-        adam, train_loss = pending
-        if progress.epoch + 1 < settings.max_epochs:
-            *pending, val_loss = run_epoch(blocks, sizes, adam, settings, progress.epoch + 2)
+    ahead = None
+    while blocks.n_train and (runs := [run for run in runs if not run[0].is_finished(run[1])]):
+        number = runs[0][0].epoch + 1
+        epochs = ahead or run_epoch(blocks, [Learner(p.sizes, s, p.adam) for p, s in runs], number)
+        learners, ahead = [epoch.learner for epoch in epochs], None
+        if any(progress.is_finished(settings, more_epochs=1) for progress, settings in runs):
+            losses = held_out_losses(blocks, [(one.sizes, one.adam.parameters) for one in learners])
         else:
-            (val_loss,) = held_out_losses(blocks, sizes, adam.parameters)
-        progress.record(adam, train_loss, train_loss if val_loss is None else val_loss)
-        if after_epoch:
-            after_epoch(progress)
+            ahead = run_epoch(blocks, learners, number + 1)
+            losses = [epoch.earlier_test_loss for epoch in ahead]
+        for (progress, _), (learner, train_loss, _), loss in zip(runs, epochs, losses):
+            progress.record(learner.adam, train_loss, train_loss if loss is None else loss)
+            if after_epoch:
+                after_epoch(progress)
 
 
 @dataclass(frozen=True)
@@ -210,6 +274,7 @@ class Checkpoints:
     spark: SparkSession
     folder: str
     scaler: Scaler
+    settings: Settings
 
     @classmethod
     def of_run(cls, root: str, blocks: Blocks, scaler: Scaler, settings: Settings) -> "Checkpoints":
@@ -217,7 +282,7 @@ class Checkpoints:
         fixed = replace(settings, max_epochs=0, patience=0)
         run = repr((fixed, scaler.features, blocks.n_train, blocks.checksum))
         digest = hashlib.sha256(run.encode()).hexdigest()[:16]
-        return cls(blocks.packed.sparkSession, f"{root}/run-{digest}", scaler)
+        return cls(blocks.packed.sparkSession, f"{root}/run-{digest}", scaler, settings)
 
     def latest(self) -> Progress | None:
         epochs = storage.numbered(self.spark, f"{self.folder}/epochs", _EPOCH)
@@ -228,7 +293,8 @@ class Checkpoints:
 
     def save(self, progress: Progress) -> None:
         if progress.improved[-1]:
-            progress.best_network(self.scaler).save(self.spark, f"{self.folder}/best")
+            best = progress.best_network(self.scaler, self.settings)
+            best.save(self.spark, f"{self.folder}/best")
         storage.write_bytes(self.spark, self._file(progress.epoch), progress.to_bytes())
 
     def _file(self, epoch: int) -> str:
@@ -249,11 +315,11 @@ def train_network(
     A run that finds checkpoints of the same rows and settings goes on from them and ends as an
     uninterrupted one would. Returns the best epoch's network, or else the last epoch's.
     """
-    with packed_blocks(rows, scaler, label, keys, block_rows=settings.block_rows) as blocks:
+    with settings.blocks(rows, scaler, label, keys) as blocks:
         checkpoints = Checkpoints.of_run(checkpoint_dir, blocks, scaler, settings)
         progress = checkpoints.latest() or Progress.fresh(blocks, settings)
-        advance(blocks, progress, settings, checkpoints.save)
-    best = progress.best_network(scaler)
+        advance(blocks, [(progress, settings)], checkpoints.save)
+    best = progress.best_network(scaler, settings)
     return (best if restore_best else best.with_parameters(progress.adam.parameters)), progress
 
 
@@ -282,7 +348,7 @@ def fine_tune(
 
     losses = []
     training = rows.withColumn("is_test", F.lit(False))
-    with packed_blocks(training, network.scaler, label, keys, np.float64) as blocks:
+    with settings.blocks(training, network.scaler, label, keys, np.float64) as blocks:
         for step in range(steps + 1 if blocks.n_train else 0):
             means = blocks.total(measure) / blocks.n_train
             losses.append(float(means[0]))

@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formcast.session import shuffle_width
+
 # The default seed of every random choice, and the share of rows held out for testing.
 SEED = 42
 TEST_SHARE = 0.2
 _RESOLUTION = 1 << 32
+_COPIES_PER_RUN = 100_000
 
 
 def lot(keys: Sequence[str], seed: int, purpose: str) -> Column:
@@ -17,6 +20,25 @@ def lot(keys: Sequence[str], seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
 
 
+def with_content_key(rows: DataFrame, name: str, run: int = _COPIES_PER_RUN) -> DataFrame:
+    """Add a key to rows that have none: a hash of their values and of their number among copies.
+
+    Copies are counted before the shuffle and spelled out after it. Those of a very frequent row
+    are spelled out by many tasks, ``run`` at a time.
+    """
+    copies, first, width = F.col("_copies"), F.col("_first"), shuffle_width(rows.sparkSession)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    later_runs = F.explode(F.sequence(F.lit(run + 1), copies, F.lit(run)))
+    runs = counted.withColumn("_first", F.lit(1)).union(
+        counted.where(copies > run).withColumn("_first", later_runs).repartition(width, "_first")
+    )
+    copy = F.explode(F.sequence(first, F.least(first + run - 1, copies))).alias("_copy")
+    # Hashing skips nulls, so that rows with the same values in different columns would collide.
+    gaps = [F.isnull(column) for column in rows.columns]
+    key = F.xxhash64(*rows.columns, *gaps, "_copy").alias(name)
+    return runs.select(*rows.columns, copy).select(key, *rows.columns)
+
+
 def with_holdout(
     rows: DataFrame, keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:

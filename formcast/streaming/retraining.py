@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.ml.blocks import packed_blocks
 from formcast.ml.network import Network
 from formcast.ml.perceptron import Adam
-from formcast.ml.training import COMPACT, Progress, Settings, held_out_losses, run_epoch
+from formcast.ml.training import COMPACT, Learner, Progress, Settings, held_out_losses, run_epoch
 from formcast.operators.reuse import cached
 from formcast.operators.sampling import with_holdout
 from formcast.operators.skew import first_of_each_id
@@ -42,17 +41,16 @@ class Retraining(StreamJob):
     def _learn(self, lines: DataFrame, batch_no: int) -> None:
         """Starts from the state saved by the batch before, so a repeated batch ends the same."""
         progress, sizes = self._state_after(batch_no - 1), self.network.sizes
-        train_loss = None
-        with cached(lines), packed_blocks(lines, self.network.scaler, "pts", ["line_id"]) as blocks:
+        train_loss, scaler = None, self.network.scaler
+        with cached(lines), self.settings.blocks(lines, scaler, "pts", ["line_id"]) as blocks:
             if storage.exists(self.spark, self._state_file(batch_no)):
                 return
             if blocks.n_train:
-                progress.adam, train_loss, _ = run_epoch(
-                    blocks, sizes, progress.adam, self.settings, batch_no
-                )
-            standing, candidate = held_out_losses(
-                blocks, sizes, progress.best_parameters, progress.adam.parameters
-            )
+                start = Learner(sizes, self.settings, progress.adam)
+                (epoch,) = run_epoch(blocks, [start], batch_no)
+                progress.adam, train_loss = epoch.learner.adam, epoch.train_loss
+            models = [(sizes, progress.best_parameters), (sizes, progress.adam.parameters)]
+            standing, candidate = held_out_losses(blocks, models)
         better = bool(blocks.n_test) and candidate < standing
         if better:
             progress.best_parameters = progress.adam.parameters
@@ -71,7 +69,7 @@ class Retraining(StreamJob):
         return progress
 
     def _publish(self, progress: Progress) -> None:
-        best = self.network.with_parameters(progress.best_parameters)
+        best = progress.best_network(self.network.scaler, self.settings)
         best.save(self.spark, f"{self.folder}/model")
 
     def _state_file(self, batch_no: int) -> str:

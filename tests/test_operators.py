@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from formcast.operators.metrics import defined_r2, regression_metrics
 from formcast.operators.pairing import attach_sides, pair_within
 from formcast.operators.ranking import nulls_last, number_rows
-from formcast.operators.sampling import sample_exactly, with_holdout
+from formcast.operators.sampling import sample_exactly, with_content_key, with_holdout
 from formcast.operators.slicing import SLICE, Slicing
 from tests.compare import assert_rows, rows_of
 
@@ -79,3 +79,11 @@ def test_regression_metrics(spark):
             ("unscored", 2, 0, None, None, None),
         ],
     )
+
+
+def test_content_keys_are_distinct_and_ignore_the_layout(spark):
+    values = [(1, None), (None, 1), *[(2, 2)] * 10, *[(3, 3)] * 3]
+    rows = spark.createDataFrame(values, "a int, b int")
+    keyed = with_content_key(rows, "key").collect()
+    assert len({row.key for row in keyed}) == len(keyed) == len(values)
+    assert sorted(with_content_key(rows.repartition(3), "key", run=3).collect()) == sorted(keyed)
