@@ -161,6 +161,36 @@ def test_a_boosted_tree_adds_a_tenth_of_the_mean_residual_of_its_rows(bumpy):
     np.testing.assert_allclose(step, 0.1 * leaf_residual, atol=1e-8)
 
 
+@pytest.mark.parametrize("copies", [1, 8])
+def test_boosting_starts_from_the_mean_and_shrinks_every_tree(bumpy, copies):
+    rows = bumpy.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    model = BoostedTrees(["x", "y"], "label", trees=6).fit(rows)
+    # MLlib's trees hold twice the residual, so a weight of 0.05 adds a tenth of it.
+    assert model.stages[-1].treeWeights == [1.0, *[0.05] * 6]
+    scored = model.transform(rows)
+    for number, tree in enumerate(model.stages[-1].trees):
+        scored = tree.setFeaturesCol("_inputs").setPredictionCol(f"tree_{number}").transform(scored)
+    outputs = to_pandas(scored.drop("_inputs"))
+    np.testing.assert_allclose(outputs.tree_0, outputs.label.mean())
+    expected = outputs.tree_0
+    for number in range(1, 7):
+        leaves = (outputs.label - expected).groupby(outputs[f"tree_{number}"])
+        expected = expected + 0.1 * leaves.transform("mean")
+    np.testing.assert_allclose(outputs.prediction, expected, atol=1e-7)
+
+
+def test_a_forest_is_the_same_under_any_layout_and_has_the_same_groves_at_any_size(
+    bumpy, monkeypatch
+):
+    def groves(rows):
+        stages = RandomForest(["x", "y"], "label", trees=7, depth=3, groves=3).fit(rows).stages
+        return [(one.getNumTrees, one.toDebugString.partition("\n")[2]) for one in stages[1:-1]]
+
+    assert groves(bumpy) == groves(bumpy.orderBy("label").repartition(5))
+    monkeypatch.setattr("formcast.ml.baselines._MIN_FOREST_TASK_ROWS", 300)
+    assert [size for size, _ in groves(bumpy)] == [3, 2, 2]
+
+
 @pytest.mark.parametrize("kind", [RandomForest, BoostedTrees])
 def test_trees_split_at_thresholds_and_can_be_saved(bumpy, folder, kind):
     model = kind(["x", "y"], "label", trees=2, depth=3).fit(bumpy)
