@@ -1,12 +1,13 @@
 """Box-score lines: one player's stats in one game."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formcast.functions.dates import is_malformed_date, parse_date
+from formcast.functions.dates import is_malformed_date, parse_date, parse_date_in
 from formcast.functions.flags import equals_flag, prefix_flag
 from formcast.functions.once import once
 from formcast.operators.ranking import nulls_last, number_rows
@@ -29,6 +30,25 @@ def with_game_date(lines: DataFrame) -> DataFrame:
     return lines.withColumn("game_date", game_date(lines))
 
 
+def with_iso_dates(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Rewrite game dates that are in one of the ``formats`` as yyyy-MM-dd; leave other text."""
+    require_columns(lines, ["game_date"], "every job on dated lines")
+    if not formats or not _has_text_dates(lines):
+        return lines
+    day = parse_date_in(F.col("game_date"), formats)
+    return lines.withColumn("game_date", F.coalesce(day.cast("string"), "game_date"))
+
+
+def played_between(lines: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
+    """Drop the lines with a valid date outside the range, and perhaps some without a valid date.
+
+    Valid dates sort as their texts do, so the bounds need no parsing and reach the scan.
+    """
+    day = game_date(lines)
+    compared = F.col("game_date") if _has_text_dates(lines) else day
+    return lines.where(compared.between(first.isoformat(), last.isoformat()))
+
+
 def dated_lines(lines: DataFrame, *keys: str) -> DataFrame:
     """The lines that have a valid game date, now parsed, and a value in each of ``keys``."""
     day = game_date(lines)

@@ -1,8 +1,11 @@
 """Parsing and arithmetic of game dates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+ISO_FORMAT = "yyyy-MM-dd"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -14,15 +17,31 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def parse_date_in(text: Column, formats: Sequence[str]) -> Column:
+    """The real day that the whole text spells in the first Spark pattern that fits, else null.
+
+    Formats are never guessed. A time of day must be valid and is then dropped.
+    """
+
+    def attempt(pattern: str) -> Column:
+        if pattern == ISO_FORMAT:
+            return parse_date(text)
+        day = F.try_to_date(text, pattern)
+        return F.when(F.year(day).between(1, 9999), day)
+
+    return F.coalesce(*map(attempt, formats))
+
+
 def is_malformed_date(text: Column) -> Column:
     """True for text that is present but is no date. A null is missing, not malformed."""
     return text.isNotNull() & parse_date(text).isNull()
 
 
-def parse_date_strict(text: Column) -> Column:
-    """Like ``parse_date``, but malformed text fails the job and is named in the error."""
+def parse_date_strict(text: Column, formats: Sequence[str] = (ISO_FORMAT,)) -> Column:
+    """Like ``parse_date_in``, but malformed text fails the job and is named in the error."""
     complaint = F.concat(F.lit("malformed date: '"), text, F.lit("'"))
-    return F.coalesce(parse_date(text), F.when(text.isNotNull(), F.raise_error(complaint)))
+    failure = F.when(text.isNotNull(), F.raise_error(complaint))
+    return F.coalesce(parse_date_in(text, formats), failure)
 
 
 def month_start(moment: Column) -> Column:

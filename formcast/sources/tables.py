@@ -1,19 +1,14 @@
-"""Input tables in Parquet, and box scores in plain CSV files."""
+"""Input tables in Parquet, and box scores in any of their stored forms."""
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast import schemas
-from formcast.functions.csv_text import has_value
+from formcast.sources.box_csv import is_csv, read_box_csv
 from formcast.sources.keyed_table import KeyedTable
 from formcast.sources.snapshots import DailySnapshots
 
-# The league given to lines whose file names none.
-SOLE_LEAGUE = "league"
-
 
 def read_parquet(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Read the stored columns under their declared types.
@@ -54,49 +49,9 @@ def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 def read_box_scores(spark: SparkSession, path: str) -> DataFrame:
     """Read box scores from CSV files, the latest snapshot in a folder, a keyed table or Parquet."""
-    if path.endswith((".csv", ".csv.gz")):
-        return read_box_csv(spark, path)
+    if is_csv(path):
+        return read_box_csv(spark, path).lines
     for stored in (DailySnapshots(spark, path), KeyedTable.open(spark, path)):
         if stored.exists():
             return stored.read()
     return read_parquet(spark, path, schemas.BOX_SCORES)
-
-
-def read_box_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV files of one layout and any size as box scores.
-
-    Known headers get their declared name and type, and a leading unnamed index becomes
-    ``line_id``. Other columns are kept: as doubles if every value is a number, which makes
-    them inputs of the player model, and as text otherwise. Files whose layouts differ are
-    read by ``formcast.sources.exports``.
-    """
-    text = spark.read.csv(path, header=True, escape='"')
-    text = text.toDF(*map(_column_name, text.columns))
-    cells = text.select(*[F.when(has_value(F.col(c)), F.col(c)).alias(c) for c in text.columns])
-    kinds = {field.name: field.dataType for field in schemas.BOX_SCORES}
-    kinds |= _infer_types(cells, [name for name in cells.columns if name not in kinds])
-    lines = cells.select(*[_convert(name, kinds[name]) for name in cells.columns])
-    return lines if "league" in lines.columns else lines.withColumn("league", F.lit(SOLE_LEAGUE))
-
-
-def _column_name(header: str) -> str:
-    if header in ("_c0", schemas.INDEX_HEADER):
-        return "line_id"
-    plain = re.sub(r"\W+", "_", header.lower().replace("%", "_pct"))
-    return schemas.CSV_HEADERS.get(header, plain)
-
-
-def _infer_types(cells: DataFrame, names: list[str]) -> dict[str, T.DataType]:
-    if not names:
-        return {}
-    checks = [F.count(name) == F.count(F.col(name).try_cast("double")) for name in names]
-    numeric = cells.agg(*checks).first()
-    return {name: T.DoubleType() if ok else T.StringType() for name, ok in zip(names, numeric)}
-
-
-def _convert(name: str, kind: T.DataType) -> Column:
-    cell = F.col(name)
-    if isinstance(kind, T.IntegralType):
-        # Tools that hold gappy counts as floats write 12 as "12.0".
-        cell = F.regexp_replace(cell, r"\.0*\z", "")
-    return cell.try_cast(kind).alias(name)
