@@ -16,7 +16,6 @@ from formcast.functions.once import once
 from formcast.session import shuffle_width
 
 SLICE = "_slice"
-MAX_SLICES = 32_768
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 
@@ -37,9 +36,10 @@ class Slicing:
     def of(cls, rows: DataFrame, order: Sequence[Column], slices: int | None = None) -> "Slicing":
         """Take cut points from a sample whose size depends only on the number of slices.
 
+        There are four ``slices`` per shuffle partition unless the caller sets their number.
         The sample decides how even the slices are and has no effect on any result.
         """
-        slices = min(slices or _SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_SLICES)
+        slices = slices or _SLICES_PER_PARTITION * shuffle_width(rows.sparkSession)
         keys = rows.select(_sort_key(order).alias("key"))
         share = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1))
         sample = keys.sample(share, seed=0).agg(F.sort_array(F.collect_set("key")).alias("keys"))

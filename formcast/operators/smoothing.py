@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formcast.operators.slicing import SLICE, Slicing
 
+_BROADCAST_SLICES = 32_768
 _STEP = "_step"
 _DOUBLE_PRECISION = 2.0**-53
 
@@ -189,8 +190,9 @@ def with_history_means(
         return F.coalesce(latest, handed[f"_sum_{span}"] / handed[f"_weight_{span}"])
 
     previous_day = F.lag(day).over(Window.partitionBy(*piece).orderBy(*in_sorted_order))
-    # There are at most two handovers for each of a capped number of slices.
-    return summed.join(F.broadcast(handovers), piece, "left").select(
+    # A slice has at most two handovers.
+    few = slicing.n_cuts < _BROADCAST_SLICES
+    return summed.join(F.broadcast(handovers) if few else handovers, piece, "left").select(
         *rows.columns,
         *[mean(span).alias(ema_name(value, span)) for span in spans],
         F.coalesce(previous_day, "_previous_day").alias(f"previous_{day}"),
