@@ -12,14 +12,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from pkgutil import resolve_name
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.features.forecasts import forecast_teams
+from formcast.features.forecasts import forecast_rosters, forecast_teams
 from formcast.features.matchups import with_label
+from formcast.features.rules import Rules
 from formcast.ml.network import ModelError, Network
-from formcast.ml.training import COMPACT, DEEP, MAX_EPOCHS
+from formcast.ml.training import COMPACT, DEEP, MAX_EPOCHS, REPLICAS
 from formcast.operators.distributions import calibration
 from formcast.plans import baselines, cleaning, daily, exports, feed, matchups, networks, updates
 from formcast.plans.scoring import run_bundling
@@ -40,9 +41,22 @@ from formcast.streaming.retraining import Retraining
 SHOWN_ROWS = 40
 
 
-def clean_box_scores(spark, source, root, *, year: int = YEAR, run_date: date | None = None):
-    """Clean box scores into the day's snapshot under ROOT/box_scores, and print the audit."""
-    return cleaning.run_box_cleaning(spark, source, root, year, run_date or date.today())
+def clean_box_scores(
+    spark,
+    source,
+    root,
+    *,
+    year: int = YEAR,
+    run_date: date | None = None,
+    date_formats: Sequence[str] = (),
+    junk: Sequence[str] = (),
+):
+    """Clean box scores into the day's snapshot under ROOT/box_scores, and print the audit.
+
+    --date-formats are Spark patterns to accept beside yyyy-MM-dd. --junk names columns to drop.
+    """
+    day = run_date or date.today()
+    return cleaning.run_box_cleaning(spark, source, root, year, day, date_formats, junk)
 
 
 def clean_feed(spark, source, root, *, run_date: date | None = None):
@@ -55,6 +69,20 @@ def clean_exports(spark, source, folder, *, year: int = YEAR):
     return exports.run_export_cleaning(read_exports(spark, source), folder, year).listing()
 
 
+def clean_by_rules(
+    spark,
+    source,
+    folder,
+    *,
+    year: int = YEAR,
+    date_formats: Sequence[str] = Rules.date_formats,
+    junk: Sequence[str] = Rules.junk,
+):
+    """Clean each delivered CSV file into FOLDER/rows by the given rules, and print the audit."""
+    rules = Rules(year, date_formats, junk)
+    return exports.run_cleaning_by_rules(read_exports(spark, source), folder, rules)
+
+
 def merge_lines(spark, source, folder):
     """Upsert late and corrected lines into FOLDER/lines."""
     return updates.merge_lines(read_box_scores(spark, source), folder).last_written()
@@ -91,15 +119,22 @@ def leaderboard(spark, source, *, test_from: date | None = None):
     return baselines.rank_baselines(lines)
 
 
-def train_players(spark, source, folder, *, max_epochs: int = MAX_EPOCHS):
+def train_players(spark, source, folder, *, max_epochs: int = MAX_EPOCHS, replicas: int = REPLICAS):
     """Train the deep player network into FOLDER/model; show its test predictions by score."""
-    settings = replace(DEEP, max_epochs=max_epochs)
+    settings = replace(DEEP, max_epochs=max_epochs, replicas=replicas)
     scored = networks.run_player_training(read_box_scores(spark, source), folder, settings)
     return calibration(scored.where("is_test"), "pts", "prediction").orderBy("bin_no")
 
 
 def train_matchups(
-    spark, source, folder, *, label: str, as_of: date | None = None, max_epochs: int = MAX_EPOCHS
+    spark,
+    source,
+    folder,
+    *,
+    label: str,
+    as_of: date | None = None,
+    max_epochs: int = MAX_EPOCHS,
+    replicas: int = REPLICAS,
 ):
     """Train the compact network on recent form into FOLDER/model; show its test predictions.
 
@@ -107,7 +142,7 @@ def train_matchups(
     """
     lines = read_box_scores(spark, source)
     rows = with_label(matchups.checked_recent_form(lines, as_of), lines, label)
-    settings = replace(COMPACT, max_epochs=max_epochs)
+    settings = replace(COMPACT, max_epochs=max_epochs, replicas=replicas)
     scored = networks.run_matchup_training(rows, label, folder, settings)
     return calibration(scored.where("is_test"), "label", "prediction").orderBy("bin_no")
 
@@ -141,6 +176,11 @@ def forecast(spark, source, model, *, teams: str, league: str | None = None):
     return forecast_teams(lines, teams.split(","), Network.load(spark, model), league)
 
 
+def roster_forecast(spark, source, model, *, as_of: date | None = None):
+    """Forecast each team's next game from its roster's last ten lines, with a saved network."""
+    return forecast_rosters(read_box_scores(spark, source), Network.load(spark, model), as_of)
+
+
 def run_day(
     spark,
     source,
@@ -150,9 +190,10 @@ def run_day(
     year: int = YEAR,
     run_date: date | None = None,
     max_epochs: int = MAX_EPOCHS,
+    replicas: int = REPLICAS,
 ):
     """Clean, train and answer the forecast requests, skipping the stages already finished."""
-    settings = replace(DEEP, max_epochs=max_epochs)
+    settings = replace(DEEP, max_epochs=max_epochs, replicas=replicas)
     return daily.run_day(spark, source, requests, folder, year, run_date or date.today(), settings)
 
 
@@ -211,6 +252,7 @@ COMMANDS = (
     clean_box_scores,
     clean_feed,
     clean_exports,
+    clean_by_rules,
     merge_lines,
     merge_feed,
     training_table,
@@ -224,6 +266,7 @@ COMMANDS = (
     search_settings,
     bundle_models,
     forecast,
+    roster_forecast,
     run_day,
     stream,
     query,
@@ -246,6 +289,7 @@ def _add_command(commands, run: Callable) -> None:
             parser.add_argument(
                 option,
                 type=date.fromisoformat if kind is date else kind,
+                nargs="+" if get_origin(parameter.annotation) is Sequence else None,
                 default=parameter.default,
                 required=parameter.default is parameter.empty,
             )

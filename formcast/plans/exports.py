@@ -1,9 +1,12 @@
 """From delivered CSV files to dated snapshots of each club's sheet."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.features.cleaning import clean_lines
+from formcast.features.rules import Rules, clean_files
 from formcast.operators.ranking import latest_per_key
 from formcast.operators.reuse import cached
 from formcast.plans import season
@@ -14,6 +17,15 @@ from formcast.sources.snapshots import SNAPSHOT, DatasetSnapshots
 from formcast.sources.storage import scratch_folder
 from formcast.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+# How clubs write their dates, and the columns of their sheets that say nothing about a player.
+CLUB_RULES = Rules(
+    season.YEAR,
+    date_formats=("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy"),
+    junk=("Unnamed: 0", "Notes", "+/-", "Rk"),
+)
+
 _DELIVERY_ORDER = ("exported_at", "export_id")
 
 
@@ -65,6 +77,22 @@ def run_export_cleaning(files: DataFrame, folder: str, year: int) -> DatasetSnap
     return snapshots
 
 
+def run_cleaning_by_rules(files: DataFrame, folder: str, rules: Rules) -> dict[str, int | str]:
+    """Clean every file by the rules into the table ``folder/rows``, and return the audit.
+
+    A rerun replaces the rows. Broken lines are stored under ``folder/quarantine``.
+    """
+    spark, audit = files.sparkSession, Observation()
+    stored, cleaned = KeyedTable(spark, f"{folder}/rows", ()), clean_files(files, rules, audit)
+    steps = [
+        lambda: stored.replace(cleaned),
+        lambda: quarantine_broken_lines(files, f"{folder}/quarantine"),
+    ]
+    concurrently(spark, steps)
+    log.info("cleaned the files by rules: %s", audit.get)
+    return audit.get
+
+
 def changes_between_snapshots(rows: DataFrame) -> DataFrame:
     """Per snapshot, how many rows it adds to and removes from the dataset's previous one.
 
@@ -136,6 +164,13 @@ def clean_exports_to_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cleaned(spark, data_dir).read()
 
 
+def clean_exports_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file's lines, cleaned with the clubs' date formats and junk columns."""
+    folder = scratch_folder(spark, "exports")
+    run_cleaning_by_rules(_files(spark, data_dir), folder, CLUB_RULES)
+    return KeyedTable.open(spark, f"{folder}/rows").read()
+
+
 def read_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the snapshot that was current for each dataset on the reporting date."""
     return _cleaned(spark, data_dir).read_latest(season.AS_OF)

@@ -64,6 +64,34 @@ SELECT export_id, {_number("Unnamed: 0")} AS row_index, {valid_date(_cell("Date"
 FROM lines WHERE unbroken
 """
 
+
+def _filled(header: str, kind: str) -> str:
+    value = _text(header) if kind == "VARCHAR" else _number(header, kind)
+    return f"if(list_contains(headers, '{header}'), coalesce({value}, '0'::{kind}), NULL)"
+
+
+ROWS_CLEANED_BY_RULES = f"""
+WITH {_FILES_AND_LINES},
+respelled AS (
+    SELECT DISTINCT export_id, headers, cells, regexp_replace(
+        regexp_replace({_cell("Date")},
+                       '^(.{{4}}-..-..) ([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}$', '\\1'),
+        '^(..)/(..)/(.{{4}})$', '\\3-\\2-\\1') AS day
+    FROM lines WHERE unbroken
+)
+SELECT export_id, {valid_date("day")} AS game_date,
+       {_filled("Player", "VARCHAR")} AS player, {_filled("Team", "VARCHAR")} AS team,
+       {_filled("Result", "VARCHAR")} AS result, {_filled("Home/Away", "VARCHAR")} AS venue,
+       {_filled("PTS", "BIGINT")} AS pts, {_filled("AST", "BIGINT")} AS ast,
+       {_filled("TRB", "BIGINT")} AS trb, {_filled("TOV", "BIGINT")} AS tov,
+       {_filled("FG%", "DOUBLE")} AS fg_pct, {_filled("3P%", "DOUBLE")} AS tp_pct,
+       {_filled("FT%", "DOUBLE")} AS ft_pct, {_filled("MP", "DOUBLE")} AS mp,
+       coalesce(array_to_string(list_filter(
+           ['Unnamed: 0', 'Notes', '+/-', 'Rk'], lambda junk: list_contains(headers, junk)
+       ), ','), '') AS columns_removed
+FROM respelled WHERE year(game_date) >= {season.YEAR}
+"""
+
 BROKEN_LINES = f"""
 WITH {_FILES_AND_LINES}
 SELECT export_id, (line_no - 1)::INT AS line_no, line,

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from formcast.features import forecasts, games
 from formcast.features.lines import distinct_lines
 from formcast.ml import catalog
+from formcast.ml.importance import withheld_errors
 from formcast.operators.distributions import calibration
 from formcast.operators.metrics import defined_r2, regression_metrics
+from formcast.plans import season
 from formcast.plans.feed import current_games
 from formcast.plans.matchups import recent_matchups
 from formcast.schemas import MATCHUP
@@ -66,6 +68,13 @@ def saved_network_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration(scored, "pts", "predicted_pts")
 
 
+def network_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the saved deep network's error grows when each of its inputs is withheld."""
+    network = catalog.saved_network(spark, data_dir, "player_deep")
+    lines = distinct_lines(box_scores(spark, data_dir), ["pts", *network.scaler.features])
+    return withheld_errors(lines, network, "pts")
+
+
 def score_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recent-form matchup's total points as predicted by the saved compact network."""
     network = catalog.saved_network(spark, data_dir, "matchup_compact")
@@ -81,6 +90,12 @@ def team_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.drop("actual_pts")
 
 
+def roster_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's points in its next game, player by player, from its roster's last ten lines."""
+    network = catalog.saved_network(spark, data_dir, "player_compact")
+    return forecasts.forecast_rosters(box_scores(spark, data_dir), network, season.AS_OF)
+
+
 def upcoming_game_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total points of the feed's unplayed games, where both sides have a history."""
     network = catalog.saved_network(spark, data_dir, "matchup_compact")

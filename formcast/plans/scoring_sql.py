@@ -1,5 +1,6 @@
 """Scoring with saved models, and the errors of logged forecasts, in DuckDB SQL."""
 
+from formcast.plans import season
 from formcast.plans.cleaning_sql import PARSED_LINES, ZERO_FILLED, each, number
 from formcast.plans.feed_sql import CURRENT_GAMES
 from formcast.plans.form_sql import TEAM_FORM, TEAM_GAME_STATS
@@ -83,6 +84,25 @@ JOIN (
 ) USING (league, team)
 """
 
+_ROSTER_MEANS = f"""
+SELECT league, team, player, max(game_date) AS last_game_date, count(*) AS n_lines,
+       {each(f"avg({ZERO_FILLED}) AS {{0}}", PLAYER_INPUTS)}
+FROM (
+    FROM (SELECT DISTINCT * FROM ({PARSED_LINES}))
+    WHERE player IS NOT NULL AND team IS NOT NULL AND game_date <= DATE '{season.AS_OF}'
+    QUALIFY row_number() OVER (
+        PARTITION BY league, team, player ORDER BY game_date DESC, line_id) <= 10
+)
+GROUP BY league, team, player
+QUALIFY max(game_date) = max(max(game_date)) OVER (PARTITION BY league, team)
+"""
+
+ROSTER_FORECASTS = f"""
+SELECT league, team, player, last_game_date, n_lines, prediction AS predicted_pts,
+       sum(prediction) OVER (PARTITION BY league, team) AS team_predicted_pts
+FROM ({_scored(_ROSTER_MEANS, PLAYER_INPUTS, "player_compact", 2)})
+"""
+
 DAILY_TEAM_FORECASTS = f"""
 SELECT league, team, game_date, count(*) AS n_lines, coalesce(sum(pts), 0)::BIGINT AS actual_pts,
        sum(prediction) AS predicted_points

@@ -1,6 +1,6 @@
 """Delivered box-score CSV files, one per row of the exports table, each with its own layout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +56,13 @@ def _fits(cells: Column, width: Column) -> Column:
     return F.array_size(cells).eqNullSafe(width)
 
 
-def _split_lines(files: DataFrame, kept: Sequence[Column | str]) -> DataFrame:
+def _split_lines(
+    files: DataFrame, kept: Sequence[Column | str], header_of: Mapping[str, str] = _HEADER_OF
+) -> DataFrame:
     """One row per data line, or one with a null ``line`` for a file that has none."""
     places = [
         (F.array_position("header", header) - 1).cast("int").alias(f"_at_{name}")
-        for name, header in _HEADER_OF.items()
+        for name, header in header_of.items()
     ]
     return (
         files.select(*kept, *places, F.size("header").alias("_width"), "lines")
@@ -85,6 +87,18 @@ def typed_rows(exports: DataFrame, kept: Sequence[str] = ("export_id",)) -> Data
     )
 
 
+def text_rows(exports: DataFrame, header_of: Mapping[str, str], noted: Sequence[str]) -> DataFrame:
+    """Every data line's ``export_id``, ``cells`` and ``unbroken``, and its text under each name.
+
+    A text is null only if the file lacks the header. ``noted`` lists which of those headers the
+    file has, in the given order.
+    """
+    present = F.array_intersect(F.lit(list(noted)).cast("array<string>"), "header").alias("noted")
+    lines = _split_lines(_split_files(exports), ["export_id", present], header_of)
+    texts = [_cell(name).alias(name) for name in header_of]
+    return lines.dropna(subset="line").select("export_id", "noted", "cells", "unbroken", *texts)
+
+
 def broken_lines(exports: DataFrame) -> DataFrame:
     """Data lines with an open quote or the wrong number of cells; ``line_no`` counts from 1."""
     reason = F.when(F.col("cells").isNull(), "open_quote").otherwise("cell_count").alias("reason")

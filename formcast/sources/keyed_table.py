@@ -190,13 +190,14 @@ class KeyedTable:
         return self._newest(later).unionByName(kept)
 
     def _folded(self, last: _Commit) -> _Stacks:
-        """Fold the full partitions. Their oldest parts are rewritten only if the rest rival them."""
+        """Fold the full partitions. The oldest parts are rewritten only if the rest rival them."""
         full = {name: stack for name, stack in last.stacks.items() if len(stack) >= self.max_parts}
         if not full:
             return last.stacks
         oldest, *later = layers = self._layers(last, full)
         whole = 2 * reduce(DataFrame.union, later).count() >= oldest.count()
-        part = self._write_part(self._resolved(layers) if whole else self._newest(later), last.layout)
+        rows = self._resolved(layers) if whole else self._newest(later)
+        part = self._write_part(rows, last.layout)
         folded = {name: [part] if whole else [stack[0], part] for name, stack in full.items()}
         return {**last.stacks, **folded}
 

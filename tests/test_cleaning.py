@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from formcast.features.cleaning import audit_lines
 from formcast.plans.cleaning import box_snapshots, run_box_cleaning
 from formcast.plans.cleaning_sql import CLEANING_AUDIT
-from formcast.plans.exports import run_export_cleaning
+from formcast.plans.exports import CLUB_RULES, run_cleaning_by_rules, run_export_cleaning
 from formcast.plans.feed import run_feed_cleaning, unwrap_responses
 from formcast.plans.matchups import checked_recent_form, run_training_table
 from formcast.plans.networks import player_inputs
@@ -48,7 +48,8 @@ def sheet(*points, day="2024-03-01") -> str:
 def test_a_csv_file_is_cleaned_and_audited(spark, tmp_path, folder):
     source = file_with(tmp_path, "season.csv", DIRTY_CSV)
     audit = run_box_cleaning(spark, source, folder, 2024, MAY_DAY)
-    assert list(audit.values()) == [8, 1, 2, 1, 4, 2, "line_id", 2, 0]
+    assert list(audit.values()) == [8, 1, 2, 1, 4, 2, "line_id", 2, 0, 0]
+    del audit["rows_broken"]
     assert audit == audit_lines(read_box_scores(spark, source), 2024).first().asDict()
     cleaned = read_box_scores(spark, f"{folder}/box_scores")
     assert "line_id" not in cleaned.columns
@@ -58,6 +59,69 @@ def test_a_csv_file_is_cleaned_and_audited(spark, tmp_path, folder):
     )
 
 
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, folder):
+    file_with(tmp_path / "in", "a.csv", "Date,Player,PTS,AST\n2024-11-01,Ana,10,1\n")
+    reordered = '\r\nAST,PTS,Date,STL,Player\r\n3,25,2024-11-02,2,"Ray, Jr."'
+    file_with(tmp_path / "in", "b.csv", reordered)
+    run_box_cleaning(spark, f"{tmp_path}/in/*.csv", folder, 2024, MAY_DAY)
+    cleaned = box_snapshots(spark, folder).read().select("player", "pts", "ast", "stl")
+    assert_rows(cleaned, [("Ana", 10, 1, 0.0), ("Ray, Jr.", 25, 3, 2.0)])
+
+
+def test_a_large_csv_file_keeps_its_header_across_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    text = "\n".join(["AST,PTS", *(f"1,{pts}" for pts in range(900))])
+    lines = read_box_scores(session, file_with(tmp_path, "long.csv", text))
+    assert_rows(lines.select("pts", "ast"), [(pts, 1) for pts in range(900)])
+
+
+def test_short_overlong_and_unclosed_lines_are_quarantined_and_counted(spark, tmp_path, folder):
+    broken = ["2024-11-01,Smith, Jr,BOS,12,4", "2024-11-01,Cy,BO", '2024-11-01,Di,BOS,3,"1']
+    text = "\n".join(["Date,Player,Team,PTS,AST", "2024-11-01,Ana,BOS,10,", *broken])
+    audit = run_box_cleaning(spark, file_with(tmp_path, "a.csv", text), folder, 2024, MAY_DAY)
+    assert (audit["rows_read"], audit["rows_out"], audit["rows_broken"]) == (1, 1, 3)
+    assert_rows(box_snapshots(spark, folder).read().select("player", "pts"), [("Ana", 10)])
+    set_aside = DailySnapshots(spark, f"{folder}/broken_lines").read()
+    assert_rows(set_aside.select("line"), [(text,) for text in broken])
+
+
+def test_listed_date_formats_are_read_and_named_columns_dropped(spark, tmp_path, folder):
+    # The clocks of the session's time zone skip from 02:00 to 03:00 on 10 March.
+    dates = ["2024-03-10 02:30:00", "11/03/2024", "2024-11-04", "02/30/2024", "2024-11-05 24:30:00"]
+    text = "\n".join(["Rk,Date,PTS,+/-", *(f"{n},{day},{n},+1" for n, day in enumerate(dates))])
+    arguments = spark, file_with(tmp_path, "a.csv", text), folder, 2024, MAY_DAY
+    assert run_box_cleaning(*arguments)["rows_bad_date"] == 4
+    audit = run_box_cleaning(*arguments, ["yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy"], ["Rk", "+/-", "No"])
+    assert (audit["rows_bad_date"], audit["columns_removed"]) == (2, "rk,plus_minus")
+    assert_rows(
+        box_snapshots(spark, folder).read().drop("league", "run_date"),
+        [(date(2024, 3, 10), 0), (date(2024, 11, 3), 1), (date(2024, 11, 4), 2)],
+    )
+
+
+def test_files_are_cleaned_by_rules_and_every_line_is_accounted_for(spark, folder):
+    ranked = """Rk,Date,PTS,Player,MP
+1,03/11/2024,5,Ana,NA
+1,03/11/2024,5,"Ana",NA
+2,2024-11-03 19:30:00,5,Ana,
+3,31/12/2023,1,Al,2
+4,3/11/2024,1,Al,2
+5,2024-11-03"""
+    files = [export(1, ranked), export(2, "Notes,,Home/Away,Date\nx,0,,2024-01-01"), export(3, "")]
+    audit = run_cleaning_by_rules(frame(spark, "box_exports", files), folder, CLUB_RULES)
+    assert list(audit.values()) == [7, 1, 1, 1, 1, 3, "Unnamed: 0,Notes,Rk", 3]
+    rows = KeyedTable.open(spark, f"{folder}/rows").read()
+    assert "plus_minus" not in rows.columns
+    assert_rows(
+        rows.select("game_date", "player", "venue", "pts", "mp", "columns_removed"),
+        [(date(2024, 11, 3), "Ana", None, 5, 0.0, "Rk")] * 2
+        + [(date(2024, 1, 1), None, "0", None, None, "Unnamed: 0,Notes")],
+    )
+    broken = KeyedTable.open(spark, f"{folder}/quarantine/broken_lines").read()
+    assert_rows(broken.select("export_id", "line"), [(1, "5,2024-11-03")])
+
+
 def test_the_audit_taken_while_cleaning_equals_the_sql(spark, any_tables, folder):
     audit = run_box_cleaning(spark, table_path(any_tables, "box_scores"), folder, 2024, MAY_DAY)
     assert [audit] == run_sql(CLEANING_AUDIT, any_tables).to_pylist()
@@ -168,3 +232,16 @@ def test_reading_the_latest_snapshots_does_not_open_older_ones(spark, folder):
     (older,) = Path(folder).glob("sheets/*/run_date=2025-01-01/*/*.csv")
     older.write_text("unreadable\non,purpose")
     assert_rows(snapshots.read_latest().select("pts"), [(2,)])
+    too_early = snapshots.read_latest(date(2020, 1, 1))
+    assert too_early.isEmpty() and not [name for name in too_early.inputFiles() if ".csv" in name]
+    with pytest.raises(Exception, match="CSV"):
+        snapshots.read().collect()
+
+
+def test_a_replaced_revision_is_never_opened(spark, folder):
+    run_export_cleaning(frame(spark, "box_exports", [export(1, sheet(1))]), folder, 2024)
+    (replaced,) = Path(folder).glob("sheets/*/*/*/*.csv")
+    later = frame(spark, "box_exports", [export(2, sheet(2))])
+    snapshots = run_export_cleaning(later, folder, 2024)
+    replaced.write_text("unreadable\non,purpose")
+    assert_rows(snapshots.read().select("pts"), [(2,)])

@@ -20,7 +20,9 @@ def run(spark, capsys):
 
 def test_from_raw_lines_to_a_forecast(spark, run, odd_tables, folder):
     source, snapshots = table_path(odd_tables, "box_scores"), f"{folder}/box_scores"
-    audit = json.loads(run(f"clean-box-scores {source} {folder} --run-date 2025-05-01"))
+    audit = json.loads(run(f"clean-box-scores {source} {folder} --junk Result Home/Away"))
+    assert audit["columns_removed"] == "line_id,result,venue"
+    audit = json.loads(run(f"clean-box-scores {source} {folder}"))
     assert 0 < audit["rows_out"] < audit["rows_read"]
     assert "total_points" in run(f"training-table {snapshots} {folder}/matchups")
     assert "home_b" in run(f"refit-scaler {snapshots} {folder}/scaler --as-of 2025-04-15")
@@ -28,6 +30,7 @@ def test_from_raw_lines_to_a_forecast(spark, run, odd_tables, folder):
     assert Network.load(spark, f"{folder}/run/model").scaler.features == list(PLAYER_INPUTS)
     shown = run(f"forecast {snapshots} {folder}/run/model --teams BOS,A-B --league north")
     assert shown.count("north") == 2 and "predicted_points" in shown
+    assert "team_predicted_pts" in run(f"roster-forecast {source} {folder}/run/model")
 
 
 def test_a_matchup_network_takes_its_label_from_the_training_table(run, small_tables, folder):

@@ -79,7 +79,8 @@ def test_a_batch_of_one_key_opens_and_shuffles_only_its_own_partition(spark, fol
         assert_rows(found, [(7, 2, "new")])
     rows = table.read()
     untouched = rows._jdf.queryExecution().sparkPlan().children().head()
-    assert untouched.children().isEmpty() and untouched.relation().location().rootPaths().size() == 5
+    assert untouched.children().isEmpty()
+    assert untouched.relation().location().rootPaths().size() == 5
     assert_rows(rows, [(7, 2, "new"), *[(key, 1, "old") for key in range(100) if key != 7]])
 
 
