@@ -195,7 +195,7 @@ def test_a_forest_is_the_same_under_any_layout_and_has_the_same_groves_at_any_si
 def test_trees_split_at_thresholds_and_can_be_saved(bumpy, folder, kind):
     model = kind(["x", "y"], "label", trees=2, depth=3).fit(bumpy)
     splits = "".join(getattr(stage, "toDebugString", "") for stage in model.stages)
-    assert " <= " in splits and " in {" not in splits
+    assert " <= " in splits and "feature 0 in" not in splits and "feature 1 in" not in splits
     model.save(folder)
     found, expected = (m.transform(bumpy) for m in (PipelineModel.load(folder), model))
     assert rows_of(found.select("prediction")) == rows_of(expected.select("prediction"))
