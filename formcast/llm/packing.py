@@ -17,7 +17,7 @@ from formcast.llm.bin_packing import Placement, place_lengths
 from formcast.llm.texts import slices_by_bytes, utf8
 from formcast.llm.token_ids import BATCH_BYTES, ID, batch_encoder
 from formcast.llm.vocabularies import Vocabulary
-from formcast.operators.reuse import checkpointed
+from formcast.operators.reuse import stored
 
 RANK_BUCKETS = 4096
 
@@ -86,7 +86,7 @@ def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     keep each to one share in ``RANK_BUCKETS``. Copies of a row would meet in a bucket, so the few
     rows that outnumber a share are dealt out by their stored position instead.
     """
-    share, content = sum(histogram.values()) // RANK_BUCKETS + 1, F.xxhash64("row")
+    share, content = sum(histogram.values()) // RANK_BUCKETS + 1, F.col("content")
     frequent = rows.groupBy(content).count().where(F.col("count") > share).collect()
     dealt = content.isin([hashed for hashed, _ in frequent])
     salt = F.when(dealt, F.xxhash64("position")).otherwise(content)
@@ -112,13 +112,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     the two new names are replaced. An empty table gives an empty result.
     """
     kept = pieces.drop("sequence_id", "offset")
-    rows = checkpointed(
-        kept.select(
-            F.struct("*").alias("row"),
-            F.col("length").cast("long").alias("length"),
-            F.monotonically_increasing_id().alias("position"),
-        )
+    described = kept.select(
+        F.struct("*").alias("row"),
+        F.col("length").cast("long").alias("length"),
+        F.xxhash64("*").alias("content"),
+        F.monotonically_increasing_id().alias("position"),
     )
+    rows = stored(described, "pieces")
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid).count().collect())
     if None in histogram:
