@@ -85,7 +85,8 @@ def _ranked(matches: list[tuple[_Template, int, int, int]]) -> list[dict]:
     for template, found, start, end in sorted(
         matches, key=lambda m: (-m[1] / len(m[0].shingles), -m[1], m[0].number)
     ):
-        superseded = any(start < other["end"] and other["start"] < end for other in ranked)
+        standing = (other for other in ranked if not other["superseded"])
+        superseded = any(start < other["end"] and other["start"] < end for other in standing)
         share = found / len(template.shingles)
         values = template.license, template.number, share, start, end, superseded
         ranked.append(dict(zip(_MATCH.names, values)))
@@ -158,18 +159,21 @@ class LicenseScanner:
         return list(map(_ranked, matches))
 
     def matches(self, text: Column | str) -> Column:
-        """An array with the best match of each matching template; see ``scan`` for its fields."""
-        return map_texts(text, lambda: self.scan_batch, pa.list_(_MATCH))
-
-    def scan(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """A row for each document and matching template, or one of nulls if none matches.
+        """An array with the best match of each matching template.
 
-        Beside ``doc_id`` it has the ``license``, the ``template`` as an index of the notices, the
+        A match has the ``license``, the ``template`` as an index of the notices, the
         ``containment`` of the best stretch (of equal ones the first), and its ``start`` and
         ``end`` in UTF-8 bytes. Similar licenses match each other's notices, so a match is
         ``superseded`` if it overlaps a fuller, else a longer, else an earlier listed one.
+        """
+        return map_texts(text, lambda: self.scan_batch, pa.list_(_MATCH))
+
+    def scan(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """``doc_id`` with each of its ``matches`` that is not superseded, or else with nulls.
 
         Null and empty texts match nothing. Repeated rows and rows without an id are scanned like
         any other, further columns are ignored, and an empty table gives an empty result.
         """
-        return docs.select(docs[id_col].alias("doc_id"), F.inline_outer(self.matches(text_col)))
+        found = docs.select(docs[id_col].alias("doc_id"), self.matches(text_col).alias("matches"))
+        standing = F.filter("matches", lambda match: ~match["superseded"])
+        return found.select("doc_id", F.inline_outer(standing)).drop("superseded")

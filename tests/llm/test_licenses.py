@@ -82,6 +82,7 @@ def test_a_notice_at_the_end_of_a_long_text_is_located_and_odd_rows_match_nothin
 @pytest.mark.background
 def test_the_report_agrees_with_brute_force_on_supplied_documents(spark, small_tables):
     docs = queries.read_table(spark, small_tables, "documents").collect()
-    found = queries.license_matches(spark, small_tables).dropna().select("doc_id", "template")
-    expected = [(doc.doc_id, number) for doc in docs for number in brute_force(doc.text)]
+    found = queries.license_matches(spark, small_tables).dropna().select("doc_id", "license")
+    shares = [(doc.doc_id, *match) for doc in docs for match in brute_force(doc.text).items()]
+    expected = {(doc_id, NOTICES[number][0]) for doc_id, number, share in shares if share == 1}
     assert expected and bag(found.collect()) == bag(expected)
