@@ -16,7 +16,7 @@ from formcast.llm.queries import (
     read_table,
 )
 from formcast.llm.simhash import SimHash
-from formcast.sources.storage import scratch_folder
+from formcast.operators.reuse import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
-    folder = scratch_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = stored(stage(spark, docs, sf_dir), name)
     return docs
