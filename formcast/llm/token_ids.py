@@ -15,7 +15,8 @@ from formcast.llm.vocabularies import Encoder, Vocabulary
 ID = np.dtype("<u4")
 BATCH_BYTES = 2 * 2**20
 
-_REMEMBERED_WORDS = 500_000
+# What is remembered is forgotten once its words, each with some overhead, measure this much.
+_MEMORY_BYTES, _WORD_OVERHEAD = 24 * 2**20, 40
 _WORDS_PER_CALL = 64
 _TO_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
 _STOP_AFTER_LETTER = re.compile(rb"[.,](?<=[a-z].)")
@@ -36,13 +37,15 @@ class _ByWord:
     """Encodes each distinct word once, for tokenizers that drop the white space between words."""
 
     def __init__(self, encoder: Encoder):
-        self._encoder, self._word_ends, self._known = encoder, encoder.word_ends(), {}
+        self._encoder, self._word_ends = encoder, encoder.word_ends()
+        self._known, self._known_bytes = {}, 0
 
     def _learn(self, words: Sequence[bytes]) -> None:
         """A call costs about as much as a word, so words of letters are encoded together.
 
         Each has at least one token that ends a word. If there are no more, those part their ids.
         """
+        self._known_bytes += sum(map(len, words)) + _WORD_OVERHEAD * len(words)
         lettered = [word for word in words if word.decode(errors="replace").isalpha()]
         for group in batched(lettered, _WORDS_PER_CALL):
             (ids,) = _encode_whole(self._encoder, [b" ".join(group)])
@@ -55,8 +58,8 @@ class _ByWord:
 
     def _encode_runs(self, runs: Sequence[bytes]) -> list[bytes]:
         terms, codes, offsets, _ = split_at_spaces(list(map(_spaced_out, runs)))
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        if self._known_bytes > _MEMORY_BYTES:
+            self._known, self._known_bytes = {}, 0
         words = terms.to_numpy(zero_copy_only=False).tolist()
         self._learn([word for word in words if word not in self._known])
         ids = pa.array([self._known[word] for word in words], pa.large_binary()).take(codes)
@@ -73,7 +76,10 @@ class _ByWord:
 
 
 def batch_encoder(vocabulary: Vocabulary) -> Callable[[Sequence[bytes]], list[bytes]]:
-    """A function from UTF-8 texts to the ids that the tokenizer gives each of them whole."""
+    """A function from UTF-8 texts to the ids that the tokenizer gives each of them whole.
+
+    Most words of a corpus recur, so it works word by word if a probe shows that to be the same.
+    """
     encoder = vocabulary.encoder()
     whole, by_word = partial(_encode_whole, encoder), _ByWord(encoder)
     return by_word if by_word([_SPACING_PROBE]) == whole([_SPACING_PROBE]) else whole
