@@ -140,6 +140,9 @@ class KeyedTable:
             return best
         # Merging never lowers a key's precedence, so superseded rows need no weeding out here.
         stored = reduce(DataFrame.union, self._layers_for(last, rows))
+        if not last.layout.day:
+            # A small batch can touch every bucket, and must not cause them all to be shuffled.
+            stored = stored.join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
         held = stored.toDF(*[f"_held_{name}" for name in stored.columns])
         same_key = [F.col(key) == F.col(f"_held_{key}") for key in self.keys]
         beaten = F.struct(*precedence) <= F.struct(*[f"_held_{name}" for name in precedence])
