@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage bef
 last return some of their rows unchanged, further columns included, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.llm.decontamination import decontaminate
@@ -17,6 +19,7 @@ from formcast.llm.queries import (
 )
 from formcast.llm.simhash import SimHash
 from formcast.operators.reuse import stored
+from formcast.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the places of the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
