@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
         # Tests run thousands of tiny jobs, for which the optimising compiler never pays off.
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .config(map=SETTINGS)
+        # Saves each Python task the 40 ms for which TCP holds back small packets.
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
