@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from formcast.llm.chat_template import ChatTemplate, Turn
-from formcast.llm.texts import BATCH_BYTES, slices_by_bytes
+from formcast.llm.texts import BATCH_BYTES, limit_arrow_batches, slices_by_bytes
 
 SECTION_TURNS = 256
 PART_CHARS = 2**20
@@ -90,6 +90,7 @@ def format_conversations(
         for held in _filled(parts(_rows(batches)), BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(held, schema)
 
+    limit_arrow_batches(turns.sparkSession)
     said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     section = F.floor(F.col("turn") / section_turns).alias("section")
     return (

@@ -31,6 +31,7 @@ _PREDICTION = pa.struct({"lang": pa.string(), "score": pa.float64(), "rejected":
 _WITHOUT_DIGITS = bytes.maketrans(b"0123456789", b" " * 10)
 # 2**64 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_SUBWORDS_IN_CACHE = 2**15
 _CALIBRATION_EVERY = 5
 _CALIBRATION_SPANS = 3000
 _SHARPNESS_CHOICES = np.geomspace(0.1, 30, 24)
@@ -80,7 +81,11 @@ class Subwords:
 
     def sums(self, table: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each run of words, the sum of the rows of ``table`` that its subwords select."""
-        by_term = sum_ranges(table.take(self.buckets, axis=0), self.term_offsets)
+        by_term = np.empty((len(self.term_offsets) - 1, table.shape[1]), table.dtype)
+        for terms in balanced_slices(np.diff(self.term_offsets), _SUBWORDS_IN_CACHE):
+            edges = self.term_offsets[terms.start : terms.stop + 1]
+            selected = table.take(self.buckets[edges[0] : edges[-1]], axis=0)
+            by_term[terms] = sum_ranges(selected, edges - edges[0])
         codes = self.codes[expand_ranges(starts, sizes)[1]]
         return sum_ranges(by_term.take(codes, axis=0), offsets_of(sizes)).astype(np.float64)
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from formcast.llm.arrays import expand_ranges
 from formcast.llm.postings import Segment, encode_lists, invert, merge_overlaps
-from formcast.llm.texts import folded_words, slices_by_bytes, utf8
+from formcast.llm.texts import folded_words, limit_arrow_batches, slices_by_bytes, utf8
 from formcast.llm.verdicts import text_hash
 from formcast.operators.reuse import checkpointed
 
@@ -116,6 +116,7 @@ class PhraseIndex:
                 for part in slices_by_bytes(batch["text"], segment_bytes):
                     yield from _segment_rows(next(segments), batch[part])
 
+        limit_arrow_batches(docs.sparkSession)
         texts = docs.select(
             docs[id_col].cast("long").alias("doc_id"),
             text_hash(text_col),

@@ -8,13 +8,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from formcast.llm.arrays import balanced_slices, expand_ranges, offsets_of
 
 BATCH_BYTES = 2**20
+ARROW_BATCH_BYTES = 8_000_000
 
 _WHITE_SPACE = re.compile(rb"\s")
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
@@ -27,6 +28,17 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python small Arrow batches, unless it sets their size itself.
+
+    Spark's default suits short rows. Texts fill it, and each running task then holds several
+    copies of a batch outside the heap, where an executor has little room.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def slices_by_bytes(texts: pa.Array, target: int) -> list[slice]:
     return balanced_slices(pc.binary_length(texts).to_numpy(), target)
 
@@ -50,6 +62,7 @@ def map_texts(
             results = [pa.array(function(batch), kind) for batch in batches]
             yield pa.chunked_array(results, kind).combine_chunks()
 
+    limit_arrow_batches(SparkSession.active())
     return apply(utf8(text))
 
 
@@ -91,9 +104,10 @@ def split_at_spaces(texts: Sequence[bytes], longest: int | None = None) -> Words
     inside = np.frombuffer(joined, np.uint8) != ord(" ")
     spans = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
     if longest:
-        words, parts = expand_ranges(0, -((spans[:, 0] - spans[:, 1]) // longest))
-        starts = spans[words, 0] + parts * longest
-        spans = np.column_stack([starts, np.minimum(starts + longest, spans[words, 1])])
+        long = np.flatnonzero(spans[:, 1] - spans[:, 0] > longest)
+        words, parts = expand_ranges(1, (spans[long, 1] - spans[long, 0] - 1) // longest)
+        cuts = spans[long[words], 0] + parts * longest
+        spans = np.insert(spans, (2 * long[words] + 1).repeat(2), cuts.repeat(2)).reshape(-1, 2)
     buffers = offsets_of(spans[:, 1] - spans[:, 0]), joined.translate(None, b" ")
     words = pa.Array.from_buffers(
         pa.large_binary(), len(spans), [None, *map(pa.py_buffer, buffers)]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from formcast.llm.seekable import SeekableReader, SeekableWriter
-from formcast.llm.texts import BATCH_BYTES, slices_by_bytes, utf8
+from formcast.llm.texts import BATCH_BYTES, limit_arrow_batches, slices_by_bytes, utf8
 from formcast.llm.warc_records import Record, parse_record, parse_records, record_id, render_record
 from formcast.operators.skew import join_side
 from formcast.session import shuffle_width
@@ -135,6 +135,7 @@ class WarcArchive:
                         yield _batch([(*e[:2], bundle, frame, *e[2:]) for e in entries], _INDEX)
                     writer.finish()
 
+        limit_arrow_batches(pages.sparkSession)
         plain = pages.select(
             F.col("page_id").cast("long").alias("page_id"),
             F.make_valid_utf8("url").alias("url"),
