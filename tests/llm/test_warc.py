@@ -61,7 +61,7 @@ def test_odd_pages_survive_the_round_trip_and_are_found_through_the_index(spark,
     pages = frame(spark, [*rows, (504, f"{URL}a\r\nPage-ID: 1", "injected")], PAGES)
     archive = WarcArchive.write(pages, folder, moment, frame_bytes=2000, bundle_frames=4)
     # What a lost attempt of a task leaves behind.
-    Path(folder, "bundles", "000000-999-0.warc.zst").write_bytes(b"cut off")
+    Path(folder, "bundles", "000000-lost-0.warc.zst").write_bytes(b"cut off")
 
     records = archive.records().collect()
     by_id = {record.record_id: record for record in records}
