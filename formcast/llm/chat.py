@@ -6,7 +6,7 @@ all have one part. A huge one is spread over tasks by its turn numbers and is ne
 
 import hashlib
 from collections.abc import Collection, Iterable, Iterator
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -27,6 +27,7 @@ _PART_FIELDS = {
     "part": pa.int32(),
     "text": pa.string(),
     "loss_spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
+    "whole": pa.bool_(),
 }
 _AUDIT_FIELDS = {
     "n_turns": pa.int64(),
@@ -67,11 +68,12 @@ def format_conversations(
     section_turns: int = SECTION_TURNS,
     part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans`` of every part.
+    """``conv_id``, ``section``, ``part``, ``text``, ``loss_spans`` and ``whole`` of every part.
 
     ``turns`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``; others are ignored.
     ``loss_spans`` mark the text of the trained roles, in code points with exclusive ends. Parts
-    follow each other by ``section``, nulls last, and then by ``part``.
+    follow each other by ``section``, nulls last, and then by ``part``. ``whole`` marks the usual
+    case: a conversation's only part, in section 0, which a reader can use without a shuffle.
 
     Turns are ordered by number, nulls last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and a text of any length stays whole. Rows without a
@@ -81,10 +83,15 @@ def format_conversations(
 
     def parts(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, section), members in groupby(rows, itemgetter("conv_id", "section")):
-            for number, held in enumerate(_filled(members, part_chars)):
+            first = next(members)
+            alone = section == 0 and first["is_turn"]
+            spoken = filter(itemgetter("is_turn"), chain([first], members))
+            with_next = pairwise(chain(_filled(spoken, part_chars), [None]))
+            for number, (held, following) in enumerate(with_next):
                 text, found, spans = template.render([Turn(r["role"], r["text"]) for r in held])
                 mask = [span for turn, span in zip(found, spans) if turn.role in trained_roles]
-                yield dict(zip(schema.names, (conv_id, section, number, text, mask)))
+                whole = alone and number == 0 and following is None
+                yield dict(zip(schema.names, (conv_id, section, number, text, mask, whole)))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _filled(parts(_rows(batches)), BATCH_BYTES):
@@ -93,10 +100,15 @@ def format_conversations(
     limit_arrow_batches(turns.sparkSession)
     said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     section = F.floor(F.col("turn") / section_turns).alias("section")
+    # One row that is no turn tells section 0 of a conversation that there are other sections.
+    elsewhere = turns.where(F.isnull("turn") | ~F.col("turn").between(0, section_turns - 1))
+    notice = {"section": F.lit(0), "is_turn": F.lit(False), "text": F.lit("")}
+    notices = elsewhere.select("conv_id").distinct().withColumns(notice)
     return (
-        turns.select("conv_id", section, "turn", *said)
+        turns.select("conv_id", section, F.lit(True).alias("is_turn"), "turn", *said)
+        .unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", "section", "is_turn", "turn", "role", "text")
         .mapInArrow(render, from_arrow_schema(schema))
     )
 
@@ -120,19 +132,39 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate(
     """What each conversation's formatted text and loss mask really hold, as counts and digests.
 
     ``turns_sha256`` covers each recovered role and text, both followed by a line feed.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. A digest cannot be
-    computed in pieces, so a conversation's parts stream through one task in constant memory.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask.
+
+    A ``whole`` conversation is audited where it lies, and its text is not shuffled. A digest
+    cannot be computed in pieces, so the parts of any other stream through one task in constant
+    memory.
     """
     schema = _keyed_schema(formatted, _AUDIT_FIELDS)
+    pending = _keyed_schema(formatted, _PART_FIELDS | {"audit": pa.struct(_AUDIT_FIELDS)})
+
+    def settle(part: dict) -> dict:
+        return {"conv_id": part["conv_id"], "text": "", "audit": _audit([part], template)}
+
+    def audit_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (settle(part) if part["whole"] else part for part in _rows(batches))
+        for held in _filled(parts, BATCH_BYTES):
+            yield pa.RecordBatch.from_pylist(held, pending)
+
+    def finish(parts: Iterator[dict]) -> Iterable:
+        first = next(parts)
+        if first["audit"]:
+            return first["audit"].values()
+        return _audit(chain([first], parts), template)
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(_rows(batches), itemgetter("conv_id"))
-        audits = ((conv_id, *_audit(parts, template)) for conv_id, parts in conversations)
+        audits = ((conv_id, *finish(parts)) for conv_id, parts in conversations)
         for held in batched(audits, _AUDITS_AT_ONCE):
             yield pa.record_batch(list(zip(*held)), schema)
 
     return (
-        formatted.repartition("conv_id")
+        formatted.select("conv_id", *_PART_FIELDS)
+        .mapInArrow(audit_whole, from_arrow_schema(pending))
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
         .mapInArrow(audit, from_arrow_schema(schema))
     )

@@ -76,6 +76,18 @@ def test_odd_and_huge_conversations_are_read_back_whole(spark, sizes):
     assert "".join(part.text for part in parts) == DEFAULT.render([Turn(*t) for t in huge]).text
 
 
+@pytest.mark.background
+def test_a_part_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 3], 2: [0, 4], 3: [-1, 0], 4: [0, None], 5: [0, 1, 2, 3], 6: [9], None: [0]}
+    rows = [(conv_id, n, "assistant", "x" * 20) for conv_id, own in numbers.items() for n in own]
+    formatted = format_conversations(frame(spark, rows, TURNS), section_turns=4, part_chars=100)
+    assert bag(formatted.where("whole").select("conv_id").collect()) == bag([(1,), (None,)])
+    scattered = formatted.repartition(5)
+    assert bag(audit_formatted(scattered).drop("formatted_chars").collect()) == bag(
+        digests(conv_id, [("assistant", "x" * 20)] * len(own)) for conv_id, own in numbers.items()
+    )
+
+
 @pytest.mark.background
 def test_an_empty_table_has_no_conversations(spark):
     assert audit_formatted(format_conversations(frame(spark, [], TURNS))).collect() == []
