@@ -1,26 +1,31 @@
 """The token ids of whole texts, as little-endian unsigned 32-bit numbers."""
 
 import re
+import string
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import batched, islice, pairwise
+from itertools import batched, chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from formcast.llm.arrays import balanced_slices
+from formcast.llm.arrays import balanced_slices, offsets_of, sum_ranges
 from formcast.llm.texts import spaced_runs, split_at_spaces
 from formcast.llm.vocabularies import Encoder, Vocabulary
 
 ID = np.dtype("<u4")
 BATCH_BYTES = 2 * 2**20
+MEMORY_BYTES = 24 * 2**20
 
-# What is remembered is forgotten once its words, each with some overhead, measure this much.
-_MEMORY_BYTES, _WORD_OVERHEAD = 24 * 2**20, 40
-_WORDS_PER_CALL = 64
+_WORDS_PER_TEXT = 64
+_TEXTS_PER_CALL = 16
+_KNOWN = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _TO_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
-_STOP_AFTER_LETTER = re.compile(rb"[.,](?<=[a-z].)")
-_SPACING_PROBE = " Two  words,\tthen\r\nit's\x0b4.2\x0cété . a.b,'s c...".encode()
+# Punctuation that belongs neither to contractions nor to the spelling of special tokens.
+_MARKS = '!"#$%&()*+,-./:;?@'
+_MARK_AFTER_LETTER = re.compile(f"[{re.escape(_MARKS)}](?<=[a-z].)".encode())
+_PROBE = f" Two  words,\tthen\r\nit's\x0b4.2\x0cété . a.b,'s c... a{'b'.join(_MARKS)}".encode()
 
 
 def _encode_whole(encoder: Encoder, texts: Sequence[bytes]) -> list[bytes]:
@@ -29,41 +34,70 @@ def _encode_whole(encoder: Encoder, texts: Sequence[bytes]) -> list[bytes]:
 
 
 def _spaced_out(text: bytes) -> bytes:
-    """The text with plain spaces only, and one between a letter and a full stop or comma."""
-    return _STOP_AFTER_LETTER.sub(rb" \g<0>", text.translate(_TO_SPACES))
+    """The text as valid UTF-8 with plain spaces only, and one between a letter and a mark."""
+    valid = text.decode(errors="replace").encode()
+    return _MARK_AFTER_LETTER.sub(rb" \g<0>", valid.translate(_TO_SPACES))
 
 
-class _ByWord:
-    """Encodes each distinct word once, for tokenizers that drop the white space between words."""
+def _entries(words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    """Each word with the ids between its offset and the next."""
+    buffers = [None, pa.py_buffer(offsets * ID.itemsize), pa.py_buffer(ids)]
+    own_ids = pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+    return pa.record_batch([words, own_ids], _KNOWN)
 
-    def __init__(self, encoder: Encoder):
-        self._encoder, self._word_ends = encoder, encoder.word_ends()
-        self._known, self._known_bytes = {}, 0
 
-    def _learn(self, words: Sequence[bytes]) -> None:
-        """A call costs about as much as a word, so words of letters are encoded together.
+class _ByWord:
+    """Encodes each distinct word once, for tokenizers that drop the white space between words.
+
+    The most recently used words and their ids are remembered, up to about ``memory_bytes``.
+    """
 
-        Each has at least one token that ends a word. If there are no more, those part their ids.
+    def __init__(self, encoder: Encoder, memory_bytes: int):
+        self._encoder, self._word_ends = encoder, encoder.word_ends()
+        upper, lower = encoder.encode([string.ascii_uppercase, string.ascii_lowercase])
+        self._ignores_case = upper == lower and self._word_ends[lower].any()
+        self._known, self._memory_bytes = pa.RecordBatch.from_pylist([], _KNOWN), memory_bytes
+
+    def _ids_and_offsets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.empty(0, ID)], []
+        for group in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
+            encoded = self._encoder.encode(group)
+            ids.append(np.fromiter(chain.from_iterable(encoded), ID))
+            sizes += map(len, encoded)
+        return np.concatenate(ids), offsets_of(sizes)
+
+    def _encode_together(self, words: pa.Array) -> pa.RecordBatch:
+        """A text costs about as much as a word, so words of letters are joined into texts.
+
+        Each has at least one token that ends a word. If a text has no more, those part its ids.
+        The words of any other text are left out.
         """
-        self._known_bytes += sum(map(len, words)) + _WORD_OVERHEAD * len(words)
-        lettered = [word for word in words if word.decode(errors="replace").isalpha()]
-        for group in batched(lettered, _WORDS_PER_CALL):
-            (ids,) = _encode_whole(self._encoder, [b" ".join(group)])
-            ends = (np.flatnonzero(self._word_ends[np.frombuffer(ids, ID)]) + 1) * ID.itemsize
-            if len(ends) == len(group):
-                parts = (ids[start:end] for start, end in pairwise([0, *ends.tolist()]))
-                self._known.update(zip(group, parts))
-        for group in batched([word for word in words if word not in self._known], _WORDS_PER_CALL):
-            self._known.update(zip(group, _encode_whole(self._encoder, group)))
+        edges = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
+        groups = pa.LargeListArray.from_arrays(edges, words)
+        ids, offsets = self._ids_and_offsets(pc.binary_join(groups, pa.scalar(" ", words.type)))
+        parted = sum_ranges(self._word_ends[ids].astype(np.int64), offsets) == np.diff(edges)
+        ids = ids[np.repeat(parted, np.diff(offsets))]
+        ends = np.flatnonzero(self._word_ends[ids]) + 1
+        return _entries(words.filter(np.repeat(parted, np.diff(edges))), ids, np.append(0, ends))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, from memory where possible."""
+        used = pc.is_in(self._known["word"], words)
+        found, idle = self._known.filter(used), self._known.filter(pc.invert(used))
+        new = words.filter(pc.invert(pc.is_in(words, found["word"]))).unique()
+        joined = self._encode_together(new.filter(pc.utf8_is_alpha(new)))
+        rest = new.filter(pc.invert(pc.is_in(new, joined["word"])))
+        recent = pa.concat_batches([found, joined, _entries(rest, *self._ids_and_offsets(rest))])
+        known = pa.concat_batches([recent, idle])
+        self._known = known[: len(known) * self._memory_bytes // max(known.nbytes, 1)]
+        return recent["ids"].take(pc.index_in(words, recent["word"]))
 
     def _encode_runs(self, runs: Sequence[bytes]) -> list[bytes]:
         terms, codes, offsets, _ = split_at_spaces(list(map(_spaced_out, runs)))
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = terms.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in words if word not in self._known])
-        ids = pa.array([self._known[word] for word in words], pa.large_binary()).take(codes)
-        _, starts, content = ids.buffers()
+        words = terms.view(pa.large_string())
+        if self._ignores_case:
+            words = pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
+        _, starts, content = self._look_up(words).take(codes).buffers()
         edges = np.frombuffer(starts, np.int64)[offsets].tolist()
         return [content[start:end].to_pybytes() for start, end in pairwise(edges)]
 
@@ -75,11 +109,14 @@ class _ByWord:
         return [b"".join(islice(encoded, len(own))) for own in cut]
 
 
-def batch_encoder(vocabulary: Vocabulary) -> Callable[[Sequence[bytes]], list[bytes]]:
+def batch_encoder(
+    vocabulary: Vocabulary, memory_bytes: int = MEMORY_BYTES
+) -> Callable[[Sequence[bytes]], list[bytes]]:
     """A function from UTF-8 texts to the ids that the tokenizer gives each of them whole.
 
     Most words of a corpus recur, so it works word by word if a probe shows that to be the same.
+    ``memory_bytes`` bounds what it remembers between calls and never changes a result.
     """
     encoder = vocabulary.encoder()
-    whole, by_word = partial(_encode_whole, encoder), _ByWord(encoder)
-    return by_word if by_word([_SPACING_PROBE]) == whole([_SPACING_PROBE]) else whole
+    whole, by_word = partial(_encode_whole, encoder), _ByWord(encoder, memory_bytes)
+    return by_word if by_word([_PROBE]) == whole([_PROBE]) else whole

@@ -20,6 +20,7 @@ from tests.llm.made_up import bag, frame, odd_documents, prose
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [*" \t\n\x0b\x0c\r\x1c\x85 ́'sΣİ1.,\x01", "the", "<|endoftext|>", "<|", "|>"]
+FRAGMENTS += [*'!"#$%&()*+-/:;?@', "The", "'S", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join)
 
 
@@ -129,6 +130,16 @@ def test_ids_are_those_of_the_whole_text(name, texts):
     assert encoder(name)([text.encode() for text in texts]) == expected
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 2000, 2**20])
+def test_forgetting_words_changes_no_ids(memory_bytes):
+    encode = batch_encoder(Vocabulary.read(WORDS), memory_bytes)
+    # The endings are made up: a letter that lower-casing splits, and bytes that are not UTF-8.
+    for seed, ending in [(0, b""), (1, " İs".encode()), (0, b" a\xff. \xc3"), (1, b"")]:
+        text = prose(seed, 300).title().encode() + ending
+        expected = library(WORDS).encode(text.decode(errors="replace"), add_special_tokens=False)
+        assert encode([text]) == [as_bytes(expected.ids)]
+
+
 def test_a_text_of_many_batches_keeps_its_ids():
     sentence = prose(0, 50) + ".\n"
     ids = as_bytes(library(WORDS).encode(sentence, add_special_tokens=False).ids)
