@@ -3,7 +3,7 @@
 import re
 import string
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import batched, chain, islice, pairwise
 
 import numpy as np
@@ -15,7 +15,7 @@ from formcast.llm.texts import spaced_runs, split_at_spaces
 from formcast.llm.vocabularies import Encoder, Vocabulary
 
 ID = np.dtype("<u4")
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 4 * 2**20
 MEMORY_BYTES = 24 * 2**20
 
 _WORDS_PER_TEXT = 64
@@ -66,11 +66,11 @@ class _ByWord:
             sizes += map(len, encoded)
         return np.concatenate(ids), offsets_of(sizes)
 
-    def _encode_together(self, words: pa.Array) -> pa.RecordBatch:
+    def _encode_together(self, words: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
         """A text costs about as much as a word, so words of letters are joined into texts.
 
         Each has at least one token that ends a word. If a text has no more, those part its ids.
-        The words of any other text are left out.
+        Returns which words were parted in this way, and their entries.
         """
         edges = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
         groups = pa.LargeListArray.from_arrays(edges, words)
@@ -78,19 +78,26 @@ class _ByWord:
         parted = sum_ranges(self._word_ends[ids].astype(np.int64), offsets) == np.diff(edges)
         ids = ids[np.repeat(parted, np.diff(offsets))]
         ends = np.flatnonzero(self._word_ends[ids]) + 1
-        return _entries(words.filter(np.repeat(parted, np.diff(edges))), ids, np.append(0, ends))
+        kept = np.repeat(parted, np.diff(edges))
+        return kept, _entries(words.filter(kept), ids, np.append(0, ends))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each word, from memory where possible."""
-        used = pc.is_in(self._known["word"], words)
-        found, idle = self._known.filter(used), self._known.filter(pc.invert(used))
-        new = words.filter(pc.invert(pc.is_in(words, found["word"]))).unique()
-        joined = self._encode_together(new.filter(pc.utf8_is_alpha(new)))
-        rest = new.filter(pc.invert(pc.is_in(new, joined["word"])))
-        recent = pa.concat_batches([found, joined, _entries(rest, *self._ids_and_offsets(rest))])
-        known = pa.concat_batches([recent, idle])
+        coded = words.dictionary_encode()
+        distinct, known = coded.dictionary, self._known
+        places = pc.index_in(known["word"], distinct)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), found)
+        lettered = new[pc.utf8_is_alpha(distinct.take(new)).to_numpy(zero_copy_only=False)]
+        parted, joined = self._encode_together(distinct.take(lettered))
+        rest = new[np.isin(new, lettered[parted], invert=True)]
+        alone = _entries(distinct.take(rest), *self._ids_and_offsets(distinct.take(rest)))
+        used, idle = known.filter(places.is_valid()), known.filter(places.is_null())
+        known = pa.concat_batches([used, joined, alone, idle])
         self._known = known[: len(known) * self._memory_bytes // max(known.nbytes, 1)]
-        return recent["ids"].take(pc.index_in(words, recent["word"]))
+        rows = np.empty(len(distinct), np.int64)
+        rows[np.concatenate([found, lettered[parted], rest])] = np.arange(len(distinct))
+        return known["ids"].take(rows[coded.indices.to_numpy()])
 
     def _encode_runs(self, runs: Sequence[bytes]) -> list[bytes]:
         terms, codes, offsets, _ = split_at_spaces(list(map(_spaced_out, runs)))
@@ -109,13 +116,15 @@ class _ByWord:
         return [b"".join(islice(encoded, len(own))) for own in cut]
 
 
+@lru_cache(maxsize=1)
 def batch_encoder(
     vocabulary: Vocabulary, memory_bytes: int = MEMORY_BYTES
 ) -> Callable[[Sequence[bytes]], list[bytes]]:
     """A function from UTF-8 texts to the ids that the tokenizer gives each of them whole.
 
     Most words of a corpus recur, so it works word by word if a probe shows that to be the same.
-    ``memory_bytes`` bounds what it remembers between calls and never changes a result.
+    A Python worker keeps the last such function, so its tasks share the tokenizer and the known
+    words. ``memory_bytes`` bounds those and never changes a result.
     """
     encoder = vocabulary.encoder()
     whole, by_word = partial(_encode_whole, encoder), _ByWord(encoder, memory_bytes)
