@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import offsets_of
 from formcast.llm.bin_packing import Placement, place_lengths
-from formcast.llm.texts import limit_arrow_batches, slices_by_bytes, utf8
+from formcast.llm.texts import limit_arrow_batches, release_memory, slices_by_bytes, utf8
 from formcast.llm.token_ids import BATCH_BYTES, ID, batch_encoder
 from formcast.llm.vocabularies import Vocabulary
 from formcast.operators.reuse import stored
@@ -54,6 +54,7 @@ def cut_pieces(
                 )
                 owners = batch["doc_id"].take(list(rows))
                 yield pa.record_batch({"doc_id": owners, "piece": numbers, "ids": pieces})
+        release_memory()
 
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(docs[id_col].alias("doc_id"), utf8(text_col).alias("text"))

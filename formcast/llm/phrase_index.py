@@ -19,7 +19,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from formcast.llm.arrays import expand_ranges
 from formcast.llm.postings import Segment, encode_lists, invert, merge_overlaps
-from formcast.llm.texts import folded_words, limit_arrow_batches, slices_by_bytes, utf8
+from formcast.llm.texts import (
+    folded_words,
+    limit_arrow_batches,
+    release_memory,
+    slices_by_bytes,
+    utf8,
+)
 from formcast.llm.verdicts import text_hash
 from formcast.operators.reuse import checkpointed
 
@@ -115,6 +121,7 @@ class PhraseIndex:
             for batch in batches:
                 for part in slices_by_bytes(batch["text"], segment_bytes):
                     yield from _segment_rows(next(segments), batch[part])
+            release_memory()
 
         limit_arrow_batches(docs.sparkSession)
         texts = docs.select(

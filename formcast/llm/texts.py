@@ -39,6 +39,11 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, ARROW_BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed Arrow memory back at the end of a task, or the idle worker would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices_by_bytes(texts: pa.Array, target: int) -> list[slice]:
     return balanced_slices(pc.binary_length(texts).to_numpy(), target)
 
@@ -61,6 +66,7 @@ def map_texts(
             batches = (texts[part].to_pylist() for part in slices_by_bytes(texts, batch_bytes))
             results = [pa.array(function(batch), kind) for batch in batches]
             yield pa.chunked_array(results, kind).combine_chunks()
+        release_memory()
 
     limit_arrow_batches(SparkSession.active())
     return apply(utf8(text))
