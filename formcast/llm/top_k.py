@@ -5,7 +5,7 @@ shard's vectors by each dimension and runs the algorithm for each query of a blo
 of every shard contain the best ``k`` of all, so merging them is exact.
 """
 
-from math import ceil
+from math import ceil, prod
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +43,22 @@ def quantize(
     return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
 
 
+def _exact_type(questions: np.ndarray, vectors: np.ndarray) -> type:
+    """The fastest number type in which all components and inner products are exact.
+
+    No partial sum of an inner product exceeds the product of the two vectors' lengths.
+    """
+    reach = prod(np.linalg.norm(side, axis=1).max(initial=1) for side in (questions, vectors))
+    exact = (kind for kind in (np.float32, np.float64) if reach < 2 ** np.finfo(kind).nmant)
+    return next(exact, np.int64)
+
+
 class SortedLists:
     """One list per dimension that orders a shard's vectors by that component."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids, self._vectors = ids, vectors
-        rising = np.argsort(vectors.T, axis=1).astype(np.int32)
+        rising = np.argsort(vectors.T, axis=1)
         self._lists = np.concatenate([rising, rising[:, ::-1]])
         self.scored = 0
         """How many inner products were computed so far."""
@@ -76,7 +86,7 @@ class SortedLists:
             unseen[fresh] = False
             self.scored += len(fresh)
             floor = scores[-1] if len(scores) == k else np.iinfo(np.int64).min
-            products = self._vectors[fresh] @ query
+            products = (self._vectors.take(fresh, axis=0) @ query).astype(np.int64)
             ids = np.append(ids, self._ids[fresh[products >= floor]])
             scores = np.append(scores, products[products >= floor])
             best = np.lexsort((ids, -scores))[:k]
@@ -131,7 +141,9 @@ def top_k(
     offered = distinct.select("vec_id", F.explode(copies).alias("vector"))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        questions, vectors = _matrices(block["vector"], shard["vector"])
+        matrices = _matrices(block["vector"], shard["vector"])
+        kind = _exact_type(*matrices)
+        questions, vectors = (matrix.astype(kind) for matrix in matrices)
         lists = SortedLists(shard["vec_id"].to_numpy(), vectors)
         found = [lists.top(*query, k) for query in zip(block["vec_id"].to_numpy(), questions)]
         columns = np.concatenate([np.empty((0, 3), np.int64), *found]).T

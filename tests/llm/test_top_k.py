@@ -52,6 +52,16 @@ def test_shards_and_blocks_give_the_exact_result_on_odd_rows(spark, sizes):
     )
 
 
+@pytest.mark.background
+@pytest.mark.parametrize("bits", [11, 12, 13, 25, 27, 31])
+def test_large_scores_that_differ_by_one_are_told_apart(spark, bits):
+    vectors = [(i, [2.0**bits, float(i + 1)]) for i in range(4)]
+    rows = quantize(frame(spark, vectors, EMBEDDINGS), scale=1)
+    assert bag(top_k(rows.where("vec_id = 0"), rows, 3).collect()) == bag(
+        (0, 4 - i, i, 4**bits + i + 1) for i in (1, 2, 3)
+    )
+
+
 @pytest.mark.background
 @pytest.mark.parametrize("size", [0, 1, 2])
 def test_few_candidates_give_few_results(spark, size):
