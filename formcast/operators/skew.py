@@ -12,6 +12,7 @@ from formcast.session import shuffle_width
 
 SUMMARY_SALTS = 32
 BROADCAST_BYTES = 32 * 2**20
+HOT_KEYS = 2**15
 _ROW_OVERHEAD = 64
 
 
@@ -39,15 +40,33 @@ def rebalanced(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def broadcast_size(rows: DataFrame) -> int:
+    """A generous measure of the bytes that the rows would take as the side of a hash join."""
+    cells = F.concat_ws("", *[rows[name].cast("string") for name in rows.columns])
+    return rows.agg(F.sum(F.octet_length(cells) + _ROW_OVERHEAD)).first()[0] or 0
+
+
 def join_side(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """The rows, computed once, and marked for broadcast if they measure at most ``limit`` bytes.
 
     Larger ones are joined through a shuffle, whose hot keys adaptive execution splits.
     """
     stored = checkpointed(rows)
-    cells = F.concat_ws("", *[stored[name].cast("string") for name in stored.columns])
-    (size,) = stored.agg(F.sum(F.octet_length(cells) + _ROW_OVERHEAD)).first()
-    return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")
+    return F.broadcast(stored) if broadcast_size(stored) <= limit else stored.hint("merge")
+
+
+def join_summaries(
+    rows: DataFrame, summaries: DataFrame, on: Sequence[str], count: str, hot_keys: int = HOT_KEYS
+) -> DataFrame:
+    """Join stored rows to narrow summaries of their own keys, which hold each key's ``count``.
+
+    Fewer than ``hot_keys`` keys can each own more than one in ``hot_keys`` of the rows. Their
+    summaries are broadcast, so those rows never move, and no shuffled key can swamp a task.
+    """
+    summaries, is_hot = checkpointed(summaries), F.col(count) > rows.count() // hot_keys
+    hot = F.broadcast(summaries.where(is_hot))
+    others = rows.join(hot, list(on), "left_anti")
+    return rows.join(hot, list(on)).union(others.join(summaries.where(~is_hot), list(on)))
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:

@@ -16,13 +16,15 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each running task holds several copies of an Arrow batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
 }
 
 
 def build_session(app_name: str = "formcast") -> SparkSession:
     """A session that takes its master, memory and shuffle width from ``spark-submit``.
 
-    The settings only save time; every job also works in a session without them.
+    The settings only save time and memory; every job also works in a session without them.
     """
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
