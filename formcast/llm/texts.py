@@ -18,6 +18,7 @@ BATCH_BYTES = 2**20
 ARROW_BATCH_BYTES = 8_000_000
 
 _WHITE_SPACE = re.compile(rb"\s")
+_TO_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _FOLDED = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
 
@@ -82,6 +83,11 @@ def spaced_runs(text: bytes, run_bytes: int = BATCH_BYTES) -> Iterator[bytes]:
         start = end
 
 
+def plain_spaces(text: bytes) -> bytes:
+    """The text with all ASCII white space turned into spaces."""
+    return text.translate(_TO_SPACES)
+
+
 def fold(text: bytes) -> bytes:
     """The text with A to Z lower-cased and all other ASCII but digits turned into spaces."""
     return text.translate(_FOLDED)
