@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from formcast.llm.decontamination import contamination
 from formcast.llm.examples import is_held_out
+from formcast.llm.hard_negatives import HardNegatives
 from formcast.llm.language import LanguageModel
 from formcast.llm.licenses import LicenseScanner
+from formcast.llm.line_dedup import LineDedup
 from formcast.llm.packing import cut_pieces, pack
 from formcast.llm.phrase_index import PhraseIndex
 from formcast.llm.quality import MIN_SCORE, QualityModel
 from formcast.llm.simhash import SimHash
+from formcast.llm.texts import utf8
 from formcast.llm.token_counts import count_tokens
 from formcast.llm.top_k import quantize, top_k
 from formcast.llm.vocabularies import Vocabulary
@@ -158,3 +161,15 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence and the offset in it of every piece of every document."""
     return packing_layout(read_documents(spark, data_dir))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For each id that is divisible by 100, its five best positives with ten negatives each."""
+    return HardNegatives().mine(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier documents, and a digest of what it keeps."""
+    kept = LineDedup().deduplicate(read_documents(spark, data_dir).select("doc_id", "text"))
+    digest = F.sha2(utf8("text"), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_lines", "n_dropped", digest)

@@ -1,8 +1,22 @@
-"""How a verdict names its document, so that applying it takes no shuffle of the texts."""
+"""Applying verdicts to documents where they lie, so that texts are never shuffled."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.operators.reuse import checkpointed, stored
+from formcast.operators.skew import BROADCAST_BYTES, broadcast_size, rebalanced
+from formcast.session import concurrently
+from formcast.sources.storage import make_folder, scratch_folder
+
+# Session settings: the largest broadcast of verdicts, and how many may be in use at once.
+LIMIT_SETTING = "spark.formcast.verdicts.broadcastBytes"
+JOBS_SETTING = "spark.formcast.verdicts.concurrentJobs"
+_JOBS = 4
+
 
 def text_hash(text: Column | str) -> Column:
     """Tells apart documents that share an id or have none."""
@@ -13,3 +27,55 @@ def listed_in(docs: DataFrame, listed: DataFrame, id_col: str, text_col: str) ->
     """The condition that joins documents to a list of ``doc_id`` and ``text_hash``."""
     same_text = text_hash(docs[text_col]) == listed["text_hash"]
     return docs[id_col].eqNullSafe(listed["doc_id"]) & same_text
+
+
+def _setting(spark: SparkSession, name: str, default: int) -> int:
+    return int(spark.conf.get(name, str(default)))
+
+
+def _in_files(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """The documents and each one's file. Those that come from no files are written to some."""
+    try:
+        return docs, docs.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return _in_files(stored(docs, "documents"))
+
+
+def apply_verdicts(
+    docs: DataFrame,
+    verdicts: DataFrame,
+    apply: Callable[[DataFrame, DataFrame], DataFrame],
+    id_col: str = "doc_id",
+) -> DataFrame:
+    """``apply(docs, verdicts)``, which must treat each document by the verdicts on its ``doc_id``.
+
+    The documents' files are dealt into as many lots as keep each lot's verdicts within one
+    broadcast. Usually there is a single lot. Otherwise each is a job that reads only its own
+    files and writes its result to the shared folder. A lot is shuffled only if it still exceeds
+    the limit, as when one file has that many verdicts.
+    """
+    spark, verdicts = docs.sparkSession, checkpointed(verdicts)
+    limit, size = _setting(spark, LIMIT_SETTING, BROADCAST_BYTES), broadcast_size(verdicts)
+    if size <= limit:
+        return apply(docs, F.broadcast(verdicts))
+
+    # Files are dealt by hash, so lots are planned a quarter full.
+    lots, folder = 4 * size // limit, scratch_folder(spark, "verdicts")
+    docs, file = _in_files(docs)
+    lot = F.pmod(F.xxhash64(file), F.lit(lots))
+    homes = docs.select(docs[id_col].alias("_id"), lot.alias("_lot")).distinct()
+    dealt = verdicts.join(homes, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    rebalanced(dealt, "_lot").write.partitionBy("_lot").parquet(f"{folder}/dealt")
+
+    def settle(number: int) -> None:
+        make_folder(spark, path := f"{folder}/dealt/_lot={number}")
+        own = spark.read.schema(verdicts.schema).parquet(path)
+        side = own.hint("broadcast" if broadcast_size(own) <= limit else "merge")
+        apply(docs.where(lot == number), side).write.parquet(f"{folder}/settled/{number}")
+
+    filled = docs.select(lot).distinct().collect()
+    jobs = [partial(settle, number) for (number,) in filled]
+    concurrently(spark, jobs, _setting(spark, JOBS_SETTING, _JOBS))
+    make_folder(spark, f"{folder}/settled")
+    reader = spark.read.schema(apply(docs, verdicts).schema)
+    return reader.parquet(f"{folder}/settled", recursiveFileLookup=True)

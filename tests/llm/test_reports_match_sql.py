@@ -8,6 +8,7 @@ EXPECTED = {
     queries.benchmark_contamination: queries_sql.CONTAMINATION,
     queries.archived_pages: queries_sql.PAGE_RECORDS,
     queries.nearest_embeddings: queries_sql.LARGEST_INNER_PRODUCTS,
+    queries.deduplicated_lines: queries_sql.KEPT_LINES,
 }
 
 
