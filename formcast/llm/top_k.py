@@ -5,15 +5,24 @@ shard's vectors by each dimension and runs the algorithm for each query of a blo
 of every shard contain the best ``k`` of all, so merging them is exact.
 """
 
-from math import ceil, prod
+from collections.abc import Iterator
+from itertools import product
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.arrays import expand_ranges
+from formcast.llm.vectors import (
+    LONG,
+    by_magnitude,
+    length_bits,
+    matrices,
+    search_grid,
+    whole_vectors,
+)
+from formcast.operators.ranking import first_n
 from formcast.operators.reuse import checkpointed
 
 SCALE = 1024
@@ -21,8 +30,6 @@ SHARD_ROWS = 8192
 BLOCK_ROWS = 8192
 
 _FIRST_DEPTH = 16
-# With squared lengths below this, every inner product fits in 64 bits.
-_MAX_SQUARED_LENGTH = 9e18
 # The bound can exceed 64 bits, so it is summed in doubles and widened by more than their error.
 _BOUND_MARGIN = 1e-9
 
@@ -32,25 +39,20 @@ def quantize(
 ) -> DataFrame:
     """``vec_id`` and ``vector``, whose components are ``floor(scale * x)``, for exact scores.
 
-    Rows take no part if they lack an id or a vector, hold a null or non-finite component, or are
-    so long (about three billion after scaling) that a score could overflow. Further columns are
-    ignored.
+    Rows take no part if they lack an id or a vector, or hold a null or non-finite component.
+    Vectors of any magnitude stay. Further columns are ignored.
     """
-    scaled = F.transform(embeddings[vector_col], lambda x: x.cast("double") * scale)
-    rows = embeddings.select(embeddings[id_col].cast("long"), scaled).toDF("vec_id", "vector")
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(F.isnotnull("vec_id") & (squared_length < _MAX_SQUARED_LENGTH))
-    return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+    rows = embeddings.select(embeddings[id_col].cast("long"), embeddings[vector_col])
+    return whole_vectors(rows.toDF("vec_id", "vector"), scale)
 
 
-def _exact_type(questions: np.ndarray, vectors: np.ndarray) -> type:
-    """The fastest number type in which all components and inner products are exact.
-
-    No partial sum of an inner product exceeds the product of the two vectors' lengths.
-    """
-    reach = prod(np.linalg.norm(side, axis=1).max(initial=1) for side in (questions, vectors))
-    exact = (kind for kind in (np.float32, np.float64) if reach < 2 ** np.finfo(kind).nmant)
-    return next(exact, np.int64)
+def _in_exact_type(*sides: np.ndarray) -> list[np.ndarray]:
+    """Two matrices in the fastest number type in which all their inner products are exact."""
+    bits = sum(length_bits(side).max() for side in sides)
+    for kind, exact_bits in {np.float32: 23, np.float64: 52, np.int64: 62}.items():
+        if bits < exact_bits:
+            return [side.astype(kind) for side in sides]
+    return [np.frompyfunc(int, 1, 1)(side) for side in sides]
 
 
 class SortedLists:
@@ -75,7 +77,8 @@ class SortedLists:
         weights = query[dimensions].astype(np.float64)
         lists = dimensions + len(query) * (weights > 0)
         unseen = self._ids != query_id
-        ids = scores = np.empty(0, np.int64)
+        whole = object if query.dtype == object else np.int64
+        ids, scores = np.empty(0, np.int64), np.empty(0, whole)
         depth = 0
         while unseen.any():
             read = self._lists[lists, depth : max(2 * depth, _FIRST_DEPTH)]
@@ -85,35 +88,26 @@ class SortedLists:
             fresh = np.flatnonzero(met & unseen)
             unseen[fresh] = False
             self.scored += len(fresh)
-            floor = scores[-1] if len(scores) == k else np.iinfo(np.int64).min
-            products = (self._vectors.take(fresh, axis=0) @ query).astype(np.int64)
+            floor = scores[-1] if len(scores) == k else -np.inf
+            products = (self._vectors.take(fresh, axis=0) @ query).astype(whole)
             ids = np.append(ids, self._ids[fresh[products >= floor]])
             scores = np.append(scores, products[products >= floor])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             frontier = weights * self._vectors[read[:, -1], dimensions]
             bound = frontier.sum() + _BOUND_MARGIN * np.abs(frontier).sum()
-            if len(scores) == k and bound < scores[-1]:
+            if len(scores) == k and float(bound) < int(scores[-1]):
                 break
         return np.column_stack([np.full(len(ids), query_id), ids, scores])
 
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Columns of vectors as matrices of one width, padded with zeros."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    width = np.concatenate(lengths).max(initial=1)
-    matrices = [np.zeros((len(column), width), np.int64) for column in columns]
-    for matrix, column, sizes in zip(matrices, columns, lengths):
-        matrix[expand_ranges(0, sizes)] = pc.list_flatten(column).to_numpy()
-    return matrices
-
-
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count)).cast("int")
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _best_of_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[np.ndarray]:
+    query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
+    left, right = matrices(block["vector"], shard["vector"])
+    for asking, offered in product(by_magnitude(left), by_magnitude(right)):
+        questions, vectors = _in_exact_type(left[asking], right[offered])
+        lists = SortedLists(ids[offered], vectors)
+        yield from (lists.top(*query, k) for query in zip(query_ids[asking], questions))
 
 
 def top_k(
@@ -128,7 +122,8 @@ def top_k(
     Both inputs come from ``quantize``. Ties go to the smaller id, and a query has fewer results
     only if there are fewer candidates; rows with its own id are none. A repeated candidate takes
     a rank for each row. A repeated query id asks once, with its least vector. Shorter vectors
-    count as padded with zeros. An empty input gives an empty result.
+    count as padded with zeros. An empty input gives an empty result. Scores are exact at any
+    size, and the job fails only if one that it returns does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -141,23 +136,14 @@ def top_k(
     offered = distinct.select("vec_id", F.explode(copies).alias("vector"))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        matrices = _matrices(block["vector"], shard["vector"])
-        kind = _exact_type(*matrices)
-        questions, vectors = (matrix.astype(kind) for matrix in matrices)
-        lists = SortedLists(shard["vec_id"].to_numpy(), vectors)
-        found = [lists.top(*query, k) for query in zip(block["vec_id"].to_numpy(), questions)]
-        columns = np.concatenate([np.empty((0, 3), np.int64), *found]).T
-        return pa.table(list(columns), names=["query_id", "vec_id", "score"])
-
-    def cells(rows: DataFrame, block: Column, shard: Column):
-        placed = rows.withColumn("block", block).withColumn("shard", shard)
-        cell = (F.col("block").cast("long") * shards + F.col("shard")).alias("cell")
-        return placed.select(cell, "vec_id", "vector").groupBy("cell")
-
-    found = (
-        cells(asked, _one_of(blocks), _each_of(shards))
-        .cogroup(cells(offered, _each_of(blocks), _one_of(shards)))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        found = np.concatenate([np.empty((0, 3), np.int64), *_best_of_shard(block, shard, k)])
+        fitting = found.clip(LONG.min, LONG.max)
+        columns = np.column_stack([fitting, np.sign(found - fitting)[:, -1]]).astype(np.int64).T
+        return pa.table(list(columns), names=["query_id", "vec_id", "score", "overflow"])
+
+    schema = "query_id long, vec_id long, score long, overflow long"
+    found = search_grid(asked, offered, blocks, shards, search, schema)
+    best = first_n(found, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], k, "rank")
+    too_large = F.raise_error(F.format_string("a score of %d exceeds 64 bits", "query_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(too_large)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
+from formcast.llm import queries
 from formcast.llm.top_k import SortedLists, quantize, top_k
 from tests.llm.made_up import bag, frame
 
@@ -41,7 +43,7 @@ def test_shards_and_blocks_give_the_exact_result_on_odd_rows(spark, sizes):
     usable = [*enumerate(vectors), (60, []), (63, [0.0] * 4), (66, [-0.0001]), (69, vectors[3])]
     usable += [(72, [9.0, 9.0])] * 3 + [(75, [0.0, 0.0, 9.0])] * 40 + [(78, [2.0**21, 0.0])]
     unusable = [(81, None), (84, [1.0, None]), (87, [nan]), (90, [-inf])]
-    unusable += [(93, [3e38]), (None, [1.0])]
+    unusable += [(None, [1.0])]
     rows = quantize(frame(spark, usable + unusable, EMBEDDINGS))
     whole = [(i, [floor(1024 * x) for x in vector]) for i, vector in usable]
     assert bag(top_k(rows.where("vec_id % 3 = 0"), rows, 10, **sizes).collect()) == bag(
@@ -67,3 +69,30 @@ def test_large_scores_that_differ_by_one_are_told_apart(spark, bits):
 def test_few_candidates_give_few_results(spark, size):
     rows = quantize(frame(spark, [(i, [1.0]) for i in range(size)], EMBEDDINGS))
     assert top_k(rows, rows, 10).count() == size * (size - 1)
+
+
+@pytest.mark.background
+def test_huge_vectors_take_part_and_only_a_returned_overflow_fails(spark):
+    vectors = [[1.0, 0.0], [3e6, 0.0], [0.5, 0.0], [-3e38, 0.0], [2.0, 3e38], [3e38, 0.0]]
+    rows = quantize(frame(spark, list(enumerate(vectors)), EMBEDDINGS))
+    first = rows.where("vec_id = 0")
+    assert bag(top_k(first, rows.where("vec_id < 5"), 3).collect()) == [
+        (0, 1, 1, 3_145_728_000_000),
+        (0, 2, 4, 2**21),
+        (0, 3, 2, 2**19),
+    ]
+    assert bag(top_k(rows.where("vec_id = 4"), first, 3).collect()) == [(4, 1, 0, 2**21)]
+    with pytest.raises(SparkRuntimeException, match="exceeds 64 bits"):
+        top_k(first, rows, 3).collect()
+
+
+@pytest.mark.background
+def test_the_report_equals_brute_force_on_supplied_embeddings(spark, medium_tables):
+    rows = queries.read_table(spark, medium_tables, "embeddings").collect()
+    whole = [(row.vec_id, [floor(1024 * x) for x in row.embedding]) for row in rows]
+    assert bag(queries.nearest_embeddings(spark, medium_tables).collect()) == bag(
+        (query_id, rank, *best[1:])
+        for query_id, query in whole
+        if query_id % 100 == 0
+        for rank, best in enumerate(brute_force(query_id, query, whole, 10), start=1)
+    )
