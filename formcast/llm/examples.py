@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.texts import utf8
+from formcast.operators.reuse import checkpointed
 
 log = logging.getLogger(__name__)
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
 _LOTS = 2**53
+_SPARE_LOTS = 100
+_MIN_TEXTS = 4
+_PASSAGES = 16
 
 
 def is_held_out(doc_id: str) -> Column:
@@ -22,9 +26,11 @@ def is_held_out(doc_id: str) -> Column:
 
 @dataclass(frozen=True)
 class SampleBound:
-    """A model is fitted in one process, on at most ``rows`` whole texts of ``text_bytes`` in all.
+    """A model is fitted in one process, on at most ``rows`` texts of ``text_bytes`` in all.
 
-    Texts of more than ``longest`` bytes would crowd out the others and are never drawn.
+    Every text can be drawn. One that has more than ``longest`` bytes, or a quarter of its label's
+    share, would crowd out the others, and stands in the sample as evenly spaced passages of that
+    size together.
     """
 
     rows: int = 8000
@@ -32,33 +38,47 @@ class SampleBound:
     longest: int = 2**19
 
 
+def _passages(text: Column, budget: int) -> Column:
+    """The bytes of a text if they fit the budget, else passages from its start to its end."""
+    size, count = F.octet_length(text).cast("long"), min(_PASSAGES, budget // _PASSAGES + 1)
+    length = budget // count
+    starts = (F.floor((size - length) * n / max(count - 1, 1)) + 1 for n in range(count))
+    spread = F.concat(*[F.substr(text, start.cast("int"), F.lit(length)) for start in starts])
+    return F.when(size <= budget, text).otherwise(spread)
+
+
 def sample_examples(
     examples: DataFrame, bound: SampleBound, balanced: bool
 ) -> tuple[list, list[bytes]]:
     """The labels and texts of a random sample of distinct rows of ``label`` and ``text``.
 
-    If ``balanced``, every label gets an equal share of the bound, so that rare ones are learned
-    too. A row's chance depends on its content alone, and so the sample does not depend on order
-    or partitioning. Rows without a label are not drawn.
+    If ``balanced``, every label fills an equal share of the bound and so has at least one example.
+    More labels than the bound can hold are an error. A row's lot depends on its content alone, so
+    the sample does not depend on order or partitioning. Rows without a label are not drawn.
     """
-    size, lot = F.octet_length("text"), F.pmod(F.xxhash64("label", "text"), F.lit(_LOTS)) / _LOTS
     stratum = (F.col("label") if balanced else F.lit(0)).alias("stratum")
-    rows = examples.select(stratum, "label", utf8("text").alias("text"))
-    rows = rows.where(F.isnotnull("label") & (size <= bound.longest))
-    totals = rows.groupBy("stratum").agg(F.count("*"), F.sum(size)).take(bound.rows + 1)
-    if len(totals) > bound.rows:
-        raise ValueError(f"a sample of {bound.rows} rows cannot hold every label")
-    if not totals:
+    lot = F.pmod(F.xxhash64("label", "text"), F.lit(_LOTS)) / _LOTS
+    labelled = examples.where(F.isnotnull("label"))
+    rows = labelled.select(stratum, "label", utf8("text").alias("text")).withColumn("lot", lot)
+    size = F.octet_length("text").alias("size")
+    tickets = checkpointed(rows.select("stratum", "lot", size).distinct())
+    most_labels = min(bound.rows, bound.text_bytes // _MIN_TEXTS)
+    counts = dict(tickets.groupBy("stratum").count().take(most_labels + 1))
+    if len(counts) > most_labels:
+        raise ValueError(f"{bound} cannot hold every label")
+    if not counts:
         log.warning("there is no labelled text to learn from")
         return [], []
-    most_rows, most_bytes = bound.rows // len(totals), bound.text_bytes // len(totals)
-    chances = F.map_from_arrays(
-        F.lit([name for name, _, _ in totals]),
-        F.lit([min(most_rows / count, most_bytes / max(volume, 1)) for _, count, volume in totals]),
-    )
-    drawn = rows.where((lot < chances[F.col("stratum")]) & (size <= most_bytes)).distinct()
+    most_rows, most_bytes = bound.rows // len(counts), bound.text_bytes // len(counts)
+    longest = min(bound.longest, most_bytes // _MIN_TEXTS)
+
+    # Only the lots that can matter are ranked, so that no task meets all rows of a label.
+    sizes = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+    likely = tickets.where(F.col("lot") * sizes[F.col("stratum")] < 2 * most_rows + _SPARE_LOTS)
     in_turn = Window.partitionBy("stratum").orderBy("lot")
-    within = (F.count("*").over(in_turn) <= most_rows) & (F.sum(size).over(in_turn) <= most_bytes)
-    kept = drawn.withColumn("lot", lot).withColumn("within", within).where("within")
-    sample = kept.toArrow().sort_by("lot")
+    taken = F.sum(F.least("size", F.lit(longest))).over(in_turn)
+    within = (F.count("*").over(in_turn) <= most_rows) & (taken <= most_bytes)
+    drawn = likely.withColumn("within", within).where("within").select("lot")
+    texts = rows.join(F.broadcast(drawn), "lot").withColumn("text", _passages(rows.text, longest))
+    sample = texts.distinct().toArrow().sort_by("lot")
     return sample["label"].to_pylist(), sample["text"].to_pylist()

@@ -6,7 +6,7 @@ that it never sees then calibrates the probabilities, so that rejecting below a
 means what it says. Prediction reads whole texts in one pass without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import product
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import balanced_slices, expand_ranges, offsets_of, sum_ranges
 from formcast.llm.examples import SampleBound, sample_examples
-from formcast.llm.texts import BATCH_BYTES, folded_words, map_texts
+from formcast.llm.texts import BATCH_BYTES, fold, map_texts, split_at_spaces
 from formcast.sources import model_files
 
 UNDETERMINED = "und"
@@ -54,17 +54,31 @@ class Training:
     seed: int = 42
 
 
+def spelling(text: str) -> bytes:
+    """The text's words in lower case, with spaces for the digits and marks between them."""
+    return fold(text.lower().encode().translate(_WITHOUT_DIGITS))
+
+
+def word_runs(spelled: bytes, size: int) -> Iterator[bytes]:
+    """A spelling in parts of about ``size`` bytes, which have the same subwords as the whole."""
+    start, step = 0, max(size, LONGEST_WORD)
+    while len(spelled) - start > step:
+        word = max(spelled.rfind(b" ", start, start + step) + 1, start)
+        cut = start + step - (start + step - word) % LONGEST_WORD
+        yield spelled[start:cut]
+        start = cut
+    yield spelled[start:]
+
+
 class Subwords:
-    """The hashed subwords of some texts, listed once for each distinct word.
+    """The hashed subwords of some spellings, listed once for each distinct word.
 
-    Words are lower-cased and digits part them. A subword is a run of 2 to ``LONGEST_SUBWORD``
-    bytes of a word with a space on either side. Scripts without spaces are cut into words of
-    ``LONGEST_WORD`` bytes.
+    A subword is a run of 2 to ``LONGEST_SUBWORD`` bytes of a word with a space on either side.
+    Scripts without spaces are cut into words of ``LONGEST_WORD`` bytes.
     """
 
-    def __init__(self, texts: Sequence[str]):
-        plain = [text.lower().encode().translate(_WITHOUT_DIGITS) for text in texts]
-        words = folded_words(plain, LONGEST_WORD)
+    def __init__(self, spellings: Sequence[bytes]):
+        words = split_at_spaces(spellings, LONGEST_WORD)
         self.codes, self.text_offsets = words.codes, words.offsets
         spaced = np.frombuffer(b" ".join([b"", *words.terms.to_pylist(), b""]), np.uint8)
         inside = spaced != ord(" ")
@@ -113,12 +127,17 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _descend(
     subwords: Subwords, targets: np.ndarray, texts: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The embeddings and the softmax weights. Embeddings of unseen subwords stay zero."""
+    """The embeddings and the softmax weights. Embeddings of unseen subwords stay zero.
+
+    Texts are drawn by the root of their length, so a language with a few long ones is seen often.
+    """
     random, width = np.random.default_rng(training.seed), training.dimensions
+    weights = np.sqrt(np.diff(subwords.text_offsets)[texts].clip(1))
+    batches = random.choice(texts, (training.steps, training.spans), p=weights / weights.sum())
+    rates = np.linspace(training.learning_rate, 0, training.steps, endpoint=False)
     embeddings = np.zeros((2**BUCKET_BITS, width), np.float32)
     output = random.normal(0, 1, (width, targets.max() + 1)).astype(np.float32)
-    for rate in np.linspace(training.learning_rate, 0, training.steps, endpoint=False).tolist():
-        batch = random.choice(texts, training.spans)
+    for batch, rate in zip(batches, rates.tolist()):
         runs, buckets = subwords.listed(*subwords.random_runs(batch, training.span_words, random))
         counts = np.bincount(runs, minlength=len(batch))
         shares = (1 / np.maximum(counts, 1)).astype(np.float32)[:, None]
@@ -187,8 +206,8 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from a bounded sample of the rows that have a language and at least one letter.
 
-        Every language gets an equal share of the sample. Repeated rows count once, and further
-        columns are ignored.
+        Every language gets an equal share of the sample, however few or long its texts are.
+        Repeated rows count once, and further columns are ignored.
         """
         examples = docs.select(docs[lang_col].alias("label"), docs[text_col].alias("text"))
         lettered = examples.where(F.col("text").rlike(r"\p{L}"))
@@ -204,7 +223,7 @@ class LanguageModel:
         by_language, turns = np.argsort(targets, kind="stable"), expand_ranges(1, counts)[1]
         fitted, spared = (by_language[(turns % _CALIBRATION_EVERY == 0) == s] for s in (0, 1))
         spared = spared if len(spared) else fitted
-        subwords = Subwords([text.decode(errors="replace") for text in texts])
+        subwords = Subwords([spelling(text.decode(errors="replace")) for text in texts])
         embeddings, output = _descend(subwords, targets, fitted, training)
         trained = embeddings.any(axis=1)
         table = np.column_stack([embeddings @ output, trained, np.ones_like(trained)])
@@ -229,8 +248,9 @@ class LanguageModel:
     def _totals(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's summed table rows and number of words. Long texts are added up in parts."""
         sums, n_words = np.zeros((len(texts), self.table.shape[1])), np.zeros(len(texts))
-        owners, numbers = expand_ranges(0, np.array([len(t) // BATCH_BYTES + 1 for t in texts]))
-        parts = [texts[i][n * BATCH_BYTES : (n + 1) * BATCH_BYTES] for i, n in zip(owners, numbers)]
+        cut = [list(word_runs(spelling(text), BATCH_BYTES)) for text in texts]
+        owners = np.repeat(np.arange(len(texts)), list(map(len, cut)))
+        parts = [part for own in cut for part in own]
         for batch in balanced_slices(list(map(len, parts)), 2 * BATCH_BYTES):
             subwords = Subwords(parts[batch])
             starts, sizes = subwords.text_offsets[:-1], np.diff(subwords.text_offsets)

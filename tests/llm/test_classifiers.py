@@ -1,3 +1,4 @@
+import re
 import zlib
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from formcast.llm import language, quality, queries
 from formcast.llm.examples import SampleBound, sample_examples
-from formcast.llm.language import LanguageModel, Subwords
+from formcast.llm.language import LanguageModel, Subwords, spelling, word_runs
 from formcast.llm.quality import Chunks, QualityModel, Weights
 from formcast.sources.storage import scratch_folder
 from tests.llm.made_up import SYLLABLES, frame, junk, odd_documents, prose, write_tables
@@ -116,12 +117,12 @@ def test_held_out_quality_is_predicted_without_its_labels(spark, medium_tables,
 
 
 def test_subwords_stay_within_their_words():
-    subwords = Subwords(["Ab, x1ab", ""])
+    subwords = Subwords([spelling("Ab, x1ab"), b""])
     assert subwords.codes.tolist() == [0, 1, 0] and subwords.text_offsets.tolist() == [0, 3, 3]
     # " ab " has three pairs, two triples and itself; " x " has two pairs and itself.
     assert subwords.term_offsets.tolist() == [0, 6, 9] and len(set(subwords.buckets)) == 9
-    assert (subwords.buckets[6:] == Subwords(["x"]).buckets).all()
-    assert Subwords(["漢" * 33, "z" * 48]).text_offsets.tolist() == [0, 3, 4]
+    assert (subwords.buckets[6:] == Subwords([b"x"]).buckets).all()
+    assert Subwords([spelling("漢" * 33), b"z" * 48]).text_offsets.tolist() == [0, 3, 4]
 
 
 def test_confidence_is_calibrated_where_labels_are_partly_wrong():
@@ -173,3 +174,90 @@ def test_held_out_languages_are_predicted_without_their_labels(
     assert (found.held_out == found.doc_id.map(held_out)).all() and len(found) == 1000
     assert "xx" not in set(found.lang_pred) and found.score.between(0, 1).all()
     assert (tested.lang_pred == tested.lang).mean() >= 0.99 and tested.rejected.mean() <= 0.01
+
+
+def plain_quality(parameters, text):
+    """The network's probability, one chunk, place and filter at a time."""
+    weights, text = Weights.within(parameters.astype(float)), text.ljust(128, b"\xff")
+    logits = []
+    for start in [*range(0, len(text) - 128, 120), len(text) - 128]:
+        responses = [
+            sum(weights.filters[offset, text[place + offset]] for offset in range(4))
+            for place in range(start, start + 125)
+        ]
+        units = np.maximum(np.max(responses, axis=0) @ weights.hidden + weights.hidden_bias, 0)
+        logits.append(units @ weights.output + weights.output_bias[0])
+    return 1 / (1 + np.exp(-np.mean(logits)))
+
+
+def test_quality_scores_equal_a_plain_forward_pass():
+    parameters = 3 * quality.initial_parameters(np.random.default_rng(0))
+    texts = [prose(size, 999, "bb").encode()[:size] for size in (0, 3, 128, 129, 248, 249, 2500)]
+    expected = [plain_quality(parameters, text) for text in texts]
+    np.testing.assert_allclose(QualityModel(parameters).probabilities(texts), expected, rtol=1e-4)
+
+
+@pytest.mark.background
+def test_a_text_of_several_batches_is_scored_whole(spark):
+    parameters = quality.initial_parameters(np.random.default_rng(1))
+    halves = [prose(0, 99)[:120], junk(0, 99)[:120]]
+    text = frame(spark, [(1, halves[0] * 12_000 + halves[1] * 12_000)])
+    chances = np.array([plain_quality(parameters, (half * 2)[:128].encode()) for half in halves])
+    expected = 1 / (1 + np.exp(-np.log(chances / (1 - chances)).mean()))
+    assert abs(chances[0] - chances[1]) > 0.002
+    (score,) = text.select(QualityModel(parameters).score("text")).first()
+    assert score == pytest.approx(expected, abs=1e-5)
+
+
+def plain_subwords(text):
+    """The hash buckets of each word of a text."""
+    for word in re.findall(rb"[a-z\x80-\xff]{1,48}", text.lower().encode()):
+        spaced = b" %b " % word
+        grams = (spaced[i : i + n] for n in range(2, 6) for i in range(len(spaced) - n + 1))
+        yield [int.from_bytes(gram) * 0x9E3779B97F4A7C15 % 2**64 >> 46 for gram in grams]
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 50, 97, 2**20])
+def test_languages_equal_a_plain_forward_pass_at_any_batch_size(batch_bytes, monkeypatch):
+    monkeypatch.setattr(language, "BATCH_BYTES", batch_bytes)
+    table = np.random.default_rng(0).normal(size=(2**language.BUCKET_BITS, 5))
+    table[:, -2:] = 1
+    model = LanguageModel(tuple(SYLLABLES), table, language.Calibration(9.0, 4.0))
+    texts = [prose(i, 70, lang).title() for i, lang in enumerate(SYLLABLES)]
+    texts += ["x", f"a1b {'漢字かな' * 50}, {'z' * 96} {'y' * 97}", " " * 200 + "ΟΔΟΣ"]
+    for text, found in zip(texts, model.identify([text.encode() for text in texts]).to_pylist()):
+        words = list(plain_subwords(text))
+        parts = Subwords(list(word_runs(spelling(text), batch_bytes)))
+        assert sorted(parts.listed(0, [len(parts.codes)])[1]) == sorted(sum(words, []))
+        odds = np.exp(table[sum(words, []), :3].mean(axis=0) * 9 * len(words) / (len(words) + 4))
+        assert found["lang"] == model.languages[odds.argmax()]
+        assert found["score"] == pytest.approx(odds.max() / odds.sum())
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    texts = [prose(0, 40, lang).encode() for lang in ("cc", "bb")]
+    model = LanguageModel.fit_texts(["cc", "bb"], texts, language.Training(steps=20))
+    model.table[:, 0] = model.table[:, 1]
+    assert model.identify(texts).to_pylist() == [dict(lang="bb", score=0.5, rejected=False)] * 2
+
+
+@pytest.mark.background
+def test_a_language_with_only_very_long_texts_is_learned_and_kept(spark):
+    letters = np.array([*"абвгдежзиклмнопрстуфхцчшыэюя", *" " * 5])
+    long = ["".join(np.random.default_rng(i).choice(letters, 350_000)) for i in range(12)]
+    rows = [(i, prose(i, 40, lang), lang) for i, lang in enumerate(["aa", "bb"] * 200)]
+    docs = frame(spark, [*rows, *((-1 - i, text, "ru") for i, text in enumerate(long))], SPOKEN)
+    model = LanguageModel.fit(docs)
+    assert model.languages == ("aa", "bb", "ru")
+    assert model.keep_identified(docs).count() == len(rows) + len(long)
+
+
+@pytest.mark.background
+def test_every_label_gets_examples_or_the_bound_is_refused(spark):
+    rows = [(f"label {i % 150}", f"{i} " * 900) for i in range(600)] + [("copied", "x")] * 5000
+    examples = frame(spark, rows, "label string, text string")
+    labels, texts = sample_examples(examples, SampleBound(400, 100_000), balanced=True)
+    assert set(labels) == set(dict(rows)) and len(labels) <= 400
+    assert 40_000 < sum(map(len, texts)) <= 100_000
+    with pytest.raises(ValueError, match="cannot hold every label"):
+        sample_examples(examples, SampleBound(rows=150), balanced=True)
