@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import offsets_of
 from formcast.llm.bin_packing import Placement, place_lengths
-from formcast.llm.texts import limit_arrow_batches, release_memory, slices_by_bytes, utf8
+from formcast.llm.texts import release_memory, slices_by_bytes, utf8
 from formcast.llm.token_ids import BATCH_BYTES, ID, batch_encoder
 from formcast.llm.vocabularies import Vocabulary
 from formcast.operators.reuse import stored
@@ -36,6 +36,9 @@ def cut_pieces(
     A document longer than ``capacity`` is cut into pieces of that length and a rest. ``ids``
     holds little-endian unsigned 32-bit numbers. Repeated rows and rows without an id are cut like
     any other, further columns are ignored, and an empty table gives an empty result.
+
+    A ``.json`` tokenizer is given a long text in stretches, with or without white space, so the
+    text costs memory only for itself and its ids.
     """
     ending = np.array(end_id, ID).tobytes()
     step = capacity * ID.itemsize
@@ -56,7 +59,6 @@ def cut_pieces(
                 yield pa.record_batch({"doc_id": owners, "piece": numbers, "ids": pieces})
         release_memory()
 
-    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(docs[id_col].alias("doc_id"), utf8(text_col).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(cut, f"doc_id {id_type}, piece long, ids binary").select(

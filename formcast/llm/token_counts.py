@@ -60,7 +60,8 @@ def token_count(
     """The number of tokens that the tokenizer gives the whole text, without begin or end marks.
 
     Null and empty texts have none. The two sizes never change a count: a stretch without a safe
-    boundary stays one chunk, however long it is.
+    boundary stays one chunk, however long it is. SentencePiece needs about 60 bytes of memory for
+    each byte of such a stretch.
     """
     if chunk_chars < 1 or batch_bytes < 1:
         raise ValueError("chunk_chars and batch_bytes must be positive")

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from formcast.llm.arrays import balanced_slices, offsets_of, sum_ranges
-from formcast.llm.texts import spaced_runs, split_at_spaces
+from formcast.llm.texts import plain_spaces, spaced_runs, split_at_spaces
 from formcast.llm.vocabularies import Encoder, Vocabulary
 
 ID = np.dtype("<u4")
@@ -21,7 +21,6 @@ MEMORY_BYTES = 24 * 2**20
 _WORDS_PER_TEXT = 64
 _TEXTS_PER_CALL = 16
 _KNOWN = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
-_TO_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
 # Punctuation that belongs neither to contractions nor to the spelling of special tokens.
 _MARKS = '!"#$%&()*+,-./:;?@'
 _MARK_AFTER_LETTER = re.compile(f"[{re.escape(_MARKS)}](?<=[a-z].)".encode())
@@ -36,7 +35,7 @@ def _encode_whole(encoder: Encoder, texts: Sequence[bytes]) -> list[bytes]:
 def _spaced_out(text: bytes) -> bytes:
     """The text as valid UTF-8 with plain spaces only, and one between a letter and a mark."""
     valid = text.decode(errors="replace").encode()
-    return _MARK_AFTER_LETTER.sub(rb" \g<0>", valid.translate(_TO_SPACES))
+    return _MARK_AFTER_LETTER.sub(rb" \g<0>", plain_spaces(valid))
 
 
 def _entries(words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:

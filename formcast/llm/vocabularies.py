@@ -2,7 +2,8 @@
 
 import os
 import re
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -11,10 +12,16 @@ import numpy as np
 import sentencepiece
 import tokenizers
 
+from formcast.llm.arrays import balanced_slices
+
+# The tokenizers library needs some 300 bytes for each byte of a call.
+CALL_CHARS = 2**15
+
 # How SentencePiece spells a space.
 _SPACE_MARK = "▁"
 _WORD_END = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 _CONTEXT_CHARS = 8
+_SHARED_TOKENS = 16
 
 
 class PieceEncoder:
@@ -69,11 +76,47 @@ class JsonEncoder:
         two_words = normalizer.normalize_str("a b") if normalizer else "a b"
         self._splits_words = bool(splitter) and len(splitter.pre_tokenize_str(two_words)) > 1
 
-    def _encodings(self, texts: Sequence[str]) -> list[tokenizers.Encoding]:
-        return self._model.encode_batch_fast(list(texts), add_special_tokens=False)
+    def stretches(self, text: str, call_chars: int = CALL_CHARS) -> Iterator[list[int]]:
+        """The ids of a whole text, part by part, from calls of about ``call_chars`` characters.
 
-    def encode(self, texts: Sequence[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._encodings(texts)]
+        Each call starts at a token of the call before, well short of its end, and counts only if
+        it repeats that call's next tokens. That holds inside an endless word too, as a row of
+        byte-pair tokens is right if every two neighbours are. Where no such place is found, the
+        stretch is doubled.
+        """
+
+        def call(start: int, size: int) -> tokenizers.Encoding:
+            return self._model.encode(text[start : start + size], add_special_tokens=False)
+
+        start, size, current = 0, call_chars, call(0, call_chars)
+        while start + size < len(text):
+            ids, last = current.ids, len(current) - 2 * _SHARED_TOKENS
+            for token in range(last, max(last - 4 * _SHARED_TOKENS, 0), -1):
+                (_, before), (place, _) = map(current.token_to_chars, (token - 1, token))
+                if not 0 < before <= place or unicodedata.combining(text[start + place]):
+                    continue
+                following = call(start + place, further := max(call_chars, 4 * (size - place)))
+                if following.ids[:_SHARED_TOKENS] == ids[token : token + _SHARED_TOKENS]:
+                    yield ids[:token]
+                    start, size, current = start + place, further, following
+                    break
+            else:
+                size *= 2
+                current = call(start, size)
+        yield current.ids
+
+    def _encodings(self, texts: Sequence[str]) -> Iterator[tokenizers.Encoding | np.ndarray]:
+        for part in balanced_slices(list(map(len, texts)), CALL_CHARS):
+            short = [text for text in texts[part] if len(text) <= CALL_CHARS]
+            encoded = iter(self._model.encode_batch_fast(short, add_special_tokens=False))
+            for text in texts[part]:
+                if len(text) <= CALL_CHARS:
+                    yield next(encoded)
+                else:
+                    yield np.concatenate([np.array(ids, np.uint32) for ids in self.stretches(text)])
+
+    def encode(self, texts: Sequence[str]) -> list[Sequence[int]]:
+        return [getattr(encoding, "ids", encoding) for encoding in self._encodings(texts)]
 
     def lengths(self, texts: Sequence[str]) -> list[int]:
         return list(map(len, self._encodings(texts)))

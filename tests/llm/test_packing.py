@@ -1,9 +1,12 @@
 import os
 import struct
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, chain
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -146,6 +149,53 @@ def test_a_text_of_many_batches_keeps_its_ids():
     assert encoder(WORDS)([b"", sentence.encode() * 20_000, b" "]) == [b"", ids * 20_000, b""]
 
 
+@cache
+def stretcher(name):
+    return Vocabulary.read(name).encoder()
+
+
+UNSPACED = {
+    "Japanese": "日本語の文章には、単語の間に空白がありません。",
+    "one word": "acgt",
+    "one letter": "z",
+    "numbers": "0123456789,,.",
+    "marks": "!'s=-",
+    "accents": "ae\u0301\u0323\u1100\u1161\u11a8😀",
+    "anything": FRAGMENTS,
+}
+
+
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+@pytest.mark.parametrize("kind", UNSPACED)
+def test_stretches_give_the_ids_of_the_whole_text(name, kind):
+    text = "".join(np.random.default_rng(0).choice(list(UNSPACED[kind]), 40_000))
+    expected = library(name).encode(text, add_special_tokens=False).ids
+    for call_chars in (50, 700):
+        stretches = list(stretcher(name).stretches(text, call_chars))
+        assert list(chain(*stretches)) == expected and len(stretches) > 20
+    assert encoder(name)([text.encode()]) == [as_bytes(expected)]
+
+
+MEMORY_PROBE = """
+import random, re, sys
+from formcast.llm.token_ids import batch_encoder
+from formcast.llm.vocabularies import Vocabulary
+block = "".join(random.Random(0).choices(sys.argv[2], k=100_003)).encode()
+(ids,) = batch_encoder(Vocabulary.read(sys.argv[1]))([block * (10_000_000 // len(block) + 1)])
+print(len(ids) // 4, re.search(r"VmHWM:\\s*(\\d+)", open("/proc/self/status").read())[1])
+"""
+
+
+@pytest.mark.background
+@pytest.mark.skipif(sys.platform != "linux", reason="reads the peak memory from /proc")
+@pytest.mark.parametrize("kind", ["Japanese", "numbers"])
+def test_ten_megabytes_without_white_space_take_little_memory(kind):
+    command = [sys.executable, "-c", MEMORY_PROBE, WORDS, UNSPACED[kind]]
+    output = subprocess.check_output(command, cwd=Path(__file__).parents[2])
+    tokens, peak_kilobytes = map(int, output.split())
+    assert tokens > 4_000_000 and peak_kilobytes < 480_000
+
+
 @pytest.mark.background
 def test_odd_rows_can_be_read_back_from_the_assembled_sequences(spark):
     rows = [*odd_documents(), *((i, prose(i, i)) for i in range(60)), *[(77, "a copy")] * 300]
