@@ -41,6 +41,11 @@ STANDARD_NOTICES = {
         the GNU Lesser General Public License as published by the Free Software Foundation; either
         version 2.1 of the License, or (at your option) any later version.
     """,
+    "LGPL-3.0": """
+        This program is free software: you can redistribute it and/or modify it under the terms of
+        the GNU Lesser General Public License as published by the Free Software Foundation, either
+        version 3 of the License, or (at your option) any later version.
+    """,
     "AGPL-3.0": """
         This program is free software: you can redistribute it and/or modify it under the terms of
         the GNU Affero General Public License as published by the Free Software Foundation, either
@@ -69,6 +74,7 @@ STANDARD_NOTICES["BSD-3-Clause"] = (
 # What one-line statements call each license, and the words with which they lead up to it.
 COMMON_NAMES = {
     "MIT": "the MIT License",
+    "MIT-0": "the MIT No Attribution License",
     "Apache-2.0": "the Apache License, Version 2.0",
     "BSD-2-Clause": "the BSD 2-Clause License",
     "BSD-3-Clause": "the BSD 3-Clause License",

@@ -5,6 +5,7 @@ verifies each of them. So no reported match is false, and a true one is missed w
 chosen probability.
 """
 
+import re
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
 from math import ceil
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import offsets_of
 from formcast.llm.license_notices import NOTICES
-from formcast.llm.texts import fold, folded_words, map_texts
+from formcast.llm.texts import fold_unicode, map_texts, split_at_spaces
 from formcast.llm.window_bands import WindowBands
 
 SHINGLE_WORDS = 5
@@ -28,6 +29,9 @@ BAND_ROWS = 2
 
 # 2**64 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_WORDS_AFTER_MARK = 2
+_IDENTIFIER = re.compile(r"SPDX-License-Identifier: (\S+)")
+_VERSION = re.compile(r"(?<=version )\d+(?:\.\d+)*|\d+(?:\.\d+)+", re.IGNORECASE)
 _MATCH = pa.struct(
     {
         "license": pa.string(),
@@ -35,6 +39,7 @@ _MATCH = pa.struct(
         "containment": pa.float64(),
         "start": pa.int64(),
         "end": pa.int64(),
+        "confirmed": pa.bool_(),
         "superseded": pa.bool_(),
     }
 )
@@ -48,6 +53,18 @@ class _Template(NamedTuple):
     shingles: frozenset[tuple[bytes, ...]]
     hashes: np.ndarray
     required: int
+    marks: list[re.Pattern[bytes]]
+
+
+def _marks(notice: str) -> list[re.Pattern[bytes]]:
+    """Patterns for the notice's identifier or else its version numbers, each as a whole."""
+    if named := _IDENTIFIER.search(notice):
+        spelled = r"\W+".join(re.findall(r"\w+", named[1]))
+        patterns = [rf"identifier\W+{spelled}(?:-only|-or-later)?(?!-?\w|\.\d)"]
+    else:
+        numbers = (re.escape(number.removesuffix(".0")) for number in _VERSION.findall(notice))
+        patterns = [rf"(?<!\d)(?<!\d\.){number}(?:\.0)?(?!\.?\d)" for number in numbers]
+    return [re.compile(pattern.encode(), re.IGNORECASE) for pattern in patterns]
 
 
 def _word_hashes(words: Sequence[bytes]) -> np.ndarray:
@@ -79,16 +96,16 @@ def _best_run(occurrences: Iterator[tuple[int, tuple]], span: int) -> tuple[int,
     return best
 
 
-def _ranked(matches: list[tuple[_Template, int, int, int]]) -> list[dict]:
-    """Matches of (template, shingles found, start, end), the fullest and then the longest first."""
+def _ranked(matches: list[tuple[_Template, int, int, int, bool]]) -> list[dict]:
+    """Matches of (template, shingles found, start, end, confirmed), the best first."""
     ranked = []
-    for template, found, start, end in sorted(
-        matches, key=lambda m: (-m[1] / len(m[0].shingles), -m[1], m[0].number)
+    for template, found, start, end, confirmed in sorted(
+        matches, key=lambda m: (not m[4], -m[1] / len(m[0].shingles), -m[1], m[0].number)
     ):
         standing = (other for other in ranked if not other["superseded"])
         superseded = any(start < other["end"] and other["start"] < end for other in standing)
         share = found / len(template.shingles)
-        values = template.license, template.number, share, start, end, superseded
+        values = template.license, template.number, share, start, end, confirmed, superseded
         ranked.append(dict(zip(_MATCH.names, values)))
     return ranked
 
@@ -96,10 +113,10 @@ def _ranked(matches: list[tuple[_Template, int, int, int]]) -> list[dict]:
 class LicenseScanner:
     """Looks for ``notices``, which are pairs of a license's name and one of its texts.
 
-    Case, ASCII punctuation and spacing do not matter. A template is the set of a notice's runs of
-    ``shingle_words`` words, or all its words as one shingle if it has fewer. It matches a text in
-    which ``min_containment`` of them lie within one stretch, as long as the notice rounded up to
-    a power of two of shingles.
+    Case, punctuation and spacing do not matter, in any script. A template is the set of a notice's
+    runs of ``shingle_words`` words, or all its words as one shingle if it has fewer. It matches a
+    text in which ``min_containment`` of them lie within one stretch, as long as the notice rounded
+    up to a power of two of shingles.
     """
 
     def __init__(
@@ -112,15 +129,16 @@ class LicenseScanner:
     ):
         by_shape = defaultdict(list)
         for number, (name, notice) in enumerate(notices):
-            if not (words := fold(notice.encode()).split()):
+            if not (words := fold_unicode(notice.encode()).split()):
                 raise ValueError(f"notice {number} of {name} has no words")
             width = min(shingle_words, len(words))
             span = 1 << (len(words) - width).bit_length()
             shingles = frozenset(zip(*(words[offset:] for offset in range(width))))
             hashes = np.unique(_shingle_hashes(_word_hashes(words), width))
             required = ceil(round(min_containment * len(shingles), 9))
-            template = _Template(name, number, width, span, shingles, hashes, required)
-            by_shape[width, span].append(template)
+            by_shape[width, span].append(
+                _Template(name, number, width, span, shingles, hashes, required, _marks(notice))
+            )
         self._templates = dict(by_shape)
         self.indexes = {
             (width, span): WindowBands(
@@ -134,7 +152,7 @@ class LicenseScanner:
         }
 
     def scan_batch(self, texts: Sequence[bytes]) -> list[list[dict]]:
-        terms, codes, offsets, spans = folded_words(texts)
+        terms, codes, offsets, spans = split_at_spaces(list(map(fold_unicode, texts)))
         terms, text_starts = terms.to_pylist(), offsets_of([len(text) + 1 for text in texts])
         words = _word_hashes(terms)[codes]
         hashes = {width: _shingle_hashes(words, width) for width in {w for w, _ in self.indexes}}
@@ -146,6 +164,10 @@ class LicenseScanner:
                 if shingle in template.shingles:
                     yield place, shingle
 
+        def extent(text: int, first: int, last: int) -> list[int]:
+            inside = np.clip([first, last], offsets[text], offsets[text + 1] - 1)
+            return (spans[inside, [0, 1]] - text_starts[text]).tolist()
+
         matches = [[] for _ in texts]
         for (width, span), index in self.indexes.items():
             counts = np.maximum(np.diff(offsets) - width + 1, 0)
@@ -154,8 +176,10 @@ class LicenseScanner:
                 seen = occurrences(template, offsets[text], counts[text])
                 found, first, last = _best_run(seen, span)
                 if found >= template.required:
-                    extent = spans[[first, last + width - 1], [0, 1]] - text_starts[text]
-                    matches[text].append((template, found, *extent.tolist()))
+                    last, lacking = last + width - 1, len(template.shingles) - found
+                    around = extent(text, first - lacking, last + lacking + _WORDS_AFTER_MARK)
+                    confirmed = all(mark.search(texts[text], *around) for mark in template.marks)
+                    matches[text].append((template, found, *extent(text, first, last), confirmed))
         return list(map(_ranked, matches))
 
     def matches(self, text: Column | str) -> Column:
@@ -163,17 +187,19 @@ class LicenseScanner:
 
         A match has the ``license``, the ``template`` as an index of the notices, the
         ``containment`` of the best stretch (of equal ones the first), and its ``start`` and
-        ``end`` in UTF-8 bytes. Similar licenses match each other's notices, so a match is
-        ``superseded`` if it overlaps a fuller, else a longer, else an earlier listed one.
+        ``end`` in UTF-8 bytes. Similar licenses match each other's notices. So a match is
+        ``confirmed`` only if the text states the notice's whole identifier or version there, and
+        is ``superseded`` if it overlaps a confirmed, else a fuller, a longer or an earlier one.
         """
         return map_texts(text, lambda: self.scan_batch, pa.list_(_MATCH))
 
     def scan(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``doc_id`` with each of its ``matches`` that is not superseded, or else with nulls.
+        """``doc_id`` with each match that is confirmed and not superseded, or else with nulls.
 
-        Null and empty texts match nothing. Repeated rows and rows without an id are scanned like
-        any other, further columns are ignored, and an empty table gives an empty result.
+        Null and empty texts match nothing. A text of any length is scanned to its end, with memory
+        in proportion to its words. Repeated rows and rows without an id are scanned like any
+        other, further columns are ignored, and an empty table gives an empty result.
         """
         found = docs.select(docs[id_col].alias("doc_id"), self.matches(text_col).alias("matches"))
-        standing = F.filter("matches", lambda match: ~match["superseded"])
-        return found.select("doc_id", F.inline_outer(standing)).drop("superseded")
+        standing = F.filter("matches", lambda match: match["confirmed"] & ~match["superseded"])
+        return found.select("doc_id", F.inline_outer(standing)).drop("confirmed", "superseded")

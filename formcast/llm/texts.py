@@ -2,7 +2,9 @@
 
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,7 @@ BATCH_BYTES = 2**20
 ARROW_BATCH_BYTES = 8_000_000
 
 _WHITE_SPACE = re.compile(rb"\s")
+_BEYOND_ASCII = re.compile(rb"[\xc2-\xf4][\x80-\xbf]{1,3}")
 _TO_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _FOLDED = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
@@ -33,7 +36,8 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     """Have the session send Python small Arrow batches, unless it sets their size itself.
 
     Spark's default suits short rows. Texts fill it, and each running task then holds several
-    copies of a batch outside the heap, where an executor has little room.
+    copies of a batch outside the heap, where an executor has little room. Only the ready-made
+    reports and the pipeline call this; operators leave the session as it is.
     """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(setting, None) is None:
@@ -69,7 +73,6 @@ def map_texts(
             yield pa.chunked_array(results, kind).combine_chunks()
         release_memory()
 
-    limit_arrow_batches(SparkSession.active())
     return apply(utf8(text))
 
 
@@ -93,6 +96,20 @@ def fold(text: bytes) -> bytes:
     return text.translate(_FOLDED)
 
 
+@lru_cache(maxsize=2**16)
+def _folded_character(encoded: bytes) -> bytes:
+    character = encoded.decode(errors="replace")[0]
+    if unicodedata.category(character)[0] not in "LMN":
+        return b" " * len(encoded)
+    lower = character.lower().encode()
+    return lower if len(lower) == len(encoded) else encoded
+
+
+def fold_unicode(text: bytes) -> bytes:
+    """Like ``fold``, for the case, punctuation and spaces of all scripts. No byte moves."""
+    return _BEYOND_ASCII.sub(lambda found: _folded_character(found[0]), fold(text))
+
+
 class Words(NamedTuple):
     """The words of a batch of texts, one text after the other."""
 
@@ -106,8 +123,8 @@ class Words(NamedTuple):
     """Each word's first byte and end, counted in the texts joined by single spaces."""
 
 
-def folded_words(texts: Sequence[bytes], longest: int | None = None) -> Words:
-    return split_at_spaces(list(map(fold, texts)), longest)
+def folded_words(texts: Sequence[bytes]) -> Words:
+    return split_at_spaces(list(map(fold, texts)))
 
 
 def split_at_spaces(texts: Sequence[bytes], longest: int | None = None) -> Words:

@@ -10,7 +10,7 @@ from tests.llm.made_up import bag, frame, odd_documents, prose
 
 
 def words_of(text):
-    return re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+    return re.findall(r"[^\W_]+", text.lower())
 
 
 def brute_force(text):
@@ -67,6 +67,42 @@ def test_a_notice_supersedes_those_of_similar_licenses(name):
     assert [match["license"] for match in matches if not match["superseded"]] == [name]
 
 
+def reported(*texts):
+    found = LicenseScanner().scan_batch([text.encode() for text in texts])
+    return [[m["license"] for m in own if m["confirmed"] and not m["superseded"]] for own in found]
+
+
+def test_every_notice_is_found_among_the_punctuation_and_spaces_of_any_script():
+    draw, around = random.Random(2), ["“”", "«»", "「。", "—…", "（）", "©™", "\ufeff\u200b", "😀•"]
+    texts = [
+        f"zü{marks[0]}{draw.choice('\u00a0\u2009\u3000\u2028').join(notice.split())}{marks[1]}漢"
+        for _, notice in NOTICES
+        for marks in around
+    ]
+    assert reported(*texts) == [[name] for name, _ in NOTICES for _ in around]
+    ((match,),) = LicenseScanner().scan_batch([text := "É “All rights reserved”".encode()])
+    assert text[match["start"] : match["end"]] == b"All rights reserved"
+
+
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        (STANDARD_NOTICES["LGPL-2.1"].replace("2.1", "3"), ["LGPL-3.0"]),
+        (STANDARD_NOTICES["LGPL-2.1"].replace("2.1", "3.0"), ["LGPL-3.0"]),
+        (STANDARD_NOTICES["GPL-2.0"].replace("2", "1"), []),
+        ("Licensed under the GNU General Public License, version 2.1", []),
+        ("Licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("SPDX-License-Identifier: MIT-CMU", []),
+        ("SPDX-License-Identifier: MIT\n0 warnings", ["MIT"]),
+        ("SPDX-License-Identifier: BSD-3-Clause-Clear", []),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */", ["GPL-2.0"]),
+    ],
+)
+def test_a_license_is_named_only_by_its_own_version_and_whole_identifier(text, names):
+    assert reported(text) == [names]
+
+
 @pytest.mark.background
 def test_a_notice_at_the_end_of_a_long_text_is_located_and_odd_rows_match_nothing(spark):
     text = prose(0, 200_000, "bb") + " ALL rights,\nreserved."
