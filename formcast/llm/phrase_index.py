@@ -2,16 +2,19 @@
 
 The index is partitioned by document: each *segment* covers a few megabytes of text and holds one
 posting list per term. Building it takes no shuffle, and no list grows with the corpus, however
-common its term is. A search moves only the lists of the terms that it asks for.
+common its term is. A search scans the index once and moves only the lists of the terms that it
+asks for, however many phrases it has.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +22,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from formcast.llm.arrays import expand_ranges
 from formcast.llm.postings import Segment, encode_lists, invert, merge_overlaps
-from formcast.llm.texts import (
-    folded_words,
-    limit_arrow_batches,
-    release_memory,
-    slices_by_bytes,
-    utf8,
-)
+from formcast.llm.texts import folded_words, release_memory, slices_by_bytes, utf8
 from formcast.llm.verdicts import text_hash
 from formcast.operators.reuse import checkpointed
+from formcast.operators.skew import join_side
+from formcast.sources.storage import locate_in_task, qualified, scratch_folder
 
 SEGMENT_BYTES = 8 * 2**20
 BLOCK_BYTES = 2 * 2**20
@@ -92,6 +91,34 @@ def _find(segment: Segment, windows: list, slop: int, merge: bool) -> np.ndarray
     return found
 
 
+def _write_blocks(phrases: DataFrame, block_bytes: int, folder: str) -> DataFrame:
+    """Write the phrases, cut into words, as one file per block. Returns all their terms."""
+
+    def prepare(block: pa.Table) -> pa.Table:
+        terms, codes, offsets, _ = folded_words(block["text"].to_pylist())
+        parts = block["phrase_id"].combine_chunks(), terms.cast(pa.binary()), codes, offsets
+        lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
+        return pa.table(lists, ["ids", "terms", "codes", "offsets"])
+
+    (size,) = phrases.agg(F.sum(F.octet_length("text") + 8)).first()
+    block = F.pmod(F.xxhash64("phrase_id", "text"), F.lit((size or 0) // block_bytes + 1))
+    id_type = phrases.schema["phrase_id"].dataType.simpleString()
+    schema = f"ids array<{id_type}>, terms array<binary>, codes array<int>, offsets array<long>"
+    blocks = phrases.withColumn("block", block).groupBy("block").applyInArrow(prepare, schema)
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return phrases.sparkSession.read.schema(schema).parquet(folder).select(F.explode("terms"))
+
+
+def _read_blocks(location: str) -> Iterator[list[pa.Array]]:
+    """Inside a task, the ids, terms, codes and offsets of one block after the other."""
+    files, folder = locate_in_task(location)
+    for file in files.get_file_info(FileSelector(folder)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=files) as blocks:
+                for block in zip(*blocks.read(use_threads=False).columns):
+                    yield [cell.values for cell in block]
+
+
 @dataclass(frozen=True)
 class PhraseIndex:
     """A stored index. Its words are runs of ASCII letters and digits and of all characters
@@ -123,7 +150,6 @@ class PhraseIndex:
                     yield from _segment_rows(next(segments), batch[part])
             release_memory()
 
-        limit_arrow_batches(docs.sparkSession)
         texts = docs.select(
             docs[id_col].cast("long").alias("doc_id"),
             text_hash(text_col),
@@ -161,47 +187,40 @@ class PhraseIndex:
         phrase is sought instead, and a phrase's overlapping matches are joined into one span.
 
         Repeated phrases count once, and wordless or null ones match nothing. Any number of
-        phrases may be given; they are broadcast in blocks of about ``block_bytes``.
+        phrases may be given. They go to the shared folder in blocks of about ``block_bytes``, and
+        each task decodes a segment once and streams the blocks past it.
         """
         if slop < 0 or (window is not None and window < 1):
             raise ValueError("slop must not be negative, and a window needs at least one word")
         named = phrases.toDF("phrase_id", "text")
         distinct = named.withColumn("text", utf8("text")).distinct()
-        (size,) = distinct.agg(F.sum(F.octet_length("text") + 8)).first()
-        blocks = (size or 0) // block_bytes + 1
-        block = F.pmod(F.xxhash64("phrase_id", "text"), F.lit(blocks))
-        found = [self._locate(distinct.where(block == n), slop, window) for n in range(blocks)]
-        return reduce(DataFrame.union, found)
-
-    def _locate(self, block: DataFrame, slop: int, window: int | None) -> DataFrame:
-        phrases = block.toArrow()
-        terms, codes, offsets, _ = folded_words(phrases["text"].to_pylist())
-        term_count = len(terms)
-        sought = self.spark.sparkContext.broadcast(
-            (phrases["phrase_id"], _windows(codes, offsets, window))
-        )
-
-        def search_segment(lists: pa.Table) -> pa.Table:
-            ids, windows = sought.value
-            numbers, coded = lists["number"].to_numpy(), lists["positions"].to_pylist()
-            segment = Segment(numbers, coded, term_count)
-            owners, starts, ends = _find(segment, windows, slop, merge=window is not None).T
-            documents = segment.document_at(starts)
-            return pa.table(
-                {
-                    "segment": pa.repeat(lists["segment"][0], len(owners)),
-                    "document": documents,
-                    "phrase_id": ids.take(owners),
-                    "start": starts - segment.boundaries[documents],
-                    "end": ends - segment.boundaries[documents],
-                }
-            )
-
-        numbered = pa.table({"term": [*terms.to_pylist(), b""], "number": range(term_count + 1)})
-        wanted = F.broadcast(self.spark.createDataFrame(numbered))
-        lists = self._rows().join(wanted, "term").select("segment", "number", "positions")
-        id_type = block.schema["phrase_id"].dataType.simpleString()
+        location = qualified(self.spark, scratch_folder(self.spark, "phrases"))
+        terms = _write_blocks(distinct, block_bytes, location).union(self.spark.sql("SELECT X''"))
+
+        def search_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lists = pa.Table.from_batches(batches)
+            held, numbers = lists["term"].combine_chunks(), np.arange(len(lists))
+            # The documents' starts take the last number, which leaves theirs to absent terms.
+            absent = held.index(b"").as_py()
+            numbers[absent] = len(lists)
+            segment = Segment(numbers, lists["positions"].to_pylist(), len(lists))
+            for ids, sought, codes, offsets in _read_blocks(location):
+                renumbered = pc.index_in(sought, held).fill_null(absent).take(codes)
+                windows = _windows(renumbered.to_numpy(), offsets.to_numpy(), window)
+                owners, starts, ends = _find(segment, windows, slop, merge=window is not None).T
+                documents = segment.document_at(starts)
+                yield pa.record_batch(
+                    {
+                        "segment": pa.repeat(lists["segment"][0], len(owners)),
+                        "document": documents,
+                        "phrase_id": ids.take(owners),
+                        "start": starts - segment.boundaries[documents],
+                        "end": ends - segment.boundaries[documents],
+                    }
+                )
+
+        wanted = join_side(terms.toDF("term").distinct())
+        lists = self._rows().join(wanted, "term").select("segment", "term", "positions")
+        id_type = named.schema["phrase_id"].dataType.simpleString()
         schema = f"segment long, document long, phrase_id {id_type}, start long, end long"
-        matches = checkpointed(lists.groupBy("segment").applyInArrow(search_segment, schema))
-        sought.destroy()
-        return matches
+        return checkpointed(lists.groupBy("segment").applyInArrow(search_segment, schema))

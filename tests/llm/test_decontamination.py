@@ -1,11 +1,14 @@
+import hashlib
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from formcast.llm import queries
 from formcast.llm.arrays import offsets_of
 from formcast.llm.decontamination import contamination, decontaminate
 from formcast.llm.phrase_index import PhraseIndex
@@ -122,3 +125,32 @@ def test_only_contaminated_rows_are_removed(spark):
 )
 def test_without_documents_items_or_words_nothing_is_removed(spark, rows, items):
     assert decontaminate(frame(spark, rows), frame(spark, items, ITEMS)).count() == len(rows)
+
+
+def test_the_index_is_scanned_once_however_many_blocks_there_are(spark, monkeypatch):
+    index, scans = indexed(spark, [(i, prose(i, 30)) for i in range(60)], segment_bytes=2000), []
+    rows = index._rows()
+    monkeypatch.setattr(PhraseIndex, "_rows", lambda _: scans.append(1) or rows)
+    phrases = spark.createDataFrame([(i, prose(i, 20)) for i in range(30, 90)], ITEMS)
+    spans = index.locate(phrases, window=13, block_bytes=300).select("phrase_id", "start", "end")
+    assert bag(spans.collect()) == [(i, 0, 20) for i in range(30, 60)] and len(scans) == 1
+
+
+@pytest.mark.background
+def test_the_report_equals_a_lookup_of_every_window_on_supplied_documents(spark, medium_tables):
+    owners = defaultdict(set)
+    for item in queries.read_table(spark, medium_tables, "benchmark").collect():
+        words = words_of(item.text)
+        for first in range(max(len(words) - 12, bool(words))):
+            owners[tuple(words[first : first + 13])].add(str(item.item_id))
+    sizes, expected = set(map(len, owners)), []
+    for doc in queries.read_table(spark, medium_tables, "documents").collect():
+        words, hit, items = words_of(doc.text), set(), set()
+        for start, end in ((i, i + size) for size in sizes for i in range(len(words) - size + 1)):
+            if quoted := owners.get(tuple(words[start:end])):
+                hit.update(range(start, end))
+                items |= quoted
+        digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+        verdict = bool(hit) and 20 * len(hit) >= len(words)
+        expected.append((doc.doc_id, len(words), len(hit), len(items), digest, verdict))
+    assert bag(queries.benchmark_contamination(spark, medium_tables).collect()) == bag(expected)
