@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.phrase_index import DOCUMENT_KEY, PhraseIndex
-from formcast.llm.verdicts import listed_in
-from formcast.operators.skew import join_side
+from formcast.llm.verdicts import apply_verdicts, listed_in
 from formcast.sources.storage import scratch_folder
 
 WINDOW_WORDS = 13
@@ -61,7 +60,11 @@ def decontaminate(
 
     A clean row stays even if it is repeated or shares its id with a contaminated one.
     """
+
+    def keep_clean(some: DataFrame, quoting: DataFrame) -> DataFrame:
+        return some.join(quoting, listed_in(some, quoting, id_col, text_col), "left_anti")
+
     folder = scratch_folder(docs.sparkSession, "phrase-index")
     report = contamination(PhraseIndex.build(docs, folder, id_col, text_col), items, **rule)
-    quoting = join_side(report.where("contaminated").select("doc_id", "text_hash").distinct())
-    return docs.join(quoting, listed_in(docs, quoting, id_col, text_col), "left_anti")
+    quoting = report.where("contaminated").select("doc_id", "text_hash").distinct()
+    return apply_verdicts(docs, quoting, keep_clean, id_col)

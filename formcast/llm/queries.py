@@ -13,7 +13,7 @@ from formcast.llm.packing import cut_pieces, pack
 from formcast.llm.phrase_index import PhraseIndex
 from formcast.llm.quality import MIN_SCORE, QualityModel
 from formcast.llm.simhash import SimHash
-from formcast.llm.texts import utf8
+from formcast.llm.texts import limit_arrow_batches, utf8
 from formcast.llm.token_counts import count_tokens
 from formcast.llm.top_k import quantize, top_k
 from formcast.llm.vocabularies import Vocabulary
@@ -37,6 +37,7 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -108,11 +109,12 @@ def _base32_sha1(payload: str) -> Column:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record and full payload, measured on a newly written WARC archive.
 
-    A revisit is followed to its response, so every figure comes from bytes that were read back.
+    Each record is read at the frame and offset that the index gives for it, and a revisit is
+    followed to its response. So every figure comes from bytes that were read back.
     """
     archive = WarcArchive.write(read_table(spark, data_dir, "pages"), scratch_folder(spark, "warc"))
     records = checkpointed(
-        archive.records().select(
+        archive.read_at(archive.index()).select(
             F.coalesce("refers_to", "record_id").alias("response_id"),
             "page_id",
             "record_type",

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from formcast.llm.components import connected_components
 from formcast.llm.hamming import SHARD_VARIANTS, near_links
 from formcast.llm.texts import map_texts, spaced_runs
-from formcast.llm.verdicts import listed_in, text_hash
+from formcast.llm.verdicts import apply_verdicts, listed_in, text_hash
 from formcast.operators.reuse import checkpointed
-from formcast.operators.skew import join_facts, join_side
+from formcast.operators.skew import join_facts
 
 
 def _shingle_runs(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
@@ -48,7 +48,8 @@ class SimHash:
 
     Words lie between ASCII white space, with A to Z lower-cased. Every run of ``shingle_words``
     words, joined by spaces, votes with its XXH64 hash. A shorter text is a single shingle. A
-    null or wordless text has the fingerprint zero and is linked like any other.
+    null or wordless text has the fingerprint zero and is linked like any other. A very long text
+    votes with all its shingles, a megabyte at a time.
     """
 
     shingle_words: int = 4
@@ -102,10 +103,15 @@ class SimHash:
 
         Of rows that repeat both the id and the text of that document, one stays.
         """
+
+        def keep_firsts(some: DataFrame, affected: DataFrame) -> DataFrame:
+            judged = some.join(affected, listed_in(some, affected, id_col, text_col), "left")
+            marked = judged.select(F.struct(some["*"]), affected["is_first"]).toDF("row", "repeats")
+            return marked.where(~F.col("repeats").eqNullSafe(False))
+
         groups = self.groups(docs, id_col, text_col)
         tallies = groups.groupBy("doc_id", "text_hash", "is_first").count()
-        affected = join_side(tallies.where(~F.col("is_first") | (F.col("count") > 1)))
-        listed = listed_in(docs, affected, id_col, text_col)
-        repeated = docs.join(affected, listed & affected["is_first"], "left_semi")
-        untouched = docs.join(affected, listed, "left_anti")
-        return untouched.union(repeated.dropDuplicates([id_col, text_col]))
+        affected = tallies.where(~F.col("is_first") | (F.col("count") > 1)).drop("count")
+        firsts = apply_verdicts(docs, affected, keep_firsts, id_col)
+        repeated = firsts.where("repeats").select("row.*").dropDuplicates([id_col, text_col])
+        return firsts.where(F.isnull("repeats")).select("row.*").union(repeated)

@@ -21,15 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from formcast.llm.seekable import SeekableReader, SeekableWriter
-from formcast.llm.texts import BATCH_BYTES, limit_arrow_batches, slices_by_bytes, utf8
+from formcast.llm.texts import BATCH_BYTES, slices_by_bytes, utf8
+from formcast.llm.verdicts import apply_verdicts
 from formcast.llm.warc_records import Record, parse_record, parse_records, record_id, render_record
-from formcast.operators.skew import join_side
+from formcast.operators.reuse import stored
+from formcast.operators.skew import join_summaries
 from formcast.session import shuffle_width
 from formcast.sources.storage import locate_in_task, qualified
 
 FRAME_BYTES = 2**20
 BUNDLE_FRAMES = 512
 
+_FRAMES_PER_READ = 64
+_HOT_PAYLOADS = 4096
 _INDEX = pa.schema(
     {
         "record_id": pa.string(),
@@ -49,28 +53,30 @@ def _batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(zip(*rows)), schema)
 
 
-def _with_responses(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add ``response``, the page that holds the payload, to the pages that only revisit it."""
+def _revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The pages that only revisit a payload, each with the ``response`` that holds it.
+
+    This is decided on ids and digests, so that no payload is shuffled.
+    """
     page = F.struct("page_id", "url")
-    size = F.octet_length("payload")
-    hashed = pages.withColumns({"sha1": F.unhex(F.sha1("payload")), "size": size})
-    repeated = (
-        hashed.where(F.col("size") >= min_revisit_bytes)
-        .groupBy("sha1")
-        .agg(F.max(page).alias("holder"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    revisits = F.col("holder").isNotNull() & ~page.eqNullSafe(F.col("holder"))
-    return hashed.join(join_side(repeated.drop("copies")), "sha1", "left").select(
-        "page_id",
-        "url",
-        "sha1",
-        "size",
-        F.when(revisits, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
-        F.when(revisits, F.col("holder")).alias("response"),
+    digests = stored(pages.where(F.col("size") >= min_revisit_bytes).drop("payload"), "digests")
+    holders = digests.groupBy("sha1").agg(F.max(page).alias("response"), F.count("*").alias("n"))
+    return (
+        join_summaries(digests, holders.where("n > 1"), ["sha1"], "n", _HOT_PAYLOADS)
+        .where(~page.eqNullSafe(F.col("response")))
+        .select(F.col("page_id").alias("doc_id"), F.xxhash64("url").alias("at"), "sha1", "response")
+        .distinct()
     )
 
 
+def _with_responses(pages: DataFrame, revisits: DataFrame) -> DataFrame:
+    """The pages with their ``response`` in place of their payload, where they have one."""
+    same_page = pages["page_id"].eqNullSafe(revisits["doc_id"]) & (F.xxhash64("url") == F.col("at"))
+    joined = pages.join(revisits, same_page & (pages["sha1"] == revisits["sha1"]), "left")
+    payload = F.when(F.isnull("response"), F.col("payload")).otherwise(F.lit(b""))
+    return joined.select(pages["*"], "response").withColumn("payload", payload)
+
+
 def _frames(
     batches: Iterator[pa.RecordBatch], date: str, frame_bytes: int
 ) -> Iterator[tuple[bytes, list[tuple]]]:
@@ -135,14 +141,17 @@ class WarcArchive:
                         yield _batch([(*e[:2], bundle, frame, *e[2:]) for e in entries], _INDEX)
                     writer.finish()
 
-        limit_arrow_batches(pages.sparkSession)
+        def archive(some: DataFrame, revisits: DataFrame) -> DataFrame:
+            rows = _with_responses(some, revisits)
+            return rows.mapInArrow(write_bundles, from_arrow_schema(_INDEX))
+
         plain = pages.select(
             F.col("page_id").cast("long").alias("page_id"),
             F.make_valid_utf8("url").alias("url"),
             utf8("html").alias("payload"),
-        )
-        rows = _with_responses(plain, min_revisit_bytes)
-        rows.mapInArrow(write_bundles, from_arrow_schema(_INDEX)).write.parquet(f"{path}/index")
+        ).withColumns({"sha1": F.unhex(F.sha1("payload")), "size": F.octet_length("payload")})
+        index = apply_verdicts(plain, _revisits(plain, min_revisit_bytes), archive, "page_id")
+        index.write.parquet(f"{path}/index")
         return cls(pages.sparkSession, path)
 
     def index(self) -> DataFrame:
@@ -167,6 +176,10 @@ class WarcArchive:
 
     def fetch(self, wanted: DataFrame, key: str = "record_id") -> DataFrame:
         """The records whose ``record_id`` or ``page_id`` is listed, reading only their frames."""
+        return self.read_at(self.index().join(wanted.select(key), key, "left_semi"))
+
+    def read_at(self, entries: DataFrame) -> DataFrame:
+        """The record that each row of the ``index`` points at. A wrong offset is an error."""
         location = qualified(self.spark, f"{self.path}/bundles")
 
         def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,11 +193,10 @@ class WarcArchive:
                         found = [parse_record(content, at["offset"])[0] for at in in_frame]
                         yield _batch(found, _RECORDS)
 
+        stretch = F.floor(F.col("frame") / _FRAMES_PER_READ)
         return (
-            self.index()
-            .join(wanted.select(key), key, "left_semi")
-            .select("bundle", "frame", "offset")
-            .repartition(shuffle_width(self.spark), "bundle")
+            entries.select("bundle", "frame", "offset")
+            .repartition(shuffle_width(self.spark), "bundle", stretch)
             .sortWithinPartitions("bundle", "frame")
             .mapInArrow(read_frames, from_arrow_schema(_RECORDS))
         )

@@ -1,5 +1,7 @@
 """All pages here are made up, and some imitate WARC records on purpose."""
 
+import base64
+import hashlib
 import io
 import struct
 from datetime import UTC, datetime
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
+from formcast.llm import queries
 from formcast.llm.seekable import SeekableReader, SeekableWriter
 from formcast.llm.warc import WarcArchive
 from tests.llm.made_up import bag, frame, prose
@@ -95,3 +98,15 @@ def test_small_payloads_can_be_left_unshared_and_an_archive_is_never_replaced(sp
 
 def test_an_empty_table_gives_an_empty_archive(spark, folder):
     assert WarcArchive.write(frame(spark, [], PAGES), folder).records().collect() == []
+
+
+@pytest.mark.background
+def test_the_report_equals_plain_digests_of_the_supplied_pages(spark, medium_tables):
+    pages = queries.read_table(spark, medium_tables, "pages").collect()
+    payloads = {page.page_id: (page.html or "").encode() for page in pages}
+    holders, expected = {payloads[page_id]: page_id for page_id in sorted(payloads)}, []
+    for page_id, payload in payloads.items():
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind = ("response", None) if holders[payload] == page_id else ("revisit", holders[payload])
+        expected.append((page_id, len(payload), digest, *kind))
+    assert bag(queries.archived_pages(spark, medium_tables).collect()) == bag(expected)
