@@ -18,6 +18,7 @@ from formcast.llm.queries import (
     read_table,
 )
 from formcast.llm.simhash import SimHash
+from formcast.llm.texts import limit_arrow_batches
 from formcast.operators.reuse import stored
 from formcast.session import build_session
 
@@ -27,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The identifier learns from the ``lang`` of these documents, but judges each by its text alone.
     """
+    limit_arrow_batches(spark)
     return language_model(docs).keep_identified(docs)
 
 
@@ -36,17 +38,29 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of exact and near copies."""
+    """Keep one row, with the smallest id, of each group of exact and near copies.
+
+    Null and wordless texts are copies of one another. A text of any length is compared whole.
+    """
+    limit_arrow_batches(spark)
     return SimHash().deduplicate(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which a twentieth of the words or more quote benchmark items."""
+    """Drop texts in which a twentieth of the words or more quote benchmark items.
+
+    Null and wordless texts stay. Every word of a long text is indexed and counted.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of at most 4,096 tokens."""
+    """Give every piece of every row its place in a sequence of at most 4,096 tokens.
+
+    A null or empty text is one piece that holds only the end mark. A long text gets as many
+    pieces as it needs.
+    """
+    limit_arrow_batches(spark)
     return packing_layout(docs)
 
 
