@@ -19,10 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.features.forecasts import forecast_rosters, forecast_teams
 from formcast.features.matchups import with_label
 from formcast.features.rules import Rules
+from formcast.ml.comparison import with_prediction
 from formcast.ml.network import ModelError, Network
-from formcast.ml.training import COMPACT, DEEP, MAX_EPOCHS, REPLICAS
+from formcast.ml.releases import Releases
+from formcast.ml.training import COMPACT, DEEP, MAX_EPOCHS, Settings
 from formcast.operators.distributions import calibration
-from formcast.plans import baselines, cleaning, daily, exports, feed, matchups, networks, updates
+from formcast.operators.sampling import SEED
+from formcast.plans import (
+    baselines,
+    cleaning,
+    daily,
+    exports,
+    feed,
+    matchups,
+    networks,
+    selection,
+    updates,
+)
 from formcast.plans.scoring import run_bundling
 from formcast.plans.season import YEAR
 from formcast.schemas import MATCHUP, MATCHUP_INPUTS, MissingColumnsError
@@ -111,17 +124,90 @@ def recent_form(spark, source, target, *, as_of: date | None = None, strict: boo
     return table.read()
 
 
-def leaderboard(spark, source, *, test_from: date | None = None):
-    """Compare the baseline models: on a random fifth, or as forecasts of games from a date on."""
-    lines = read_box_scores(spark, source)
+def _settings(spark, preset: Settings, max_epochs: int, replicas: int | None = None) -> Settings:
+    settings = preset.for_session(spark)
+    return replace(settings, max_epochs=max_epochs, replicas=replicas or settings.replicas)
+
+
+def _models(spark, names: Sequence[str], max_epochs: int) -> dict:
+    known = selection.candidate_models(_settings(spark, COMPACT, max_epochs))
+    if unknown := set(names) - set(known):
+        raise SystemExit(f"unknown model {min(unknown)!r}; choose from {', '.join(known)}")
+    return {name: known[name] for name in names}
+
+
+def leaderboard(
+    spark,
+    source,
+    *,
+    models: Sequence[str] = tuple(baselines.BASELINES),
+    test_from: date | None = None,
+    max_epochs: int = MAX_EPOCHS,
+):
+    """Compare models of total points: on a random fifth, or as forecasts of games from a date on.
+
+    --models are any of linear, forest, boosted and network.
+    """
+    lines, estimators = read_box_scores(spark, source), _models(spark, models, max_epochs)
     if test_from:
-        return baselines.compare_as_forecasts(lines, test_from)
-    return baselines.rank_baselines(lines)
+        return baselines.compare_as_forecasts(lines, test_from, estimators)
+    return baselines.rank_models(lines, estimators)
+
+
+def publish_models(
+    spark,
+    source,
+    folder,
+    *,
+    models: Sequence[str] = (*baselines.BASELINES, "network"),
+    max_epochs: int = MAX_EPOCHS,
+):
+    """Compare models of total points, save them all in FOLDER, and print the leaderboard."""
+    lines = read_box_scores(spark, source)
+    selection.run_model_selection(lines, folder, _models(spark, models, max_epochs))
+    return Releases(spark, folder).leaderboard()
+
+
+def predict_totals(spark, source, folder, *, model: str | None = None):
+    """Predict every matchup with a model that was published in FOLDER, by default the winner."""
+    rows = baselines.model_rows(read_box_scores(spark, source))
+    scored = with_prediction(rows, Releases(spark, folder).load(model), "prediction")
+    return scored.drop(*MATCHUP_INPUTS)
+
+
+def cross_validate(
+    spark,
+    source,
+    *,
+    models: Sequence[str] = ("linear", "network"),
+    folds: int = selection.FOLDS,
+    seed: int = SEED,
+    max_epochs: int = MAX_EPOCHS,
+):
+    """Show the errors of models of total points in each fold, and their means."""
+    lines, estimators = read_box_scores(spark, source), _models(spark, models, max_epochs)
+    return selection.cross_validate(lines, estimators, folds, seed).errors
+
+
+def tune_network(
+    spark,
+    source,
+    folder,
+    *,
+    rates: Sequence[float] = selection.TUNING_RATES,
+    folds: int = selection.TUNING_FOLDS,
+    max_epochs: int = MAX_EPOCHS,
+):
+    """Cross-validate the network of total points at several rates; publish the best in FOLDER."""
+    lines, settings = read_box_scores(spark, source), _settings(spark, COMPACT, max_epochs)
+    return selection.run_network_tuning(lines, folder, rates, folds, settings)
 
 
-def train_players(spark, source, folder, *, max_epochs: int = MAX_EPOCHS, replicas: int = REPLICAS):
+def train_players(
+    spark, source, folder, *, max_epochs: int = MAX_EPOCHS, replicas: int | None = None
+):
     """Train the deep player network into FOLDER/model; show its test predictions by score."""
-    settings = replace(DEEP, max_epochs=max_epochs, replicas=replicas)
+    settings = _settings(spark, DEEP, max_epochs, replicas)
     scored = networks.run_player_training(read_box_scores(spark, source), folder, settings)
     return calibration(scored.where("is_test"), "pts", "prediction").orderBy("bin_no")
 
@@ -134,7 +220,7 @@ def train_matchups(
     label: str,
     as_of: date | None = None,
     max_epochs: int = MAX_EPOCHS,
-    replicas: int = REPLICAS,
+    replicas: int | None = None,
 ):
     """Train the compact network on recent form into FOLDER/model; show its test predictions.
 
@@ -142,7 +228,7 @@ def train_matchups(
     """
     lines = read_box_scores(spark, source)
     rows = with_label(matchups.checked_recent_form(lines, as_of), lines, label)
-    settings = replace(COMPACT, max_epochs=max_epochs, replicas=replicas)
+    settings = _settings(spark, COMPACT, max_epochs, replicas)
     scored = networks.run_matchup_training(rows, label, folder, settings)
     return calibration(scored.where("is_test"), "label", "prediction").orderBy("bin_no")
 
@@ -156,7 +242,7 @@ def refit_scaler(spark, source, folder, *, as_of: date | None = None):
 def fine_tune(spark, source, model, folder, *, steps: int = networks.TUNING_STEPS):
     """Tune a saved player network on all lines and save the result as FOLDER/model."""
     lines = read_box_scores(spark, source)
-    return networks.run_fine_tuning(lines, Network.load(spark, model), folder, steps)
+    return networks.run_fine_tuning(lines, Network.current(spark, model), folder, steps)
 
 
 def search_settings(spark, source, folder):
@@ -173,12 +259,12 @@ def bundle_models(spark, data_dir, root):
 def forecast(spark, source, model, *, teams: str, league: str | None = None):
     """Total a saved player network's predictions for the comma-separated teams."""
     lines = read_box_scores(spark, source)
-    return forecast_teams(lines, teams.split(","), Network.load(spark, model), league)
+    return forecast_teams(lines, teams.split(","), Network.current(spark, model), league)
 
 
 def roster_forecast(spark, source, model, *, as_of: date | None = None):
     """Forecast each team's next game from its roster's last ten lines, with a saved network."""
-    return forecast_rosters(read_box_scores(spark, source), Network.load(spark, model), as_of)
+    return forecast_rosters(read_box_scores(spark, source), Network.current(spark, model), as_of)
 
 
 def run_day(
@@ -190,10 +276,10 @@ def run_day(
     year: int = YEAR,
     run_date: date | None = None,
     max_epochs: int = MAX_EPOCHS,
-    replicas: int = REPLICAS,
+    replicas: int | None = None,
 ):
     """Clean, train and answer the forecast requests, skipping the stages already finished."""
-    settings = replace(DEEP, max_epochs=max_epochs, replicas=replicas)
+    settings = _settings(spark, DEEP, max_epochs, replicas)
     return daily.run_day(spark, source, requests, folder, year, run_date or date.today(), settings)
 
 
@@ -217,7 +303,7 @@ def stream(
     def network() -> Network:
         if model is None:
             raise SystemExit(f"the {job} job needs --model")
-        return Network.load(spark, model)
+        return Network.current(spark, model)
 
     jobs = {
         "clean": lambda: CleanLines(spark, folder, year),

@@ -53,7 +53,7 @@ def check_models(scalers: DataFrame, networks: DataFrame) -> DataFrame:
 
 
 def write_bundles(checked: DataFrame, root: str) -> None:
-    """Write each usable model to a folder of the new ``root`` that ``Network.load`` accepts."""
+    """Write each usable model to a folder of the new ``root`` that ``Network.current`` accepts."""
     usable = checked.where(F.col("verdict") == "ok").select(*_BUNDLE.names)
     folders = {"model": folder_name(F.col("model_name")), model_files.VERSION: F.lit(1)}
     usable.withColumns(folders).write.partitionBy(*folders).parquet(root)

@@ -5,22 +5,22 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.param.shared import HasPredictionCol
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from formcast.ml.perceptron import layers_of, predict
 from formcast.ml.scaler import Scaler
+from formcast.ml.stages import RecordModel
 from formcast.schemas import SAVED_NETWORKS
-from formcast.sources import model_files
 
 
 class ModelError(ValueError):
     """A stored model is incomplete, or its parts do not fit together."""
 
 
-class Network(Transformer):
+class Network(RecordModel, HasPredictionCol):
     """Scores rows in Arrow batches, in double precision and without dropout.
 
     ``settings`` records how the network was trained, if that is known.
@@ -47,7 +47,7 @@ class Network(Transformer):
             inputs = np.column_stack([feature.to_numpy() for feature in features])
             return pa.array(predict(layers_of(sizes, parameters.astype(np.float64)), inputs))
 
-        return dataset.withColumn("prediction", network(*self.scaler.columns(dataset)))
+        return dataset.withColumn(self.getPredictionCol(), network(*self.scaler.columns(dataset)))
 
     def with_parameters(self, parameters: np.ndarray) -> "Network":
         return Network(self.scaler, self.sizes, parameters, self.settings)
@@ -68,21 +68,16 @@ class Network(Transformer):
         settings = json.loads(record.get("settings") or "null")
         return cls(Scaler.from_record(record), sizes, np.concatenate(blocks), settings)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Save features, scaler, layer sizes, weights and settings as the folder's next version."""
+    def to_record(self) -> pa.Table:
+        """Features, scaler, layer sizes, weights and settings."""
         layers = [
             {"weights": list(np.ascontiguousarray(weights.T)), "biases": biases}
             for weights, biases in layers_of(self.sizes, self.parameters)
         ]
         layers_type = to_arrow_type(SAVED_NETWORKS["layers"].dataType)
-        record = (
+        return (
             self.scaler.to_record()
             .append_column("layer_sizes", pa.array([self.sizes], pa.list_(pa.int32())))
             .append_column("layers", pa.array([layers], layers_type))
             .append_column("settings", pa.array([json.dumps(self.settings)]))
         )
-        model_files.save(spark, folder, record)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Network":
-        return cls.from_record(model_files.load(spark, folder))

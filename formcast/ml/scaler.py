@@ -7,18 +7,23 @@ uses the population deviation and matches inputs by name.
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator
+from pyspark.ml.param.shared import HasInputCols, HasOutputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.missing import number_or_zero
+from formcast.ml.stages import RecordModel
 from formcast.schemas import require_columns
-from formcast.sources import model_files
 from formcast.sources.reports import report
 
 
-class Scaler(Transformer):
-    """Turns each feature x into (x - mean) / scale, reading a missing x as 0."""
+class Scaler(RecordModel, HasOutputCols):
+    """Turns each feature x into (x - mean) / scale, reading a missing x as 0.
+
+    The results replace the features, unless ``outputCols`` names other columns for them.
+    """
 
     def __init__(
         self,
@@ -32,6 +37,7 @@ class Scaler(Transformer):
             raise ValueError("a scaler needs one mean and one scale for each feature")
         self.features, self.means, self.scales = list(features), list(means), list(scales)
         self.n_rows = n_rows
+        self._setDefault(outputCols=self.features)
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
@@ -53,7 +59,8 @@ class Scaler(Transformer):
         ]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(dict(zip(self.features, self.columns(dataset))))
+        scaled = self.columns(dataset)
+        return dataset.withColumns(dict(zip(self.getOutputCols(), scaled, strict=True)))
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per feature, or none if the scaler was fitted on no rows."""
@@ -76,9 +83,16 @@ class Scaler(Transformer):
     def from_record(cls, record: Mapping) -> "Scaler":
         return cls(record["features"], record["means"], record["scales"], record.get("n_rows"))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        model_files.save(spark, folder, self.to_record())
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Scaler":
-        return cls.from_record(model_files.load(spark, folder))
+class Standardizer(
+    Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable
+):
+    """Fits a ``Scaler`` as a stage of a pipeline, and so afresh on the rows of every fold."""
+
+    def __init__(self, features: Sequence[str] = (), outputs: Sequence[str] = ()):
+        super().__init__()
+        self._set(inputCols=list(features), outputCols=list(outputs))
+
+    def _fit(self, dataset: DataFrame) -> Scaler:
+        scaler = Scaler.fit(dataset, self.getInputCols())
+        return scaler.copy({scaler.outputCols: self.getOutputCols() or scaler.features})

@@ -1,10 +1,11 @@
 """Data-parallel training of regression networks.
 
-A fixed number of replicas start from the same network, each takes a fixed number of mini-batch
-steps on rows of its own, and the results are averaged by row count (local SGD; McMahan et al.,
-2017; Stich, 2019). An epoch repeats this until every row has been used once, so more rows mean
-more steps. Each averaging is one ordinary Spark job that moves only model-sized data, and a lost
-task is simply run again.
+Replicas start from the same broadcast network, each takes a fixed number of mini-batch steps on
+rows of its own, and executors average the results by row count, group by group (local SGD; Stich,
+2019). The next turn starts a little beyond that average, in the direction in which it moved, which
+makes up for the steps that averaging loses (Chen and Huo, 2016). An epoch takes turns until every
+row has been used once. A turn is one ordinary Spark job, whose lost tasks are simply run again,
+and of which the caller receives a few network states, however many replicas there are.
 """
 
 import hashlib
@@ -12,8 +13,8 @@ import io
 import logging
 import math
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from numpy.random import Generator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.ml.blocks import Block, Blocks, packed_blocks
+from formcast.ml.blocks import Block, Blocks, pack_blocks
 from formcast.ml.network import Network
 from formcast.ml.perceptron import (
     CHUNK_ROWS,
@@ -41,6 +42,11 @@ log = logging.getLogger(__name__)
 MAX_EPOCHS = 300
 REPLICAS = 8
 SYNC_STEPS = 250
+OUTER_MOMENTUM = 0.5
+# The session settings with which ready-made queries and commands train on a large cluster.
+REPLICAS_SETTING = "spark.formcast.replicas"
+SYNC_STEPS_SETTING = "spark.formcast.syncSteps"
+
 _STEPS_PER_FLUSH = 32
 _EPOCH = "epoch-"
 
@@ -49,9 +55,10 @@ _EPOCH = "epoch-"
 class Settings:
     """Hidden layer widths and training settings. Dropout follows all but the last hidden layer.
 
-    ``replicas`` copies of the network train side by side, one task each, and are averaged after
-    ``sync_steps`` steps, or fewer so as to divide the epoch evenly. Both settings shape the
-    model, so neither follows from the data or the cluster. Raise ``replicas`` for large inputs.
+    ``replicas`` copies of the network train side by side and are averaged after ``sync_steps``
+    steps, or fewer so as to divide the epoch evenly. ``outer_momentum`` is the share of an
+    average's move that is made again before the next turn. All three shape the model, so none
+    follows from the data or the cluster. For large inputs, raise ``replicas`` to the cores.
     """
 
     hidden: tuple[int, ...]
@@ -64,13 +71,26 @@ class Settings:
     seed: int = SEED
     replicas: int = REPLICAS
     sync_steps: int = SYNC_STEPS
+    outer_momentum: float = OUTER_MOMENTUM
+
+    def __post_init__(self):
+        if min(self.replicas, self.sync_steps, self.batch_size) < 1:
+            raise ValueError("replicas, sync_steps and batch_size must be at least 1")
+        if not 0 <= self.outer_momentum < 1:
+            raise ValueError(f"outer_momentum must lie from 0 to below 1: {self.outer_momentum}")
+
+    def for_session(self, spark: SparkSession) -> "Settings":
+        """These settings with the replicas and steps that the session names, if it names any."""
+        named = {"replicas": REPLICAS_SETTING, "sync_steps": SYNC_STEPS_SETTING}
+        values = {name: spark.conf.get(setting, None) for name, setting in named.items()}
+        return replace(self, **{name: int(value) for name, value in values.items() if value})
 
     def blocks(
         self, rows: DataFrame, scaler: Scaler, label: str, keys: Sequence[str], dtype=np.float32
-    ) -> AbstractContextManager[Blocks]:
-        """The rows in blocks, each of which one replica trains on between two averagings."""
+    ) -> Blocks:
+        """The rows in blocks, each of which one replica trains on in one turn."""
         block_rows = self.sync_steps * self.batch_size
-        return packed_blocks(rows, scaler, label, keys, self.replicas, block_rows, dtype)
+        return pack_blocks(rows, scaler, label, keys, self.replicas, block_rows, dtype)
 
 
 # The two architectures: deep for player lines, compact for matchups.
@@ -78,12 +98,34 @@ DEEP = Settings(hidden=(128, 256, 128), dropout=0.3)
 COMPACT = Settings(hidden=(128, 64))
 
 
+class Learner(NamedTuple):
+    """A network in training, with the ``move`` that its last turn made."""
+
+    sizes: tuple[int, ...]
+    adam: Adam
+    move: np.ndarray
+
+    @classmethod
+    def starting_at(cls, sizes: Sequence[int], parameters: np.ndarray) -> "Learner":
+        return cls(tuple(sizes), Adam.starting_at(parameters), np.zeros_like(parameters))
+
+    @property
+    def parameters(self) -> np.ndarray:
+        return self.adam.parameters
+
+    def state_ahead(self, momentum: float) -> np.ndarray:
+        """The state from which the replicas start their next turn."""
+        return np.vstack([self.parameters + momentum * self.move, self.adam.state[1:]])
+
+    def moved_to(self, adam: Adam) -> "Learner":
+        return Learner(self.sizes, adam, adam.parameters - self.parameters)
+
+
 @dataclass
 class Progress:
     """All that is needed to go on training after the finished epochs."""
 
-    sizes: tuple[int, ...]
-    adam: Adam
+    learner: Learner
     best_parameters: np.ndarray
     train_losses: list[float] = field(default_factory=list)
     val_losses: list[float] = field(default_factory=list)
@@ -94,7 +136,7 @@ class Progress:
         sizes = (blocks.width - 1, *settings.hidden, 1)
         parameters = random_parameters(sizes, settings.seed)
         parameters[-1] = blocks.label_mean
-        return cls(sizes, Adam.starting_at(parameters), parameters)
+        return cls(Learner.starting_at(sizes, parameters), parameters)
 
     @property
     def epoch(self) -> int:
@@ -105,34 +147,33 @@ class Progress:
         return improvements(self.val_losses)
 
     def best_network(self, scaler: Scaler, settings: Settings) -> Network:
-        return Network(scaler, self.sizes, self.best_parameters, asdict(settings))
+        return Network(scaler, self.learner.sizes, self.best_parameters, asdict(settings))
 
     def is_finished(self, settings: Settings, more_epochs: int = 0) -> bool:
         """Whether the run has ended, or would have after some more epochs without a gain."""
         losses = [*self.val_losses, *[math.inf] * more_epochs]
         return out_of_patience(losses, settings.patience) or len(losses) >= settings.max_epochs
 
-    def record(self, adam: Adam, train_loss: float, val_loss: float) -> None:
-        self.adam = adam
+    def record(self, learner: Learner, train_loss: float, val_loss: float) -> None:
+        self.learner = learner
         self.train_losses.append(train_loss)
         self.val_losses.append(val_loss)
         if self.improved[-1]:
-            self.best_parameters = adam.parameters
+            self.best_parameters = learner.parameters
         log.info("epoch %d: training loss %.4f, test loss %.4f", self.epoch, train_loss, val_loss)
 
     def to_bytes(self) -> bytes:
-        content = io.BytesIO()
-        fields = asdict(self)
-        adam = fields.pop("adam")
-        np.savez(content, **fields, **adam)
+        content, fields = io.BytesIO(), dict(vars(self))
+        sizes, adam, move = fields.pop("learner")
+        np.savez(content, **fields, **vars(adam), sizes=sizes, move=move)
         return content.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "Progress":
         saved = np.load(io.BytesIO(content))
+        adam = Adam(saved["state"], int(saved["steps"]))
         return cls(
-            tuple(saved["sizes"].tolist()),
-            Adam(saved["state"], int(saved["steps"])),
+            Learner(tuple(saved["sizes"].tolist()), adam, saved["move"]),
             saved["best_parameters"],
             saved["train_losses"].tolist(),
             saved["val_losses"].tolist(),
@@ -164,14 +205,6 @@ def _descend(
     return error
 
 
-class Learner(NamedTuple):
-    """A network in training."""
-
-    sizes: Sequence[int]
-    settings: Settings
-    adam: Adam
-
-
 class Epoch(NamedTuple):
     """A learner after an epoch, its training loss, and the test loss that it had before."""
 
@@ -187,57 +220,57 @@ def held_out_losses(
     if not blocks.n_test:
         return [None] * len(models)
 
-    def test(block: Block) -> list[float]:
-        return [_squared_error(*model, block.test) for model in models]
+    def test(block: Block, shared: list) -> list[float]:
+        return [_squared_error(*model, block.test) for model in shared]
 
-    by_model = zip(*blocks.each(test, range(blocks.count)))
-    return [math.fsum(errors) / blocks.n_test for errors in by_model]
+    return [error / blocks.n_test for error in blocks.total(test, list(models))]
 
 
-def _train_group(
+def _take_turn(
     blocks: Blocks,
-    group: range,
-    learners: Sequence[Learner],
+    turn: int,
+    runs: Sequence[tuple[Learner, Settings]],
     tested: Sequence[np.ndarray],
     epoch: int,
-) -> tuple[list[Learner], list[list[tuple[float, float]]]]:
-    """Each learner as the average of its replicas on a group of blocks, and each block's summed
-    squared errors: on its training rows, and of the ``tested`` parameters on its test rows."""
-
-    def train(block: Block) -> list[tuple]:
-        outcomes = []
-        for (sizes, settings, start), parameters in zip(learners, tested):
-            adam = Adam(start.state.copy(), start.steps)
+) -> tuple[list[Learner], np.ndarray]:
+    """Each learner as the average of its replicas on a turn's blocks, and its summed squared
+    errors there: on the training rows, and of its ``tested`` parameters on the test rows."""
+    # Classes travel to the tasks with all their code, so the settings go as plain values.
+    recipes = [(one.sizes, one.adam.steps, SimpleNamespace(**vars(rule))) for one, rule in runs]
+
+    def train(block: Block, shared: list) -> list:
+        n_rows, tallies, states = len(block.train), [], []
+        for (sizes, steps, settings), (start, parameters) in zip(recipes, shared):
+            adam = Adam(start.copy(), steps)
             random = np.random.default_rng([settings.seed, epoch, block.number])
             train_error = _descend(sizes, adam, block.train, settings, random)
-            errors = train_error, _squared_error(sizes, parameters, block.test)
-            outcomes.append((len(block.train), adam.state, adam.steps, errors))
-        return outcomes
-
-    def average(learner: Learner, replicas: Sequence[tuple]) -> Learner:
-        if not (n_rows := sum(rows for rows, *_ in replicas)):
-            return learner
-        state = sum(rows / n_rows * state for rows, state, _, _ in replicas)
-        steps = sum(rows / n_rows * steps for rows, _, steps, _ in replicas)
-        return learner._replace(adam=Adam(state, round(steps)))
-
-    by_learner = list(zip(*blocks.each(train, group))) or [()] * len(learners)
-    errors = [[replica[-1] for replica in replicas] for replicas in by_learner]
-    return list(map(average, learners, by_learner)), errors
-
-
-def run_epoch(blocks: Blocks, learners: Sequence[Learner], epoch: int) -> list[Epoch]:
+            test_error = _squared_error(sizes, parameters, block.test)
+            tallies.append((n_rows * adam.steps, train_error, test_error))
+            states.append(n_rows * adam.state)
+        return [n_rows, np.array(tallies), *states]
+
+    learners = [learner for learner, _ in runs]
+    starts = [learner.state_ahead(settings.outer_momentum) for learner, settings in runs]
+    sums = blocks.total(train, list(zip(starts, tested)), turn)
+    n_rows, tallies, *states = sums or [0, np.zeros((len(runs), 3))]
+    if n_rows:
+        learners = [
+            learner.moved_to(Adam(state / n_rows, round(steps / n_rows)))
+            for learner, state, steps in zip(learners, states, tallies[:, 0])
+        ]
+    return learners, tallies[:, 1:]
+
+
+def run_epoch(blocks: Blocks, runs: Sequence[tuple[Learner, Settings]], epoch: int) -> list[Epoch]:
     """Train all learners on every training row once, in jobs that they share."""
-    groups, tested = blocks.groups(), [learner.adam.parameters for learner in learners]
-    errors = [[] for _ in learners]
-    for turn in np.random.default_rng(epoch).permutation(len(groups)):
-        learners, more = _train_group(blocks, groups[turn], learners, tested, epoch)
-        for known, added in zip(errors, more):
-            known += added
-    sums = (map(math.fsum, zip(*own)) for own in errors)
+    learners, settings = zip(*runs)
+    tested, errors = [learner.parameters for learner in learners], 0
+    for turn in np.random.default_rng(epoch).permutation(blocks.turns):
+        learners, more = _take_turn(blocks, turn, list(zip(learners, settings)), tested, epoch)
+        errors += more
     return [
         Epoch(learner, train / blocks.n_train, test / blocks.n_test if blocks.n_test else None)
-        for learner, (train, test) in zip(learners, sums)
+        for learner, (train, test) in zip(learners, errors.tolist())
     ]
 
 
@@ -253,16 +286,17 @@ def advance(
     """
     ahead = None
     while blocks.n_train and (runs := [run for run in runs if not run[0].is_finished(run[1])]):
-        number = runs[0][0].epoch + 1
-        epochs = ahead or run_epoch(blocks, [Learner(p.sizes, s, p.adam) for p, s in runs], number)
+        progresses, rules = zip(*runs)
+        number, learners = progresses[0].epoch + 1, [progress.learner for progress in progresses]
+        epochs = ahead or run_epoch(blocks, list(zip(learners, rules)), number)
         learners, ahead = [epoch.learner for epoch in epochs], None
         if any(progress.is_finished(settings, more_epochs=1) for progress, settings in runs):
-            losses = held_out_losses(blocks, [(one.sizes, one.adam.parameters) for one in learners])
+            losses = held_out_losses(blocks, [(one.sizes, one.parameters) for one in learners])
         else:
-            ahead = run_epoch(blocks, learners, number + 1)
+            ahead = run_epoch(blocks, list(zip(learners, rules)), number + 1)
             losses = [epoch.earlier_test_loss for epoch in ahead]
-        for (progress, _), (learner, train_loss, _), loss in zip(runs, epochs, losses):
-            progress.record(learner.adam, train_loss, train_loss if loss is None else loss)
+        for progress, (learner, train_loss, _), loss in zip(progresses, epochs, losses):
+            progress.record(learner, train_loss, train_loss if loss is None else loss)
             if after_epoch:
                 after_epoch(progress)
 
@@ -282,7 +316,7 @@ class Checkpoints:
         fixed = replace(settings, max_epochs=0, patience=0)
         run = repr((fixed, scaler.features, blocks.n_train, blocks.checksum))
         digest = hashlib.sha256(run.encode()).hexdigest()[:16]
-        return cls(blocks.packed.sparkSession, f"{root}/run-{digest}", scaler, settings)
+        return cls(blocks.spark, f"{root}/run-{digest}", scaler, settings)
 
     def latest(self) -> Progress | None:
         epochs = storage.numbered(self.spark, f"{self.folder}/epochs", _EPOCH)
@@ -294,7 +328,7 @@ class Checkpoints:
     def save(self, progress: Progress) -> None:
         if progress.improved[-1]:
             best = progress.best_network(self.scaler, self.settings)
-            best.save(self.spark, f"{self.folder}/best")
+            best.publish(self.spark, f"{self.folder}/best")
         storage.write_bytes(self.spark, self._file(progress.epoch), progress.to_bytes())
 
     def _file(self, epoch: int) -> str:
@@ -307,7 +341,7 @@ def train_network(
     label: str,
     keys: Sequence[str],
     settings: Settings,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None,
     restore_best: bool = True,
 ) -> tuple[Network, Progress]:
     """Train on rows with unique ``keys`` and an ``is_test`` column; test rows never train.
@@ -315,12 +349,14 @@ def train_network(
     A run that finds checkpoints of the same rows and settings goes on from them and ends as an
     uninterrupted one would. Returns the best epoch's network, or else the last epoch's.
     """
-    with settings.blocks(rows, scaler, label, keys) as blocks:
+    blocks = settings.blocks(rows, scaler, label, keys)
+    progress, after_epoch = Progress.fresh(blocks, settings), None
+    if checkpoint_dir:
         checkpoints = Checkpoints.of_run(checkpoint_dir, blocks, scaler, settings)
-        progress = checkpoints.latest() or Progress.fresh(blocks, settings)
-        advance(blocks, [(progress, settings)], checkpoints.save)
+        progress, after_epoch = checkpoints.latest() or progress, checkpoints.save
+    advance(blocks, [(progress, settings)], after_epoch)
     best = progress.best_network(scaler, settings)
-    return (best if restore_best else best.with_parameters(progress.adam.parameters)), progress
+    return (best if restore_best else best.with_parameters(progress.learner.parameters)), progress
 
 
 def fine_tune(
@@ -337,21 +373,21 @@ def fine_tune(
     """
     sizes, adam = network.sizes, Adam.starting_at(network.parameters.astype(np.float64))
 
-    def measure(block: Block) -> np.ndarray:
-        totals, gradient = np.zeros(1 + adam.parameters.size), np.empty_like(adam.parameters)
-        layers, slopes = layers_of(sizes, adam.parameters), layers_of(sizes, gradient)
+    def measure(block: Block, parameters: np.ndarray) -> list[np.ndarray]:
+        totals, gradient = np.zeros(1 + parameters.size), np.empty_like(parameters)
+        layers, slopes = layers_of(sizes, parameters), layers_of(sizes, gradient)
         for start in range(0, len(block.train), CHUNK_ROWS):
             chunk = block.train[start : start + CHUNK_ROWS]
             totals[0] += backpropagate(layers, slopes, chunk[:, :-1], chunk[:, -1])
             totals[1:] += gradient * len(chunk)
-        return totals
+        return [totals]
 
     losses = []
     training = rows.withColumn("is_test", F.lit(False))
-    with settings.blocks(training, network.scaler, label, keys, np.float64) as blocks:
-        for step in range(steps + 1 if blocks.n_train else 0):
-            means = blocks.total(measure) / blocks.n_train
-            losses.append(float(means[0]))
-            if step < steps:
-                adam.step(means[1:], settings.learning_rate, settings.weight_decay)
+    blocks = settings.blocks(training, network.scaler, label, keys, np.float64)
+    for step in range(steps + 1 if blocks.n_train else 0):
+        means = blocks.total(measure, adam.parameters)[0] / blocks.n_train
+        losses.append(float(means[0]))
+        if step < steps:
+            adam.step(means[1:], settings.learning_rate, settings.weight_decay)
     return network.with_parameters(adam.parameters), losses, blocks.n_train

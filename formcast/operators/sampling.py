@@ -39,14 +39,26 @@ def with_content_key(rows: DataFrame, name: str, run: int = _COPIES_PER_RUN) ->
     return runs.select(*rows.columns, copy).select(key, *rows.columns)
 
 
+def is_drawn(keys: Sequence[str], share: float, seed: int, purpose: str) -> Column:
+    """True for about ``share`` of the keys. New rows never move old ones."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"the {purpose} share must lie between 0 and 1, not {share}")
+    return F.pmod(lot(keys, seed, purpose), F.lit(_RESOLUTION)) < int(share * _RESOLUTION)
+
+
 def with_holdout(
     rows: DataFrame, keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add ``is_test``, true for about ``test_share`` of the keys. New rows never move old ones."""
-    if not 0 <= test_share <= 1:
-        raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
-    ticket = F.pmod(lot(keys, seed, "holdout"), F.lit(_RESOLUTION))
-    return rows.withColumn("is_test", ticket < int(test_share * _RESOLUTION))
+    """Add ``is_test``, true for about ``test_share`` of the keys."""
+    return rows.withColumn("is_test", is_drawn(keys, test_share, seed, "holdout"))
+
+
+def with_folds(rows: DataFrame, groups: Sequence[str], folds: int, seed: int = SEED) -> DataFrame:
+    """Add a random ``fold`` from 1 to ``folds``, the same for all rows of a group."""
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least 2 folds, not {folds}")
+    fold = F.pmod(lot(groups, seed, "fold"), F.lit(folds)) + 1
+    return rows.withColumn("fold", fold.cast("int"))
 
 
 def sample_exactly(rows: DataFrame, keys: Sequence[str], size: int, seed: int = SEED) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.ml.network import Network
-from formcast.ml.perceptron import Adam
 from formcast.ml.training import COMPACT, Learner, Progress, Settings, held_out_losses, run_epoch
 from formcast.operators.reuse import cached
 from formcast.operators.sampling import with_holdout
@@ -28,10 +27,10 @@ class Retraining(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, network: Network, settings: Settings = COMPACT
+        self, spark: SparkSession, folder: str, network: Network, settings: Settings | None = None
     ):
         super().__init__(spark, folder)
-        self.network, self.settings = network, settings
+        self.network, self.settings = network, settings or COMPACT.for_session(spark)
         self.inputs = {"box_scores": ("line_id", "pts", *network.scaler.features)}
 
     def sinks(self, lines: DataFrame):
@@ -42,18 +41,18 @@ class Retraining(StreamJob):
         """Starts from the state saved by the batch before, so a repeated batch ends the same."""
         progress, sizes = self._state_after(batch_no - 1), self.network.sizes
         train_loss, scaler = None, self.network.scaler
-        with cached(lines), self.settings.blocks(lines, scaler, "pts", ["line_id"]) as blocks:
-            if storage.exists(self.spark, self._state_file(batch_no)):
-                return
-            if blocks.n_train:
-                start = Learner(sizes, self.settings, progress.adam)
-                (epoch,) = run_epoch(blocks, [start], batch_no)
-                progress.adam, train_loss = epoch.learner.adam, epoch.train_loss
-            models = [(sizes, progress.best_parameters), (sizes, progress.adam.parameters)]
-            standing, candidate = held_out_losses(blocks, models)
+        with cached(lines):
+            blocks = self.settings.blocks(lines, scaler, "pts", ["line_id"])
+        if storage.exists(self.spark, self._state_file(batch_no)):
+            return
+        if blocks.n_train:
+            (epoch,) = run_epoch(blocks, [(progress.learner, self.settings)], batch_no)
+            progress.learner, train_loss = epoch.learner, epoch.train_loss
+        models = [(sizes, progress.best_parameters), (sizes, progress.learner.parameters)]
+        standing, candidate = held_out_losses(blocks, models)
         better = bool(blocks.n_test) and candidate < standing
         if better:
-            progress.best_parameters = progress.adam.parameters
+            progress.best_parameters = progress.learner.parameters
             self._publish(progress)
         entry = (batch_no, blocks.n_train, blocks.n_test, train_loss, standing, candidate, better)
         self.table("log", ["batch_no"]).upsert(report(self.spark, [entry], _LOG_COLUMNS))
@@ -63,14 +62,14 @@ class Retraining(StreamJob):
         if batch_no >= 0:
             return Progress.from_bytes(storage.read_bytes(self.spark, self._state_file(batch_no)))
         parameters = self.network.parameters
-        progress = Progress(self.network.sizes, Adam.starting_at(parameters), parameters)
+        progress = Progress(Learner.starting_at(self.network.sizes, parameters), parameters)
         if model_files.current_file(self.spark, f"{self.folder}/model") is None:
             self._publish(progress)
         return progress
 
     def _publish(self, progress: Progress) -> None:
         best = progress.best_network(self.network.scaler, self.settings)
-        best.save(self.spark, f"{self.folder}/model")
+        best.publish(self.spark, f"{self.folder}/model")
 
     def _state_file(self, batch_no: int) -> str:
         return f"{self.folder}/state/batch-{batch_no}"

@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from formcast.ml.baselines import BoostedTrees, RandomForest, fit_on_training_rows
+from formcast.ml.baselines import BoostedTrees, RandomForest
+from formcast.ml.comparison import fit_on_training_rows
 from formcast.ml.linear import LeastSquares, fit_groups
 from formcast.plans import baselines
 from formcast.plans.matchups import holdout_split
@@ -179,6 +180,13 @@ def test_boosting_starts_from_the_mean_and_shrinks_every_tree(bumpy, copies):
     np.testing.assert_allclose(outputs.prediction, expected, atol=1e-7)
 
 
+def test_a_boosting_start_that_is_not_constant_is_refused(bumpy, monkeypatch):
+    decoys = BoostedTrees._decoys
+    monkeypatch.setattr(BoostedTrees, "_decoys", lambda *given: decoys(*given).limit(1))
+    with pytest.raises(RuntimeError, match="instead of from the mean"):
+        BoostedTrees(["x", "y"], "label", trees=1).fit(bumpy)
+
+
 def test_a_forest_is_the_same_under_any_layout_and_has_the_same_groves_at_any_size(
     bumpy, monkeypatch
 ):

@@ -27,7 +27,7 @@ def test_from_raw_lines_to_a_forecast(spark, run, odd_tables, folder):
     assert "total_points" in run(f"training-table {snapshots} {folder}/matchups")
     assert "home_b" in run(f"refit-scaler {snapshots} {folder}/scaler --as-of 2025-04-15")
     assert "mean_residual" in run(f"train-players {snapshots} {folder}/run --max-epochs 2")
-    assert Network.load(spark, f"{folder}/run/model").scaler.features == list(PLAYER_INPUTS)
+    assert Network.current(spark, f"{folder}/run/model").scaler.features == list(PLAYER_INPUTS)
     shown = run(f"forecast {snapshots} {folder}/run/model --teams BOS,A-B --league north")
     assert shown.count("north") == 2 and "predicted_points" in shown
     assert "team_predicted_pts" in run(f"roster-forecast {source} {folder}/run/model")
@@ -40,6 +40,18 @@ def test_a_matchup_network_takes_its_label_from_the_training_table(run, small_ta
         run(f"{command} --label totals")
 
 
+def test_models_are_compared_published_and_used(run, small_tables, folder):
+    source = table_path(small_tables, "box_scores")
+    models = "--models linear network --max-epochs 1"
+    assert "network" in run(f"leaderboard {source} {models}")
+    board = json.loads(run(f"publish-models {source} {folder} {models}"))
+    assert [row["model_name"] for row in board] == ["linear", "network"]
+    assert "prediction" in run(f"predict-totals {source} {folder} --model network")
+    assert run(f"cross-validate {source} --models linear --folds 2").count("linear") == 3
+    with pytest.raises(SystemExit, match="unknown model 'oracle'"):
+        run(f"leaderboard {source} --models oracle")
+
+
 def test_merged_lines_feed_the_training_table(run, small_tables, folder):
     run(f"merge-lines {table_path(small_tables, 'box_scores')} {folder}")
     assert "total_points" in run(f"training-table {folder}/lines {folder}/matchups")

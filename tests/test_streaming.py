@@ -108,5 +108,5 @@ def test_retraining_ends_alike_with_and_without_a_stop(spark, odd_tables, folder
     for half in (0, 1):
         unbroken.run(land_half(unbroken, odd_tables, half))
     assert rows_of(stopped.result()) == rows_of(unbroken.result())
-    first, second = (Network.load(spark, f"{job.folder}/model") for job in (stopped, unbroken))
+    first, second = (Network.current(spark, f"{job.folder}/model") for job in (stopped, unbroken))
     np.testing.assert_array_equal(first.parameters, second.parameters)
