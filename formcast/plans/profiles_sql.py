@@ -135,3 +135,22 @@ FROM (
 )
 GROUP BY ALL
 """
+
+_NUMBERS = list(TRAINING_COLUMNS[len(MATCHUP) :])
+
+COLUMN_SUMMARIES = f"""
+WITH cells AS MATERIALIZED (
+    SELECT unnest({_NUMBERS}) AS column_name, unnest([{each("{0}::DOUBLE", _NUMBERS)}]) AS x
+    FROM ({TRAINING_TABLE})
+), fences AS (
+    SELECT column_name, {_QUARTILES.replace("total_points", "x")}
+    FROM unnest({_NUMBERS}) AS names(column_name) LEFT JOIN cells USING (column_name)
+    GROUP BY column_name
+)
+SELECT column_name, count(x) AS n_values, avg(x) AS mean, stddev_pop(x) AS sd, min(x) AS min_value,
+       min(x) FILTER (x >= lower_fence - 1e-9) AS lower_whisker, q1, median, q3,
+       max(x) FILTER (x <= upper_fence + 1e-9) AS upper_whisker, max(x) AS max_value,
+       count(*) FILTER (x < lower_fence - 1e-9) AS n_low,
+       count(*) FILTER (x > upper_fence + 1e-9) AS n_high
+FROM fences LEFT JOIN cells USING (column_name) GROUP BY column_name, q1, median, q3
+"""

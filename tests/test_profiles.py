@@ -5,6 +5,7 @@ import pytest
 
 from formcast.operators import distributions
 from formcast.operators.moments import correlations
+from formcast.operators.quantiles import exact_quantiles
 from formcast.plans import profiles
 from formcast.plans.cleaning_sql import PARSED_LINES
 from formcast.plans.matchups_sql import TRAINING_TABLE
@@ -28,6 +29,50 @@ def test_a_value_on_the_fence_is_no_outlier(spark):
     assert distributions.outliers(frame_of(spark, x=[-1, 2, 3, 4, 7]), "x").isEmpty()
 
 
+@pytest.mark.background
+@pytest.mark.parametrize("bins", [16, 1024])
+def test_quantiles_are_exact_however_the_values_are_spread(spark, bins):
+    random, levels = np.random.default_rng(1), [0, 0.25, 0.5, 0.9, 1]
+    cases = {
+        "smooth": random.normal(100, 10, 30_001),
+        "skewed": random.lognormal(0, 2, 5000),
+        "outliers": np.append(random.random(999), [-1e308, 1e308]),
+        "mostly equal": np.append(np.full(9000, 0.1), random.random(1000)),
+        "neighbours": 1 + np.arange(200) * np.finfo(float).eps,
+        "tiny": np.array([-0.0, 0.0, 5e-324, 1e-323, 1e-323]),
+        "single": np.array([7.0]),
+    }
+    rows = pd.concat(pd.DataFrame({"case": case, "x": x, "count": 1}) for case, x in cases.items())
+    found = dict(exact_quantiles(frame_of(spark, **rows), ["case"], levels, bins).collect())
+    for case, values in cases.items():
+        np.testing.assert_allclose(found[case], np.quantile(values, levels), rtol=1e-15)
+
+
+@pytest.mark.background
+def test_continuous_values_get_a_box_plot_per_key(spark):
+    x = [0.5, 1.5, 1.5, 2.5, np.inf, np.nan, None, -np.inf, 1.0, 2.0, 3.0, 4.0]
+    rows = frame_of(spark, side=["a"] * 7 + ["b"] * 5, x=x)
+    assert_rows(
+        distributions.box_stats(rows, "x", ["side"]),
+        [("a", 5, 1.5, 1.5, 2.5, 0.5, 2.5, 0, 1), ("b", 5, 1.0, 2.0, 3.0, 1.0, 4.0, 1, 0)],
+    )
+    assert_rows(distributions.outliers(rows, "x").select("x"), [(-np.inf,), (np.inf,)])
+
+
+@pytest.mark.background
+def test_the_training_table_is_described_as_numpy_describes_it(spark, medium_tables):
+    table = sql_frame(TRAINING_TABLE, medium_tables)
+    expected = []
+    for name in table.columns[len(MATCHUP) :]:
+        x = table[name].dropna().to_numpy(float)
+        q1, median, q3 = np.quantile(x, [0.25, 0.5, 0.75])
+        low, high = x < q1 - 1.5 * (q3 - q1) - 1e-9, x > q3 + 1.5 * (q3 - q1) + 1e-9
+        box = x.min(), x[~low].min(), q1, median, q3, x[~high].max(), x.max()
+        expected.append((name, len(x), x.mean(), x.std(), *box, int(low.sum()), int(high.sum())))
+    assert len(expected) == 25
+    assert_rows(profiles.describe_training_table(spark, medium_tables), expected)
+
+
 @pytest.mark.parametrize("values", [list(range(0, 61, 3)), [7, 7, 7], [0.5, 0.7, 1000.0]])
 def test_histogram_equals_numpy(spark, values):
     found = to_pandas(distributions.histograms(frame_of(spark, v=values), ["v"]))
