@@ -1,13 +1,20 @@
 """Box-score lines: one player's stats in one game."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formcast.functions.dates import is_malformed_date, parse_date, parse_date_in
+from formcast.functions.dates import (
+    ISO_TIME_FORMATS,
+    clock_time,
+    is_malformed_date,
+    parse_date,
+    parse_date_in,
+    parse_time,
+)
 from formcast.functions.flags import equals_flag, prefix_flag
 from formcast.functions.once import once
 from formcast.operators.ranking import nulls_last, number_rows
@@ -49,6 +56,21 @@ def played_between(lines: DataFrame, first: date = date.min, last: date = date.m
     return lines.where(compared.between(first.isoformat(), last.isoformat()))
 
 
+def timed_before(
+    lines: DataFrame, time_col: str, as_of: datetime, formats: Sequence[str] = ISO_TIME_FORMATS
+) -> DataFrame:
+    """The lines whose ``time_col``, now a moment without a zone, lies strictly before ``as_of``.
+
+    Text is parsed by the ``formats``, and a date stands for its midnight. On a stored column of
+    moments the bound reaches the scan.
+    """
+    require_columns(lines, [time_col], "a job on times of day")
+    is_text = isinstance(lines.schema[time_col].dataType, T.StringType)
+    given = F.col(time_col)
+    moment = once(parse_time(given, formats)) if is_text else given.cast("timestamp_ntz")
+    return lines.withColumn(time_col, moment).where(F.col(time_col) < clock_time(as_of))
+
+
 def dated_lines(lines: DataFrame, *keys: str) -> DataFrame:
     """The lines that have a valid game date, now parsed, and a value in each of ``keys``."""
     day = game_date(lines)

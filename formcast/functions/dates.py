@@ -1,11 +1,13 @@
-"""Parsing and arithmetic of game dates."""
+"""Parsing and arithmetic of game dates, and of times as a clock shows them, without a zone."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 ISO_FORMAT = "yyyy-MM-dd"
+ISO_TIME_FORMATS = (ISO_FORMAT, *(f"{ISO_FORMAT}{gap}HH:mm[:ss[.SSSSSS]]" for gap in (" ", "'T'")))
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -32,6 +34,21 @@ def parse_date_in(text: Column, formats: Sequence[str]) -> Column:
     return F.coalesce(*map(attempt, formats))
 
 
+def parse_time(text: Column, formats: Sequence[str] = ISO_TIME_FORMATS) -> Column:
+    """The moment that the whole text spells in the first Spark pattern that fits, else null."""
+
+    def attempt(pattern: str) -> Column:
+        readable = parse_date_in(text, [pattern]).isNotNull()
+        return F.when(readable, F.to_timestamp_ntz(text, F.lit(pattern)))
+
+    return F.coalesce(*map(attempt, formats))
+
+
+def clock_time(moment: datetime) -> Column:
+    """A literal without a zone. Spark would read a plain one in the zone of this machine."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def is_malformed_date(text: Column) -> Column:
     """True for text that is present but is no date. A null is missing, not malformed."""
     return text.isNotNull() & parse_date(text).isNull()
@@ -53,6 +70,16 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def day_gap(day: Column, series: WindowSpec) -> Column:
-    """Days since the previous row of an ordered series, 0 on its first row."""
-    return F.coalesce(F.datediff(day, F.lag(day).over(series)), F.lit(0))
+def whole_days(start: Column, end: Column) -> Column:
+    """The 24-hour periods from one date or moment to another, rounded down.
+
+    So 23 hours are none, even across midnight, and an hour backwards is minus one.
+    """
+    start, end = start.cast("timestamp_ntz"), end.cast("timestamp_ntz")
+    midnights = F.datediff(end, start)
+    return midnights - (end < start + F.make_dt_interval(midnights)).cast("int")
+
+
+def day_gap(moment: Column, series: WindowSpec) -> Column:
+    """Whole days since the previous row of an ordered series, 0 on its first row."""
+    return F.coalesce(whole_days(F.lag(moment).over(series), moment), F.lit(0))

@@ -3,11 +3,24 @@
 import json
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formcast.operators.slicing import SLICE, Slicing
+from formcast.functions.missing import is_missing
+from formcast.operators.slicing import SLICE, Falling, Slicing
+from formcast.schemas import require_columns
+
+
+class SortKey(NamedTuple):
+    column: str
+    descending: bool = False
+
+    @classmethod
+    def parse(cls, text: str) -> "SortKey":
+        """From a column's name, which may be followed by ``:asc`` or ``:desc``."""
+        return cls(text.removesuffix(":asc").removesuffix(":desc"), text.endswith(":desc"))
 
 
 def first_n(
@@ -33,9 +46,9 @@ def nulls_last(value: Column) -> list[Column]:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column], name: str, slices: int | None = None
+    rows: DataFrame, order: Sequence[Column | Falling], name: str, slices: int | None = None
 ) -> DataFrame:
-    """Number all rows from 1 without gaps, ascending in the ``order`` terms.
+    """Number all rows from 1 without gaps, in the order of the terms.
 
     Slices of the order are numbered side by side and then shifted by the sizes of the slices
     before them. Rows that tie share a slice, so end the order with a term that tells copies
@@ -46,5 +59,22 @@ def number_rows(
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(slicing.n_cuts)), initial=0)
     offset = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), F.col(SLICE))
-    place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*slicing.sort_order))
     return sliced.select((offset + place).alias(name), *rows.columns)
+
+
+def sort_rows(
+    rows: DataFrame, keys: Sequence[SortKey], name: str = "row_no", slices: int | None = None
+) -> DataFrame:
+    """Number the rows by keys of any type and direction. Missing values come last in both.
+
+    Text orders by code point. The other columns settle ties, so the numbers do not depend on the
+    rows' layout and a frequent key is still cut. The rows are read several times.
+    """
+    require_columns(rows, [column for column, _ in keys], "the sort order")
+    ties = [SortKey(column) for column in rows.columns if column not in dict(keys)]
+    terms = []
+    for column, descending in [*keys, *ties]:
+        value = F.when(~is_missing(rows.schema[column]), F.col(column))
+        terms += [Falling(value)] if descending else nulls_last(value)
+    return number_rows(rows, terms, name, slices)

@@ -18,43 +18,87 @@ from formcast.session import shuffle_width
 SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
+_BROADCAST_SLICES = 32_768
+_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+@dataclass(frozen=True)
+class Falling:
+    """A sort term that runs from the greatest value to the least, and ends with the nulls."""
+
+    value: Column
 
 
 def _sort_key(order: Sequence[Column]) -> Column:
     return F.struct(*[part.alias(f"part_{place}") for place, part in enumerate(order)])
 
 
+def _in_order(first: Column, second: Column, falling: Sequence[bool]) -> Column:
+    """Whether the first of two sort keys comes no later than the second.
+
+    Swapping a part between the two keys reverses its direction, whatever its type.
+    """
+    if not any(falling):
+        return first <= second
+    pairs = [(second, first) if falls else (first, second) for falls in falling]
+    low, high = ([key[f"part_{n}"] for n, key in enumerate(side)] for side in zip(*pairs))
+    return _sort_key(low) <= _sort_key(high)
+
+
 @dataclass(frozen=True)
 class Slicing:
-    """Sorted cut points of an ascending, nulls-first ordering. Slice n starts at cut n."""
+    """Sorted cut points of an ordering. Slice n starts at cut n.
+
+    A plain term rises from its nulls, and a ``Falling`` one does the opposite.
+    """
 
     order: Sequence[Column]
+    falling: Sequence[bool]
     cuts: Column
     n_cuts: int
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[Column], slices: int | None = None) -> "Slicing":
+    def of(
+        cls, rows: DataFrame, terms: Sequence[Column | Falling], slices: int | None = None
+    ) -> "Slicing":
         """Take cut points from a sample whose size depends only on the number of slices.
 
         There are four ``slices`` per shuffle partition unless the caller sets their number.
         The sample decides how even the slices are and has no effect on any result.
         """
         slices = slices or _SLICES_PER_PARTITION * shuffle_width(rows.sparkSession)
+        falling = [isinstance(term, Falling) for term in terms]
+        order = [term.value if falls else term for term, falls in zip(terms, falling)]
+
+        def compare(one: Column, other: Column) -> Column:
+            return F.when(one == other, 0).when(_in_order(one, other, falling), -1).otherwise(1)
+
         keys = rows.select(_sort_key(order).alias("key"))
         share = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1))
-        sample = keys.sample(share, seed=0).agg(F.sort_array(F.collect_set("key")).alias("keys"))
+        drawn = F.array_sort(F.collect_set("key"), compare)
+        sample = keys.sample(share, seed=0).agg(drawn.alias("keys"))
         stride = F.ceil(F.size("keys") / slices)
         cuts = F.filter("keys", lambda _, place: (place > 0) & (place % stride == 0))
-        text, n_cuts = sample.select(F.to_json(cuts), F.size(cuts)).first()
-        return cls(order, F.from_json(F.lit(text), T.ArrayType(keys.schema[0].dataType)), n_cuts)
+        text, n_cuts = sample.select(F.to_json(cuts, _MICROSECONDS), F.size(cuts)).first()
+        literal = F.from_json(F.lit(text), T.ArrayType(keys.schema[0].dataType), _MICROSECONDS)
+        return cls(order, falling, literal, n_cuts)
+
+    @property
+    def sort_order(self) -> list[Column]:
+        return [term.desc() if falls else term for term, falls in zip(self.order, self.falling)]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number: how many cuts lie at or before the row, found by bisection."""
-        rows = rows.withColumns({"_key": _sort_key(self.order), SLICE: F.lit(0)})
+        # Without the generator, Spark would parse the cuts anew for each row of a local table.
+        rows = rows.withColumn("_key", once(_sort_key(self.order))).withColumn(SLICE, F.lit(0))
         for bit in reversed(range(self.n_cuts.bit_length())):
             probe = F.col(SLICE) + (1 << bit)
-            reached = F.try_element_at(self.cuts, probe) <= F.col("_key")
-            rows = rows.withColumn(SLICE, F.when(reached, probe).otherwise(F.col(SLICE)))
+            reached = _in_order(F.try_element_at(self.cuts, probe), F.col("_key"), self.falling)
+            moved = F.when((probe <= self.n_cuts) & reached, probe)
+            rows = rows.withColumn(SLICE, moved.otherwise(F.col(SLICE)))
         return rows.drop("_key").withColumn(SLICE, once(F.col(SLICE)))
 
     def touches_cut(self) -> Column:
@@ -64,3 +108,7 @@ class Slicing:
         """
         start, end = (F.get(self.cuts, F.col(SLICE) + shift)["part_0"] for shift in (-1, 0))
         return self.order[0].eqNullSafe(start) | self.order[0].eqNullSafe(end)
+
+    def side(self, handovers: DataFrame) -> DataFrame:
+        """Rows for the values that touch a cut, marked for broadcast unless slices abound."""
+        return F.broadcast(handovers) if self.n_cuts < _BROADCAST_SLICES else handovers

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from formcast.operators.slicing import SLICE, Slicing
 
-_BROADCAST_SLICES = 32_768
+DOUBLE_PRECISION = 2.0**-53
+
 _STEP = "_step"
-_DOUBLE_PRECISION = 2.0**-53
 
 
 def decay(span: int) -> float:
@@ -36,7 +36,7 @@ def _block_length(span: int) -> int:
 
     Rounding up to a power of eight lets similar spans share one sort.
     """
-    return 8 ** math.ceil(math.log(math.log(_DOUBLE_PRECISION, decay(span)), 8))
+    return 8 ** math.ceil(math.log(math.log(DOUBLE_PRECISION, decay(span)), 8))
 
 
 def _block(span: int) -> str:
@@ -125,7 +125,7 @@ def with_recursive_means(
 ) -> DataFrame:
     """Add the mean that starts at the first value and moves 2 / (span + 1) towards each next.
 
-    For series of bounded length without nulls.
+    For series of bounded length without nulls. Others need ``with_recursive_history_means``.
     """
 
     def mean_of(faded_sum: Column, rate: float) -> Column:
@@ -190,9 +190,7 @@ def with_history_means(
         return F.coalesce(latest, handed[f"_sum_{span}"] / handed[f"_weight_{span}"])
 
     previous_day = F.lag(day).over(Window.partitionBy(*piece).orderBy(*in_sorted_order))
-    # A slice has at most two handovers.
-    few = slicing.n_cuts < _BROADCAST_SLICES
-    return summed.join(F.broadcast(handovers) if few else handovers, piece, "left").select(
+    return summed.join(slicing.side(handovers), piece, "left").select(
         *rows.columns,
         *[mean(span).alias(ema_name(value, span)) for span in spans],
         F.coalesce(previous_day, "_previous_day").alias(f"previous_{day}"),

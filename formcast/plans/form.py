@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.features import lines, players, teams
+from formcast.features.hindsight import form_as_known
+from formcast.operators.ranking import SortKey
 from formcast.plans import season
 from formcast.schemas import FORM, TEAM_DAY
-from formcast.sources.tables import box_scores
+from formcast.sources.tables import box_scores, read_table
 
 CANDIDATE_SPANS = (1, 2, 3, 5, 10, 20, 40)
+TABLE_ORDER = tuple(map(SortKey.parse, ("league:desc", "mean_pts:desc", "player", "team:desc")))
 
 
 def team_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,22 @@ def player_form_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.form_history(box_scores(spark, data_dir))
 
 
+def player_form_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursively smoothed points and whole days between lines, in the order of their arrival."""
+    return players.form_by_time(box_scores(spark, data_dir), "received_at", season.AS_OF_TIME)
+
+
+def form_at_forecast_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form that was known of a team when each logged forecast was issued, and what came late."""
+    log = read_table(spark, data_dir, "forecast_log").select("forecast_id", *TEAM_DAY, "issued_at")
+    return form_as_known(log.distinct(), box_scores(spark, data_dir))
+
+
+def season_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's season with each team, numbered by league and then by falling mean points."""
+    return players.scoring_table(box_scores(spark, data_dir), season.YEAR, TABLE_ORDER)
+
+
 def first_line_per_player_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line first entered for each player and game, and whether later entries disagree."""
     return lines.first_entries(box_scores(spark, data_dir))

@@ -165,3 +165,32 @@ SELECT row_number() OVER (ORDER BY player NULLS LAST, game_date DESC NULLS LAST,
        player, game_date, line_id, league, team, pts
 FROM ({PARSED_LINES})
 """
+
+SCORING_TABLE = f"""
+SELECT row_number() OVER (
+           ORDER BY league DESC, avg(pts) DESC NULLS LAST, player, team DESC NULLS LAST) AS row_no,
+       league, team, player, count(*) AS n_lines, coalesce(sum(pts), 0)::BIGINT AS pts,
+       avg(pts) AS mean_pts
+FROM (SELECT DISTINCT * FROM ({_PLAYER_LINES})) WHERE year(game_date) >= {season.YEAR}
+GROUP BY league, team, player
+"""
+
+FORM_AS_KNOWN = f"""
+WITH forecasts AS (
+    SELECT DISTINCT forecast_id, league, team, game_date, issued_at FROM forecast_log
+), days AS (
+    SELECT forecast_id, line.game_date AS day, count(*) AS n_lines,
+           count(*) FILTER (received_at < issued_at) AS n,
+           coalesce(sum(pts) FILTER (received_at < issued_at), 0) AS pts
+    FROM forecasts JOIN ({PARSED_LINES}) line USING (league, team)
+    WHERE line.game_date < forecasts.game_date GROUP BY forecast_id, day
+), histories AS (
+    SELECT forecast_id, sum(n) AS known, sum(n_lines - n) AS late,
+           max(day) FILTER (n > 0) AS last_game_date, list(pts ORDER BY day) FILTER (n > 0) AS xs
+    FROM days GROUP BY forecast_id
+)
+SELECT forecasts.*, coalesce(known, 0)::BIGINT AS n_known, coalesce(late, 0)::BIGINT AS n_late,
+       last_game_date, {weighted_mean("xs", 5)} AS pts_ema_5,
+       {weighted_mean("xs", 10)} AS pts_ema_10, (game_date - last_game_date)::INT AS days_rest
+FROM forecasts LEFT JOIN histories USING (forecast_id)
+"""

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.operators.skew import first_of_each_id, join_facts, narrow_to
+from formcast.operators.skew import first_of_each_id, join_facts, join_summaries, narrow_to
 from tests.compare import assert_rows
 
 ROWS = 60_000
@@ -36,6 +36,13 @@ def test_adaptive_execution_can_split_a_hot_key_that_is_joined_to_an_aggregate(l
     assert largest_task(lopsided, salts=1) < ROWS / 6
 
 
+def test_the_rows_of_a_hot_key_meet_their_summary_where_they_lie(lopsided):
+    joined = join_summaries(lopsided, lopsided.groupBy("key").count(), ["key"], "count", hot_keys=9)
+    tasks = joined.groupBy("count", F.spark_partition_id()).agg(F.count("*").alias("rows")).collect()
+    assert {task["count"] for task in tasks} == {ROWS // 2, ROWS // 1000}
+    assert sum(task.rows for task in tasks) == ROWS and max(task.rows for task in tasks) < ROWS / 6
+
+
 def test_keys_are_broadcast_only_within_the_limit(spark):
     rows = spark.createDataFrame([("a",), ("b",), (None,)], "team string")
     wanted = spark.createDataFrame([("a",), ("a",), ("z",)], "team string")
