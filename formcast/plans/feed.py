@@ -1,6 +1,7 @@
 """Reading, cleaning and storing the games feed."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from formcast.features import games
 from formcast.features.cleaning import audit_games, clean_games, tally_feed
 from formcast.functions.missing import total
-from formcast.operators.reuse import cached
+from formcast.operators.json_fields import with_fields
+from formcast.operators.reuse import cached, checkpointed
 from formcast.plans import season
 from formcast.session import concurrently
 from formcast.sources import feed
@@ -20,15 +22,20 @@ from formcast.sources.tables import box_scores, read_table, table_path
 
 log = logging.getLogger(__name__)
 
+# The fields that the snapshot of games is made from.
+DECLARED_FIELDS = ("id", "home_team", "visitor_team", "score", "date", "season")
+_LOGGED_FIELDS = 50
+
 
 def run_feed_cleaning(
-    spark: SparkSession, source: str, root: str, run_date: date
+    spark: SparkSession, source: str, root: str, run_date: date, all_fields: bool = False
 ) -> dict[str, int]:
     """Clean the responses at ``source`` into the day's snapshot of games and return the audit.
 
-    Failed and corrupt responses are counted and skipped. Without records nothing is written.
+    Failed and corrupt responses are counted and skipped. Without records nothing is written. With
+    ``all_fields``, records that differ only in undeclared fields are no copies and all stay.
     """
-    with cached(tally_feed(feed.read_responses(spark, source))) as tally:
+    with cached(tally_feed(feed.read_responses(spark, source), all_fields)) as tally:
         audit = audit_games(tally).first().asDict()
         if audit["records_out"]:
             DailySnapshots(spark, f"{root}/games").write(clean_games(tally), run_date)
@@ -58,6 +65,45 @@ def unwrap_responses(responses: DataFrame, quarantine: str) -> DataFrame:
     return feed.records(parsed)
 
 
+def run_field_discovery(
+    responses: DataFrame, folder: str, declared: Sequence[str] = DECLARED_FIELDS
+) -> DataFrame:
+    """Store the distinct records whole in ``folder/records``, and report on all their fields.
+
+    Returns one row per path and JSON type, with the records that hold it and when they were
+    fetched. Failed and corrupt responses go to ``folder/quarantine``. Records are counted by their
+    shape first, so that only one record of each shape is taken apart.
+    """
+    spark, parsed = responses.sparkSession, feed.parse_responses(responses, all_fields=True)
+    stored = KeyedTable(spark, f"{folder}/records", ["record"])
+    quarantine = KeyedTable(spark, f"{folder}/quarantine", ["response_id"])
+    distinct = feed.records(parsed).dropna(subset="record").groupBy("record")
+    distinct = distinct.agg(
+        F.count("*").alias("n_records"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    unusable = feed.unusable_responses(parsed)
+    concurrently(spark, [lambda: stored.replace(distinct), lambda: quarantine.upsert(unusable)])
+
+    figures = [F.sum(name).alias(name) for name in ("n_records", "n_distinct")]
+    figures.append(F.min("first_fetched_at").alias("first_fetched_at"))
+    figures.append(F.max("last_fetched_at").alias("last_fetched_at"))
+    shapes = (
+        stored.read()
+        .withColumn("n_distinct", F.lit(1))
+        .groupBy(F.schema_of_variant(F.parse_json("record")).alias("shape"))
+        .agg(F.any_value("record").alias("example"), *figures)
+    )
+    is_declared = F.col("path").isin(list(declared)).alias("declared")
+    fields = with_fields(shapes, "example").groupBy("path", "json_type", is_declared)
+    fields = checkpointed(fields.agg(*figures))
+    unnamed = fields.where("NOT declared").orderBy(F.desc("first_fetched_at"), "path")
+    if newest := unnamed.take(_LOGGED_FIELDS):
+        log.info("undeclared fields, newest first: %s", ", ".join(row.path for row in newest))
+    return fields
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_responses")
 
@@ -72,6 +118,11 @@ def read_game_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return unwrap_responses(_responses(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
+def discover_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type that the feed's records hold, and whether it was declared."""
+    return run_field_discovery(_responses(spark, data_dir), scratch_folder(spark, "fields"))
+
+
 def feed_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses and records per day of fetching and outcome."""
     return (

@@ -2,8 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from formcast.functions.once import once
+from formcast.operators.json_fields import canonical_json
 from formcast.schemas import FEED_RESPONSES
 from formcast.sources.tables import read_parquet, read_whole_files
 
@@ -12,7 +14,7 @@ _RECORD = (
     "struct<id: bigint, league: string, date: string, season: int, status: string,"
     " home_team: variant, visitor_team: variant, score: string>"
 )
-_FRAMED_BODY = f"array<struct<data: array<{_RECORD}>, _end: boolean>>"
+_FRAMED_BODY = "array<struct<data: array<{}>, _end: boolean>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 TEAMS = ("home_team", "visitor_team")
@@ -33,15 +35,17 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame, all_fields: bool = False) -> DataFrame:
     """Add the ``outcome`` (failed, corrupt, empty or ok) and, where it is ok, the ``records``.
 
+    Records have the known fields, or with ``all_fields`` are variants that keep whatever they hold.
+
     Spark's JSON parser stops after the first value and would overlook trailing junk. The body
     is therefore parsed as the head of a list, and is whole only if the list's tail is reached.
     """
-    answered = F.col("http_status").eqNullSafe(200)
+    answered, record = F.col("http_status").eqNullSafe(200), "variant" if all_fields else _RECORD
     framed = F.when(answered, F.concat(F.lit("["), "body", F.lit(', {"_end": true}]')))
-    parsed = F.from_json(framed, _FRAMED_BODY, _STRICT_JSON)
+    parsed = F.from_json(framed, _FRAMED_BODY.format(record), _STRICT_JSON)
     head, tail = F.get("_parsed", 0), F.get("_parsed", 1)
     whole = (F.array_size("_parsed") == 2) & head.isNotNull() & tail["_end"]
     outcome = (
@@ -61,9 +65,16 @@ def _team_code(team: Column) -> Column:
 
 
 def unwrap(parsed: DataFrame, *kept: Column | str) -> DataFrame:
-    """One row per record, and one with a null ``record_no`` per response that has none."""
+    """One row per record, and one with a null ``record_no`` per response that has none.
+
+    Records that were parsed with all their fields also have those as canonical JSON, in ``record``.
+    """
+    rows = parsed.select("*", F.posexplode_outer("records").alias("_place", "_record"))
     record = F.col("_record")
-    return parsed.select("*", F.posexplode_outer("records").alias("_place", "_record")).select(
+    if isinstance(rows.schema["_record"].dataType, T.VariantType):
+        rows = rows.withColumn("record", once(canonical_json(record)))
+        record, kept = F.from_json("record", _RECORD), (*kept, "record")
+    return rows.select(
         "response_id",
         (F.col("_place") + 1).alias("record_no"),
         "fetched_at",
