@@ -47,6 +47,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern under which Spark's readers find this very path, whatever marks it holds."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def locate_in_task(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a ``qualified`` path and the path in it; tasks have no session."""
     if path.startswith("file:"):

@@ -13,9 +13,10 @@ from formcast.plans.cleaning_sql import CLEANING_AUDIT
 from formcast.plans.exports import CLUB_RULES, run_cleaning_by_rules, run_export_cleaning
 from formcast.plans.feed import run_feed_cleaning, unwrap_responses
 from formcast.plans.matchups import checked_recent_form, run_training_table
-from formcast.plans.networks import player_inputs
+from formcast.plans.networks import player_inputs, player_rows
 from formcast.schemas import MissingColumnsError
 from formcast.sources import exports
+from formcast.sources.box_csv import HeaderError
 from formcast.sources.keyed_table import KeyedTable
 from formcast.sources.snapshots import DailySnapshots
 from formcast.sources.tables import read_box_scores, table_path
@@ -48,8 +49,8 @@ def sheet(*points, day="2024-03-01") -> str:
 def test_a_csv_file_is_cleaned_and_audited(spark, tmp_path, folder):
     source = file_with(tmp_path, "season.csv", DIRTY_CSV)
     audit = run_box_cleaning(spark, source, folder, 2024, MAY_DAY)
-    assert list(audit.values()) == [8, 1, 2, 1, 4, 2, "line_id", 2, 0, 0]
-    del audit["rows_broken"]
+    assert list(audit.values()) == [8, 1, 2, 1, 4, 2, "line_id", 2, 0, 0, 0]
+    del audit["rows_broken"], audit["cells_unreadable"]
     assert audit == audit_lines(read_box_scores(spark, source), 2024).first().asDict()
     cleaned = read_box_scores(spark, f"{folder}/box_scores")
     assert "line_id" not in cleaned.columns
@@ -74,6 +75,51 @@ def test_a_large_csv_file_keeps_its_header_across_splits(spark, tmp_path):
     text = "\n".join(["AST,PTS", *(f"1,{pts}" for pts in range(900))])
     lines = read_box_scores(session, file_with(tmp_path, "long.csv", text))
     assert_rows(lines.select("pts", "ast"), [(pts, 1) for pts in range(900)])
+    assert lines.rdd.getNumPartitions() > 3
+
+
+def test_fractions_and_clock_times_are_kept_and_other_cells_quarantined(spark, tmp_path, folder):
+    text = "Date,Player,PTS,MP,AST\n2024-11-01,Ana,12.5,34:12,3\n2024-11-02,Bo,7,9.5,DNP\n"
+    audit = run_box_cleaning(spark, file_with(tmp_path, "a.csv", text), folder, 2024, MAY_DAY)
+    assert (audit["rows_out"], audit["rows_broken"], audit["cells_unreadable"]) == (2, 0, 1)
+    rows = player_rows(box_snapshots(spark, folder).read(), ["mp", "ast"])
+    assert_rows(rows.drop("line_id"), [(12.5, 34.2, 3), (7.0, 9.5, 0)])
+    (cell,) = DailySnapshots(spark, f"{folder}/unreadable_cells").read().collect()
+    assert (cell.column_name, cell.text, json.loads(cell.record)["player"]) == ("ast", "DNP", "Bo")
+
+
+def test_an_index_counts_only_within_its_file(spark, tmp_path, folder):
+    for name in ("Ana", "Bo [2] {x} 100%"):
+        rows = [f"{index},2024-11-01,{name},10,1" for index in (0, 0, 1)]
+        file_with(tmp_path / "in", f"{name}.csv", "\n".join([",Date,Player,PTS,AST", *rows]))
+    file_with(tmp_path / "in", "bare.csv", "Player,PTS,AST\nCy,10,1\nDi,10,1\nDi,10,1")
+    lines = read_box_scores(spark, f"{tmp_path}/in/*.csv")
+    assert player_rows(lines, ["ast"]).count() == 6
+    first, second = sorted({row.line_id for row in lines.where("player = 'Ana'").collect()})
+    assert second == first + 1
+    assert run_box_cleaning(spark, f"{tmp_path}/in/*.csv", folder, 2024, MAY_DAY)["rows_out"] == 4
+
+
+@pytest.mark.parametrize("header", ["Home Team,Home-Team", "PTS,pts", "AST,AST", 'a,"open'])
+def test_headers_that_would_lose_a_column_are_refused(spark, tmp_path, folder, header):
+    source = file_with(tmp_path, "a.csv", f"Date,{header}\n2024-11-01,1,2")
+    with pytest.raises(HeaderError, match="a.csv"):
+        run_box_cleaning(spark, source, folder, 2024, MAY_DAY)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_quoted_line_break_stays_in_its_cell(spark, tmp_path, folder, ending):
+    rows = ["\ufeffDate,Player,PTS,Notes", '2024-11-01,Ana,10,"left\n""early"",\n"', ""]
+    rows += ["Date,Player,PTS,Notes", "2024-11-02,Bo,4,a\\", "2024-11-03,Cy"]
+    file_with(tmp_path / "in", "a.csv", ending.join(rows))
+    file_with(tmp_path / "in", "cut.csv", f'{rows[0]}\n2024-11-04,Di,1,"open\n2024-11-05,Ed,2,x')
+    file_with(tmp_path / "in", "empty.csv", "")
+    audit = run_box_cleaning(spark, f"{tmp_path}/in/*.csv", folder, 2024, MAY_DAY)
+    assert (audit["rows_read"], audit["rows_broken"]) == (2, 2)
+    cleaned = box_snapshots(spark, folder).read().select("player", "pts", "notes")
+    assert_rows(cleaned, [("Ana", 10, 'left\n"early",\n'), ("Bo", 4, "a\\")])
+    set_aside = DailySnapshots(spark, f"{folder}/broken_lines").read().select("line")
+    assert_rows(set_aside, [("2024-11-03,Cy",), ('2024-11-04,Di,1,"open\n2024-11-05,Ed,2,x',)])
 
 
 def test_short_overlong_and_unclosed_lines_are_quarantined_and_counted(spark, tmp_path, folder):
@@ -245,3 +291,18 @@ def test_a_replaced_revision_is_never_opened(spark, folder):
     snapshots = run_export_cleaning(later, folder, 2024)
     replaced.write_text("unreadable\non,purpose")
     assert_rows(snapshots.read().select("pts"), [(2,)])
+
+
+def test_snapshots_are_parsed_by_spark_from_the_live_folders_alone(spark, folder, capsys):
+    files = [export(1, sheet(1)), export(2, sheet(2), "other")]
+    run_export_cleaning(frame(spark, "box_exports", files), folder, 2024)
+    later = frame(spark, "box_exports", [export(3, sheet(3))])
+    snapshots = run_export_cleaning(later, folder, 2024)
+    # Listing the root would stumble over this folder, which breaks its pattern.
+    file_with(Path(folder, "sheets", "stray"), "stray.csv", "unreadable")
+    points = snapshots.read().select("pts")
+    points.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan csv" in plan and "ReadSchema: struct<pts:bigint>" in plan
+    assert "Arrow" not in plan and "Python" not in plan
+    assert len(points.inputFiles()) == 2 and rows_of(points) == [(2,), (3,)]
