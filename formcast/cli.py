@@ -10,20 +10,23 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pkgutil import resolve_name
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formcast.features import players
 from formcast.features.forecasts import forecast_rosters, forecast_teams
 from formcast.features.matchups import with_label
 from formcast.features.rules import Rules
+from formcast.functions.dates import ISO_TIME_FORMATS
 from formcast.ml.comparison import with_prediction
 from formcast.ml.network import ModelError, Network
 from formcast.ml.releases import Releases
 from formcast.ml.training import COMPACT, DEEP, MAX_EPOCHS, Settings
-from formcast.operators.distributions import calibration
+from formcast.operators.distributions import calibration, describe
+from formcast.operators.ranking import SortKey
 from formcast.operators.sampling import SEED
 from formcast.plans import (
     baselines,
@@ -38,8 +41,9 @@ from formcast.plans import (
 )
 from formcast.plans.scoring import run_bundling
 from formcast.plans.season import YEAR
-from formcast.schemas import MATCHUP, MATCHUP_INPUTS, MissingColumnsError
+from formcast.schemas import MATCHUP, MATCHUP_INPUTS, MissingColumnsError, numeric_columns
 from formcast.session import build_session
+from formcast.sources.box_csv import HeaderError
 from formcast.sources.exports import read_exports
 from formcast.sources.feed import read_responses
 from formcast.sources.keyed_table import KeyedTable
@@ -72,9 +76,18 @@ def clean_box_scores(
     return cleaning.run_box_cleaning(spark, source, root, year, day, date_formats, junk)
 
 
-def clean_feed(spark, source, root, *, run_date: date | None = None):
-    """Clean feed responses into the day's snapshot under ROOT/games, and print the audit."""
-    return feed.run_feed_cleaning(spark, source, root, run_date or date.today())
+def clean_feed(spark, source, root, *, run_date: date | None = None, all_fields: bool = False):
+    """Clean feed responses into the day's snapshot under ROOT/games, and print the audit.
+
+    With --all-fields, records that differ only in undeclared fields are no copies.
+    """
+    return feed.run_feed_cleaning(spark, source, root, run_date or date.today(), all_fields)
+
+
+def discover_fields(spark, source, folder, *, declared: Sequence[str] = feed.DECLARED_FIELDS):
+    """Store the feed's distinct records whole in FOLDER/records, and show all their fields."""
+    fields = feed.run_field_discovery(read_responses(spark, source), folder, declared)
+    return fields.orderBy("declared", "path", "json_type")
 
 
 def clean_exports(spark, source, folder, *, year: int = YEAR):
@@ -96,6 +109,11 @@ def clean_by_rules(
     return exports.run_cleaning_by_rules(read_exports(spark, source), folder, rules)
 
 
+def clean_inferred(spark, source, folder, *, year: int = YEAR):
+    """Clean CSV files of any columns and types into FOLDER/cells, and print the audit."""
+    return exports.run_inferred_cleaning(read_exports(spark, source), folder, year)
+
+
 def merge_lines(spark, source, folder):
     """Upsert late and corrected lines into FOLDER/lines."""
     return updates.merge_lines(read_box_scores(spark, source), folder).last_written()
@@ -124,6 +142,35 @@ def recent_form(spark, source, target, *, as_of: date | None = None, strict: boo
     return table.read()
 
 
+def form_by_time(
+    spark,
+    source,
+    target,
+    *,
+    time_column: str = "game_date",
+    time_formats: Sequence[str] = ISO_TIME_FORMATS,
+    as_of: datetime | None = None,
+    newest_first: bool = False,
+):
+    """Build and store every player's form and gaps between lines, by time of day."""
+    table, lines = KeyedTable(spark, target, ["line_id"]), read_box_scores(spark, source)
+    table.replace(players.form_by_time(lines, time_column, as_of, time_formats, newest_first))
+    return table.read()
+
+
+def scoring_table(spark, source, target, *, year: int = YEAR, order: Sequence[str] = ("pts:desc",)):
+    """Build and store the players' season totals, numbered by keys such as league:desc player."""
+    table, keys = KeyedTable(spark, target, ["row_no"]), list(map(SortKey.parse, order))
+    table.replace(players.scoring_table(read_box_scores(spark, source), year, keys))
+    return table.read().orderBy("row_no")
+
+
+def describe_table(spark, source):
+    """Show the mean, spread and exact box plot of each numeric column of any stored table."""
+    rows = read_box_scores(spark, source)
+    return describe(rows, numeric_columns(rows))
+
+
 def _settings(spark, preset: Settings, max_epochs: int, replicas: int | None = None) -> Settings:
     settings = preset.for_session(spark)
     return replace(settings, max_epochs=max_epochs, replicas=replicas or settings.replicas)
@@ -275,12 +322,32 @@ def run_day(
     *,
     year: int = YEAR,
     run_date: date | None = None,
+    date_formats: Sequence[str] = (),
+    junk: Sequence[str] = (),
     max_epochs: int = MAX_EPOCHS,
     replicas: int | None = None,
 ):
     """Clean, train and answer the forecast requests, skipping the stages already finished."""
-    settings = _settings(spark, DEEP, max_epochs, replicas)
-    return daily.run_day(spark, source, requests, folder, year, run_date or date.today(), settings)
+    day, settings = run_date or date.today(), _settings(spark, DEEP, max_epochs, replicas)
+    return daily.run_day(spark, source, requests, folder, year, day, settings, date_formats, junk)
+
+
+def run_exports_day(
+    spark,
+    source,
+    folder,
+    *,
+    year: int = YEAR,
+    run_date: date | None = None,
+    date_formats: Sequence[str] = Rules.date_formats,
+    junk: Sequence[str] = Rules.junk,
+    max_epochs: int = MAX_EPOCHS,
+    replicas: int | None = None,
+):
+    """Clean each dataset's latest delivered file, train on them all, and forecast every team."""
+    day, settings = run_date or date.today(), _settings(spark, DEEP, max_epochs, replicas)
+    files, rules = read_exports(spark, source), Rules(year, date_formats, junk)
+    return daily.run_day_from_exports(files, folder, day, rules, settings)
 
 
 def stream(
@@ -337,14 +404,23 @@ def query(spark, name, data_dir, *, output: str | None = None):
 COMMANDS = (
     clean_box_scores,
     clean_feed,
+    discover_fields,
     clean_exports,
     clean_by_rules,
+    clean_inferred,
     merge_lines,
     merge_feed,
     training_table,
     refresh_training_table,
     recent_form,
+    form_by_time,
+    scoring_table,
+    describe_table,
     leaderboard,
+    publish_models,
+    predict_totals,
+    cross_validate,
+    tune_network,
     train_players,
     train_matchups,
     refit_scaler,
@@ -354,6 +430,7 @@ COMMANDS = (
     forecast,
     roster_forecast,
     run_day,
+    run_exports_day,
     stream,
     query,
 )
@@ -374,7 +451,7 @@ def _add_command(commands, run: Callable) -> None:
             kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
             parser.add_argument(
                 option,
-                type=date.fromisoformat if kind is date else kind,
+                type=kind.fromisoformat if kind in (date, datetime) else kind,
                 nargs="+" if get_origin(parameter.annotation) is Sequence else None,
                 default=parameter.default,
                 required=parameter.default is parameter.empty,
@@ -392,7 +469,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("formcast").setLevel(logging.INFO)
     try:
         outcome = arguments.pop("run")(spark or build_session(), **arguments)
-    except (FileNotFoundError, MissingColumnsError, ModelError) as problem:
+    except (FileNotFoundError, HeaderError, MissingColumnsError, ModelError) as problem:
         raise SystemExit(f"formcast: {problem}") from problem
     if isinstance(outcome, DataFrame):
         outcome.show(SHOWN_ROWS)

@@ -27,6 +27,23 @@ class Rules:
     junk: Sequence[str] = (INDEX_HEADER,)
 
 
+def flaw_of(year: int) -> Column:
+    """Why a line with ``unbroken`` and a parsed ``game_date`` is discarded; null if it is not."""
+    flaws = (~F.col("unbroken"), F.isnull("game_date"), F.year("game_date") < year)
+    return F.coalesce(*map(F.when, flaws, _DISCARDED))
+
+
+def row_counts() -> list[Column]:
+    """Aggregates that account for every line, over distinct lines with a ``flaw`` and ``count``."""
+    copies, flaw = F.col("count"), F.col("flaw")
+    return [
+        total(copies).alias("rows_read"),
+        *[total(F.when(flaw == name, copies)).alias(f"rows_{name}") for name in _DISCARDED],
+        total(F.when(flaw.isNull(), copies - 1)).alias("rows_deduplicated"),
+        F.count_if(flaw.isNull()).alias("rows_out"),
+    ]
+
+
 def clean_files(exports: DataFrame, rules: Rules, audit: Observation) -> DataFrame:
     """Each file's lines of the season, without copies, junk columns or gaps.
 
@@ -40,8 +57,7 @@ def clean_files(exports: DataFrame, rules: Rules, audit: Observation) -> DataFra
     lines = text_rows(exports, kept | {"game_date": _HEADER_OF["game_date"]}, rules.junk)
     day = parse_date_in(F.col("game_date"), rules.date_formats)
     dated = lines.withColumn("game_date", once(day))
-    flaws = (~F.col("unbroken"), F.isnull("game_date"), F.year("game_date") < rules.year)
-    flaw = F.coalesce(*map(F.when, flaws, _DISCARDED))
+    flaw = flaw_of(rules.year)
     carried = ["cells", "game_date", *(field.name for field in fields)]
     tally = dated.groupBy(
         "export_id",
@@ -67,14 +83,10 @@ def _filled(field: T.StructField) -> Column:
 
 
 def _audit(fields: Sequence[T.StructField], rules: Rules) -> list[Column]:
-    copies, flaw = F.col("count"), F.col("flaw")
     removed = [F.max(F.when(F.array_contains("noted", name), name)) for name in rules.junk]
     gaps = sum((_is_gap(field).cast("int") for field in fields), F.lit(0))
     return [
-        total(copies).alias("rows_read"),
-        *[total(F.when(flaw == name, copies)).alias(f"rows_{name}") for name in _DISCARDED],
-        total(F.when(flaw.isNull(), copies - 1)).alias("rows_deduplicated"),
-        F.count_if(flaw.isNull()).alias("rows_out"),
+        *row_counts(),
         F.concat_ws(",", *removed).alias("columns_removed"),
         total(gaps).alias("cells_filled"),
     ]

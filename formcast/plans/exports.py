@@ -1,19 +1,22 @@
 """From delivered CSV files to dated snapshots of each club's sheet."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.features.cleaning import clean_lines
+from formcast.features.inferred import clean_cells
 from formcast.features.rules import Rules, clean_files
 from formcast.operators.ranking import latest_per_key
-from formcast.operators.reuse import cached
+from formcast.operators.reuse import cached, checkpointed
+from formcast.operators.skew import join_side
 from formcast.plans import season
 from formcast.session import concurrently, shuffle_width
 from formcast.sources import exports
 from formcast.sources.keyed_table import KeyedTable
-from formcast.sources.snapshots import SNAPSHOT, DatasetSnapshots
+from formcast.sources.snapshots import SNAPSHOT, DailySnapshots, DatasetSnapshots
 from formcast.sources.storage import scratch_folder
 from formcast.sources.tables import read_table
 
@@ -29,9 +32,16 @@ CLUB_RULES = Rules(
 _DELIVERY_ORDER = ("exported_at", "export_id")
 
 
-def quarantine_broken_lines(files: DataFrame, folder: str) -> None:
+def quarantine_broken_lines(files: DataFrame, folder: str, multiline: bool = False) -> None:
     set_aside = KeyedTable(files.sparkSession, f"{folder}/broken_lines", ["export_id", "line_no"])
-    set_aside.upsert(exports.broken_lines(files))
+    set_aside.upsert(exports.broken_lines(files, multiline))
+
+
+def _quarantine(files: DataFrame, folder: str) -> None:
+    """Store the rejected files and the broken lines under ``folder/quarantine``."""
+    rejected = KeyedTable(files.sparkSession, f"{folder}/quarantine/rejected_files", ["export_id"])
+    rejected.upsert(exports.with_verdict(files).where(~F.col("accepted")))
+    quarantine_broken_lines(files, f"{folder}/quarantine")
 
 
 def sheet_snapshots(spark: SparkSession, folder: str) -> DatasetSnapshots:
@@ -61,19 +71,14 @@ def run_export_cleaning(files: DataFrame, folder: str, year: int) -> DatasetSnap
     that is later than the one it was made from. Rejected files and broken lines are stored
     under ``folder/quarantine``.
     """
-    spark, quarantine = files.sparkSession, f"{folder}/quarantine"
+    spark = files.sparkSession
     snapshots, judged = sheet_snapshots(spark, folder), exports.with_verdict(files)
 
     def write_snapshots() -> None:
         with cached(snapshots.current.newer_rows(_accepted(judged), _DELIVERY_ORDER)) as due:
             snapshots.write(due, _snapshot_rows(files, due, year))
 
-    def set_aside() -> None:
-        rejected = KeyedTable(spark, f"{quarantine}/rejected_files", ["export_id"])
-        rejected.upsert(judged.where(~F.col("accepted")))
-        quarantine_broken_lines(files, quarantine)
-
-    concurrently(spark, [write_snapshots, set_aside])
+    concurrently(spark, [write_snapshots, lambda: _quarantine(files, folder)])
     return snapshots
 
 
@@ -93,6 +98,45 @@ def run_cleaning_by_rules(files: DataFrame, folder: str, rules: Rules) -> dict[s
     return audit.get
 
 
+def run_inferred_cleaning(files: DataFrame, folder: str, year: int) -> dict[str, int | str]:
+    """Clean files of any columns into the table ``folder/cells``, and return the audit.
+
+    A rerun replaces the cells. Broken records are stored under ``folder/quarantine``.
+    """
+    spark, audit = files.sparkSession, Observation()
+    stored = KeyedTable(spark, f"{folder}/cells", ["export_id", "record_no", "column_no"])
+    steps = [
+        lambda: stored.replace(clean_cells(files, year, audit)),
+        lambda: quarantine_broken_lines(files, f"{folder}/quarantine", multiline=True),
+    ]
+    concurrently(spark, steps)
+    log.info("cleaned the files with inferred types: %s", audit.get)
+    return audit.get
+
+
+def joint_snapshots(spark: SparkSession, folder: str) -> DailySnapshots:
+    return DailySnapshots(spark, f"{folder}/all_sheets")
+
+
+def run_joint_cleaning(
+    files: DataFrame, folder: str, run_date: date, rules: Rules
+) -> dict[str, int | str]:
+    """Clean every dataset's last accepted export up to the day's end into one snapshot.
+
+    Returns the audit. Rejected files and broken lines are stored under ``folder/quarantine``.
+    """
+    made, audit = files.where(F.col("exported_at").cast("date") <= run_date), Observation()
+    accepted = _accepted(exports.with_verdict(made))
+    latest = latest_per_key(accepted, ["dataset"], _DELIVERY_ORDER).select("dataset", "export_id")
+    steps = [lambda: join_side(latest), lambda: _quarantine(made, folder)]
+    chosen, _ = concurrently(files.sparkSession, steps)
+    cleaned = clean_files(checkpointed(made.join(chosen, "export_id", "left_semi")), rules, audit)
+    rows = cleaned.drop("columns_removed").join(chosen, "export_id", "left")
+    joint_snapshots(files.sparkSession, folder).write(rows, run_date)
+    log.info("cleaned the latest exports for %s: %s", run_date, audit.get)
+    return audit.get
+
+
 def changes_between_snapshots(rows: DataFrame) -> DataFrame:
     """Per snapshot, how many rows it adds to and removes from the dataset's previous one.
 
@@ -171,6 +215,13 @@ def clean_exports_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return KeyedTable.open(spark, f"{folder}/rows").read()
 
 
+def clean_exports_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the delivered files' cleaned records, in the type that its file implies."""
+    folder = scratch_folder(spark, "exports")
+    run_inferred_cleaning(_files(spark, data_dir), folder, season.YEAR)
+    return KeyedTable.open(spark, f"{folder}/cells").read()
+
+
 def read_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the snapshot that was current for each dataset on the reporting date."""
     return _cleaned(spark, data_dir).read_latest(season.AS_OF)

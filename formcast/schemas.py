@@ -105,7 +105,7 @@ MATCHUP = ("league", "game_date", "team_a", "team_b")
 FIXTURE = (*GAME, "team_a", "team_b")
 
 # Numeric columns of a line. A team's shares are averaged and its other stats summed.
-IDENTIFIERS = ("line_id", "game_id")
+IDENTIFIERS = ("line_id", "game_id", "export_id", "row_index")
 SHARES = ("fg_pct", "tp_pct", "ft_pct")
 TEAM_STATS = ("pts", "ast", "trb", "tov", *SHARES, "plus_minus")
 PLAYER_STATS = (*TEAM_STATS, "mp", "fga", "tpa", "fta")

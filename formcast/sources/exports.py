@@ -38,14 +38,17 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _split_files(exports: DataFrame) -> DataFrame:
-    """Add each file's ``header`` cells and its data ``lines``."""
-    all_lines = F.col("_lines")
+def _split_files(exports: DataFrame, multiline: bool = False) -> DataFrame:
+    """Add each file's ``header`` cells and its data ``lines``.
+
+    If ``multiline``, a line goes on past the line breaks in its quoted cells.
+    """
+    all_lines, split = F.col("_lines"), csv_text.text_records if multiline else csv_text.text_lines
     names = F.transform(
         csv_text.split_cells(F.get(all_lines, 0)),
         lambda cell: F.coalesce(F.nullif(cell, F.lit("")), F.lit(INDEX_HEADER)),
     )
-    return exports.withColumn("_lines", once(csv_text.text_lines(F.col("csv_text")))).select(
+    return exports.withColumn("_lines", once(split(F.col("csv_text")))).select(
         *exports.columns,
         once(F.coalesce(names, F.array())).alias("header"),
         F.slice(all_lines, 2, F.size(all_lines)).alias("lines"),
@@ -68,6 +71,7 @@ def _split_lines(
         files.select(*kept, *places, F.size("header").alias("_width"), "lines")
         .select("*", F.posexplode_outer("lines").alias("_line_index", "line"))
         .drop("lines")
+        .withColumn("line_no", F.col("_line_index") + 1)
         .withColumn("cells", once(csv_text.split_cells(F.col("line"))))
         .withColumn("unbroken", _fits(F.col("cells"), F.col("_width")))
     )
@@ -87,25 +91,28 @@ def typed_rows(exports: DataFrame, kept: Sequence[str] = ("export_id",)) -> Data
     )
 
 
-def text_rows(exports: DataFrame, header_of: Mapping[str, str], noted: Sequence[str]) -> DataFrame:
-    """Every data line's ``export_id``, ``cells`` and ``unbroken``, and its text under each name.
+def text_rows(
+    exports: DataFrame, header_of: Mapping[str, str], noted: Sequence[str], multiline: bool = False
+) -> DataFrame:
+    """Every data line's ``export_id``, ``line_no``, ``cells``, ``unbroken`` and named texts.
 
     A text is null only if the file lacks the header. ``noted`` lists which of those headers the
     file has, in the given order.
     """
     present = F.array_intersect(F.lit(list(noted)).cast("array<string>"), "header").alias("noted")
-    lines = _split_lines(_split_files(exports), ["export_id", present], header_of)
+    lines = _split_lines(_split_files(exports, multiline), ["export_id", present], header_of)
     texts = [_cell(name).alias(name) for name in header_of]
-    return lines.dropna(subset="line").select("export_id", "noted", "cells", "unbroken", *texts)
+    filled = lines.dropna(subset="line")
+    return filled.select("export_id", "line_no", "noted", "cells", "unbroken", *texts)
 
 
-def broken_lines(exports: DataFrame) -> DataFrame:
+def broken_lines(exports: DataFrame, multiline: bool = False) -> DataFrame:
     """Data lines with an open quote or the wrong number of cells; ``line_no`` counts from 1."""
     reason = F.when(F.col("cells").isNull(), "open_quote").otherwise("cell_count").alias("reason")
     return (
-        _split_lines(_split_files(exports), ["export_id"])
+        _split_lines(_split_files(exports, multiline), ["export_id"])
         .where(F.col("line").isNotNull() & ~F.col("unbroken"))
-        .select("export_id", (F.col("_line_index") + 1).alias("line_no"), "line", reason)
+        .select("export_id", "line_no", "line", reason)
     )
 
 
@@ -148,7 +155,7 @@ def validation_report(exports: DataFrame) -> DataFrame:
     )
 
 
-def column_types(exports: DataFrame) -> DataFrame:
+def column_types(exports: DataFrame, multiline: bool = False) -> DataFrame:
     """For each file and header cell, the type of its values and whether it would feed a model."""
     cell = F.col("cell")
     generality = (
@@ -158,7 +165,7 @@ def column_types(exports: DataFrame) -> DataFrame:
     )
     kind = F.lit(["bigint", "double", "string"])[F.coalesce(F.max("generality"), F.lit(1))]
     return (
-        _split_lines(_split_files(exports), ["export_id", "header"])
+        _split_lines(_split_files(exports, multiline), ["export_id", "header"])
         .select("*", F.posexplode("header").alias("place", "column_name"))
         .withColumn("cell", F.when(F.col("unbroken"), F.get("cells", F.col("place"))))
         .withColumn("generality", generality)

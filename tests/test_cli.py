@@ -52,6 +52,17 @@ def test_models_are_compared_published_and_used(run, small_tables, folder):
         run(f"leaderboard {source} --models oracle")
 
 
+def test_tables_are_built_in_the_order_and_up_to_the_moment_asked_for(run, tmp_path, folder):
+    source = tmp_path / "season.csv"
+    source.write_text("Date,Player,Team,PTS\n2024-11-01,Ana,BOS,9\n2024-11-03,Bo,BOS,4")
+    shown = run(f"scoring-table {source} {folder}/table --order player:desc")
+    assert shown.index("Bo") < shown.index("Ana")
+    shown = run(f"form-by-time {source} {folder}/form --as-of 2024-11-01T00:00:01")
+    assert "Ana" in shown and "Bo" not in shown
+    assert "6.5" in run(f"describe-table {folder}/table")
+    assert json.loads(run(f"clean-inferred {source} {folder}"))["rows_out"] == 2
+
+
 def test_merged_lines_feed_the_training_table(run, small_tables, folder):
     run(f"merge-lines {table_path(small_tables, 'box_scores')} {folder}")
     assert "total_points" in run(f"training-table {folder}/lines {folder}/matchups")

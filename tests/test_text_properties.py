@@ -1,6 +1,7 @@
 """Text handling against Python's own parsers, on generated and deliberately corrupted input."""
 
 import csv
+import io
 import re
 import tempfile
 from datetime import date, datetime
@@ -52,6 +53,17 @@ def test_cells_split_as_in_the_csv_module(spark, lines):
     assert apply_to(spark, lines, csv_text.split_cells) == [python_cells(line) for line in lines]
 
 
+@few_large_examples
+@given(many(st.lists(st.sampled_from([*'a ,,"""\n', "\r\n"]), max_size=25).map("".join)))
+def test_records_with_line_breaks_split_as_in_the_csv_module(spark, texts):
+    def records(text):
+        return F.transform(csv_text.text_records(text), csv_text.split_cells)
+
+    for text, found in zip(texts, apply_to(spark, texts, records)):
+        *whole, last = filter(None, csv.reader(io.StringIO(f"{text}\nend", newline="")))
+        assert found == whole + [None] * (last != ["end"])
+
+
 def test_a_huge_quoted_cell_is_split_whole(spark):
     cell = 'remark, "quoted" ' * 20_000
     line = '1,"' + cell.replace('"', '""') + '",2'
