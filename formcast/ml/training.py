@@ -251,7 +251,7 @@ def _take_turn(
 
     learners = [learner for learner, _ in runs]
     starts = [learner.state_ahead(settings.outer_momentum) for learner, settings in runs]
-    sums = blocks.total(train, list(zip(starts, tested)), turn)
+    sums = blocks.total(train, list(zip(starts, tested)), turn, passes=len(runs))
     n_rows, tallies, *states = sums or [0, np.zeros((len(runs), 3))]
     if n_rows:
         learners = [
