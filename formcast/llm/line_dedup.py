@@ -1,7 +1,8 @@
 """Removing lines that many documents share, such as menus, footers and cookie notices.
 
-Texts are split where they lie, and only a 128-bit hash and the position of each line are
-shuffled. The positions to drop then return to the texts. Everything runs in the JVM.
+Texts are split where they lie, and lines are counted as 128-bit hashes with their positions. A
+large share of all documents loses some line, so the positions to drop are never broadcast. They meet
+the texts in one hash join, which sorts nothing. Everything runs in the JVM.
 """
 
 import string
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.once import once
-from formcast.llm.verdicts import apply_verdicts, listed_in, text_hash
+from formcast.llm.verdicts import listed_in, text_hash
 from formcast.operators.reuse import stored
 from formcast.operators.skew import HOT_KEYS, join_summaries
 
@@ -88,20 +89,17 @@ class LineDedup:
         in its length, however many lines it has. Further columns are kept, except that those
         with the two new names are replaced. An empty table gives an empty result.
         """
-
-        def reassemble(some: DataFrame, dropped: DataFrame) -> DataFrame:
-            joined = some.join(dropped, listed_in(some, dropped, id_col, text_col), "left")
-            rows = joined.select(F.struct(some["*"]).alias("row"), dropped["places"])
-            text, lines, places = F.col("row")[text_col], F.col("lines"), F.col("places")
-            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
-            rest = F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
-            changed = {
-                text_col: F.when(places.isNull(), text).otherwise(rest),
-                "n_lines": F.size(lines).cast("long"),
-                "n_dropped": F.coalesce(F.array_size(places), F.lit(0)).cast("long"),
-            }
-            columns = {name: F.col("row")[name] for name in docs.columns} | changed
-            split = rows.withColumn("lines", once(split_lines(text)))
-            return split.select(*[value.alias(name) for name, value in columns.items()])
-
-        return apply_verdicts(docs, self.dropped_places(docs, id_col, text_col), reassemble, id_col)
+        dropped = self.dropped_places(docs, id_col, text_col).hint("shuffle_hash")
+        joined = docs.join(dropped, listed_in(docs, dropped, id_col, text_col), "left")
+        rows = joined.select(F.struct(docs["*"]).alias("row"), dropped["places"])
+        text, lines, places = F.col("row")[text_col], F.col("lines"), F.col("places")
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        rest = F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
+        changed = {
+            text_col: F.when(places.isNull(), text).otherwise(rest),
+            "n_lines": F.size(lines).cast("long"),
+            "n_dropped": F.coalesce(F.array_size(places), F.lit(0)).cast("long"),
+        }
+        columns = {name: F.col("row")[name] for name in docs.columns} | changed
+        split = rows.withColumn("lines", once(split_lines(text)))
+        return split.select(*[value.alias(name) for name, value in columns.items()])

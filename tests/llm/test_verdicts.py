@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.llm.decontamination import decontaminate
-from formcast.llm.line_dedup import LineDedup
 from formcast.llm.simhash import SimHash
 from formcast.llm.verdicts import LIMIT_SETTING, apply_verdicts
 from formcast.llm.warc import WarcArchive
@@ -53,8 +52,8 @@ def test_many_verdicts_are_applied_lot_by_lot_without_shuffling_a_text(spark):
 @pytest.mark.background
 @pytest.mark.parametrize(
     "operator",
-    [SimHash().deduplicate, LineDedup().deduplicate, without_quotes, archived],
-    ids=["near copies", "lines", "quotes", "archive"],
+    [SimHash().deduplicate, without_quotes, archived],
+    ids=["near copies", "quotes", "archive"],
 )
 def test_an_operator_gives_the_same_rows_under_any_limit(spark, operator):
     found, expected = (
