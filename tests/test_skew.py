@@ -38,7 +38,8 @@ def test_adaptive_execution_can_split_a_hot_key_that_is_joined_to_an_aggregate(l
 
 def test_the_rows_of_a_hot_key_meet_their_summary_where_they_lie(lopsided):
     joined = join_summaries(lopsided, lopsided.groupBy("key").count(), ["key"], "count", hot_keys=9)
-    tasks = joined.groupBy("count", F.spark_partition_id()).agg(F.count("*").alias("rows")).collect()
+    by_task = joined.groupBy("count", F.spark_partition_id())
+    tasks = by_task.agg(F.count("*").alias("rows")).collect()
     assert {task["count"] for task in tasks} == {ROWS // 2, ROWS // 1000}
     assert sum(task.rows for task in tasks) == ROWS and max(task.rows for task in tasks) < ROWS / 6
 
