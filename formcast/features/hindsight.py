@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from formcast.features.lines import dated_lines
 from formcast.functions.missing import total
-from formcast.functions.once import once
 from formcast.operators.recurrence import with_running_sums
 from formcast.operators.reuse import checkpointed
 from formcast.operators.skew import join_facts
@@ -45,8 +44,8 @@ def _partly_known(
     return answers.agg(F.map_from_entries(entries).alias("partial"))
 
 
-def _line_count(days: Column) -> Column:
-    count = F.aggregate(days["sums"]["n_lines"], F.lit(0).cast("long"), lambda n, more: n + more)
+def _line_count(sums: Column) -> Column:
+    count = F.aggregate(sums["n_lines"], F.lit(0).cast("long"), lambda n, more: n + more)
     return F.coalesce(count, F.lit(0))
 
 
@@ -73,23 +72,26 @@ def form_as_known(asked: DataFrame, lines: DataFrame, slices: int | None = None)
     histories = checkpointed(_histories(arrivals))
     partial = _partly_known(asked, arrivals, histories, slices)
 
-    def as_known(day: Column) -> Column:
-        complete = F.when(day["last"] < F.col("issued_at"), day["sums"])
-        sums = F.coalesce(complete, F.try_element_at("partial", day["game_date"]))
-        return F.when(sums.isNotNull(), day.withField("sums", sums))
+    def sums_then(day: Column) -> Column:
+        so_far = F.try_element_at("partial", day["game_date"])
+        return F.when(day["last"] < F.col("issued_at"), day["sums"]).otherwise(so_far)
 
+    joined = join_facts(asked, partial, [*TEAM, "issued_at"], "left")
     earlier = F.filter("days", lambda day: day["game_date"] < F.col("game_date"))
-    known, last_day = F.col("known"), F.try_element_at("known", F.lit(-1))["game_date"]
+    begun = F.filter("days", lambda day: day["first"] < F.col("issued_at"))
+    last_day, known = F.try_element_at("begun", F.lit(-1))["game_date"], F.col("known")
     return (
-        join_facts(join_facts(asked, partial, [*TEAM, "issued_at"], "left"), histories, TEAM, "left")
-        .withColumn("days", once(earlier))
-        .withColumn("known", once(F.array_compact(F.transform("days", as_known))))
+        join_facts(joined, histories, TEAM, "left")
+        .withColumn("days", earlier)
+        .withColumn("begun", begun)
+        .withColumn("known", F.transform("begun", sums_then))
+        .withColumns({"n_known": _line_count(known), "last_game_date": last_day})
         .select(
             *asked.columns,
-            _line_count(known).alias("n_known"),
-            (_line_count(F.col("days")) - _line_count(known)).alias("n_late"),
-            last_day.alias("last_game_date"),
-            *[_weighted_mean(known["sums"]["pts"], s).alias(name) for s, name in zip(SPANS, FORM)],
-            F.datediff("game_date", last_day).alias("days_rest"),
+            "n_known",
+            (_line_count(F.col("days.sums")) - F.col("n_known")).alias("n_late"),
+            "last_game_date",
+            *[_weighted_mean(known["pts"], span).alias(name) for span, name in zip(SPANS, FORM)],
+            F.datediff("game_date", "last_game_date").alias("days_rest"),
         )
     )

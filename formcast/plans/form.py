@@ -62,7 +62,7 @@ def player_form_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def form_at_forecast_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The form that was known of a team when each logged forecast was issued, and what came late."""
+    """What was known of a team's form when each logged forecast was issued, and what came late."""
     log = read_table(spark, data_dir, "forecast_log").select("forecast_id", *TEAM_DAY, "issued_at")
     return form_as_known(log.distinct(), box_scores(spark, data_dir))
 

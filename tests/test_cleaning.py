@@ -107,6 +107,13 @@ def test_headers_that_would_lose_a_column_are_refused(spark, tmp_path, folder, h
         run_box_cleaning(spark, source, folder, 2024, MAY_DAY)
 
 
+def test_headers_that_differ_in_case_or_resemble_working_names_stay_apart(spark, tmp_path, folder):
+    source = file_with(tmp_path, "a.csv", "Date,date,File,Cell,a.b\n2024-11-01,Friday,x,y,1")
+    run_box_cleaning(spark, source, folder, 2024, MAY_DAY)
+    cleaned = box_snapshots(spark, folder).read().select("game_date", "date", "file", "cell", "a_b")
+    assert_rows(cleaned, [(date(2024, 11, 1), "Friday", "x", "y", 1.0)])
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_a_quoted_line_break_stays_in_its_cell(spark, tmp_path, folder, ending):
     rows = ["\ufeffDate,Player,PTS,Notes", '2024-11-01,Ana,10,"left\n""early"",\n"', ""]
