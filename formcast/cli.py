@@ -23,6 +23,7 @@ from formcast.features.rules import Rules
 from formcast.functions.dates import ISO_TIME_FORMATS
 from formcast.ml.comparison import with_prediction
 from formcast.ml.network import ModelError, Network
+from formcast.ml.search import Halving
 from formcast.ml.releases import Releases
 from formcast.ml.training import COMPACT, DEEP, MAX_EPOCHS, Settings
 from formcast.operators.distributions import calibration, describe
@@ -292,9 +293,13 @@ def fine_tune(spark, source, model, folder, *, steps: int = networks.TUNING_STEP
     return networks.run_fine_tuning(lines, Network.current(spark, model), folder, steps)
 
 
-def search_settings(spark, source, folder):
-    """Search the settings of the player network and save the winner as FOLDER/model."""
-    return networks.run_settings_search(read_box_scores(spark, source), folder)
+def search_settings(spark, source, folder, *, halving: bool = False):
+    """Search the settings of the player network and save the winner as FOLDER/model.
+
+    With --halving, only the best third of the candidates goes on after 4, 12 and 36 epochs.
+    """
+    lines, grid = read_box_scores(spark, source), networks.search_grid(spark)
+    return networks.run_settings_search(lines, folder, grid, Halving() if halving else None)
 
 
 def bundle_models(spark, data_dir, root):

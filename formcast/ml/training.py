@@ -223,7 +223,7 @@ def held_out_losses(
     def test(block: Block, shared: list) -> list[float]:
         return [_squared_error(*model, block.test) for model in shared]
 
-    return [error / blocks.n_test for error in blocks.total(test, list(models))]
+    return [error / blocks.n_test for error in blocks.test_rows().total(test, list(models))]
 
 
 def _take_turn(
