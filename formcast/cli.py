@@ -10,7 +10,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pkgutil import resolve_name
 from typing import get_args, get_origin
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formcast.features import players
 from formcast.features.forecasts import forecast_rosters, forecast_teams
-from formcast.features.matchups import with_label
+from formcast.features.matchups import TIMED_MATCHUP, timed_form_table, with_label
 from formcast.features.rules import Rules
 from formcast.functions.dates import ISO_TIME_FORMATS
 from formcast.ml.comparison import with_prediction
@@ -159,6 +159,23 @@ def form_by_time(
     return table.read()
 
 
+def matchups_by_time(
+    spark,
+    source,
+    target,
+    *,
+    time_column: str = "game_date",
+    time_formats: Sequence[str] = ISO_TIME_FORMATS,
+    as_of: datetime | None = None,
+    period_minutes: int = 0,
+):
+    """Build and store the recent-form matchups by exact time, or by periods of some minutes."""
+    table, lines = KeyedTable(spark, target, TIMED_MATCHUP), read_box_scores(spark, source)
+    period = timedelta(minutes=period_minutes) or None
+    table.replace(timed_form_table(lines, time_column, as_of, time_formats, period))
+    return table.read()
+
+
 def scoring_table(spark, source, target, *, year: int = YEAR, order: Sequence[str] = ("pts:desc",)):
     """Build and store the players' season totals, numbered by keys such as league:desc player."""
     table, keys = KeyedTable(spark, target, ["row_no"]), list(map(SortKey.parse, order))
@@ -419,6 +436,7 @@ COMMANDS = (
     refresh_training_table,
     recent_form,
     form_by_time,
+    matchups_by_time,
     scoring_table,
     describe_table,
     leaderboard,

@@ -4,17 +4,19 @@ A *matchup* is any two teams that were active in a league on the same day, oppon
 A *fixture* is two teams that really met, as told by the game number.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.features import players, teams
 from formcast.features.lines import dated_lines
+from formcast.functions.dates import ISO_TIME_FORMATS, period_start
 from formcast.functions.missing import total
 from formcast.functions.names import pair_key
 from formcast.operators.pairing import SIDES, pair_within
-from formcast.operators.reuse import shared
+from formcast.operators.reuse import checkpointed, shared
 from formcast.operators.skew import join_facts
 from formcast.schemas import (
     FIXTURE,
@@ -29,6 +31,8 @@ from formcast.schemas import (
 )
 
 LEAGUE_DAY = ("league", "game_date")
+LEAGUE_MOMENT = ("league", "moment")
+TIMED_MATCHUP = (*LEAGUE_MOMENT, "team_a", "team_b")
 SIDE_INPUTS = (*FORM, "days_rest", "home")
 TRAINING_COLUMNS = (
     *MATCHUP,
@@ -67,6 +71,27 @@ def recent_form_table(
     return pair_within(sides, LEAGUE_DAY, "team").select(*MATCHUP, *MATCHUP_INPUTS)
 
 
+def timed_form_table(
+    lines: DataFrame,
+    time_col: str = "game_date",
+    as_of: datetime | None = None,
+    formats: Sequence[str] = ISO_TIME_FORMATS,
+    period: timedelta | None = None,
+    n: int = players.RECENT_GAMES,
+    slices: int | None = None,
+) -> DataFrame:
+    """Like ``recent_form_table``, for lines whose ``time_col`` has a time of day.
+
+    A team's lines are summed, and teams are paired, by ``moment``: the exact time, or the start of
+    its ``period``. So two games of one day stay apart, and 23 hours between games are no day of
+    rest. Lines at or after ``as_of``, or whose time fits none of the ``formats``, are left out.
+    """
+    recent = players.recent_lines_by_time(lines, time_col, as_of, formats, n)
+    moment = F.col(time_col) if period is None else period_start(F.col(time_col), period)
+    sides = checkpointed(teams.form_by_moment(recent, moment, slices))
+    return pair_within(sides, LEAGUE_MOMENT, "team").select(*TIMED_MATCHUP, *MATCHUP_INPUTS)
+
+
 def with_label(recent: DataFrame, lines: DataFrame, label: str) -> DataFrame:
     """Recent-form matchups with a label, taken from the training table unless they have it."""
     if label in recent.columns:

@@ -1,7 +1,8 @@
 """Teams: daily totals, scoring form and rest. A team is a league and a code together.
 
 Lines are rolled up to one row per team and day before any window is applied, so the longest
-series that a task meets is bounded by the calendar however many lines a team has.
+series that a task meets is bounded by the calendar however many lines a team has. Series
+by time of day have no such bound and are cut into slices.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formcast.features.lines import dated_lines, is_at_home, is_win, with_game_date
-from formcast.functions.dates import day_gap
+from formcast.functions.dates import day_gap, whole_days
 from formcast.functions.flags import majority_flag
 from formcast.functions.missing import number_or_null, total
+from formcast.operators.recurrence import with_recursive_history_means
+from formcast.operators.reuse import checkpointed
+from formcast.operators.slicing import Slicing
 from formcast.operators.smoothing import ema_name, with_recursive_means, with_weighted_means
 from formcast.schemas import FORM, SHARES, SPANS, TEAM, TEAM_DAY, TEAM_STATS, require_columns
 
@@ -81,6 +85,21 @@ def with_recursive_form(sums: DataFrame) -> DataFrame:
     return with_recursive_means(with_rest(shared), TEAM, ["game_date"], "pts", SPANS)
 
 
+def form_by_moment(lines: DataFrame, moment: Column, slices: int | None = None) -> DataFrame:
+    """Per team and ``moment``: recursive form, the ``home`` share and rest in whole 24 hours."""
+    require_columns(lines, [*TEAM, "pts"], "team form by time")
+    sums = checkpointed(
+        lines.dropna(subset=TEAM)
+        .where(moment.isNotNull())
+        .groupBy(F.struct(*TEAM).alias("side"), moment.alias("moment"))
+        .agg(total("pts").alias("pts"), F.avg(is_at_home(lines)).alias("home"))
+    )
+    slicing = Slicing.of(sums, [F.col("side"), F.col("moment")], slices)
+    history = with_recursive_history_means(sums, slicing, "side", "moment", "pts", SPANS)
+    rest = F.coalesce(whole_days(F.col("previous_moment"), F.col("moment")), F.lit(0))
+    return history.select("side.*", "moment", *FORM, rest.alias("days_rest"), "home")
+
+
 def form_before_each_day(sums: DataFrame) -> DataFrame:
     """What was known of a team before each of its days but the first: form, rest and venue."""
     history = team_history()

@@ -1,7 +1,7 @@
 """Parsing and arithmetic of game dates, and of times as a clock shows them, without a zone."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -70,6 +70,15 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def period_start(moment: Column, period: timedelta) -> Column:
+    """The start of the period that holds a moment without a zone, counting from its midnight."""
+    if period <= timedelta(0) or period.microseconds or timedelta(days=1) % period:
+        raise ValueError(f"a period must be whole seconds that divide a day: {period}")
+    elapsed = 3600 * F.hour(moment) + 60 * F.minute(moment) + F.second(moment)
+    whole_periods = F.make_dt_interval(secs=elapsed - elapsed % int(period.total_seconds()))
+    return moment.cast("date").cast("timestamp_ntz") + whole_periods
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """The 24-hour periods from one date or moment to another, rounded down.
 

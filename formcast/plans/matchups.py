@@ -1,7 +1,7 @@
 """Building the tables that models of total points are trained on."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +69,12 @@ def recent_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked_recent_form(box_scores(spark, data_dir), season.AS_OF)
 
 
+def recent_form_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight model inputs of every two teams whose recent lines came in within the same hour."""
+    lines, hour = box_scores(spark, data_dir), timedelta(hours=1)
+    return matchups.timed_form_table(lines, "received_at", season.AS_OF_TIME, period=hour)
+
+
 def fixture_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the teams that really met, paired by game number."""
     return matchups.fixtures(box_scores(spark, data_dir))

@@ -64,3 +64,24 @@ SELECT league, team_a, team_b, team_a || '-' || team_b AS pair_key, count(*) AS
        avg(total_points) AS mean_total_points, max(game_date) AS last_date
 FROM ({FIXTURES}) GROUP BY league, team_a, team_b
 """
+
+HOURLY_FORM_TABLE = f"""
+WITH latest AS (
+    FROM box_scores WHERE player IS NOT NULL AND received_at < TIMESTAMP '2025-04-15 20:00:00'
+    QUALIFY row_number() OVER (PARTITION BY player ORDER BY received_at DESC, line_id) <= 10
+), hours AS (
+    SELECT league, team, date_trunc('hour', received_at) AS moment,
+           coalesce(sum(pts), 0)::DOUBLE AS pts, count(*) FILTER (venue = 'Home') / count(*) AS home
+    FROM latest WHERE team IS NOT NULL GROUP BY ALL
+), histories AS (
+    SELECT *, list(pts) OVER history AS so_far,
+           coalesce(date_diff('hour', lag(moment) OVER history, moment) // 24, 0)::INT AS days_rest
+    FROM hours WINDOW history AS (PARTITION BY league, team ORDER BY moment)
+), sides AS (
+    SELECT *, list_reduce(so_far, lambda y, x: y + (x - y) * 2 / 6) AS pts_ema_5,
+              list_reduce(so_far, lambda y, x: y + (x - y) * 2 / 11) AS pts_ema_10
+    FROM histories
+)
+SELECT league, moment, a.team AS team_a, b.team AS team_b, {INPUTS}
+FROM sides a JOIN sides b USING (league, moment) WHERE a.team < b.team
+"""
