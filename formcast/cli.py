@@ -18,13 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formcast.features import players
 from formcast.features.forecasts import forecast_rosters, forecast_teams
-from formcast.features.matchups import TIMED_MATCHUP, timed_form_table, with_label
+from formcast.features.matchups import (
+    TIMED_MATCHUP,
+    timed_form_table,
+    timed_training_table,
+    with_label,
+)
 from formcast.features.rules import Rules
 from formcast.functions.dates import ISO_TIME_FORMATS
 from formcast.ml.comparison import with_prediction
 from formcast.ml.network import ModelError, Network
-from formcast.ml.search import Halving
 from formcast.ml.releases import Releases
+from formcast.ml.search import Halving
 from formcast.ml.training import COMPACT, DEEP, MAX_EPOCHS, Settings
 from formcast.operators.distributions import calibration, describe
 from formcast.operators.ranking import SortKey
@@ -168,11 +173,16 @@ def matchups_by_time(
     time_formats: Sequence[str] = ISO_TIME_FORMATS,
     as_of: datetime | None = None,
     period_minutes: int = 0,
+    whole_history: bool = False,
 ):
-    """Build and store the recent-form matchups by exact time, or by periods of some minutes."""
+    """Build and store the recent-form matchups by exact time, or by periods of some minutes.
+
+    With --whole-history, it is the full training table, with stats and total points.
+    """
     table, lines = KeyedTable(spark, target, TIMED_MATCHUP), read_box_scores(spark, source)
     period = timedelta(minutes=period_minutes) or None
-    table.replace(timed_form_table(lines, time_column, as_of, time_formats, period))
+    build = timed_training_table if whole_history else timed_form_table
+    table.replace(build(lines, time_column, as_of, time_formats, period))
     return table.read()
 
 

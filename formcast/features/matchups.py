@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.features import players, teams
-from formcast.features.lines import dated_lines
+from formcast.features.lines import dated_lines, timed_before
 from formcast.functions.dates import ISO_TIME_FORMATS, period_start
 from formcast.functions.missing import total
 from formcast.functions.names import pair_key
@@ -34,12 +34,12 @@ LEAGUE_DAY = ("league", "game_date")
 LEAGUE_MOMENT = ("league", "moment")
 TIMED_MATCHUP = (*LEAGUE_MOMENT, "team_a", "team_b")
 SIDE_INPUTS = (*FORM, "days_rest", "home")
-TRAINING_COLUMNS = (
-    *MATCHUP,
+TRAINING_FIGURES = (
     *[f"{name}_{side}" for side in SIDES for name in TEAM_STATS],
     *MATCHUP_INPUTS,
     "total_points",
 )
+TRAINING_COLUMNS = (*MATCHUP, *TRAINING_FIGURES)
 
 
 def both_sides(name: str) -> Column:
@@ -71,6 +71,10 @@ def recent_form_table(
     return pair_within(sides, LEAGUE_DAY, "team").select(*MATCHUP, *MATCHUP_INPUTS)
 
 
+def _moment(time_col: str, period: timedelta | None) -> Column:
+    return F.col(time_col) if period is None else period_start(F.col(time_col), period)
+
+
 def timed_form_table(
     lines: DataFrame,
     time_col: str = "game_date",
@@ -87,11 +91,29 @@ def timed_form_table(
     rest. Lines at or after ``as_of``, or whose time fits none of the ``formats``, are left out.
     """
     recent = players.recent_lines_by_time(lines, time_col, as_of, formats, n)
-    moment = F.col(time_col) if period is None else period_start(F.col(time_col), period)
-    sides = checkpointed(teams.form_by_moment(recent, moment, slices))
+    sides = checkpointed(teams.form_by_moment(recent, _moment(time_col, period), slices))
     return pair_within(sides, LEAGUE_MOMENT, "team").select(*TIMED_MATCHUP, *MATCHUP_INPUTS)
 
 
+def timed_training_table(
+    lines: DataFrame,
+    time_col: str = "game_date",
+    as_of: datetime | None = None,
+    formats: Sequence[str] = ISO_TIME_FORMATS,
+    period: timedelta | None = None,
+    slices: int | None = None,
+) -> DataFrame:
+    """Like ``training_table``, by the moments of ``timed_form_table`` instead of by days.
+
+    Every line counts, unless ``as_of`` is given. The calendar no longer bounds a team's history,
+    so it is cut into slices. Periods of one day give the training table itself.
+    """
+    timed = timed_before(lines, time_col, as_of or datetime.max, formats)
+    sides = checkpointed(teams.stats_by_moment(timed, _moment(time_col, period), slices))
+    pairs = pair_within(sides, LEAGUE_MOMENT, "team").withColumn("total_points", both_sides("pts"))
+    return pairs.select(*TIMED_MATCHUP, *TRAINING_FIGURES)
+
+
 def with_label(recent: DataFrame, lines: DataFrame, label: str) -> DataFrame:
     """Recent-form matchups with a label, taken from the training table unless they have it."""
     if label in recent.columns:

@@ -5,7 +5,7 @@ series that a task meets is bounded by the calendar however many lines a team ha
 by time of day have no such bound and are cut into slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,7 +17,12 @@ from formcast.functions.missing import number_or_null, total
 from formcast.operators.recurrence import with_recursive_history_means
 from formcast.operators.reuse import checkpointed
 from formcast.operators.slicing import Slicing
-from formcast.operators.smoothing import ema_name, with_recursive_means, with_weighted_means
+from formcast.operators.smoothing import (
+    ema_name,
+    with_history_means,
+    with_recursive_means,
+    with_weighted_means,
+)
 from formcast.schemas import FORM, SHARES, SPANS, TEAM, TEAM_DAY, TEAM_STATS, require_columns
 
 
@@ -25,12 +30,7 @@ def team_history() -> WindowSpec:
     return Window.partitionBy(*TEAM).orderBy("game_date")
 
 
-def daily_sums(lines: DataFrame, *finer_keys: str) -> DataFrame:
-    """Per team and day, sums and counts of whichever stats the lines have.
-
-    Every figure adds up across batches of lines. Works on a stream too.
-    """
-    require_columns(lines, [*TEAM_DAY, "pts"], "team totals")
+def _sums_and_counts(lines: DataFrame) -> list[Column]:
     figures = {"n_lines": F.count("*"), "n_at_home": F.sum(is_at_home(lines))}
     if "result" in lines.columns:
         figures["n_wins"] = F.sum(is_win())
@@ -40,8 +40,16 @@ def daily_sums(lines: DataFrame, *finer_keys: str) -> DataFrame:
             figures[f"{name}_count"] = F.count(number_or_null(name))
         else:
             figures[name] = total(name)
-    grouped = dated_lines(lines, *TEAM).groupBy(*TEAM_DAY, *finer_keys)
-    return grouped.agg(*[figure.alias(name) for name, figure in figures.items()])
+    return [figure.alias(name) for name, figure in figures.items()]
+
+
+def daily_sums(lines: DataFrame, *finer_keys: str) -> DataFrame:
+    """Per team and day, sums and counts of whichever stats the lines have.
+
+    Every figure adds up across batches of lines. Works on a stream too.
+    """
+    require_columns(lines, [*TEAM_DAY, "pts"], "team totals")
+    return dated_lines(lines, *TEAM).groupBy(*TEAM_DAY, *finer_keys).agg(*_sums_and_counts(lines))
 
 
 def stat_columns() -> list[Column]:
@@ -85,19 +93,40 @@ def with_recursive_form(sums: DataFrame) -> DataFrame:
     return with_recursive_means(with_rest(shared), TEAM, ["game_date"], "pts", SPANS)
 
 
-def form_by_moment(lines: DataFrame, moment: Column, slices: int | None = None) -> DataFrame:
-    """Per team and ``moment``: recursive form, the ``home`` share and rest in whole 24 hours."""
-    require_columns(lines, [*TEAM, "pts"], "team form by time")
+def _history_by_moment(
+    lines: DataFrame,
+    moment: Column,
+    figures: Sequence[Column],
+    with_means: Callable[..., DataFrame],
+    slices: int | None,
+) -> DataFrame:
+    """Per team and ``moment``: the aggregate ``figures``, form and rest in whole 24 hours."""
     sums = checkpointed(
         lines.dropna(subset=TEAM)
         .where(moment.isNotNull())
         .groupBy(F.struct(*TEAM).alias("side"), moment.alias("moment"))
-        .agg(total("pts").alias("pts"), F.avg(is_at_home(lines)).alias("home"))
+        .agg(*figures)
     )
     slicing = Slicing.of(sums, [F.col("side"), F.col("moment")], slices)
-    history = with_recursive_history_means(sums, slicing, "side", "moment", "pts", SPANS)
+    history = with_means(sums, slicing, "side", "moment", "pts", SPANS)
     rest = F.coalesce(whole_days(F.col("previous_moment"), F.col("moment")), F.lit(0))
-    return history.select("side.*", "moment", *FORM, rest.alias("days_rest"), "home")
+    return history.select("side.*", *sums.columns[1:], *FORM, rest.alias("days_rest"))
+
+
+def form_by_moment(lines: DataFrame, moment: Column, slices: int | None = None) -> DataFrame:
+    """Per team and ``moment``: recursive form, the ``home`` share and rest in whole 24 hours."""
+    require_columns(lines, [*TEAM, "pts"], "team form by time")
+    figures = [total("pts").alias("pts"), F.avg(is_at_home(lines)).alias("home")]
+    history = _history_by_moment(lines, moment, figures, with_recursive_history_means, slices)
+    return history.select(*TEAM, "moment", *FORM, "days_rest", "home")
+
+
+def stats_by_moment(lines: DataFrame, moment: Column, slices: int | None = None) -> DataFrame:
+    """Per team and ``moment``: its stats, and weighted form, rest and ``home`` as ``with_form``."""
+    require_columns(lines, [*TEAM, "result", *TEAM_STATS], "team stats by time")
+    history = _history_by_moment(lines, moment, _sums_and_counts(lines), with_history_means, slices)
+    won = majority_flag("n_wins", "n_lines").alias("home")
+    return history.select(*TEAM, "moment", *stat_columns(), *FORM, "days_rest", won)
 
 
 def form_before_each_day(sums: DataFrame) -> DataFrame:

@@ -75,6 +75,12 @@ def recent_form_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.timed_form_table(lines, "received_at", season.AS_OF_TIME, period=hour)
 
 
+def matchup_features_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table of every two teams whose lines came in within the same hour."""
+    lines, hour = box_scores(spark, data_dir), timedelta(hours=1)
+    return matchups.timed_training_table(lines, "received_at", period=hour)
+
+
 def fixture_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the teams that really met, paired by game number."""
     return matchups.fixtures(box_scores(spark, data_dir))

@@ -1,7 +1,13 @@
 """The matchup and fixture tables in DuckDB SQL."""
 
 from formcast.plans.cleaning_sql import CLEAN_LINES, PARSED_LINES, each
-from formcast.plans.form_sql import RECENT_LINES, recursive_form, weighted_form
+from formcast.plans.form_sql import (
+    RECENT_LINES,
+    recursive_form,
+    team_days,
+    weighted_form,
+    weighted_mean,
+)
 from formcast.schemas import TEAM_STATS
 
 INPUTS = """
@@ -85,3 +91,22 @@ WITH latest AS (
 SELECT league, moment, a.team AS team_a, b.team AS team_b, {INPUTS}
 FROM sides a JOIN sides b USING (league, moment) WHERE a.team < b.team
 """
+
+_HOURLY_LINES = "SELECT * REPLACE (date_trunc('hour', received_at) AS game_date) FROM box_scores"
+
+HOURLY_TRAINING_TABLE = f"""
+WITH hours AS (SELECT * RENAME (game_date AS moment) FROM ({team_days(_HOURLY_LINES)})),
+histories AS (
+    SELECT *, list(pts) OVER history AS so_far, (win_share > 0.5)::INT AS home,
+           coalesce(date_diff('hour', lag(moment) OVER history, moment) // 24, 0)::INT AS days_rest
+    FROM hours WINDOW history AS (PARTITION BY league, team ORDER BY moment)
+), sides AS MATERIALIZED (
+    SELECT * EXCLUDE (so_far),
+           {weighted_mean("so_far", 5)} AS pts_ema_5, {weighted_mean("so_far", 10)} AS pts_ema_10
+    FROM histories
+)
+SELECT league, moment, a.team AS team_a, b.team AS team_b,
+       {each("a.{0} AS {0}_a", TEAM_STATS)}, {each("b.{0} AS {0}_b", TEAM_STATS)},
+       {INPUTS}, a.pts + b.pts AS total_points
+FROM sides a JOIN sides b USING (league, moment) WHERE a.team < b.team
+"""
