@@ -27,6 +27,7 @@ from formcast.features.matchups import (
 from formcast.features.rules import Rules
 from formcast.functions.dates import ISO_TIME_FORMATS
 from formcast.ml.comparison import with_prediction
+from formcast.ml.intervals import PERCENT, coverage
 from formcast.ml.network import ModelError, Network
 from formcast.ml.releases import Releases
 from formcast.ml.search import Halving
@@ -40,6 +41,7 @@ from formcast.plans import (
     daily,
     exports,
     feed,
+    intervals,
     matchups,
     networks,
     selection,
@@ -278,6 +280,22 @@ def tune_network(
     return selection.run_network_tuning(lines, folder, rates, folds, settings)
 
 
+def forecast_intervals(
+    spark,
+    source,
+    folder,
+    *,
+    test_from: date,
+    model: str = "linear",
+    percent: int = PERCENT,
+    max_epochs: int = MAX_EPOCHS,
+):
+    """Publish a model with intervals in FOLDER; show how they held on each league's later games."""
+    lines, estimator = read_box_scores(spark, source), _models(spark, [model], max_epochs)[model]
+    later = intervals.run_interval_forecasts(lines, folder, estimator, test_from, percent)
+    return coverage(later, baselines.LABEL, ["league"]).orderBy("league")
+
+
 def train_players(
     spark, source, folder, *, max_epochs: int = MAX_EPOCHS, replicas: int | None = None
 ):
@@ -454,6 +472,7 @@ COMMANDS = (
     predict_totals,
     cross_validate,
     tune_network,
+    forecast_intervals,
     train_players,
     train_matchups,
     refit_scaler,

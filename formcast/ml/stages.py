@@ -20,7 +20,7 @@ from pyspark.ml.util import (
     MLReadable,
     MLWritable,
 )
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from formcast.sources import model_files
 
@@ -59,14 +59,14 @@ class Regressor(
         return self.getLabelCol()
 
 
-class _RecordWriter(DefaultParamsWriter):
+class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         self.instance.publish(self.sparkSession, f"{path}/data")
 
 
-class _RecordReader(DefaultParamsReader):
-    def load(self, path: str) -> "RecordModel":
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> "StoredModel":
         expected = f"{self.cls.__module__}.{self.cls.__name__}"
         metadata = self.loadMetadata(path, self.sparkSession, expected)
         model = self.cls.current(self.sparkSession, f"{path}/data")._resetUid(metadata["uid"])
@@ -74,13 +74,33 @@ class _RecordReader(DefaultParamsReader):
         return model
 
 
-class RecordModel(Model, MLReadable, MLWritable):
-    """A model whose learned figures fit in one Parquet row.
+class StoredModel(Model, MLReadable, MLWritable):
+    """A model that keeps its learned figures as Parquet.
 
     ``save`` and ``load`` are those of Spark ML, and need a new path each time. ``publish`` and
     ``current`` keep a folder of versions, for jobs that replace a model while others read it.
     """
 
+    @abstractmethod
+    def publish(self, spark: SparkSession, folder: str) -> None:
+        """Save the learned figures as the folder's next version."""
+
+    @classmethod
+    @abstractmethod
+    def current(cls, spark: SparkSession, folder: str) -> Self:
+        """The latest version that was published in the folder."""
+
+    def write(self) -> _Writer:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> _Reader:
+        return _Reader(cls)
+
+
+class RecordModel(StoredModel):
+    """A model whose learned figures fit in one row."""
+
     @abstractmethod
     def to_record(self) -> pa.Table: ...
 
@@ -89,17 +109,25 @@ class RecordModel(Model, MLReadable, MLWritable):
     def from_record(cls, record: Mapping) -> Self: ...
 
     def publish(self, spark: SparkSession, folder: str) -> None:
-        """Save the learned figures as the folder's next version."""
         model_files.save(spark, folder, self.to_record())
 
     @classmethod
     def current(cls, spark: SparkSession, folder: str) -> Self:
-        """The latest version that was published in the folder."""
         return cls.from_record(model_files.load(spark, folder))
 
-    def write(self) -> _RecordWriter:
-        return _RecordWriter(self)
+
+class TableModel(StoredModel):
+    """A model whose learned ``table`` grows with the data, and so stays on the executors."""
+
+    def __init__(self, table: DataFrame):
+        super().__init__()
+        self.table = table
+
+    def publish(self, spark: SparkSession, folder: str) -> None:
+        settings = {param.name: value for param, value in self.extractParamMap().items()}
+        model_files.save_table(spark, folder, self.table, settings)
 
     @classmethod
-    def read(cls) -> _RecordReader:
-        return _RecordReader(cls)
+    def current(cls, spark: SparkSession, folder: str) -> Self:
+        table, settings = model_files.load_table(spark, folder)
+        return cls(table)._set(**settings)

@@ -6,7 +6,7 @@ and greatest value, is the next bracket. Only counts are shuffled. A pass narrow
 thousandfold or more, so a trillion evenly spread values take about five.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,20 +43,22 @@ def _narrowed(
     return holding.select(*keys, "rank", start, "least", "most").toDF(*ranks.columns)
 
 
-def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], levels: Sequence[float], bins: int = BINS
+def values_at(
+    values: DataFrame,
+    keys: Sequence[str],
+    positions: Callable[[Column], Sequence[Column]],
+    bins: int = BINS,
 ) -> DataFrame:
-    """Per key, the array ``quantiles`` with one entry for each level from 0 to 1.
+    """Per key, ``n_values`` and the array ``found`` of its sorted values at ``positions(n)``.
 
     ``values`` has one or more keys, a double ``x`` and how often it occurs as ``count``; none may
-    be null or NaN. It is read once per pass. The quantile p of n sorted values lies at position
-    (n - 1) p, and is interpolated between the two ranks around that.
+    be null or NaN. It is read once per pass. Positions run from 0 to n - 1, and a value between two
+    whole ones is interpolated.
     """
-    if not all(0 <= level <= 1 for level in levels):
-        raise ValueError(f"quantile levels must lie between 0 and 1, not {levels}")
-    positions = F.array(*[(F.sum("count") - 1) * float(level) for level in levels])
+    n = F.sum("count")
+    wanted = n.alias("n_values"), F.array(*positions(n)).alias("positions")
     ends = F.min("x").alias("low"), F.max("x").alias("high")
-    ranges = stored(values.groupBy(*keys).agg(positions.alias("positions"), *ends), "ranges")
+    ranges = stored(values.groupBy(*keys).agg(*wanted, *ends), "ranges")
     around = F.flatten(F.transform("positions", lambda at: F.array(F.floor(at), F.ceil(at))))
     rank, before = F.explode(F.array_distinct(around)), F.lit(0).cast("long")
     ranks = ranges.select(*keys, rank.alias("rank"), before.alias("before"), "low", "high")
@@ -67,10 +69,23 @@ def exact_quantiles(
         # A checkpoint would keep the plan's size estimate, which squares with every pass.
         ranks = stored(rebalanced(ranks.where(~is_open).union(narrowed)), "ranks")
 
-    def quantile(position: Column) -> Column:
+    def value(position: Column) -> Column:
         lower, upper = F.col("at")[F.floor(position)], F.col("at")[F.ceil(position)]
         return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * (position % 1))
 
     by_rank = F.map_from_entries(F.collect_list(F.struct("rank", "low"))).alias("at")
     found = ranges.join(ranks.groupBy(*keys).agg(by_rank), list(keys))
-    return found.select(*keys, F.transform("positions", quantile).alias("quantiles"))
+    return found.select(*keys, "n_values", F.transform("positions", value).alias("found"))
+
+
+def exact_quantiles(
+    values: DataFrame, keys: Sequence[str], levels: Sequence[float], bins: int = BINS
+) -> DataFrame:
+    """Per key, the array ``quantiles`` with one entry for each level from 0 to 1.
+
+    The quantile p of n sorted values lies at position (n - 1) p; see ``values_at``.
+    """
+    if not all(0 <= level <= 1 for level in levels):
+        raise ValueError(f"quantile levels must lie between 0 and 1, not {levels}")
+    found = values_at(values, keys, lambda n: [(n - 1) * float(level) for level in levels], bins)
+    return found.select(*keys, F.col("found").alias("quantiles"))

@@ -1,13 +1,16 @@
-"""Saved models: one Parquet row under ``folder/version=<n>/``. The highest version is current."""
+"""Saved models: a Parquet row or table under ``folder/version=<n>/``. The highest is current."""
+
+import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from formcast.sources import storage
 
 VERSION = "version"
 _PREFIX = f"{VERSION}="
+_SETTINGS = "_settings.json"
 
 
 def save(spark: SparkSession, folder: str, record: pa.Table) -> None:
@@ -32,3 +35,18 @@ def load(spark: SparkSession, folder: str) -> dict:
     if path is None:
         raise FileNotFoundError(f"no model has been saved in {folder}")
     return pq.ParquetFile(pa.BufferReader(storage.read_bytes(spark, path))).read().to_pylist()[0]
+
+
+def save_table(spark: SparkSession, folder: str, table: DataFrame, settings: dict) -> None:
+    """Save a table of any size as the next version. Its settings come last and complete it."""
+    path = storage.next_numbered(spark, folder, _PREFIX)
+    table.write.parquet(path)
+    storage.write_bytes(spark, f"{path}/{_SETTINGS}", json.dumps(settings).encode())
+
+
+def load_table(spark: SparkSession, folder: str) -> tuple[DataFrame, dict]:
+    for version in reversed(storage.numbered(spark, folder, _PREFIX)):
+        path = f"{folder}/{_PREFIX}{version}"
+        if storage.exists(spark, settings := f"{path}/{_SETTINGS}"):
+            return spark.read.parquet(path), json.loads(storage.read_bytes(spark, settings))
+    raise FileNotFoundError(f"no model has been saved in {folder}")
