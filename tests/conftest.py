@@ -1,8 +1,8 @@
 """Shared fixtures, and the ``background`` mark.
 
 One small Spark job leaves most cores idle, so marked tests start on threads with the session and
-are reported in their turn. They may use only parameters, session fixtures and ``any_tables``.
-Tests that patch or watch global state run after them.
+are reported in their turn. They may use only parameters, ``any_tables`` and the session fixtures of
+this file. Tests that patch or watch global state run after them.
 """
 
 import inspect
@@ -10,9 +10,12 @@ import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from formcast.operators.sampling import with_folds
 from formcast.session import SETTINGS
 from tests import made_up
 
@@ -79,11 +82,31 @@ def any_tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def slope(spark):
+    """Made-up rows in two folds, whose label is nearly linear in two inputs of unequal scale."""
+    x, y, noise = np.random.default_rng(4).normal(size=(3, 2000))
+    columns = dict(id=np.arange(2000), x=500 + 90 * x, y=y / 50, label=3 * x - y + noise / 9)
+    return with_folds(spark.createDataFrame(pa.table(columns)), ["id"], 2)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "out")
 
 
+def _parameters(item) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def pytest_itemcollected(item):
+    """A module's own fixtures are out of reach whenever another module opens the session."""
+    if item.get_closest_marker("background"):
+        names = set(inspect.signature(item.function).parameters)
+        if hidden := names.difference(_parameters(item), globals(), ["tmp_path_factory"]):
+            raise pytest.UsageError(f"{item.nodeid} needs {sorted(hidden)} in tests/conftest.py")
+
+
 def pytest_collection_modifyitems(items):
     def turn(item):
         needs_quiet = not {"monkeypatch", "caplog"}.isdisjoint(item.fixturenames)
@@ -95,7 +118,7 @@ def pytest_collection_modifyitems(items):
 @pytest.fixture(scope="session", autouse=True)
 def background_tests(request, spark, tmp_path_factory):
     def argument(item, name):
-        params = item.callspec.params if hasattr(item, "callspec") else {}
+        params = _parameters(item)
         if name == "any_tables":
             return request.getfixturevalue(params[name])
         return params[name] if name in params else request.getfixturevalue(name)
