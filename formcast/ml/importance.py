@@ -1,35 +1,50 @@
 """Which inputs a network relies on."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.missing import number_or_zero
 from formcast.ml.network import Network
+from formcast.ml.perceptron import layers_of, predict
+
+_SUMS = "feature string, n_lines bigint, base double, withheld double"
 
 
 def withheld_errors(rows: DataFrame, network: Network, label: str) -> DataFrame:
     """Per ``feature``, the mean squared error with and without it; nothing is refitted.
 
-    An input is withheld by setting it to its saved mean. All variants of a row are scored where
-    the row lies, in one pass, and only their sums are shuffled.
+    An input is withheld by setting it to its saved mean, which is 0 once standardised. A row
+    reaches Python once, all its variants are scored there, and only a batch's sums come back.
     """
-    scaler, feature, mse = network.scaler, F.col("feature"), F.col("withheld_mse")
-    variants = rows.withColumn("feature", F.explode(F.lit([None, *scaler.features]))).withColumns(
-        {
-            name: F.when(feature == name, mean).otherwise(F.col(name))
-            for name, mean in zip(scaler.features, scaler.means)
-        }
-    )
-    miss = F.col("prediction") - number_or_zero(label)
-    errors = (
-        network.transform(variants)
-        .groupBy(feature)
-        .agg(F.count("*").alias("n_lines"), F.avg(miss * miss).alias("withheld_mse"))
-    )
-    # Every variant has the same count, so this window spans the one row of each.
-    base = F.max(F.when(feature.isNull(), mse)).over(Window.partitionBy("n_lines"))
+    features, sizes, parameters = network.scaler.features, network.sizes, network.parameters
+
+    def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layers = layers_of(sizes, parameters.astype(np.float64))
+        masks = [np.array([name != gone for name in features]) for gone in features]
+        for batch in batches:
+            *columns, labels = (column.to_numpy() for column in batch.columns)
+            inputs = np.column_stack(columns)
+            base = np.square(predict(layers, inputs) - labels).sum()
+            withheld = {
+                name: np.square(predict(layers, np.where(kept, inputs, 0)) - labels).sum()
+                for name, kept in zip(features, masks)
+            }
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"feature": name, "n_lines": len(labels), "base": base, "withheld": error}
+                    for name, error in withheld.items()
+                ]
+            )
+
+    numbers = rows.select(*network.scaler.columns(rows), number_or_zero(label).alias("_label"))
+    means = [(F.sum(name) / F.sum("n_lines")).alias(f"{name}_mse") for name in ("base", "withheld")]
     return (
-        errors.select(feature, "n_lines", base.alias("base_mse"), mse)
-        .withColumn("mse_increase", mse - F.col("base_mse"))
-        .where(feature.isNotNull())
+        numbers.mapInArrow(sum_errors, _SUMS)
+        .groupBy("feature")
+        .agg(F.sum("n_lines").alias("n_lines"), *means)
+        .withColumn("mse_increase", F.col("withheld_mse") - F.col("base_mse"))
     )
