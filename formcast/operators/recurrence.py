@@ -99,7 +99,7 @@ def with_recursive_history_means(
         steps[f"_log_slope_{span}"] = F.coalesce(F.log(kept), F.lit(0.0))
         steps[f"_shift_{span}"] = F.coalesce(number * (1 - kept), number, F.lit(0.0))
     placed = (
-        slicing.assign(rows)
+        slicing.spread(slicing.assign(rows), key)
         .withColumns({"_step": F.row_number().over(series), "_before": F.lag(moment).over(series)})
         .withColumn("_gap", known_step - F.max(known_step).over(_so_far(series, -1)))
         .withColumns(steps)

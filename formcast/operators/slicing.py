@@ -5,6 +5,7 @@ Unlike the number of a range partition it is therefore the same in every branch
 after every retry, and nothing has to be written out to pin it down.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast.functions.once import once
-from formcast.session import shuffle_width
+from formcast.session import TASK_ROWS, shuffle_width, task_slots
 
 SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
@@ -59,6 +60,7 @@ class Slicing:
     falling: Sequence[bool]
     cuts: Column
     n_cuts: int
+    n_rows: int
 
     @classmethod
     def of(
@@ -66,10 +68,13 @@ class Slicing:
     ) -> "Slicing":
         """Take cut points from a sample whose size depends only on the number of slices.
 
-        There are four ``slices`` per shuffle partition unless the caller sets their number.
-        The sample decides how even the slices are and has no effect on any result.
+        Unless the caller sets their number, there are four ``slices`` per shuffle partition or per
+        ``TASK_ROWS`` rows, whichever makes more. The sample decides how even the slices are and
+        has no effect on any result.
         """
-        slices = slices or _SLICES_PER_PARTITION * shuffle_width(rows.sparkSession)
+        n_rows = rows.count()
+        width = max(shuffle_width(rows.sparkSession), math.ceil(n_rows / TASK_ROWS))
+        slices = slices or _SLICES_PER_PARTITION * width
         falling = [isinstance(term, Falling) for term in terms]
         order = [term.value if falls else term for term, falls in zip(terms, falling)]
 
@@ -77,14 +82,14 @@ class Slicing:
             return F.when(one == other, 0).when(_in_order(one, other, falling), -1).otherwise(1)
 
         keys = rows.select(_sort_key(order).alias("key"))
-        share = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1))
+        share = min(1.0, slices * _SAMPLES_PER_SLICE / max(n_rows, 1))
         drawn = F.array_sort(F.collect_set("key"), compare)
         sample = keys.sample(share, seed=0).agg(drawn.alias("keys"))
         stride = F.ceil(F.size("keys") / slices)
         cuts = F.filter("keys", lambda _, place: (place > 0) & (place % stride == 0))
         text, n_cuts = sample.select(F.to_json(cuts, _MICROSECONDS), F.size(cuts)).first()
         literal = F.from_json(F.lit(text), T.ArrayType(keys.schema[0].dataType), _MICROSECONDS)
-        return cls(order, falling, literal, n_cuts)
+        return cls(order, falling, literal, n_cuts, n_rows)
 
     @property
     def sort_order(self) -> list[Column]:
@@ -101,6 +106,17 @@ class Slicing:
             rows = rows.withColumn(SLICE, moved.otherwise(F.col(SLICE)))
         return rows.drop("_key").withColumn(SLICE, once(F.col(SLICE)))
 
+    def spread(self, assigned: DataFrame, *keys: str) -> DataFrame:
+        """Shuffle many rows by keys and slice, about ``TASK_ROWS`` to a task; leave few alone.
+
+        Adaptive execution sizes a task by its compressed input, while each window's sort holds a
+        wider copy of those rows.
+        """
+        tasks = math.ceil(self.n_rows / TASK_ROWS)
+        if tasks <= task_slots(assigned.sparkSession):
+            return assigned
+        return assigned.repartition(tasks, *keys, SLICE)
+
     def touches_cut(self) -> Column:
         """Whether an assigned row shares its leading sort value with a cut around its slice.
 
