@@ -46,12 +46,16 @@ def backfill(job: StreamJob, data_dir: str, inbox: str, periods: int = PERIODS)
 def _write_periods(
     rows: DataFrame, arrival: str, columns: Sequence[str], periods: int, folder: str
 ) -> None:
-    """Write the columns to one subfolder per period; a period without rows gets an empty file."""
+    """Write the columns to one subfolder per period; a period without rows gets an empty file.
+
+    Each period streams from a scan of its own. A partitioned write would sort all of a task's rows.
+    """
     is_time = rows.schema[arrival].dataType.typeName() == "timestamp_ntz"
     moment = (F.col(arrival).cast("timestamp") if is_time else F.col(arrival)).cast("double")
     first, last = rows.agg(F.min(moment), F.max(moment)).first()
     period = bin_number(moment, F.lit(first or 0.0), F.lit(last or 0.0), periods)
-    rows.select(*columns, period.alias("period")).write.partitionBy("period").parquet(folder)
-    written = storage.numbered(rows.sparkSession, folder, "period=")
-    for number in set(range(1, periods + 1)).difference(written):
-        rows.select(*columns).where("false").write.parquet(f"{folder}/period={number}")
+    writes = [
+        partial(rows.where(period == n).select(*columns).write.parquet, f"{folder}/period={n}")
+        for n in range(1, periods + 1)
+    ]
+    concurrently(rows.sparkSession, writes)
