@@ -41,3 +41,15 @@ def test_adam_steps_every_part_of_a_long_aligned_state():
     assert [row.ctypes.data % 64 for row in adam.state] == [0, 0, 0]
     adam.step(np.sign(start), rate=0.01, weight_decay=0.1)
     np.testing.assert_allclose(adam.parameters, start - 0.01 * np.sign(start), atol=1e-7)
+
+
+@pytest.mark.parametrize("earlier_draws", [0, 1])
+@pytest.mark.parametrize("rate", [0.1, 0.3, 0.5])
+def test_masks_from_raw_bits_equal_those_from_uniform_floats(rate, earlier_draws):
+    random, twin = np.random.default_rng(3), np.random.default_rng(3)
+    for generator in (random, twin):
+        generator.random(earlier_draws, np.float32)
+    dropout = perceptron.Dropout(rate, random)
+    for shape in [(1, 1), (64, 256), (3, 5), (1, 1), (7, 3), (64, 128)]:
+        expected = (twin.random(shape, np.float32) >= rate) * np.float32(1 / (1 - rate))
+        np.testing.assert_array_equal(dropout.mask(*shape), expected, strict=True)
