@@ -12,8 +12,9 @@ import pyarrow as pa
 import pytest
 
 from formcast.ml import exchange
+from formcast.ml.blocks import Blocks
 from formcast.ml.scaler import Scaler
-from formcast.ml.training import Progress, Settings, run_epoch
+from formcast.ml.training import Progress, Settings, advance, run_epoch
 from formcast.operators.sampling import with_holdout
 from formcast.sources import storage
 
@@ -73,3 +74,23 @@ def test_sums_are_swept_and_those_of_a_failed_attempt_do_no_harm(tmp_path, monke
         for turns in (2, 10):
             assert list(pool.map(totals, range(3), [turns] * 3)) == [[*range(0, 3 * turns, 3)]] * 3
     assert sorted(path.name for path in tmp_path.iterdir()) == ["10-0", "10-1", "10-2"]
+
+
+def test_short_epochs_share_jobs_and_none_runs_past_the_stop(spark, monkeypatch):
+    settings = replace(SETTINGS, learning_rate=0.5, max_epochs=30, patience=4)
+    blocks, jobs, fold = blocks_of(spark, 400, settings), [], Blocks.fold
+
+    def watched(blocks, measure, update, model, turns, passes):
+        jobs.append(len(turns) // blocks.turns)
+        return fold(blocks, measure, update, model, turns, passes)
+
+    monkeypatch.setattr(Blocks, "fold", watched)
+    expected, found = Progress.fresh(blocks, settings), Progress.fresh(blocks, settings)
+    advance(blocks, [(expected, settings)], after_epoch=lambda _: None)
+    assert jobs == [1] * expected.epoch and expected.epoch < 30
+    jobs.clear()
+    advance(blocks, [(found, settings)])
+    assert sum(jobs) == expected.epoch > len(jobs)
+    assert (found.train_losses, found.val_losses) == (expected.train_losses, expected.val_losses)
+    np.testing.assert_array_equal(found.best_parameters, expected.best_parameters)
+    np.testing.assert_equal(found.learner.to_plain(), expected.learner.to_plain())
