@@ -1,5 +1,6 @@
 """Epochs whose turns are averaged among the tasks. All rows here are made up for the tests."""
 
+import pickle
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -94,3 +95,16 @@ def test_short_epochs_share_jobs_and_none_runs_past_the_stop(spark, monkeypatch)
     assert (found.train_losses, found.val_losses) == (expected.train_losses, expected.val_losses)
     np.testing.assert_array_equal(found.best_parameters, expected.best_parameters)
     np.testing.assert_equal(found.learner.to_plain(), expected.learner.to_plain())
+
+
+@pytest.mark.parametrize("n_rows", [400, 1600])
+def test_an_epoch_returns_one_state_and_its_move_at_any_size(spark, monkeypatch, n_rows):
+    settings, returned, fold = replace(SETTINGS, hidden=(64, 64)), [], Blocks._fold_in_tasks
+
+    def watched(*arguments):
+        returned.append(fold(*arguments))
+        return returned[-1]
+
+    monkeypatch.setattr(Blocks, "_fold_in_tasks", watched)
+    (epoch,) = first_epochs(blocks_of(spark, n_rows, settings), settings)
+    assert 4 <= len(pickle.dumps(returned)) / epoch.learner.parameters.nbytes < 4.1
